@@ -3,17 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions import clock
-
 DAY_PARTS = ("Morning", "Afternoon", "Evening", "Night")
 SECONDS_PER_DAY = 86_400
 
 
 def flight_date(year: Column, month: Column, day: Column) -> Column:
     """The date of the three parts; null if they form none in the years 1 to 9999."""
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return F.when(year.between(1, 9999), midnight.cast("date"))
+    first = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    in_month = day.between(1, 28) | day.between(29, F.dayofmonth(F.last_day(first)))
+    return F.when(in_month, F.date_add(first, day - 1))
 
 
 def utc_date(instant: Column) -> Column:
@@ -36,15 +34,9 @@ def season(month: Column) -> Column:
     )
 
 
-def day_part(departure: Column) -> Column:
-    """Which of ``DAY_PARTS`` a clock is in. They start at 00:00, 12:00, 18:00 and 21:00."""
-    hour = clock.hour(departure)
-    return (
-        F.when(hour < 12, "Morning")
-        .when(hour < 18, "Afternoon")
-        .when(hour < 21, "Evening")
-        .when(departure.isNotNull(), "Night")
-    )
+def day_part(hour: Column) -> Column:
+    """Which of ``DAY_PARTS`` an hour of the day is in. They start at 0, 12, 18 and 21."""
+    return F.when(hour < 12, "Morning").when(hour < 18, "Afternoon").when(hour < 21, "Evening").when(hour < 24, "Night")
 
 
 def day_part_flags(part: Column) -> dict[str, Column]:

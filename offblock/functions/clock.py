@@ -31,8 +31,9 @@ def seconds_since_midnight(clock: Column) -> Column:
 
 
 def as_text(clock: Column) -> Column:
-    """The clock as ``HH:mm:ss``."""
-    hh, mm, ss = (F.lpad(part(clock).cast("string"), 2, "0") for part in (hour, minute, second))
+    """The clock as ``HH:mm:ss``. The parts are looked up in a constant, which beats formatting each."""
+    two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
+    hh, mm, ss = (F.get(two_digits, part(clock)) for part in (hour, minute, second))
     return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
 
 

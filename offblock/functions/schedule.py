@@ -1,9 +1,12 @@
-"""Durations, speed, haul and route. Clocks are local times; time zones are not corrected."""
+"""Durations, speed, haul and route.
+
+Times are local minutes since midnight. Crossing midnight is allowed for; time zones are not.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offblock.functions.clock import MINUTES_PER_DAY, minutes_since_midnight
+from offblock.functions.clock import MINUTES_PER_DAY
 
 HAULS = ("short", "medium", "long")
 
@@ -11,20 +14,15 @@ HAULS = ("short", "medium", "long")
 MEDIUM_HAUL_MINUTES = (180, 360)
 
 
-def clock_difference(later: Column, earlier: Column) -> Column:
-    """Minutes between two clocks taken to be of the same day, so negative across midnight."""
-    return minutes_since_midnight(later) - minutes_since_midnight(earlier)
-
-
 def departure_delay(actual: Column, scheduled: Column) -> Column:
     """Minutes late, from -720 to 719: leaving at 00:05 instead of 23:55 is 10."""
     half_day = MINUTES_PER_DAY // 2
-    return F.pmod(clock_difference(actual, scheduled) + half_day, MINUTES_PER_DAY) - half_day
+    return F.pmod(actual - scheduled + half_day, MINUTES_PER_DAY) - half_day
 
 
 def flight_duration(arrival: Column, departure: Column) -> Column:
     """Minutes under way, from 0 to 1439: 23:00 to 01:30 is 150."""
-    return F.pmod(clock_difference(arrival, departure), MINUTES_PER_DAY)
+    return F.pmod(arrival - departure, MINUTES_PER_DAY)
 
 
 def flight_speed(distance: Column, duration: Column) -> Column:

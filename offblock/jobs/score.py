@@ -10,9 +10,10 @@ from offblock.functions.aggregates import ERROR_METRICS, error_metrics
 from offblock.functions.predictions import absolute_error
 from offblock.models.delay_model import DelayModel
 from offblock.models.scoring import DEFAULT_FLOOR, evaluable, predict_all, predict_scorable
-from offblock.operators.csv_checks import require_valid, validate_files
+from offblock.operators.csv_checks import REQUIRED_COLUMNS, require_valid, validate_files
 from offblock.operators.csv_lines import typed_rows
 from offblock.operators.reports import distinct_takeoffs
+from offblock.operators.reshaping import computed_once
 from offblock.plans.lookups import join_lookup
 from offblock.plans.workspace import snapshot
 from offblock.schema import LABEL
@@ -79,7 +80,8 @@ def score_files(
         require_valid(checked)
 
     valid = checked.where(F.col("status") == "ok")
-    records = typed_rows(join_lookup(uploads.files, valid, "file_id", "left_semi"), uploads.lines)
+    valid_files = join_lookup(uploads.files, valid, "file_id", "left_semi")
+    records = computed_once(typed_rows(valid_files, uploads.lines, REQUIRED_COLUMNS))
     scored = predict_scorable(evaluable(records), read_planes(spark, planes_path), model, floor)
     predictions = snapshot(scored.select("file_id", LABEL, "prediction"))
 

@@ -42,7 +42,7 @@ class Workflow:
         log = StageLog(self.spark, self.path("stages"))
         for name, run_stage in zip(STAGES, (self._prepare, self._train, self._score)):
             if stage in (None, name):
-                run_stage(log, force=stage is not None)
+                run_stage(log, force=stage is not None or not self._has_output(name))
 
     def metrics(self) -> DataFrame:
         """The stored error metrics, one row per scored dataset."""
@@ -71,5 +71,11 @@ class Workflow:
         inputs = [log.finished_run("train"), *self._fingerprints(self.reports_path, self.planes_path)]
         log.run("score", inputs, work, force)
 
+    def _has_output(self, stage: str) -> bool:
+        if stage == "score":
+            return files.exists(self.spark, self.path("scores"))
+        folder = self.path("training_table" if stage == "prepare" else "model")
+        return files.manifest_if_finished(self.spark, folder) is not None
+
     def _fingerprints(self, *paths: str) -> list[list[str]]:
         return [files.fingerprint(self.spark, path) for path in paths]

@@ -1,41 +1,60 @@
 """A fitted regressor and its encoder, saved and loaded as one so that they cannot drift apart."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.models.families import FAMILIES_BY_NAME, Params
 from offblock.models.features import VECTOR, FeatureEncoder
+from offblock.plans.concurrency import map_concurrently
 from offblock.sources import files
 
 
 @dataclass(frozen=True)
 class DelayModel:
+    """``regressors`` is one MLlib model or, for a forest grown in groups of trees, one for each group."""
+
     family: str
     params: Params
     encoder: FeatureEncoder
-    regressor: Model
+    regressors: Sequence[Model]
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the predicted arrival delay, in minutes, to rows that have all the features."""
-        predicted = self.regressor.transform(self.encoder.assemble(rows))
-        return predicted.drop(VECTOR).withColumnRenamed("prediction", output)
+        """Add the predicted arrival delay, in minutes, to rows that have all the features or their vector."""
+        rows = rows if VECTOR in rows.columns else self.encoder.assemble(rows)
+        if len(self.regressors) == 1:
+            return self.regressors[0].transform(rows).withColumnRenamed("prediction", output)
+
+        rows = rows.withColumn("tree_total", F.lit(0.0))
+        for group in self.regressors:
+            total = F.col("tree_total") + F.col("prediction") * group.getNumTrees
+            rows = group.transform(rows).withColumn("tree_total", total).drop("prediction")
+        return rows.withColumn(output, F.col("tree_total") / self.params["n_trees"]).drop("tree_total")
 
     def save(self, folder: str) -> None:
         """Replace the model in ``folder``, whatever the family of the one there."""
-        with files.publishing(self.encoder.dictionaries.sparkSession, folder) as manifest:
+        spark = self.encoder.dictionaries.sparkSession
+
+        def save_regressor(position: int) -> None:
+            self.regressors[position].write().overwrite().save(_regressor_path(folder, position))
+
+        with files.publishing(spark, folder) as manifest:
             self.encoder.save(files.child(folder, "encoder"))
-            self.regressor.write().overwrite().save(files.child(folder, "regressor"))
-            manifest.update(family=self.family, params=self.params)
+            map_concurrently(spark, save_regressor, range(len(self.regressors)))
+            manifest.update(family=self.family, params=self.params, n_regressors=len(self.regressors))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DelayModel":
         """The model last saved in ``folder``. Raises ``MissingOutputError`` if there is no whole one."""
         manifest = files.read_manifest(spark, folder, "model")
-        reader = FAMILIES_BY_NAME[manifest["family"]].model_class.read().session(spark)
-        return cls(
-            encoder=FeatureEncoder.load(spark, files.child(folder, "encoder")),
-            regressor=reader.load(files.child(folder, "regressor")),
-            **manifest,
-        )
+        paths = [_regressor_path(folder, position) for position in range(manifest["n_regressors"])]
+        regressors = map_concurrently(spark, FAMILIES_BY_NAME[manifest["family"]].model_class.load, paths)
+        encoder = FeatureEncoder.load(spark, files.child(folder, "encoder"))
+        return cls(manifest["family"], manifest["params"], encoder, regressors)
+
+
+def _regressor_path(folder: str, position: int) -> str:
+    return files.child(folder, f"regressor-{position}")

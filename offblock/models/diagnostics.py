@@ -1,5 +1,7 @@
 """Closer looks at a model: its error as trees are added, and on a later year."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from offblock.errors import NoTrainingRowsError
 from offblock.functions.aggregates import mae, rmse
 from offblock.models.families import GRADIENT_BOOSTING, Family
 from offblock.models.features import zero_filled
-from offblock.models.fitting import training_set
+from offblock.models.fitting import TrainingSet
 from offblock.models.training_table import TrainingTable
 from offblock.operators.planes import model_rows
 from offblock.schema import LABEL
@@ -20,18 +22,17 @@ BACKTEST_COLUMNS = "year int, month int, n_flights bigint, rmse double, mae doub
 def boosting_curve(table: TrainingTable, family: Family = GRADIENT_BOOSTING) -> DataFrame:
     """Training and held-out RMSE of one boosted model, using its first tree, its first two, and so on."""
     train, test = table.split()
+    training = TrainingSet.of(train, [family])
+    [regressor] = training.fit(family).regressors
 
-    def errors_by_size(rows: DataFrame) -> list[float]:
-        losses = model.regressor.evaluateEachIteration(table.encoder.assemble(rows), "squared")
-        return [loss**0.5 for loss in losses]
+    def errors_by_size(vectors: DataFrame) -> list[float]:
+        return [math.sqrt(loss) for loss in regressor.evaluateEachIteration(vectors, "squared")]
 
-    with training_set(train) as training:
-        model = training.fit(family)
-        train_errors = errors_by_size(training.rows)
+    train_errors = errors_by_size(training.vectors)
     n_test, baseline = test.rows.agg(F.count("*"), rmse(F.lit(training.mean_label), F.col(LABEL))).first()
-    test_errors = errors_by_size(test.rows) if n_test else [None] * len(train_errors)
+    test_errors = errors_by_size(table.encoder.assemble(test.rows)) if n_test else [None] * len(train_errors)
 
-    n_rows = sum(training.fold_sizes) + n_test
+    n_rows = training.n_rows + n_test
     curve = [(size, n_rows, *errors, baseline) for size, errors in enumerate(zip(train_errors, test_errors), 1)]
     return small_table(training.spark, curve, CURVE_COLUMNS)
 
@@ -47,8 +48,8 @@ def backtest_latest_year(flights: DataFrame, planes: DataFrame, family: Family =
     if latest is None:
         raise NoTrainingRowsError("no usable flight has a year")
     table = TrainingTable.build(flights.where(F.col("year") < latest), planes)
-    with training_set(table) as training:
-        model = training.fit(family)
+    training = TrainingSet.of(table, [family])
+    model = training.fit(family)
 
     tested = table.encoder.transform(zero_filled(rows.where(F.col("year") == latest)), unseen="skip")
     prediction, label = F.col("prediction"), F.col(LABEL)

@@ -36,15 +36,19 @@ class Family:
     tuned: Params
     fixed: Mapping[str, Any]
 
+    @property
+    def grows_trees(self) -> bool:
+        return "max_depth" in self.tuned
+
     def grid_points(self) -> list[Params]:
         """Every combination of the grid, smaller values first."""
         return [dict(zip(self.grid, values)) for values in product(*map(sorted, self.grid.values()))]
 
-    def estimator(self, params: Params, n_levels: int = 0) -> Estimator:
+    def estimator(self, params: Params, n_levels: int = 0, seed: int = SEED) -> Estimator:
         """The estimator at one point. Trees get at least a bin for each of a category's ``n_levels``."""
         settings = {_MLLIB_NAMES[name]: value for name, value in params.items()}
-        if "maxBins" in settings:
-            settings["maxBins"] = max(settings["maxBins"], n_levels)
+        if self.grows_trees:
+            settings.update(maxBins=max(settings["maxBins"], n_levels), seed=seed)
         return self.estimator_class(featuresCol=VECTOR, labelCol=LABEL, **self.fixed, **settings)
 
 
@@ -62,7 +66,7 @@ DECISION_TREE = Family(
     regression.DecisionTreeRegressionModel,
     grid={"max_depth": (3, 5, 10), "max_bins": (300, 400)},
     tuned={"max_depth": 10, "max_bins": 300},
-    fixed={"seed": SEED},
+    fixed={},
 )
 GRADIENT_BOOSTING = Family(
     "gradient_boosting",
@@ -71,7 +75,7 @@ GRADIENT_BOOSTING = Family(
     grid={"max_depth": (3, 5, 7), "max_bins": (300, 400)},
     tuned={"max_depth": 7, "max_bins": 400},
     # Every task carries the trees grown since the last checkpoint, so frequent ones pay off.
-    fixed={"seed": SEED, "maxIter": 20, "stepSize": 0.1, "lossType": "squared", "checkpointInterval": 4},
+    fixed={"maxIter": 20, "stepSize": 0.1, "lossType": "squared", "checkpointInterval": 3},
 )
 RANDOM_FOREST = Family(
     "random_forest",
@@ -80,7 +84,7 @@ RANDOM_FOREST = Family(
     grid={"max_depth": (3, 5, 10), "n_trees": (50, 100, 200), "max_bins": (300, 400)},
     tuned={"max_depth": 10, "n_trees": 20, "max_bins": 400},
     # With each row's nodes cached, the growing trees need not be sent to the tasks at every level.
-    fixed={"seed": SEED, "bootstrap": True, "featureSubsetStrategy": "onethird", "cacheNodeIds": True},
+    fixed={"bootstrap": True, "featureSubsetStrategy": "onethird", "cacheNodeIds": True},
 )
 
 # In the order that settles ties.

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +53,12 @@ def has_all_features() -> Column:
 class FeatureEncoder:
     """What the features depend on besides the flight: three dictionaries and four deviations.
 
-    ``sizes`` holds the number of labels in each dictionary, and ``n_rows`` that of the rows fitted on.
+    ``sizes`` holds the number of labels in each dictionary.
     """
 
     dictionaries: DataFrame
     sizes: dict[str, int]
     deviations: dict[str, float]
-    n_rows: int
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureEncoder":
@@ -78,13 +77,12 @@ class FeatureEncoder:
         overall = F.isnull("category")
         fitted = groups.agg(
             *(F.count_if((F.col("category") == name) & F.isnotnull("label")).alias(name) for name in CATEGORY_INPUTS),
-            *(F.max(F.when(overall, F.col(name))).alias(name) for name in ("n_rows", *SCALED_INPUTS)),
+            *(F.max(F.when(overall, F.col(name))).alias(name) for name in SCALED_INPUTS),
         ).first()
         return cls(
             dictionaries=by_frequency(groups.where(F.isnotnull("label"))),
             sizes={name: fitted[name] for name in CATEGORY_INPUTS},
             deviations={name: fitted[name] or 0.0 for name in SCALED_INPUTS},
-            n_rows=fitted["n_rows"] or 0,
         )
 
     def transform(self, rows: DataFrame, unseen: UnseenPolicy = "null") -> DataFrame:
@@ -101,11 +99,14 @@ class FeatureEncoder:
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Pack the ``FEATURES``, none of them null, into a vector whose indexes are unordered categories."""
-        indexes = {index_column(name): self.n_levels(name) for name in CATEGORY_INPUTS}
-        marked = rows.select(
-            *(as_nominal(F.col(name), name, indexes[name]) if name in indexes else name for name in rows.columns)
-        )
-        return VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR).transform(marked.drop(VECTOR))
+        n_levels = {index_column(name): self.n_levels(name) for name in CATEGORY_INPUTS}
+        slots = [{"idx": slot, "name": name} for slot, name in enumerate(FEATURES)]
+        attributes = {
+            "numeric": [slot for slot in slots if slot["name"] not in n_levels],
+            "nominal": [slot | {"num_vals": n_levels[slot["name"]]} for slot in slots if slot["name"] in n_levels],
+        }
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(FEATURES)}}
+        return rows.select("*", array_to_vector(F.array(*FEATURES)).alias(VECTOR, metadata=metadata))
 
     def n_levels(self, category: str) -> int:
         """How many indexes a category can have: one for each label and one for all unseen labels."""
@@ -114,7 +115,7 @@ class FeatureEncoder:
     def save(self, folder: str) -> None:
         with files.publishing(self.dictionaries.sparkSession, folder) as manifest:
             write_dictionaries(self.dictionaries, files.child(folder, "dictionaries"))
-            manifest.update(sizes=self.sizes, deviations=self.deviations, n_rows=self.n_rows)
+            manifest.update(sizes=self.sizes, deviations=self.deviations)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":

@@ -1,98 +1,126 @@
-"""Training rows laid out for MLlib's iterative learners, and the fits made on them."""
+"""Training rows laid out for MLlib's learners, and the fits made on them."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import NoTrainingRowsError
 from offblock.models.delay_model import DelayModel
 from offblock.models.families import Family, Params
-from offblock.models.features import FeatureEncoder
+from offblock.models.features import VECTOR, FeatureEncoder
 from offblock.models.training_table import ROW_KEY, TrainingTable
-from offblock.operators.splitting import N_FOLDS, with_split
-from offblock.plans.workspace import shared_folder
+from offblock.operators.splitting import N_FOLDS, SEED, with_split
+from offblock.plans.concurrency import map_concurrently
+from offblock.plans.workspace import checkpoint
 from offblock.schema import CATEGORY_INPUTS, LABEL
 
-# Every partition builds and shuffles its own histograms for each tree node, so partitions must
-# not be tiny; and MLlib keeps one or two kilobytes per row for a large forest, so not huge.
-_FEWEST_ROWS_PER_PARTITION = 25_000
+# Every partition builds and shuffles its own histograms for each tree node, whatever its number of
+# rows. More partitions shorten a fit only down to the first size, and waste work below the second.
+# The third is set by memory: MLlib keeps one or two kilobytes per row for a large forest.
+_FEWEST_ROWS_PER_PARTITION = 4_000
+_EFFICIENT_ROWS_PER_PARTITION = 100_000
 _MOST_ROWS_PER_PARTITION = 500_000
-_PARTITION_STEP = 8
+
+# The number of tasks to keep busy while the table is too small to call for more.
+_BASE_PARALLELISM = 8
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached training rows with their ``fold``, the number of rows in each fold, and the mean label."""
+    """Training rows with their ``fold``, the number of rows in each fold, and the mean label.
+
+    ``rows`` has the features as columns, and ``vectors`` is the same rows as MLlib takes them.
+    """
 
     rows: DataFrame
+    vectors: DataFrame
     encoder: FeatureEncoder
     fold_sizes: list[int]
     mean_label: float
 
+    @classmethod
+    def of(cls, table: TrainingTable, families: Iterable[Family]) -> "TrainingSet":
+        """All rows of ``table``, made ready for fits of the given families.
+
+        Trees take hundreds of passes and seed their samples by partition and position. For them the
+        rows are hashed and sorted by key into a number of partitions that depends only on how many
+        they are, and checkpointed. A model then comes out the same whatever the file layout or the
+        cluster, and a lost executor costs a read instead of a recomputation.
+        """
+        rows = with_split(table.rows, test_share=0).drop("split")
+        sizes = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(N_FOLDS)))
+        fold_sizes, mean_label = rows.agg(sizes, F.avg(LABEL)).first()
+        if not any(fold_sizes):
+            raise NoTrainingRowsError("no completed flight with a known aircraft is left to train on")
+
+        if any(family.grows_trees for family in families):
+            laid_out = rows.repartition(_partition_count(sum(fold_sizes)), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+            vectors = checkpoint(table.encoder.assemble(laid_out).select("fold", VECTOR, LABEL))
+        else:
+            vectors = table.encoder.assemble(rows)
+        return cls(rows, vectors, table.encoder, fold_sizes, mean_label)
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def n_rows(self) -> int:
+        return sum(self.fold_sizes)
+
     def usable_folds(self) -> list[int]:
         """The folds that have rows to validate on and leave rows to train on: all, but for tiny tables."""
-        return [fold for fold, size in enumerate(self.fold_sizes) if 0 < size < sum(self.fold_sizes)]
+        return [fold for fold, size in enumerate(self.fold_sizes) if 0 < size < self.n_rows]
 
     def fold(self, fold: int) -> DataFrame:
-        return self.rows.where(F.col("fold") == fold)
+        return self.vectors.where(F.col("fold") == fold)
 
-    def fit(self, family: Family, params: Params | None = None, without_fold: int | None = None) -> DelayModel:
-        """Fit one model, by default at the family's tuned settings and on all folds."""
-        params = params or family.tuned
-        rows, n_rows = self.rows, sum(self.fold_sizes)
-        if without_fold is not None:
-            rows, n_rows = rows.where(F.col("fold") != without_fold), n_rows - self.fold_sizes[without_fold]
+    def fit(self, family: Family, params: Params | None = None) -> DelayModel:
+        """Fit one model on all rows, by default at the family's tuned settings.
 
-        # MLlib's trees refuse fewer rows than category levels. Repeating every row moves no split.
-        n_levels = max(map(self.encoder.n_levels, CATEGORY_INPUTS))
-        if n_rows < n_levels:
-            rows = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), math.ceil(n_levels / n_rows))))
+        The trees of a forest are independent. Where the rows alone would give too few tasks, groups
+        of trees with seeds of their own therefore grow side by side.
+        """
+        params = params or family.tuned
+        n_trees = params.get("n_trees", 1)
+        n_groups = min(n_trees, _BASE_PARALLELISM // _efficient_partition_count(self.n_rows))
+        if n_groups <= 1:
+            return DelayModel(family.name, params, self.encoder, [self._fit(family, params, self.vectors, self.n_rows)])
 
-        regressor = family.estimator(params, n_levels).fit(self.encoder.assemble(rows))
-        return DelayModel(family.name, params, self.encoder, regressor)
+        def grow(group: int) -> Model:
+            share = params | {"n_trees": len(range(group, n_trees, n_groups))}
+            return self._fit(family, share, vectors, self.n_rows, seed=SEED + group * self.n_rows)
 
+        vectors = self.vectors.coalesce(_efficient_partition_count(self.n_rows))
+        return DelayModel(family.name, params, self.encoder, map_concurrently(self.spark, grow, range(n_groups)))
 
-@contextmanager
-def training_set(table: TrainingTable) -> Iterator[TrainingSet]:
-    """Cache all rows of ``table`` for the fits made in the block.
+    def fit_without(self, fold: int, family: Family, params: Params) -> DelayModel:
+        """Fit one model on the other folds, in few tasks, since the fits of a search run side by side."""
+        n_rows = self.n_rows - self.fold_sizes[fold]
+        vectors = self.vectors.where(F.col("fold") != fold).coalesce(_efficient_partition_count(n_rows))
+        return DelayModel(family.name, params, self.encoder, [self._fit(family, params, vectors, n_rows)])
 
-    MLlib seeds its samples by partition and position. The rows are therefore hashed and sorted by
-    key into a number of partitions that depends only on how many they are. A fit then comes out the
-    same whatever the file layout or the cluster, and a lost partition is rebuilt exactly as it was.
-    """
-    shared_folder(table.rows.sparkSession)
-    rows = (
-        with_split(table.rows, test_share=0)
-        .drop("split")
-        .repartition(_partition_count(table.encoder.n_rows), *ROW_KEY)
-        .sortWithinPartitions(*ROW_KEY)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        sizes = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(N_FOLDS)))
-        fold_sizes, mean_label = rows.agg(sizes, F.avg(LABEL)).first()
-        if not any(fold_sizes):
-            raise NoTrainingRowsError("no completed flight with a known aircraft is left to train on")
-        yield TrainingSet(rows, table.encoder, fold_sizes, mean_label)
-    finally:
-        rows.unpersist()
+    def _fit(self, family: Family, params: Params, vectors: DataFrame, n_rows: int, seed: int = SEED) -> Model:
+        # MLlib's trees refuse fewer rows than category levels. Repeating every row moves no split.
+        n_levels = max(map(self.encoder.n_levels, CATEGORY_INPUTS))
+        if family.grows_trees and n_rows < n_levels:
+            vectors = vectors.withColumn("copy", F.explode(F.array_repeat(F.lit(0), math.ceil(n_levels / n_rows))))
+        return family.estimator(params, n_levels, seed).fit(vectors)
 
 
 def fit_model(table: TrainingTable, family: Family, params: Params | None = None) -> DelayModel:
     """Fit one model on all rows of ``table``, by default at the family's tuned settings."""
-    with training_set(table) as training:
-        return training.fit(family, params)
+    return TrainingSet.of(table, [family]).fit(family, params)
 
 
 def _partition_count(n_rows: int) -> int:
-    enough = _PARTITION_STEP * math.ceil(n_rows / (_PARTITION_STEP * _MOST_ROWS_PER_PARTITION))
-    return max(2, min(enough, n_rows // _FEWEST_ROWS_PER_PARTITION))
+    enough = _BASE_PARALLELISM * math.ceil(n_rows / (_BASE_PARALLELISM * _MOST_ROWS_PER_PARTITION))
+    return max(1, min(enough, n_rows // _FEWEST_ROWS_PER_PARTITION))
+
+
+def _efficient_partition_count(n_rows: int) -> int:
+    return math.ceil(n_rows / _EFFICIENT_ROWS_PER_PARTITION)

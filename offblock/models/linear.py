@@ -6,11 +6,12 @@ own would scan the rows again every time.
 """
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +53,23 @@ class Moments:
         if first is None:
             return {}
         origin = np.array(first, dtype=float)
-        shifted = rows.select(
-            group.alias("group"),
-            F.lit(1.0).alias("one"),
-            *((F.col(name) - start).alias(name) for name, start in zip(_COLUMNS, origin.tolist())),
-        )
-        products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(("one", *_COLUMNS), 2))
-        totals = shifted.groupBy("group").agg(F.expr(f"array({products})"))
-        return {key: cls(origin, _symmetric(upper, len(_COLUMNS) + 1)) for key, upper in totals.collect()}
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = defaultdict(float)
+            for batch in batches:
+                keys, *columns = (column.to_numpy() for column in batch.columns)
+                z = np.stack([np.ones(keys.size), *(column - start for column, start in zip(columns, origin))])
+                for key in np.unique(keys).tolist():
+                    members = z[:, keys == key]
+                    sums[key] += np.einsum("ir,jr->ij", members, members)
+            for key, matrix in sums.items():
+                yield pa.record_batch({"key": [key] * matrix.size, "cell": range(matrix.size), "sum": matrix.ravel()})
+
+        per_task = rows.select(group, *_COLUMNS).mapInArrow(add_up, "key long, cell long, sum double")
+        totals = defaultdict(lambda: np.zeros((origin.size + 1, origin.size + 1)))
+        for key, cell, total in per_task.groupBy("key", "cell").sum("sum").collect():
+            totals[key].flat[cell] = total
+        return {key: cls(origin, sums) for key, sums in totals.items()}
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Moments | None":
@@ -106,12 +116,6 @@ class Moments:
         return math.sqrt(max(error @ self.sums @ error, 0.0) / self.sums[0, 0])
 
 
-def _symmetric(upper: list[float], size: int) -> np.ndarray:
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = upper
-    return matrix + np.triu(matrix, 1).T
-
-
 def _minimise(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
     """Minimise ``w' curvature w / 2 - pull' w + l1 |w|`` by coordinate descent (Friedman et al., 2010).
 

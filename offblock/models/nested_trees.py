@@ -5,76 +5,93 @@ been grown to that depth. The trees of a forest are independent, so its first n
 One fit at the largest depth and size therefore settles a whole grid of both.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions.aggregates import rmse
-from offblock.models.delay_model import DelayModel
 from offblock.models.families import Params
-from offblock.models.training_table import ROW_KEY
-from offblock.plans.lookups import join_lookup
+from offblock.models.features import VECTOR
 from offblock.plans.workspace import scratch_folder
 from offblock.schema import LABEL
 from offblock.sources import files
 
 
-def nested_errors(model: DelayModel, rows: DataFrame, points: Sequence[Params]) -> list[float]:
-    """The RMSE on ``rows`` of the model cut down to each point's ``max_depth`` and ``n_trees``."""
-    is_forest = "n_trees" in model.params
-    routed = model.regressor.transform(
-        model.encoder.assemble(rows), {model.regressor.leafCol: "leaves", model.regressor.predictionCol: ""}
-    )
-    leaves = vector_to_array(F.col("leaves")) if is_forest else F.array("leaves")
-    visits = routed.select(*ROW_KEY, LABEL, F.posexplode(leaves.cast("array<int>")).alias("tree", "leaf"))
-    depths = sorted({point["max_depth"] for point in points})
+def nested_errors(regressor: Model, rows: DataFrame, points: Sequence[Params]) -> list[float]:
+    """The RMSE on ``rows`` of the tree or forest cut down to each point's ``max_depth`` and ``n_trees``.
 
-    def prediction(point: Params) -> Column:
-        return F.avg(F.when(F.col("tree") < point.get("n_trees", 1), F.col(f"at_depth_{point['max_depth']}")))
+    Tasks walk their rows down all trees at once and return only sums of squared errors. What is
+    broadcast is the model, whose size its depth and number of trees bound.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(_nodes(rows.sparkSession, regressor))
+    cuts = [(point["max_depth"], point.get("n_trees", 1)) for point in points]
 
-    predicted = (
-        join_lookup(visits, _leaf_values(rows.sparkSession, model, depths), ["tree", "leaf"])
-        .groupBy(*ROW_KEY, LABEL)
-        .agg(F.array(*map(prediction, points)).alias("predictions"))
-    )
-    return list(predicted.agg(*(rmse(F.get("predictions", n), F.col(LABEL)) for n in range(len(points)))).first())
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes = shared.value
+        for batch in batches:
+            features = batch[0].flatten().to_numpy().reshape(batch.num_rows, -1)
+            reached = [np.tile(nodes.roots, (batch.num_rows, 1))]
+            for _ in range(max(depth for depth, _ in cuts)):
+                at = reached[-1]
+                tested = np.take_along_axis(features, nodes.feature[at], axis=1)
+                category_set = nodes.category_set[at]
+                category = np.where(category_set > 0, tested, 0).astype(int)
+                goes_left = (tested <= nodes.threshold[at]) | nodes.goes_left[category_set, category]
+                reached.append(np.where(goes_left, nodes.left[at], nodes.right[at]))
+            errors = (nodes.value[reached[depth][:, :size]].mean(axis=1) - batch[1].to_numpy() for depth, size in cuts)
+            yield pa.record_batch({"n": [batch.num_rows], "sums": [[np.square(error).sum() for error in errors]]})
 
+    totals = rows.select(vector_to_array(F.col(VECTOR)), LABEL).mapInArrow(squared_errors, "n long, sums array<double>")
+    try:
+        means = totals.agg(*(F.sum(F.get("sums", n)) / F.sum("n") for n in range(len(cuts)))).first()
+    finally:
+        shared.destroy()
+    return [math.sqrt(mean) for mean in means]
 
-def _leaf_values(spark: SparkSession, model: DelayModel, depths: Sequence[int]) -> DataFrame:
-    """For each ``tree`` and ``leaf``, what its rows are predicted when the tree ends at each depth."""
-    tree, node, value, left, right = (column.to_numpy() for column in _nodes(spark, model).columns)
-    root = np.arange(node.size) - node
-    cut_values = {depth: value.copy() for depth in depths}
 
-    level, depth = np.flatnonzero(node == 0), 0
-    while level.size:
-        parents = level[left[level] >= 0]
-        level = np.concatenate([root[parents] + left[parents], root[parents] + right[parents]])
-        for cut, values in cut_values.items():
-            if cut <= depth:
-                values[level] = np.tile(values[parents], 2)
-        depth += 1
+def _nodes(spark: SparkSession, regressor: Model) -> SimpleNamespace:
+    """The nodes of all trees as parallel arrays, in which a leaf is its own child on both sides.
 
-    is_leaf = left < 0
-    leaves_before = np.cumsum(is_leaf) - is_leaf
-    columns = {"tree": tree, "leaf": (leaves_before - leaves_before[root]).astype("int32")}
-    columns |= {f"at_depth_{cut}": values for cut, values in cut_values.items()}
-    return spark.createDataFrame(pa.table(columns).filter(is_leaf))
+    MLlib shows what an inner node would predict only in a saved model.
+    """
+    folder = files.child(scratch_folder(spark), "regressor")
+    regressor.save(folder)
+    saved = spark.read.parquet(files.child(folder, "data"))
+    saved = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
+    table = saved.select("treeID", "id", "prediction", "leftChild", "rightChild", "split.*").toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
 
+    def column(name: str) -> np.ndarray:
+        return table[name].to_numpy()
 
-def _nodes(spark: SparkSession, model: DelayModel) -> pa.Table:
-    """The model's nodes in pre-order, which is also the order that numbers the leaves.
+    position = np.arange(table.num_rows)
+    root = position - column("id")
+    is_leaf, is_categorical = column("leftChild") < 0, column("numCategories") > 0
 
-    MLlib shows inner nodes only in a saved model. The table is as large as the model, whatever the
-    size of the data.
-    """
-    folder = files.child(scratch_folder(spark), "regressor")
-    model.regressor.save(folder)
-    nodes = spark.read.parquet(files.child(folder, "data"))
-    nodes = nodes.select("treeID", "nodeData.*") if "treeID" in nodes.columns else nodes.withColumn("treeID", F.lit(0))
-    table = nodes.select("treeID", "id", "prediction", "leftChild", "rightChild").toArrow()
-    return table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    # A split lists either its one threshold or the set of categories that go left. Set 0 is empty.
+    listed = table["leftCategoriesOrThreshold"].combine_chunks()
+    owner, entry = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy()
+    is_category = is_categorical[owner]
+    threshold = np.full(table.num_rows, -np.inf)
+    threshold[owner[~is_category]] = entry[~is_category]
+    category_set = np.cumsum(is_categorical) * is_categorical
+    goes_left = np.zeros((category_set.max() + 1, column("numCategories").max(initial=1)), dtype=bool)
+    goes_left[category_set[owner[is_category]], entry[is_category].astype(int)] = True
+
+    return SimpleNamespace(
+        roots=np.unique(root),
+        value=column("prediction"),
+        feature=np.where(is_leaf, 0, column("featureIndex")),
+        threshold=threshold,
+        category_set=category_set,
+        goes_left=goes_left,
+        left=np.where(is_leaf, position, root + column("leftChild")),
+        right=np.where(is_leaf, position, root + column("rightChild")),
+    )

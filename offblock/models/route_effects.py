@@ -1,19 +1,22 @@
 """A linear delay model that needs no aircraft data, for the years that have none."""
 
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.errors import NoTrainingRowsError
+from offblock.functions.aggregates import varies
 from offblock.models.families import LINEAR
 from offblock.models.features import VECTOR
 from offblock.operators.cleaning import analysable
 from offblock.operators.indicators import IndicatorEncoder
+from offblock.plans.lookups import join_lookup
+from offblock.plans.workspace import snapshot
 from offblock.schema import LABEL
 from offblock.sources import files
-from offblock.sources.dictionary_files import read_dictionaries, write_dictionaries
+from offblock.sources.tables import small_table
 
 EFFECT_CATEGORIES = ("uniquecarrier", "origin", "dest")
 
@@ -27,36 +30,72 @@ def effect_rows(flights: DataFrame) -> DataFrame:
 class RouteEffectsModel:
     """An intercept, a multiple of the departure delay, and an effect each for carrier, origin and destination.
 
-    A null or unseen label adds no effect.
+    ``effects`` is the one-hot encoding together with its coefficients: ``category``, ``label``,
+    ``label_index`` and the ``effect`` in minutes. A null or unseen label adds none.
     """
 
-    encoder: IndicatorEncoder
-    regressor: LinearRegressionModel
+    intercept: float
+    slope: float
+    effects: DataFrame
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "RouteEffectsModel":
-        """Ridge regression on sparse indicators, so a row costs the same however many airports there are."""
-        if rows.isEmpty():
+        """Ridge regression on the departure delay and sparse indicators, from one scan of the rows."""
+        points = snapshot(_equivalent_points(rows))
+        if points.isEmpty():
             raise NoTrainingRowsError("no flight with both delays is left to train on")
-        encoder = IndicatorEncoder.fit(rows, EFFECT_CATEGORIES)
-        return cls(encoder, LINEAR.estimator(LINEAR.tuned).fit(_vectors(encoder, rows)))
+        encoder = IndicatorEncoder.fit(points, EFFECT_CATEGORIES)
+        estimator = LINEAR.estimator(LINEAR.tuned).setWeightCol("weight")
+        fitted = estimator.fit(encoder.transform(points, VECTOR, leading=["depdelay"]))
+
+        slope, *effects = fitted.coefficients.toArray().tolist()
+        slots = [(category, index) for category, size in encoder.sizes.items() for index in range(size)]
+        by_slot = [(*slot, effect) for slot, effect in zip(slots, effects, strict=True)]
+        coefficients = small_table(rows.sparkSession, by_slot, "category string, label_index int, effect double")
+        labelled = join_lookup(encoder.dictionaries.drop("n_rows"), coefficients, ["category", "label_index"])
+        return cls(fitted.intercept, slope, snapshot(labelled))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to flights that have a departure delay."""
-        return self.regressor.transform(_vectors(self.encoder, rows)).select(*rows.columns, "prediction")
+        predicted = rows.withColumn("prediction", F.col("depdelay") * self.slope + self.intercept)
+        for category in EFFECT_CATEGORIES:
+            effects = self.effects.where(F.col("category") == category).select(F.col("label").alias(category), "effect")
+            total = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
+            predicted = join_lookup(predicted, effects, category, "left").withColumn("prediction", total).drop("effect")
+        return predicted
 
     def save(self, folder: str) -> None:
-        with files.publishing(self.encoder.dictionaries.sparkSession, folder) as manifest:
-            write_dictionaries(self.encoder.dictionaries, files.child(folder, "dictionaries"))
-            self.regressor.write().overwrite().save(files.child(folder, "regressor"))
-            manifest["sizes"] = self.encoder.sizes
+        with files.publishing(self.effects.sparkSession, folder) as manifest:
+            self.effects.write.parquet(files.child(folder, "effects"), mode="overwrite")
+            manifest.update(intercept=self.intercept, slope=self.slope)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RouteEffectsModel":
-        sizes = files.read_manifest(spark, folder, "model")["sizes"]
-        encoder = IndicatorEncoder(read_dictionaries(spark, files.child(folder, "dictionaries")), sizes)
-        return cls(encoder, LinearRegressionModel.read().session(spark).load(files.child(folder, "regressor")))
+        manifest = files.read_manifest(spark, folder, "model")
+        return cls(manifest["intercept"], manifest["slope"], spark.read.parquet(files.child(folder, "effects")))
+
 
+def _equivalent_points(rows: DataFrame) -> DataFrame:
+    """Four weighted points in place of all flights of a carrier on a route.
 
-def _vectors(encoder: IndicatorEncoder, rows: DataFrame) -> DataFrame:
-    return encoder.transform(rows, VECTOR, leading=["depdelay"])
+    They have the same count, means, variances and covariance of the two delays, and least squares
+    depends on nothing else. The fit is therefore the one that the flights themselves would give.
+    """
+    x, y = F.col("depdelay"), F.col(LABEL)
+    services = rows.groupBy(*EFFECT_CATEGORIES).agg(
+        F.count("*").alias("n"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.when(varies(x), F.stddev_pop(x)).otherwise(0.0).alias("spread_x"),
+        F.when(varies(y), F.var_pop(y)).otherwise(0.0).alias("variance_y"),
+        F.covar_pop(x, y).alias("covariance"),
+    )
+    explained = F.coalesce(F.try_divide("covariance", "spread_x"), F.lit(0.0))
+    unexplained = F.sqrt(F.greatest(F.col("variance_y") - explained * explained, F.lit(0.0)))
+    corners = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in product((-1, 1), repeat=2)))
+    return services.select("*", F.inline(corners)).select(
+        *EFFECT_CATEGORIES,
+        (F.col("n") / 4).alias("weight"),
+        (F.col("mean_x") + F.col("a") * F.col("spread_x")).alias("depdelay"),
+        (F.col("mean_y") + F.col("a") * explained + F.col("b") * unexplained).alias(LABEL),
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import sum_or_zero
-from offblock.operators.cleaning import all_present, in_model_range, was_completed
+from offblock.operators.cleaning import REQUIRED_LABELS, all_present, in_model_range, was_completed
 from offblock.operators.dictionaries import encode
-from offblock.operators.planes import REQUIRED_LABELS, model_rows, usable_planes, with_planes
+from offblock.operators.planes import model_rows, usable_planes, with_planes
 from offblock.operators.reshaping import stack_levels
 from offblock.plans.lookups import join_lookup
 from offblock.schema import CATEGORY_INPUTS, LABEL, NUMERIC_INPUTS

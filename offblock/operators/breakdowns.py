@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import sum_or_zero
 from offblock.operators import histograms
-from offblock.operators.cleaning import all_present, analysable, completed, in_model_range, labelled
+from offblock.operators.cleaning import all_present, analysable, completed, in_model_range, labelled, learnable
 from offblock.operators.delay_study import DELAY_NAMES
 from offblock.operators.derived import with_day_part, with_durations, with_holidays, with_route
-from offblock.operators.planes import model_rows, with_planes
+from offblock.operators.planes import with_planes
 from offblock.operators.reshaping import stack_levels
 from offblock.schema import CLOCK_COLUMNS, LABEL
 
@@ -80,14 +80,24 @@ def by_haul(flights: DataFrame) -> DataFrame:
 
 def by_plane_age(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """Mean arrival and departure delay for each engine type and aircraft age, unknown age included."""
+    per_aircraft = (
+        learnable(flights)
+        .groupBy("tailnum", "year")
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.sum(LABEL).alias("arrival_minutes"),
+            F.count("depdelay").alias("n_departures"),
+            F.sum("depdelay").alias("departure_minutes"),
+        )
+    )
     return (
-        model_rows(flights, planes)
+        with_planes(per_aircraft, planes)
         .groupBy("planeenginetype", "plane_age")
         .agg(
-            F.count("*").alias("n_flights"),
+            F.sum("n_flights").alias("n_flights"),
             F.count_distinct("tailnum").alias("n_planes"),
-            F.avg(LABEL).alias("mean_delay"),
-            F.avg("depdelay").alias("mean_depdelay"),
+            (F.sum("arrival_minutes") / F.sum("n_flights")).alias("mean_delay"),
+            F.try_divide(F.sum("departure_minutes"), F.sum("n_departures")).alias("mean_depdelay"),
         )
     )
 

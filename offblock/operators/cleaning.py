@@ -13,6 +13,9 @@ from offblock.schema import LABEL, LANDING_COLUMNS
 MIN_DELAY = -120
 MAX_DELAY = 300
 
+# A flight without these cannot be given dictionary indexes.
+REQUIRED_LABELS = ("origin", "uniquecarrier")
+
 Route = tuple[str, str]
 
 
@@ -61,6 +64,11 @@ def analysable(flights: DataFrame) -> DataFrame:
     return operated(flights).where(in_analysis_range())
 
 
+def learnable(flights: DataFrame) -> DataFrame:
+    """Completed flights that name their origin and carrier and whose arrival delay is in the model range."""
+    return completed(flights).where(in_model_range() & all_present(REQUIRED_LABELS))
+
+
 def lacking(flights: DataFrame, column: str) -> DataFrame:
     return flights.where(F.isnull(column))
 
@@ -82,8 +90,13 @@ def drop_landing_columns(flights: DataFrame) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """The ``count`` rows with the lowest key. Each task keeps only its own lowest; nothing is sorted."""
-    return rows.orderBy(key).limit(count)
+    """The ``count`` rows with the lowest values of the unique ``key``, in order.
+
+    Only the key is scanned in full. Its bound then reaches the Parquet reader, which skips every
+    row group that lies above it.
+    """
+    bound = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).scalar()
+    return rows.where(F.col(key) <= bound).orderBy(key).limit(count)
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:

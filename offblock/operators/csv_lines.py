@@ -13,14 +13,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
 from offblock.plans.lookups import join_lookup
-from offblock.schema import NULL_MARKER, UPLOADED_RECORD
+from offblock.schema import NULL_MARKER, RECORD_COLUMNS, UPLOADED_RECORD
 
 # At most nine digits before the point, so that every number fits an int.
 _NUMBER = r"^[+-]?[0-9]{1,9}(\.[0-9]+)?\z"
 
+# From a field's text to its value, by type. Flags and delay causes are mostly 0, and skip the pattern.
+_PARSERS = {
+    "string": "CASE WHEN {field} NOT IN ('', '{marker}') THEN {field} END",
+    "double": "CASE WHEN {field} RLIKE r'{number}' THEN CAST({field} AS DOUBLE) END",
+    "int": """CASE WHEN {field} = '0' THEN 0
+        WHEN {field} RLIKE r'{number}' THEN CAST(substring_index({field}, '.', 1) AS INT) END""",
+}
+
 
 def header_names(lower_case: bool = False) -> Column:
     """The column names in ``header_line``."""
@@ -54,38 +61,27 @@ def data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 def named_fields(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``line_id``, ``file_id``, ``malformed`` and the text under each of the lower-case ``columns``.
 
-    A field is null if the header lacks the name or the line is too short. A line is malformed if it
+    A field is null if the header lacks its name or the line is too short. A line is malformed if it
     has more or fewer fields than the header.
     """
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = files.withColumn("names", header_names(lower_case=True)).select(
-        "file_id",
-        "header_line",
-        F.size("names").alias("n_fields"),
-        F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1).alias(
-            "positions"
-        ),
+        "file_id", "header_line", F.size("names").alias("n_fields"), positions.alias("positions")
     )
-    fields, positions = F.col("fields"), F.col("positions")
-    return (
-        data_lines(layouts, lines)
-        .withColumn("fields", F.split("line_text", ","))
-        .select(
-            "line_id",
-            "file_id",
-            (F.size(fields) != F.col("n_fields")).alias("malformed"),
-            *(F.trim(F.get(fields, F.get(positions, slot))).alias(name) for slot, name in enumerate(columns)),
-        )
+    split = data_lines(layouts, lines).withColumn("fields", F.split("line_text", ","))
+    return split.selectExpr(
+        "line_id",
+        "file_id",
+        "size(fields) != n_fields AS malformed",
+        *(f"trim(get(fields, get(positions, {slot}))) AS {name}" for slot, name in enumerate(columns)),
     )
 
 
-def typed_rows(files: DataFrame, lines: DataFrame, schema: StructType = UPLOADED_RECORD) -> DataFrame:
-    """As ``named_fields``, in the types of ``schema``. Missing and unreadable values become null."""
-    fields = named_fields(files, lines, schema.names)
-    return fields.withColumns({field.name: _parse(F.col(field.name), field.dataType) for field in schema})
+def typed_rows(files: DataFrame, lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """As ``named_fields``, in the types of ``UPLOADED_RECORD``. Missing and unreadable values are null."""
 
+    def parse(name: str) -> Column:
+        parser = _PARSERS[UPLOADED_RECORD[name].dataType.simpleString()]
+        return F.expr(parser.format(field=name, number=_NUMBER, marker=NULL_MARKER))
 
-def _parse(field: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return F.when(~is_missing(field), field)
-    digits = F.substring_index(field, ".", 1) if isinstance(data_type, IntegerType) else field
-    return F.when(is_number(field), digits.cast(data_type))
+    return named_fields(files, lines, columns).withColumns({name: parse(name) for name in columns})

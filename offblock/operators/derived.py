@@ -38,7 +38,9 @@ def with_route(flights: DataFrame) -> DataFrame:
 
 
 def with_day_part(flights: DataFrame) -> DataFrame:
-    return flights.withColumn("day_part", calendar.day_part(F.col("deptime")))
+    """Add ``day_part``, by the actual departure."""
+    hours = flights.withColumn("day_part", clock.hour(F.col("deptime")))
+    return hours.withColumn("day_part", calendar.day_part(F.col("day_part")))
 
 
 def with_weekend_and_season(flights: DataFrame) -> DataFrame:
@@ -56,22 +58,29 @@ def with_holidays(flights: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def with_durations(flights: DataFrame) -> DataFrame:
-    """Add ``departure_delay``, ``flight_duration``, ``flight_speed`` and ``haul`` from the clocks."""
+    """Add ``departure_delay``, ``flight_duration``, ``flight_speed`` and ``haul`` from the clocks.
+
+    ``raw_departure_delay`` and ``raw_duration`` take all clocks to be of the same day.
+    """
+    minutes = {f"{name}_minutes": clock.minutes_since_midnight(F.col(name)) for name in CLOCK_COLUMNS}
+    left, due_out, due_in = map(F.col, minutes)
+    differences = {
+        "raw_departure_delay": left - due_out,
+        "departure_delay": schedule.departure_delay(left, due_out),
+        "raw_duration": due_in - due_out,
+        "flight_duration": schedule.flight_duration(due_in, due_out),
+    }
     duration = F.col("flight_duration")
-    return flights.withColumns(
-        {
-            "departure_delay": schedule.departure_delay(F.col("deptime"), F.col("crsdeptime")),
-            "flight_duration": schedule.flight_duration(F.col("crsarrtime"), F.col("crsdeptime")),
-        }
-    ).withColumns(
-        {"flight_speed": schedule.flight_speed(F.col("distance"), duration), "haul": schedule.haul(duration)}
-    )
+    from_duration = {"flight_speed": schedule.flight_speed(F.col("distance"), duration), "haul": schedule.haul(duration)}
+    return flights.withColumns(minutes).withColumns(differences).withColumns(from_duration).drop(*minutes)
 
 
 def with_category_codes(flights: DataFrame) -> DataFrame:
     """Add ``<category>_code`` for the ``CODED_CATEGORIES``: the alphabetical position, -1 for null."""
-    rows = with_route(with_weekend_and_season(flights))
-    codes = dictionaries.alphabetical(dictionaries.label_counts(rows, CODED_CATEGORIES))
+    seasonal = with_weekend_and_season(flights)
+    combinations = with_route(seasonal.select("uniquecarrier", "origin", "dest", "season").distinct())
+    codes = dictionaries.alphabetical(dictionaries.label_counts(combinations, CODED_CATEGORIES))
+    rows = with_route(seasonal)
     names = {dictionaries.index_column(category): f"{category}_code" for category in CODED_CATEGORIES}
     return dictionaries.encode(rows, codes, CODED_CATEGORIES).fillna(-1, list(names)).withColumnsRenamed(names)
 
@@ -88,7 +97,7 @@ def analysis_table(flights: DataFrame, excluded_routes: Iterable[Route] = ()) ->
         .transform(with_durations)
         .transform(with_day_part)
         .withColumns(calendar.day_part_flags(F.col("day_part")) | schedule.haul_flags(F.col("haul")))
-        .drop("day_part", "haul")
+        .drop("day_part", "haul", "raw_departure_delay", "raw_duration")
         .transform(with_route)
         .withColumns({name: clock.as_text(F.col(name)) for name in CLOCK_COLUMNS})
     )

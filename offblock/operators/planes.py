@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.cleaning import all_present, completed, in_model_range
+from offblock.operators.cleaning import all_present, learnable
 from offblock.plans.lookups import join_lookup
 
-# A flight without these cannot be given dictionary indexes.
-REQUIRED_LABELS = ("origin", "uniquecarrier")
-
 
 def usable_planes(planes: DataFrame) -> DataFrame:
     """Register entries with no null in any column; ``plane_year`` is null unless it is four digits."""
@@ -33,12 +30,8 @@ def with_planes(flights: DataFrame, planes: DataFrame, how: str = "inner") -> Da
 
 
 def model_rows(flights: DataFrame, planes: DataFrame) -> DataFrame:
-    """The flights that a model learns from, each with its aircraft.
-
-    They are completed, have a delay in the model range and name their origin and carrier.
-    """
-    usable = completed(flights).where(in_model_range() & all_present(REQUIRED_LABELS))
-    return with_planes(usable, planes)
+    """The rows that a model learns from: each learnable flight with each usable entry for its aircraft."""
+    return with_planes(learnable(flights), planes)
 
 
 def join_gaps(flights: DataFrame, planes: DataFrame) -> DataFrame:

@@ -69,14 +69,14 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_levels(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``n_values`` and a HyperLogLog estimate ``n_distinct`` of the non-null values, per key and column."""
+    # The sketch gets hashes because it would skip empty text, which is a value like any other here.
+    hashed = rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns})
 
     def measures(name: str) -> Column:
-        # The sketch would skip empty text, which is a value like any other here.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_LOG2_REGISTERS))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_LOG2_REGISTERS))
         return F.struct(F.count(name).alias("n_values"), estimate.alias("n_distinct"))
 
-    return _measure_columns(rows, keys, {name: measures(name) for name in columns})
+    return _measure_columns(hashed, keys, {name: measures(name) for name in columns})
 
 
 def _without_nan(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:

@@ -22,3 +22,12 @@ def with_every_key(
     """
     keys = summary.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(expected))).alias(key))
     return keys.join(F.broadcast(summary), key, "left").fillna(0, list(zero_columns))
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a barrier that later filters are not pushed through.
+
+    A pushed filter takes along a copy of the expression it tests. Where columns are dear to compute,
+    as when they are parsed from text, every filter would otherwise pay for them again.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

@@ -34,7 +34,7 @@ def running_totals(
     shifted by the totals of the slices before them, so no task ever holds a whole group.
     """
     if is_small(rows):
-        return bounded_running_totals(rows, keys, order, weight)
+        return bounded_running_totals(rows.coalesce(1), keys, order, weight)
 
     # Range boundaries come from a sample; the snapshot makes both uses see the same slices.
     sliced = snapshot(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))

@@ -42,3 +42,9 @@ def snapshot(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As ``snapshot``, but the copy keeps the partitions of ``rows`` and the order within them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

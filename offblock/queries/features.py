@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.functions import clock, schedule
+from offblock.functions import clock
 from offblock.jobs.prepare import prepare
 from offblock.models.features import FEATURES, VECTOR, FeatureEncoder
 from offblock.models.scoring import evaluable, scoring_features
@@ -58,13 +58,7 @@ def minutes_since_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delay, duration, speed and haul from the clocks, with and without allowing for midnight."""
     return derived.with_durations(read_table(spark, data_dir, "flights")).select(
-        "flight_id",
-        schedule.clock_difference(F.col("deptime"), F.col("crsdeptime")).alias("raw_departure_delay"),
-        "departure_delay",
-        schedule.clock_difference(F.col("crsarrtime"), F.col("crsdeptime")).alias("raw_duration"),
-        "flight_duration",
-        "flight_speed",
-        "haul",
+        "flight_id", "raw_departure_delay", "departure_delay", "raw_duration", "flight_duration", "flight_speed", "haul"
     )
 
 
