@@ -51,11 +51,12 @@ def backtest_latest_year(flights: DataFrame, planes: DataFrame, family: Family =
     training = TrainingSet.of(table, [family])
     model = training.fit(family)
 
-    tested = table.encoder.transform(zero_filled(rows.where(F.col("year") == latest)), unseen="skip")
+    # The model takes an unknown month as 0, but the report keeps it unknown.
+    tested = rows.where(F.col("year") == latest).withColumn("reported_month", F.col("month"))
     prediction, label = F.col("prediction"), F.col(LABEL)
     return (
-        model.predict(tested)
-        .groupBy("year", "month")
+        model.predict(table.encoder.transform(zero_filled(tested), unseen="skip"))
+        .groupBy("year", F.col("reported_month").alias("month"))
         .agg(
             F.count("*").alias("n_flights"),
             rmse(prediction, label).alias("rmse"),

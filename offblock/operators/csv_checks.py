@@ -118,6 +118,7 @@ def cast_failures(
     # Failed text is part of the key. Keeping text in an aggregate instead would sort every field.
     outcomes = (
         named_fields(files, lines, columns)
+        .select("line.*", *columns)
         .unpivot(["file_id", "line_id"], list(columns), "column_name", "field")
         .groupBy(
             *keys,

@@ -59,29 +59,30 @@ def data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def named_fields(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``line_id``, ``file_id``, ``malformed`` and the text under each of the lower-case ``columns``.
+    """The text under each of the lower-case ``columns``, and the ``line`` that it is from.
 
-    A field is null if the header lacks its name or the line is too short. A line is malformed if it
-    has more or fewer fields than the header.
+    A field is null if the header lacks its name or the line is too short. ``line`` holds ``line_id``,
+    ``file_id`` and ``malformed``: whether there are more or fewer fields than in the header.
     """
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = files.withColumn("names", header_names(lower_case=True)).select(
         "file_id", "header_line", F.size("names").alias("n_fields"), positions.alias("positions")
     )
     split = data_lines(layouts, lines).withColumn("fields", F.split("line_text", ","))
+
+    # With no column merely passed through, Spark generates the caller's parsing as a method of its
+    # own. Together with the splitting it would be too long for the JVM to compile, and much slower.
     return split.selectExpr(
-        "line_id",
-        "file_id",
-        "size(fields) != n_fields AS malformed",
+        "struct(line_id, file_id, size(fields) != n_fields AS malformed) AS line",
         *(f"trim(get(fields, get(positions, {slot}))) AS {name}" for slot, name in enumerate(columns)),
     )
 
 
 def typed_rows(files: DataFrame, lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """As ``named_fields``, in the types of ``UPLOADED_RECORD``. Missing and unreadable values are null."""
+    """``line_id``, ``file_id``, ``malformed`` and the typed ``columns``, null where missing or unreadable."""
 
     def parse(name: str) -> Column:
         parser = _PARSERS[UPLOADED_RECORD[name].dataType.simpleString()]
-        return F.expr(parser.format(field=name, number=_NUMBER, marker=NULL_MARKER))
+        return F.expr(parser.format(field=name, number=_NUMBER, marker=NULL_MARKER)).alias(name)
 
-    return named_fields(files, lines, columns).withColumns({name: parse(name) for name in columns})
+    return named_fields(files, lines, columns).select("line.*", *map(parse, columns))

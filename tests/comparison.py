@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the same result stated in DuckDB SQL, or with another DataFrame."""
+"""Inspecting a Spark result: against DuckDB SQL, against another DataFrame, or by its plan."""
 
 import math
 from datetime import datetime
@@ -37,6 +37,13 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     _assert_same(actual.toArrow(), expected.toArrow())
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended on."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
