@@ -65,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     add("update-history", _update_history, "flights", "reports", "output")
 
     preparing.add_argument("--fit-on-train-split", action="store_true", help="keep test rows out of the encoder")
+    preparing.add_argument("--drop-incomplete", action="store_true", help="drop flights instead of filling in 0")
     training.add_argument("--select-on", choices=["test_rmse", "cv_rmse"], default="test_rmse")
     scoring_files.add_argument("inputs", nargs="+", help="CSV files, folders or globs")
     scoring_files.add_argument("--strict", action="store_true", help="fail on an invalid file instead of skipping it")
@@ -85,7 +86,8 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the training table with its dictionaries and deviations."""
-    return prepare(spark, args.flights, args.planes, args.table, args.fit_on_train_split).rows.groupBy().count()
+    table = prepare(spark, args.flights, args.planes, args.table, args.fit_on_train_split, not args.drop_incomplete)
+    return table.rows.groupBy().count()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -52,8 +52,8 @@ def _findings(flights: DataFrame, observed: DataFrame, tables: dict[str, DataFra
     trimmed = tables["delay_summary"].where(F.col("stage") == "trimmed")
 
     def worst(segment: str) -> DataFrame:
-        latest_first = F.struct(-F.col("mean_delay"), segment)
-        return delay_study.mean_delay_by(observed, segment).agg(F.min_by(segment, latest_first).alias(f"worst_{segment}"))
+        most_delayed = F.min_by(segment, F.struct(-F.col("mean_delay"), segment))
+        return delay_study.mean_delay_by(observed, segment).agg(most_delayed.alias(f"worst_{segment}"))
 
     def statistic(factor: str) -> DataFrame:
         return tables["rank_tests"].where(F.col("factor") == factor).select(F.col("h").alias(f"h_{factor}"))

@@ -120,6 +120,7 @@ def predict_takeoffs(
 def _store(predictions: DataFrame, inputs: DataFrame, key: str, model: DelayModel, output: str) -> DataFrame:
     """Measure and write the predictions of ``inputs``, which has one row per ``key``; return the metrics."""
     errors = predictions.groupBy(key).agg(*error_metrics(F.col("prediction"), F.col(LABEL)))
-    metrics = snapshot(inputs.join(errors, key, "left").fillna(0, ["n_scored"]).withColumn("model", F.lit(model.family)))
+    measured = inputs.join(errors, key, "left").fillna(0, ["n_scored"])
+    metrics = snapshot(measured.withColumn("model", F.lit(model.family)))
     write_scores(join_lookup(predictions, metrics.select(key, "input"), key), metrics, output)
     return metrics

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offblock.functions.aggregates import deviation
 from offblock.operators.cleaning import all_present
 from offblock.operators.derived import with_departure_minutes
-from offblock.operators.dictionaries import as_nominal, by_frequency, encode, index_column
+from offblock.operators.dictionaries import by_frequency, encode, index_column
 from offblock.operators.scaling import scaled, scaled_column
 from offblock.plans.workspace import snapshot
 from offblock.schema import CATEGORY_INPUTS, NUMERIC_INPUTS
@@ -93,7 +93,7 @@ class FeatureEncoder:
         """
         encoded = encode(rows, self.dictionaries, CATEGORY_INPUTS, "inner" if unseen == "skip" else "left")
         features = {index_column(name): self._index(name, unseen) for name in CATEGORY_INPUTS}
-        features |= {scaled_column(name): scaled(F.col(name), F.lit(spread)) for name, spread in self.deviations.items()}
+        features |= {scaled_column(name): scaled(F.col(name), F.lit(self.deviations[name])) for name in SCALED_INPUTS}
         features |= {name: F.col(name).cast("double") for name in ("depdelay", "taxiout")}
         return with_departure_minutes(encoded).withColumns(features)
 

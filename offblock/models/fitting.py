@@ -48,8 +48,8 @@ class TrainingSet:
 
         Trees take hundreds of passes and seed their samples by partition and position. For them the
         rows are hashed and sorted by key into a number of partitions that depends only on how many
-        they are, and checkpointed. A model then comes out the same whatever the file layout or the
-        cluster, and a lost executor costs a read instead of a recomputation.
+        they are, and checkpointed. The samples then do not depend on the file layout, and a lost
+        executor costs a read instead of a recomputation.
         """
         rows = with_split(table.rows, test_share=0).drop("split")
         sizes = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(N_FOLDS)))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.models.features import FEATURES, VECTOR, FeatureEncoder, zero_filled
+from offblock.operators.cleaning import all_present
 from offblock.operators.planes import model_rows
 from offblock.operators.splitting import is_test, is_train, with_split
-from offblock.schema import LABEL
+from offblock.schema import LABEL, NUMERIC_INPUTS
 from offblock.sources import files
 
 ROW_KEY = ("flight_id", "plane_id")
@@ -22,13 +23,17 @@ class TrainingTable:
     encoder: FeatureEncoder
 
     @classmethod
-    def build(cls, flights: DataFrame, planes: DataFrame, fit_on_train_split: bool = False) -> "TrainingTable":
+    def build(
+        cls, flights: DataFrame, planes: DataFrame, fit_on_train_split: bool = False, fill_missing: bool = True
+    ) -> "TrainingTable":
         """Clean, join and encode the flights, with no shuffle of their rows.
 
         With ``fit_on_train_split`` the held-out flights have no say in the dictionaries and
-        deviations, and a label that only they have gets the next free index.
+        deviations, and a label that only they have gets the next free index. Without ``fill_missing``
+        a flight that lacks a numeric input is dropped, as in scoring, instead of getting a 0.
         """
-        rows = zero_filled(model_rows(flights, planes))
+        rows = model_rows(flights, planes)
+        rows = zero_filled(rows) if fill_missing else rows.where(all_present(NUMERIC_INPUTS))
         encoder = FeatureEncoder.fit(with_split(rows).where(is_train()) if fit_on_train_split else rows)
         encoded = encoder.transform(rows, unseen="keep")
         return cls(encoded.select(*ROW_KEY, *FEATURES, F.col(LABEL).cast("double")), encoder)

@@ -1,13 +1,13 @@
 """Accounts of the rows and values that training and scoring drop or invent without a word."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import sum_or_zero
 from offblock.operators.cleaning import REQUIRED_LABELS, all_present, in_model_range, was_completed
 from offblock.operators.dictionaries import encode
 from offblock.operators.planes import model_rows, usable_planes, with_planes
-from offblock.operators.reshaping import stack_levels
+from offblock.operators.reshaping import measure_columns, stack_levels
 from offblock.plans.lookups import join_lookup
 from offblock.schema import CATEGORY_INPUTS, LABEL, NUMERIC_INPUTS
 
@@ -39,19 +39,15 @@ def training_funnel(flights: DataFrame, planes: DataFrame) -> DataFrame:
 
 def zero_fill_effect(flights: DataFrame, planes: DataFrame) -> DataFrame:
     """For each numeric model input, how often training fills in 0 and how far that moves its mean."""
-
-    def measures(name: str) -> Column:
-        n_rows, n_known, total = F.count("*"), F.count(name), sum_or_zero(F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            n_rows.alias("n_rows"),
-            (n_rows - n_known).alias("n_filled"),
-            F.try_divide(total, n_known).alias("mean_known"),
-            F.try_divide(total, n_rows).alias("mean_filled"),
-        )
-
-    wide = model_rows(flights, planes).agg(F.array(*map(measures, NUMERIC_INPUTS)).alias("columns"))
-    return wide.select(F.inline("columns"))
+    n_rows = F.count("*").alias("n_rows")
+    sums = {name: F.struct(n_rows, F.count(name).alias("n"), F.sum(name).alias("total")) for name in NUMERIC_INPUTS}
+    return measure_columns(model_rows(flights, planes), [], sums).select(
+        "column_name",
+        "n_rows",
+        (F.col("n_rows") - F.col("n")).alias("n_filled"),
+        F.try_divide("total", "n").alias("mean_known"),
+        F.try_divide(F.zeroifnull("total"), "n_rows").alias("mean_filled"),
+    )
 
 
 def unseen_labels(reports: DataFrame, planes: DataFrame, dictionaries: DataFrame) -> DataFrame:

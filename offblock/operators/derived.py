@@ -57,22 +57,24 @@ def with_holidays(flights: DataFrame, holidays: DataFrame) -> DataFrame:
     return marked.withColumn("is_holiday", F.isnotnull("is_holiday").cast("tinyint"))
 
 
-def with_durations(flights: DataFrame) -> DataFrame:
+def with_durations(flights: DataFrame, wrap: bool = True) -> DataFrame:
     """Add ``departure_delay``, ``flight_duration``, ``flight_speed`` and ``haul`` from the clocks.
 
-    ``raw_departure_delay`` and ``raw_duration`` take all clocks to be of the same day.
+    ``raw_departure_delay`` and ``raw_duration`` take all clocks to be of the same day. Without ``wrap``
+    so do the others, as older analyses did, and an overnight flight has a negative duration.
     """
     minutes = {f"{name}_minutes": clock.minutes_since_midnight(F.col(name)) for name in CLOCK_COLUMNS}
     left, due_out, due_in = map(F.col, minutes)
     differences = {
         "raw_departure_delay": left - due_out,
-        "departure_delay": schedule.departure_delay(left, due_out),
+        "departure_delay": schedule.departure_delay(left, due_out) if wrap else left - due_out,
         "raw_duration": due_in - due_out,
-        "flight_duration": schedule.flight_duration(due_in, due_out),
+        "flight_duration": schedule.flight_duration(due_in, due_out) if wrap else due_in - due_out,
     }
     duration = F.col("flight_duration")
-    from_duration = {"flight_speed": schedule.flight_speed(F.col("distance"), duration), "haul": schedule.haul(duration)}
-    return flights.withColumns(minutes).withColumns(differences).withColumns(from_duration).drop(*minutes)
+    speed = schedule.flight_speed(F.col("distance"), duration)
+    timed = flights.withColumns(minutes).withColumns(differences).drop(*minutes)
+    return timed.withColumns({"flight_speed": speed, "haul": schedule.haul(duration)})
 
 
 def with_category_codes(flights: DataFrame) -> DataFrame:
@@ -85,16 +87,16 @@ def with_category_codes(flights: DataFrame) -> DataFrame:
     return dictionaries.encode(rows, codes, CODED_CATEGORIES).fillna(-1, list(names)).withColumnsRenamed(names)
 
 
-def analysis_table(flights: DataFrame, excluded_routes: Iterable[Route] = ()) -> DataFrame:
+def analysis_table(flights: DataFrame, excluded_routes: Iterable[Route] = (), wrap: bool = True) -> DataFrame:
     """The table to explore: analysable flights in narrow types, with 13 derived columns.
 
     It holds nothing that is unknown at takeoff except the arrival delay. Clocks become text.
-    ``excluded_routes`` is for routes whose data is beyond repair.
+    ``excluded_routes`` is for routes whose data is beyond repair; ``wrap`` is as in ``with_durations``.
     """
     rows = drop_landing_columns(without_routes(analysable(flights), excluded_routes)).drop(*_NOT_ANALYSED)
     derived = (
         rows.transform(with_weekend_and_season)
-        .transform(with_durations)
+        .transform(with_durations, wrap)
         .transform(with_day_part)
         .withColumns(calendar.day_part_flags(F.col("day_part")) | schedule.haul_flags(F.col("haul")))
         .drop("day_part", "haul", "raw_departure_delay", "raw_duration")

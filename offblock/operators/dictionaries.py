@@ -55,11 +55,6 @@ def encode(
     return rows
 
 
-def as_nominal(index: Column, name: str, n_levels: int) -> Column:
-    """Name an index column and mark it so that MLlib treats its values as unordered categories."""
-    return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_levels}})
-
-
 def _numbered(counts: DataFrame, order: Sequence[Column]) -> DataFrame:
     return running_totals(counts, ["category"], order, F.lit(1)).select(
         "category", "label", F.col("preceding").cast("int").alias("label_index"), "n_rows"

@@ -5,17 +5,10 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.operators.dictionaries import (
-    as_nominal,
-    by_frequency,
-    dictionary_sizes,
-    encode,
-    index_column,
-    label_counts,
-)
+from offblock.operators.dictionaries import by_frequency, dictionary_sizes, encode, index_column, label_counts
 
 
 @dataclass(frozen=True)
@@ -46,14 +39,19 @@ class IndicatorEncoder:
         starts = accumulate(self.sizes.values(), initial=len(leading))
         slots = {f"{name}_slot": F.col(index_column(name)) + start for name, start in zip(self.sizes, starts)}
 
-        # MLlib leaves out a block's last level, so an extra one there stands for 'no label'.
         filled = {name: size for name, size in self.sizes.items() if size > 0}
-        levels = [
-            as_nominal(F.coalesce(index_column(name), F.lit(size)), f"{name}_level", size + 1)
-            for name, size in filled.items()
-        ]
+        levels = [_level(name, size) for name, size in filled.items()]
         blocks = [f"{name}_block" for name in filled]
         encoded = encode(rows, self.dictionaries, list(self.sizes)).withColumns(slots).select("*", *levels)
         one_hot = OneHotEncoder(inputCols=[f"{name}_level" for name in filled], outputCols=blocks).fit(encoded)
         assembler = VectorAssembler(inputCols=[*leading, *blocks], outputCol=output)
         return assembler.transform(one_hot.transform(encoded)).select(*rows.columns, *slots, output)
+
+
+def _level(category: str, size: int) -> Column:
+    """A category's index with its number of levels attached, which spares MLlib a scan to count them.
+
+    MLlib leaves the last level out of the vector, so an extra one there stands for 'no label'.
+    """
+    index = F.coalesce(index_column(category), F.lit(size)).cast("double")
+    return index.alias(f"{category}_level", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.operators import histograms
-from offblock.operators.reshaping import stack_levels, with_every_key
+from offblock.operators.reshaping import measure_columns, stack_levels, with_every_key
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_LOG2_REGISTERS = 14
@@ -15,18 +15,11 @@ _SKETCH_LOG2_REGISTERS = 14
 
 def missing_profile(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_missing`` and ``pct_missing`` per key and column. NaN counts as missing."""
-    values = _without_nan(rows, columns)
-    counts = rows.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"), F.array(*map(F.count, values.values())).alias("n_present")
-    )
-    n_missing = F.col("n_rows") - F.col("n_present")
-    return counts.select(*keys, "n_rows", _per_column(columns, "n_present")).select(
-        *keys,
-        "column_name",
-        "n_rows",
-        n_missing.alias("n_missing"),
-        F.try_divide(n_missing * 100.0, "n_rows").alias("pct_missing"),
-    )
+    n_rows = F.count("*").alias("n_rows")
+    counts = {name: F.struct(n_rows, F.count(value).alias("n")) for name, value in _without_nan(rows, columns).items()}
+    n_missing = F.col("n_rows") - F.col("n")
+    shares = {"n_missing": n_missing, "pct_missing": F.try_divide(n_missing * 100.0, "n_rows")}
+    return measure_columns(rows, keys, counts).withColumns(shares).drop("n")
 
 
 def uninformative_columns(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +69,7 @@ def estimate_levels(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_LOG2_REGISTERS))
         return F.struct(F.count(name).alias("n_values"), estimate.alias("n_distinct"))
 
-    return _measure_columns(hashed, keys, {name: measures(name) for name in columns})
+    return measure_columns(hashed, keys, {name: measures(name) for name in columns})
 
 
 def _without_nan(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -87,17 +80,6 @@ def _without_nan(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _per_column(columns: Sequence[str], results: str) -> Column:
-    """Unfold the array ``results``, which has an element per column, into a row per column."""
-    return F.explode(F.map_from_arrays(F.lit(list(columns)), results)).alias("column_name", results)
-
-
-def _measure_columns(rows: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Aggregate one struct of measures per column side by side, and return a row per key and column."""
-    wide = rows.groupBy(*keys).agg(F.array(*measures.values()).alias("measures"))
-    return wide.select(*keys, _per_column(list(measures), "measures")).select(*keys, "column_name", "measures.*")
-
-
 def _ranges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     measures = {
         name: F.struct(F.min(value), F.max(value), F.count(value)).cast(
@@ -105,7 +87,7 @@ def _ranges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> Dat
         )
         for name, value in _without_nan(rows, columns).items()
     }
-    return _measure_columns(rows, keys, measures)
+    return measure_columns(rows, keys, measures)
 
 
 def _text_ranges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

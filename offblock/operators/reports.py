@@ -1,7 +1,9 @@
 """Flight reports with repeated deliveries removed. Every function also takes a stream."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,24 @@ def distinct_reports(reports: DataFrame, kind: str, columns: Iterable[str]) -> D
     A copy can arrive any time later, so on a stream there is no watermark. The state holds the ids
     and nothing else.
     """
-    return reports.where(F.col("kind") == kind).select("report_id", *columns).dropDuplicates(["report_id"])
+    delivered = reports.where(F.col("kind") == kind).select("report_id", *columns)
+    return (_thin_out_copies(delivered) if reports.isStreaming else delivered).dropDuplicates(["report_id"])
 
 
 def distinct_takeoffs(reports: DataFrame) -> DataFrame:
     """Each takeoff report once, with what a prediction needs and neither label nor landing columns."""
     return distinct_reports(reports, "takeoff", ("flight_id", "reported_at", *_FEATURE_SOURCES))
+
+
+def _thin_out_copies(delivered: DataFrame) -> DataFrame:
+    """Drop the copies that a task can see for itself, before they are shuffled.
+
+    A batch plan does this on its own, but a stream would send every copy of a report to the one
+    task that holds its id, even if a stuck sender has made them a third of all rows.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["report_id"].to_numpy(), return_index=True)[1])
+
+    return delivered.mapInArrow(first_of_each_id, delivered.schema)

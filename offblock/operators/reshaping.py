@@ -1,8 +1,8 @@
 """Reshaping that lets one scan answer the same question for several columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,16 @@ def stack_levels(rows: DataFrame, columns: Sequence[str], name: str) -> DataFram
     return rows.unpivot(others, list(columns), name, "level").where(F.isnotnull("level"))
 
 
+def measure_columns(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Aggregate a struct of measures for each named column, and return a row per key and ``column_name``.
+
+    The columns are aggregated side by side and only the result is unfolded, so no row is multiplied.
+    """
+    wide = rows.groupBy(*keys).agg(F.map_from_arrays(F.lit(list(measures)), F.array(*measures.values())).alias("all"))
+    unfolded = wide.select(*keys, F.explode("all").alias("column_name", "measures"))
+    return unfolded.select(*keys, "column_name", "measures.*")
+
+
 def with_every_key(
     summary: DataFrame, key: str, expected: Sequence[str], zero_columns: Sequence[str]
 ) -> DataFrame:

@@ -12,12 +12,15 @@ DEFAULT_SMALL_TABLE_BYTES = 16 * 1024**2
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` may be broadcast, or handled by a single task.
 
-    The size is that of the stored data that the rows come from, so an aggregate of a large table
-    counts as large. Take a ``snapshot`` of it to have it measured.
+    Both the optimizer's estimate and the whole of the stored data that the rows come from must be
+    within the limit. An aggregate or a few columns of a large table therefore count as large; take a
+    ``snapshot`` of them to have them measured.
     """
     limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    stored = sum(sources.apply(position).stats().sizeInBytes() for position in range(sources.size()))
+    return max(stored, plan.stats().sizeInBytes()) <= limit
 
 
 def join_lookup(

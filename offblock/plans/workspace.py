@@ -11,6 +11,10 @@ from offblock.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which MLlib is then sure to use too.
 
@@ -19,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="offblock-")
     if context.getCheckpointDir() is None:

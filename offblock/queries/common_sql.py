@@ -7,6 +7,9 @@ taxiin, taxiout, cancelled, cancellationcode, diverted, carrierdelay, weatherdel
 lateaircraftdelay"""
 RECORD_NAMES = RECORD.replace(",", " ").split()
 
+NUMERIC_INPUT_NAMES = """month dayofmonth dayofweek deptime crsdeptime crsarrtime crselapsedtime depdelay distance
+taxiout plane_age""".split()
+
 NULL_FREE = """plane_id IS NOT NULL AND tailnum IS NOT NULL AND planeyear IS NOT NULL AND planemodel IS NOT NULL
     AND planeenginetype IS NOT NULL AND manufacturer IS NOT NULL AND issuedate IS NOT NULL"""
 
@@ -77,4 +80,5 @@ RAW_DURATION = f"({minutes('crsarrtime')} - {minutes('crsdeptime')})"
 DEPARTURE_DELAY = f"({modulo(RAW_DEPARTURE_DELAY + ' + 720', 1440)} - 720)"
 DURATION = modulo(RAW_DURATION, 1440)
 SPEED = f"CAST(distance AS DOUBLE) / nullif({DURATION}, 0)"
-HAUL = f"CASE WHEN {DURATION} < 180 THEN 'short' WHEN {DURATION} <= 360 THEN 'medium' WHEN {DURATION} > 360 THEN 'long' END"
+HAUL = f"""CASE WHEN {DURATION} < 180 THEN 'short' WHEN {DURATION} <= 360 THEN 'medium'
+    WHEN {DURATION} > 360 THEN 'long' END"""

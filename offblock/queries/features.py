@@ -1,13 +1,15 @@
 """Derived columns, encodings and the tables that models are trained and scored on."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions import clock
 from offblock.jobs.prepare import prepare
+from offblock.models.drift import input_drift
 from offblock.models.features import FEATURES, VECTOR, FeatureEncoder
+from offblock.models.legacy import LEGACY_FEATURES, legacy_features
 from offblock.models.scoring import evaluable, scoring_features
 from offblock.models.training_table import ROW_KEY
 from offblock.operators import derived, dictionaries
@@ -19,7 +21,7 @@ from offblock.operators.splitting import with_split
 from offblock.plans.lookups import join_lookup
 from offblock.queries.common import location, training_table
 from offblock.schema import CATEGORY_INPUTS, LABEL
-from offblock.sources.dictionary_files import read_dictionaries, write_dictionaries
+from offblock.sources.dictionary_files import read_dictionaries, read_dictionary_files, write_dictionaries
 from offblock.sources.tables import read_table, read_tables, table_path
 
 # No flight has a distance on this route, and there is no return route to take one from.
@@ -128,9 +130,18 @@ def build_category_dictionaries(spark: SparkSession, data_dir: str, output: str
     return join_lookup(read_dictionaries(spark, folder), counts, ["category", "label"])
 
 
-def encode_with_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports that an earlier model's dictionaries can encode, with their labels and indexes."""
-    reports, planes, label_maps = read_tables(spark, data_dir, "flight_reports", "planes", "label_maps")
+def encode_with_dictionaries(
+    spark: SparkSession, data_dir: str, dictionary_files: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The reports that an earlier model's dictionaries can encode, with their labels and indexes.
+
+    The dictionaries are those of the data folder, or else a ``label,index`` CSV file for each category.
+    """
+    reports, planes = read_tables(spark, data_dir, "flight_reports", "planes")
+    if dictionary_files is None:
+        label_maps = read_table(spark, data_dir, "label_maps")
+    else:
+        label_maps = read_dictionary_files(spark, dictionary_files)
     categories = ("uniquecarrier", "planemodel", "origin")
     encoded = dictionaries.encode(with_planes(reports, planes), label_maps, categories, how="inner")
     pairs = (name for category in categories for name in (category, dictionaries.index_column(category)))
@@ -162,3 +173,15 @@ def prepare_scoring_table(
     reports, planes = read_tables(spark, data_dir, "flight_reports", "planes")
     rows = scoring_features(evaluable(reports), planes, FeatureEncoder.load(spark, folder))
     return rows.select("dataset", "report_id", "plane_id", *FEATURES, LABEL, *([VECTOR] if with_vectors else []))
+
+
+def legacy_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reports as the older scoring job encoded them, to reproduce or audit its predictions."""
+    reports, planes, label_maps = read_tables(spark, data_dir, "flight_reports", "planes", "label_maps")
+    rows = legacy_features(evaluable(reports), planes, label_maps)
+    return rows.select("dataset", "report_id", "plane_id", *LEGACY_FEATURES, LABEL)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and numeric model input, how far the new reports have moved from the training rows."""
+    return input_drift(*read_tables(spark, data_dir, "flights", "flight_reports", "planes"))

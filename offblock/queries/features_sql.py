@@ -11,6 +11,7 @@ from offblock.queries.common_sql import (
     IN_MODEL_RANGE,
     IS_WEEKEND,
     MODEL_ROWS,
+    NUMERIC_INPUT_NAMES,
     RAW_DEPARTURE_DELAY,
     RAW_DURATION,
     ROUTE,
@@ -176,3 +177,33 @@ paired AS (
     WHERE {IN_MODEL_RANGE})
 SELECT * FROM (SELECT dataset, report_id, plane_id, {_FEATURES_AND_LABEL} FROM paired {_TRAINING_DICTIONARIES})
 WHERE COLUMNS(*) IS NOT NULL"""
+
+_HOURS_PLUS_MINUTES = f"(floor(deptime / 100) + {modulo('deptime', 100)})"
+_HUNDREDTHS_PLUS_MINUTES = f"(crsdeptime / 100 + {modulo('crsdeptime', 100)})"
+
+LEGACY_SCORING_TABLE = f"""
+SELECT * FROM (
+    SELECT dataset, report_id, plane_id, month, dayofmonth, dayofweek, origin_index, plane_age, planemodel_index,
+        {_scaled_within_dataset(_HOURS_PLUS_MINUTES)} AS dep_scoring_scaled,
+        {_scaled_within_dataset(_HUNDREDTHS_PLUS_MINUTES)} AS crs_dep_scoring_scaled,
+        crsarrtime, uniquecarrier_index, crselapsedtime, depdelay,
+        {_scaled_within_dataset("distance")} AS distance_scaled, taxiout, CAST(arrdelay AS DOUBLE) AS arrdelay
+    FROM {ENCODED_REPORTS}
+    WHERE {IN_MODEL_RANGE} AND deptime IS NOT NULL AND crsdeptime IS NOT NULL
+        AND origin_index IS NOT NULL AND uniquecarrier_index IS NOT NULL AND planemodel_index IS NOT NULL)
+WHERE COLUMNS(*) IS NOT NULL"""
+
+_DRIFT_BY_COLUMN = " UNION ALL ".join(
+    f"""
+SELECT dataset, '{name}' AS column_name, count({name}) AS n_values, avg({name}) AS mean_value,
+    (SELECT avg({name}) FROM trained) AS training_mean,
+    (mean_value - (SELECT avg({name}) FROM trained)) / (SELECT {_deviation(name)} FROM trained) AS mean_shift,
+    CASE WHEN n_values > 1 THEN coalesce({_deviation(name)}, 0) / (SELECT {_deviation(name)} FROM trained) END
+        AS spread_ratio
+FROM offered GROUP BY dataset"""
+    for name in NUMERIC_INPUT_NAMES
+)
+
+FEATURE_DRIFT = f"""
+WITH trained AS {MODEL_ROWS}, offered AS (SELECT * FROM {ENCODED_REPORTS} WHERE plane_id IS NOT NULL)
+{_DRIFT_BY_COLUMN}"""

@@ -21,7 +21,10 @@ def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of every upload as a typed flight record, bound by its file's header."""
+    """Every data line of every upload as a typed flight record, bound by its file's header.
+
+    ``offblock.sources.uploads.read_flight_files`` does the same for paths of CSV files.
+    """
     return csv_lines.typed_rows(*stored_uploads(spark, data_dir))
 
 

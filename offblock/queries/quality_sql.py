@@ -5,6 +5,7 @@ from offblock.queries.common_sql import (
     IN_MODEL_RANGE,
     MODEL_ROWS,
     NULL_FREE,
+    NUMERIC_INPUT_NAMES,
     RECORD_NAMES,
     USABLE_PLANES,
 )
@@ -97,10 +98,7 @@ ZERO_FILL_REPORT = f"WITH model_rows AS {MODEL_ROWS}" + " UNION ALL ".join(
 SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_filled,
     avg({name}) AS mean_known, avg(coalesce({name}, 0)) AS mean_filled
 FROM model_rows"""
-    for name in (
-        *("month", "dayofmonth", "dayofweek", "deptime", "crsdeptime", "crsarrtime"),
-        *("crselapsedtime", "depdelay", "distance", "taxiout", "plane_age"),
-    )
+    for name in NUMERIC_INPUT_NAMES
 )
 
 UNSEEN_LABELS = f"""

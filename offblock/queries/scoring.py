@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offblock.jobs import score
 from offblock.jobs.workflow import Workflow
 from offblock.operators import baseline
-from offblock.queries.common import location, save_scoring_model
+from offblock.queries.common import empty_without_training_rows, location, save_scoring_model
 from offblock.sources.results import read_metrics, write_metrics
 from offblock.sources.tables import read_table, table_path
 from offblock.sources.uploads import stored_uploads
@@ -29,6 +29,9 @@ def prediction_floor_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.floor_effect(read_table(spark, data_dir, "flights"), "uniquecarrier")
 
 
+@empty_without_training_rows(
+    "dataset string, report_id bigint, plane_id bigint, arrdelay double, prediction double, absolute_error double"
+)
 def score_datasets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict every scorable, labelled report, and store predictions and metrics for each dataset."""
     model = save_scoring_model(spark, data_dir, output)

@@ -57,8 +57,8 @@ def stream_takeoff_outcomes(spark: SparkSession, data_dir: str, output: str | No
 @empty_without_training_rows(TakeoffScoring.COLUMNS)
 def stream_score_takeoffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the boosted trees, then score takeoff reports with them as they arrive."""
-    model = save_scoring_model(spark, data_dir, output)
-    job = TakeoffScoring(spark, location(spark, output, "takeoff_scoring"), read_table(spark, data_dir, "planes"), model)
+    planes, model = read_table(spark, data_dir, "planes"), save_scoring_model(spark, data_dir, output)
+    job = TakeoffScoring(spark, location(spark, output, "takeoff_scoring"), planes, model)
     return job.catch_up(_stream(spark, data_dir, "flight_reports"))
 
 

@@ -101,7 +101,8 @@ def tune_family(spark: SparkSession, data_dir: str, family: Family, output: str
         for n, (point, cv_rmse) in enumerate(zip(search.points, search.cv_rmse))
     ]
     axes = (f"{name} {'int' if isinstance(value, int) else 'double'}" for name, value in search.points[0].items())
-    return small_table(spark, rows, f"{', '.join(axes)}, n_rows bigint, cv_rmse double, is_best boolean, test_rmse double")
+    columns = ", ".join([*axes, "n_rows bigint, cv_rmse double, is_best boolean, test_rmse double"])
+    return small_table(spark, rows, columns)
 
 
 def compare_model_families(

@@ -4,6 +4,7 @@ Only metadata goes through here. Rows are always read and written by Spark.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -52,9 +53,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The sorted URIs of the files that Spark would read for a file, a folder tree or a glob."""
     system, location = _locate(spark, path)
-    if not system.globStatus(location):
+    is_literal = system.exists(location)
+    if not is_literal and not system.globStatus(location):
         return []
-    return sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    return sorted(spark.read.text(escape_glob(path) if is_literal else path, recursiveFileLookup=True).inputFiles())
+
+
+def escape_glob(path: str) -> str:
+    """The path as a glob that matches only itself, since Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[str]:

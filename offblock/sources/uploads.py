@@ -1,6 +1,5 @@
 """CSV files of unknown quality and layout, read as a table of files and a table of raw lines."""
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -39,7 +38,7 @@ def read_uploads(spark: SparkSession, paths: Sequence[str]) -> Uploads:
     headers = map_concurrently(spark, lambda location: files.first_line(spark, location), locations)
 
     listing = small_table(spark, zip(uris, locations, headers), "uri string, file_path string, header_line string")
-    readable = [_escape_glob(location) for location, header in zip(locations, headers) if header]
+    readable = [files.escape_glob(location) for location, header in zip(locations, headers) if header]
     lines = spark.read.text(readable).select(
         F.monotonically_increasing_id().alias("line_id"),
         _file_id(F.input_file_name()),
@@ -55,7 +54,3 @@ def read_flight_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def _file_id(uri: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(uri), 1).alias("file_id")
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

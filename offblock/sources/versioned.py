@@ -18,7 +18,7 @@ class VersionedTable:
     """Numbered folders of Parquet, each finished by a manifest of the folders that are then current.
 
     A write never touches an earlier version, so a stop loses nothing, and writing a version again
-    (a replayed micro-batch) doubles nothing. There must be one writer at a time.
+    (a replayed micro-batch) doubles nothing. Versions count up from 0, by one writer at a time.
 
     ``combine`` reduces rows to one per key, in any order and any number of steps. It lets an upsert
     store only the new rows, to be combined with the others on reading.
@@ -38,17 +38,16 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The latest finished version; None for a table that was never written."""
-        parts = self._parts()
-        return parts[-1].version if parts else None
+        return next((version for version in reversed(self._versions()) if self._parts(version)), None)
 
     def read(self) -> DataFrame:
         """One row per key, as of the latest finished version."""
-        parts = self._parts()
+        parts = self._parts(self.version() or 0)
         return self._combine(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._parts(before=version)
+        self._require_next(version)
         self._publish(rows, version, [])
 
     def upsert(self, rows: DataFrame, version: int) -> None:
@@ -57,7 +56,8 @@ class VersionedTable:
         A part is rewritten only once the parts after it have grown as large. The number of parts
         and of rewrites of any row thus both stay logarithmic in the size of the table.
         """
-        parts = self._parts(before=version)
+        self._require_next(version)
+        parts = self._parts(version - 1)
         outgrown = (n for n, part in enumerate(parts) if part.size <= sum(later.size for later in parts[n + 1 :]))
         n_kept = next(outgrown, len(parts))
         if n_kept < len(parts):
@@ -65,26 +65,29 @@ class VersionedTable:
         self._publish(self._combine(rows), version, parts[:n_kept])
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer needs, for a retention job to remove when no reader is left."""
-        current = {part.version for part in self._parts()}
-        newest = max(current, default=0)
-        return [self._path(version) for version in self._versions() if version < newest and version not in current]
+        """Folders that neither the latest version nor a replay of it needs, for a retention job to remove."""
+        latest = self.version() or 0
+        needed = {part.version for part in (*self._parts(latest), *self._parts(latest - 1))}
+        return [self._path(version) for version in self._versions() if version < latest and version not in needed]
+
+    def _require_next(self, version: int) -> None:
+        """Only the latest version or the one after it may be written. The neighbours tell, without a listing."""
+        if version == 0:
+            in_turn = self.version() in (None, 0)
+        else:
+            in_turn = bool(self._parts(version - 1)) and not self._parts(version + 1)
+        if not in_turn:
+            raise ValueError(f"cannot write version {version}: {self._folder} is at version {self.version()}")
 
     def _publish(self, rows: DataFrame, version: int, kept: Sequence[_Part]) -> None:
         with files.publishing(self._spark, self._path(version)) as manifest:
             rows.write.parquet(self._path(version), mode="overwrite")
             manifest["parts"] = [*kept, _Part(version, files.stored_bytes(self._spark, self._path(version)))]
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The parts of the latest finished version, passing over version ``before`` itself."""
-        for version in reversed(self._versions()):
-            manifest = files.manifest_if_finished(self._spark, self._path(version))
-            if manifest is None or version == before:
-                continue
-            if before is not None and version > before:
-                raise ValueError(f"cannot write version {before}: {self._folder} is at version {version}")
-            return [_Part(*part) for part in manifest["parts"]]
-        return []
+    def _parts(self, version: int) -> list[_Part]:
+        """The parts that make up a version; none unless it is finished."""
+        manifest = files.manifest_if_finished(self._spark, self._path(version))
+        return [_Part(*part) for part in manifest["parts"]] if manifest else []
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._path(part.version) for part in parts))

@@ -18,7 +18,9 @@ _MICROSECONDS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 class TakeoffScoring(StreamJob):
     """Predicts the arrival delay of each scorable takeoff report, once, with the saved model."""
 
-    COLUMNS = "report_id bigint, plane_id bigint, flight_id bigint, reported_at timestamp, depdelay int, prediction double"
+    COLUMNS = (
+        "report_id bigint, plane_id bigint, flight_id bigint, reported_at timestamp, depdelay int, prediction double"
+    )
 
     def __init__(self, spark: SparkSession, output: str, planes: DataFrame, model_path: str):
         super().__init__(spark, output)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from offblock.plans.workspace import is_local
 from offblock.sources import files
 
 # No report is dropped for lateness, so state is never evicted. RocksDB keeps it on disk instead of
@@ -20,22 +21,19 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_BATCH_BYTES_PER_CORE = 256 * 1024**2
+_FEWEST_FILES_PER_BATCH = 1_000
+_FEWEST_STATE_PARTITIONS_ON_A_CLUSTER = 200
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in the folder ``path`` or arrive there, or the single file ``path``.
 
-    A backlog is worked off in micro-batches sized to the cluster, or of ``files_per_batch`` files.
+    A backlog is worked off in micro-batches of ``files_per_batch``: by default, enough to fill the cluster.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files_per_batch = files_per_batch or max(_FEWEST_FILES_PER_BATCH, spark.sparkContext.defaultParallelism)
 
     # By default Spark passes over a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
     # The source takes a folder or a glob, so a single file is named by a glob that matches only it.
     if files.is_file(spark, path):
@@ -66,7 +64,8 @@ class StreamJob(ABC):
         """Start the job: to run at an ``interval`` such as '1 minute', or else until it has caught up."""
         writer = self._writer(stream).option("checkpointLocation", self._path("checkpoint"))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _defaults(stream.sparkSession, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -101,6 +100,12 @@ class BatchFolders:
         return self._spark.read.schema(self._schema).parquet(*folders).drop("batch")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """A job keeps this number for life, so on a cluster it must not follow a few executors at the start."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _FEWEST_STATE_PARTITIONS_ON_A_CLUSTER)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the block, those ``settings`` on which the session has made no choice of its own."""

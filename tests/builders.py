@@ -46,6 +46,7 @@ AWKWARD_LABELS = (
 )
 
 _CLOCKS = (0, 5, 59, 1159, 1200, 1260, 1345, 1799, 1800, 2100, 2355, 2400, 2515, -5, -130, 2_000_000_000)
+_BUILD_YEARS = ("1999", "2010", "2030", "0000") * 3 + ("None", "19x8", " 1999", "1999\n", "١٩٩٩")
 _AIRPORTS = ("QHB", "QHB", "QHB", "ZZM", "ZEL", "zel", " ZEL", "A - B", "A", "B", *AWKWARD_LABELS[:8])
 _AWKWARD_VALUES = {
     "year": (2022, 2023, 2023, 2024, 0, 10_000),
@@ -128,7 +129,7 @@ def awkward_tables() -> dict[str, list[Record]]:
         plane(
             number,
             tailnum=sometimes_null([f"T{number % 26}"]),
-            planeyear=sometimes_null(["1999", "2010", "2030", "0000"] * 3 + ["None", "19x8", " 1999", "1999\n", "١٩٩٩"]),
+            planeyear=sometimes_null(_BUILD_YEARS),
             planemodel=sometimes_null(AWKWARD_LABELS),
             issuedate=sometimes_null(["None", "2001-02-03"]),
         )

@@ -83,3 +83,11 @@ def test_a_stopped_preparation_leaves_no_table_and_a_rerun_leaves_one(spark, sam
     assert_same_rows(table.rows, sample_table.rows)
     stored = spark.read.parquet(str(tmp_path / "rows")).first()
     assert np.array_equal(stored[VECTOR].toArray(), [stored[name] for name in FEATURES])
+
+
+def test_incomplete_flights_are_filled_or_dropped(spark):
+    flights = frame(spark, "flights", [flight(1), flight(2, taxiout=None), flight(3, arrdelay=None)])
+    planes = frame(spark, "planes", [plane(1)])
+    for fill_missing, expected in ((True, {1: 15, 2: 0}), (False, {1: 15})):
+        rows = TrainingTable.build(flights, planes, fill_missing=fill_missing).rows
+        assert dict(rows.select("flight_id", "taxiout").collect()) == expected

@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, ShortType
 from offblock.operators import histograms, profiling
 from offblock.operators.breakdowns import count_bands
 from offblock.operators.cleaning import analysable, cast_columns, learnable
+from offblock.operators.derived import analysis_table
 from offblock.operators.indicators import IndicatorEncoder
 from offblock.operators.planes import with_planes
 from offblock.operators.rank_tests import kruskal_wallis
@@ -51,6 +52,14 @@ def test_distances_come_from_the_route_then_its_reverse(spark):
     assert sorted(repaired.collect()) == [(0, 500, "own"), (1, 510, "own"), (2, 500, "route"), (3, 500, "reverse")]
 
 
+def test_an_overnight_flight_is_negative_only_without_wrapping(spark):
+    overnight = flight(1, crsdeptime=2355, deptime=5, crsarrtime=430)
+    flights = frame(spark, "flights", [overnight, flight(2, dest="CCC")])
+    for wrap, expected in ((True, (10, 275, 1)), (False, (-1430, -1165, 0))):
+        table = analysis_table(flights, excluded_routes=[("AAA", "CCC")], wrap=wrap)
+        assert table.select("departure_delay", "flight_duration", "is_medium_haul").collect() == [expected]
+
+
 def test_nan_is_missing_and_placeholders_are_not(spark):
     values = [(math.nan, ""), (None, "UNKNOWN"), (1.0, None), (2.0, "0")]
     profile = profiling.missing_profile(small_table(spark, values, "number double, text string"), ["number", "text"])

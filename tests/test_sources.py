@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import shutil
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -47,7 +48,7 @@ def test_each_kind_of_bad_file_gets_its_status(spark, tmp_path):
     # The broken archive is made up: it is not compressed at all.
     contents = {
         "broken.csv.gz": "not an archive",
-        "good.csv": csv_text(RECORDS),
+        "good [1].csv": csv_text(RECORDS),
         "header_only.csv": csv_text([]),
         "no_bytes.csv": "",
         "unlabelled.csv": csv_text(RECORDS, [name for name in RECORD_COLUMNS if name not in ("taxiout", "arrdelay")]),
@@ -138,11 +139,18 @@ class TestVersionedTable:
 
     def test_upserts_keep_one_row_per_key_in_few_parts(self, spark, table):
         assert table.version() is None and table.read().isEmpty()
-        for version in range(7):
-            table.upsert(small_table(spark, [(version, 1), (100, version), (101, -version)], self.COLUMNS), version)
-        assert sorted(table.read().collect()) == [*((key, 1) for key in range(7)), (100, 6), (101, 0)]
-        assert len(table.superseded_folders()) >= 4
-        assert not any(folder in path for folder in table.superseded_folders() for path in table.read().inputFiles())
+        batches = [small_table(spark, [(n, 1), (100, n), (101, -n)], self.COLUMNS) for n in range(7)]
+        for version, rows in enumerate(batches):
+            table.upsert(rows, version)
+        expected = [*((key, 1) for key in range(7)), (100, 6), (101, 0)]
+        assert sorted(table.read().collect()) == expected
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+
+        assert table.superseded_folders()
+        for folder in table.superseded_folders():
+            shutil.rmtree(folder)
+        table.upsert(batches[-1], table.version())
+        assert sorted(table.read().collect()) == expected
 
     def test_a_failed_write_is_invisible_and_can_be_repeated(self, spark, table):
         rows = small_table(spark, [(1, 1)], self.COLUMNS)

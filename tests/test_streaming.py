@@ -104,3 +104,14 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
         assert job.read().select("flight_id", "kind").collect() == [(7, "takeoff")]
     finally:
         query.stop()
+
+
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path, output):
+    pq.write_table(as_arrow("flight_reports", [report(1, 7, "final")] * 30_000), tmp_path / "flood.parquet")
+    job = DailyDelays(spark, output)
+    query = job.start(read_stream(spark, str(tmp_path / "flood.parquet"), TABLES["flight_reports"]))
+    query.awaitTermination()
+
+    [dedupe] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.read().first().n_reports == 1
