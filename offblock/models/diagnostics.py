@@ -22,7 +22,7 @@ BACKTEST_COLUMNS = "year int, month int, n_flights bigint, rmse double, mae doub
 def boosting_curve(table: TrainingTable, family: Family = GRADIENT_BOOSTING) -> DataFrame:
     """Training and held-out RMSE of one boosted model, using its first tree, its first two, and so on."""
     train, test = table.split()
-    training = TrainingSet.of(train, [family])
+    training = TrainingSet(train)
     [regressor] = training.fit(family).regressors
 
     def errors_by_size(vectors: DataFrame) -> list[float]:
@@ -48,7 +48,7 @@ def backtest_latest_year(flights: DataFrame, planes: DataFrame, family: Family =
     if latest is None:
         raise NoTrainingRowsError("no usable flight has a year")
     table = TrainingTable.build(flights.where(F.col("year") < latest), planes)
-    training = TrainingSet.of(table, [family])
+    training = TrainingSet(table)
     model = training.fit(family)
 
     # The model takes an unknown month as 0, but the report keeps it unknown.

@@ -58,7 +58,7 @@ LINEAR = Family(
     regression.LinearRegressionModel,
     grid={"penalty": (0.01, 0.1, 1.0), "l1_share": (0.0, 0.5, 1.0)},
     tuned={"penalty": 0.01, "l1_share": 0.0},
-    fixed={},
+    fixed={"tol": 1e-12, "maxIter": 1_000},
 )
 DECISION_TREE = Family(
     "decision_tree",

@@ -1,17 +1,18 @@
 """Training rows laid out for MLlib's learners, and the fits made on them."""
 
 import math
-from collections.abc import Iterable
-from dataclasses import dataclass
+from functools import cached_property
+from threading import Lock
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import NoTrainingRowsError
 from offblock.models.delay_model import DelayModel
 from offblock.models.families import Family, Params
-from offblock.models.features import VECTOR, FeatureEncoder
+from offblock.models.features import VECTOR
+from offblock.models.linear import Moments
 from offblock.models.training_table import ROW_KEY, TrainingTable
 from offblock.operators.splitting import N_FOLDS, SEED, with_split
 from offblock.plans.concurrency import map_concurrently
@@ -29,48 +30,43 @@ _MOST_ROWS_PER_PARTITION = 500_000
 _BASE_PARALLELISM = 8
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Training rows with their ``fold``, the number of rows in each fold, and the mean label.
+    """All rows of a training table, each with its ``fold``, in the forms that the families learn from.
 
-    ``rows`` has the features as columns, and ``vectors`` is the same rows as MLlib takes them.
+    Each form is computed when it is first needed and then shared by all fits, also across threads.
     """
 
-    rows: DataFrame
-    vectors: DataFrame
-    encoder: FeatureEncoder
-    fold_sizes: list[int]
-    mean_label: float
-
-    @classmethod
-    def of(cls, table: TrainingTable, families: Iterable[Family]) -> "TrainingSet":
-        """All rows of ``table``, made ready for fits of the given families.
-
-        Trees take hundreds of passes and seed their samples by partition and position. For them the
-        rows are hashed and sorted by key into a number of partitions that depends only on how many
-        they are, and checkpointed. The samples then do not depend on the file layout, and a lost
-        executor costs a read instead of a recomputation.
-        """
-        rows = with_split(table.rows, test_share=0).drop("split")
+    def __init__(self, table: TrainingTable):
+        self.spark = table.rows.sparkSession
+        self.encoder = table.encoder
+        self.rows = with_split(table.rows, test_share=0).drop("split")
         sizes = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(N_FOLDS)))
-        fold_sizes, mean_label = rows.agg(sizes, F.avg(LABEL)).first()
-        if not any(fold_sizes):
+        self.fold_sizes, self.mean_label = self.rows.agg(sizes, F.avg(LABEL)).first()
+        self.n_rows = sum(self.fold_sizes)
+        if self.n_rows == 0:
             raise NoTrainingRowsError("no completed flight with a known aircraft is left to train on")
+        self._vectors: DataFrame | None = None
+        self._vectors_lock = Lock()
 
-        if any(family.grows_trees for family in families):
-            laid_out = rows.repartition(_partition_count(sum(fold_sizes)), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-            vectors = checkpoint(table.encoder.assemble(laid_out).select("fold", VECTOR, LABEL))
-        else:
-            vectors = table.encoder.assemble(rows)
-        return cls(rows, vectors, table.encoder, fold_sizes, mean_label)
+    @cached_property
+    def moments(self) -> dict[int, Moments]:
+        """All that linear models need of each fold."""
+        return Moments.by_group(self.rows, F.col("fold"))
 
     @property
-    def spark(self) -> SparkSession:
-        return self.rows.sparkSession
+    def vectors(self) -> DataFrame:
+        """The rows as the tree learners take them.
 
-    @property
-    def n_rows(self) -> int:
-        return sum(self.fold_sizes)
+        Those make hundreds of passes, and seed their samples by partition and position. The rows are
+        therefore hashed and sorted by key into a number of partitions that depends only on how many
+        they are, and checkpointed. The samples then do not depend on the file layout, and a lost
+        executor costs a read instead of a recomputation.
+        """
+        with self._vectors_lock:
+            if self._vectors is None:
+                laid_out = self.rows.repartition(_partition_count(self.n_rows), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+                self._vectors = checkpoint(self.encoder.assemble(laid_out).select("fold", VECTOR, LABEL))
+            return self._vectors
 
     def usable_folds(self) -> list[int]:
         """The folds that have rows to validate on and leave rows to train on: all, but for tiny tables."""
@@ -80,41 +76,48 @@ class TrainingSet:
         return self.vectors.where(F.col("fold") == fold)
 
     def fit(self, family: Family, params: Params | None = None) -> DelayModel:
-        """Fit one model on all rows, by default at the family's tuned settings.
-
-        The trees of a forest are independent. Where the rows alone would give too few tasks, groups
-        of trees with seeds of their own therefore grow side by side.
-        """
+        """Fit one model on all rows, by default at the family's tuned settings."""
         params = params or family.tuned
+        if family.grows_trees:
+            regressors = self._grow_in_groups(family, params)
+        else:
+            rows = Moments.pooled(self.moments.values()).equivalent_rows(self.spark)
+            regressors = [family.estimator(params).fit(self.encoder.assemble(rows))]
+        return DelayModel(family.name, params, self.encoder, regressors)
+
+    def fit_without(self, fold: int, family: Family, params: Params) -> DelayModel:
+        """Grow a tree model on the other folds, in few tasks, since the fits of a search run side by side."""
+        n_rows = self.n_rows - self.fold_sizes[fold]
+        vectors = self.vectors.where(F.col("fold") != fold).coalesce(_efficient_partition_count(n_rows))
+        return DelayModel(family.name, params, self.encoder, [self._grow(family, params, vectors, n_rows)])
+
+    def _grow_in_groups(self, family: Family, params: Params) -> list[Model]:
+        """One model or, for a forest whose rows alone would give too few tasks, groups of its trees side by side."""
         n_trees = params.get("n_trees", 1)
-        n_groups = min(n_trees, _BASE_PARALLELISM // _efficient_partition_count(self.n_rows))
+        n_partitions = _efficient_partition_count(self.n_rows)
+        n_groups = min(n_trees, _BASE_PARALLELISM // n_partitions)
         if n_groups <= 1:
-            return DelayModel(family.name, params, self.encoder, [self._fit(family, params, self.vectors, self.n_rows)])
+            return [self._grow(family, params, self.vectors, self.n_rows)]
 
         def grow(group: int) -> Model:
+            # MLlib adds the partition number to the seed, so the seeds of the groups must lie further apart.
+            seed = SEED + group * _BASE_PARALLELISM
             share = params | {"n_trees": len(range(group, n_trees, n_groups))}
-            return self._fit(family, share, vectors, self.n_rows, seed=SEED + group * self.n_rows)
-
-        vectors = self.vectors.coalesce(_efficient_partition_count(self.n_rows))
-        return DelayModel(family.name, params, self.encoder, map_concurrently(self.spark, grow, range(n_groups)))
+            return self._grow(family, share, self.vectors.coalesce(n_partitions), self.n_rows, seed)
 
-    def fit_without(self, fold: int, family: Family, params: Params) -> DelayModel:
-        """Fit one model on the other folds, in few tasks, since the fits of a search run side by side."""
-        n_rows = self.n_rows - self.fold_sizes[fold]
-        vectors = self.vectors.where(F.col("fold") != fold).coalesce(_efficient_partition_count(n_rows))
-        return DelayModel(family.name, params, self.encoder, [self._fit(family, params, vectors, n_rows)])
+        return map_concurrently(self.spark, grow, range(n_groups))
 
-    def _fit(self, family: Family, params: Params, vectors: DataFrame, n_rows: int, seed: int = SEED) -> Model:
+    def _grow(self, family: Family, params: Params, vectors: DataFrame, n_rows: int, seed: int = SEED) -> Model:
         # MLlib's trees refuse fewer rows than category levels. Repeating every row moves no split.
         n_levels = max(map(self.encoder.n_levels, CATEGORY_INPUTS))
-        if family.grows_trees and n_rows < n_levels:
+        if n_rows < n_levels:
             vectors = vectors.withColumn("copy", F.explode(F.array_repeat(F.lit(0), math.ceil(n_levels / n_rows))))
         return family.estimator(params, n_levels, seed).fit(vectors)
 
 
 def fit_model(table: TrainingTable, family: Family, params: Params | None = None) -> DelayModel:
     """Fit one model on all rows of ``table``, by default at the family's tuned settings."""
-    return TrainingSet.of(table, [family]).fit(family, params)
+    return TrainingSet(table).fit(family, params)
 
 
 def _partition_count(n_rows: int) -> int:

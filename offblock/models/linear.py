@@ -7,16 +7,16 @@ own would scan the rows again every time.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.models.features import FEATURES
 from offblock.schema import LABEL
+from offblock.sources.tables import small_table
 
 _COLUMNS = (*FEATURES, LABEL)
 _NEGLIGIBLE_VARIANCE = 1e-13
@@ -53,23 +53,20 @@ class Moments:
         if first is None:
             return {}
         origin = np.array(first, dtype=float)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(float)
-            for batch in batches:
-                keys, *columns = (column.to_numpy() for column in batch.columns)
-                z = np.stack([np.ones(keys.size), *(column - start for column, start in zip(columns, origin))])
-                for key in np.unique(keys).tolist():
-                    members = z[:, keys == key]
-                    sums[key] += np.einsum("ir,jr->ij", members, members)
-            for key, matrix in sums.items():
-                yield pa.record_batch({"key": [key] * matrix.size, "cell": range(matrix.size), "sum": matrix.ravel()})
-
-        per_task = rows.select(group, *_COLUMNS).mapInArrow(add_up, "key long, cell long, sum double")
-        totals = defaultdict(lambda: np.zeros((origin.size + 1, origin.size + 1)))
-        for key, cell, total in per_task.groupBy("key", "cell").sum("sum").collect():
-            totals[key].flat[cell] = total
-        return {key: cls(origin, sums) for key, sums in totals.items()}
+        shifted = {name: F.col(name) - start for name, start in zip(_COLUMNS, origin.tolist())}
+        z = ["one", *_COLUMNS]
+
+        # One group per row of the matrix. All its cells side by side would be too many for code generation.
+        matrix_rows = (
+            rows.withColumns({"one": F.lit(1.0), **shifted})
+            .select(group.alias("key"), *z, F.posexplode(F.array(*z)).alias("position", "factor"))
+            .groupBy("key", "position")
+            .agg(*(F.sum(F.col("factor") * F.col(name)) for name in z))
+        )
+        matrices = defaultdict(lambda: np.zeros((len(z), len(z))))
+        for key, position, *sums in matrix_rows.collect():
+            matrices[key][position] = sums
+        return {key: cls(origin, sums) for key, sums in matrices.items()}
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Moments | None":
@@ -89,25 +86,15 @@ class Moments:
         ``MSE / 2 + penalty * (l1_share * sum(|w|) + (1 - l1_share) * sum(w^2) / (2 s_label))``.
         A constant feature gets 0, and with a constant label all do.
         """
-        mean_products = self.sums / self.sums[0, 0]
-        means = mean_products[0, 1:]
-        covariance = mean_products[1:, 1:] - np.outer(means, means)
-        varies = np.diag(covariance) > _NEGLIGIBLE_VARIANCE * np.diag(mean_products)[1:]
-        used = np.flatnonzero(varies[:-1] & varies[-1])
-
+        means, spreads, correlation = self._standardised()
+        used = np.flatnonzero(spreads[:-1] * spreads[-1])
         coefficients = np.zeros(len(FEATURES))
         if used.size:
-            spreads, label_spread = np.sqrt(np.diag(covariance)[used]), math.sqrt(covariance[-1, -1])
-            correlation = covariance[np.ix_(used, used)] / np.outer(spreads, spreads)
-            strength = penalty / label_spread
-            weights = _minimise(
-                correlation + np.eye(used.size) * strength * (1 - l1_share),
-                covariance[used, -1] / (spreads * label_spread),
-                strength * l1_share,
-            )
-            coefficients[used] = weights * label_spread / spreads
-        centre = self.origin + means
-        return LinearFit(float(centre[-1] - coefficients @ centre[:-1]), coefficients)
+            strength = penalty / spreads[-1]
+            curvature = correlation[np.ix_(used, used)] + np.eye(used.size) * strength * (1 - l1_share)
+            weights = _minimise(curvature, correlation[used, -1], strength * l1_share)
+            coefficients[used] = weights * spreads[-1] / spreads[used]
+        return LinearFit(float(means[-1] - coefficients @ means[:-1]), coefficients)
 
     def rmse(self, fit: LinearFit) -> float:
         """The error of any linear fit on these rows."""
@@ -115,6 +102,27 @@ class Moments:
         error = np.concatenate([[offset], fit.coefficients, [-1.0]])
         return math.sqrt(max(error @ self.sums @ error, 0.0) / self.sums[0, 0])
 
+    def equivalent_rows(self, spark: SparkSession) -> DataFrame:
+        """Thirty rows of features and label with these means and covariances: two on each principal axis.
+
+        Any least-squares learner fits the same model to them as to the rows that they stand for.
+        """
+        means, spreads, correlation = self._standardised()
+        variances, axes = np.linalg.eigh(correlation)
+        offsets = (axes * np.sqrt(variances.clip(min=0) * means.size)).T * spreads
+        rows = np.concatenate([means + offsets, means - offsets])
+        return small_table(spark, rows.tolist(), ", ".join(f"{name} double" for name in _COLUMNS)).coalesce(1)
+
+    def _standardised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Means, population deviations and correlations. A constant column has 0 for the last two."""
+        mean_products = self.sums / self.sums[0, 0]
+        shift = mean_products[0, 1:]
+        covariance = mean_products[1:, 1:] - np.outer(shift, shift)
+        varies = np.diag(covariance) > _NEGLIGIBLE_VARIANCE * np.diag(mean_products)[1:]
+        spreads = np.sqrt(np.where(varies, np.diag(covariance), 0))
+        scale = np.outer(spreads, spreads)
+        return self.origin + shift, spreads, np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0)
+
 
 def _minimise(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
     """Minimise ``w' curvature w / 2 - pull' w + l1 |w|`` by coordinate descent (Friedman et al., 2010).

@@ -1,5 +1,7 @@
 """The linear models against NumPy on the collected rows, and against MLlib."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -64,11 +66,13 @@ def test_elastic_net_coefficients_are_optimal_and_sparse(spark, sample_dir, rows
     assert (fits.loc[1, 1] == 0).sum() > (fits.loc[0.01, 1] == 0).sum()
 
 
-def test_moments_give_the_model_that_mllib_fits(sample_table):
-    point = {"penalty": 0.1, "l1_share": 0.5}
-    [fitted] = fit_model(sample_table, LINEAR, point).regressors
-    fit = Moments.of(sample_table.rows).fit(**point)
-    assert fit.coefficients == pytest.approx(fitted.coefficients.toArray(), abs=0.02)
+@pytest.mark.parametrize("constants", [{}, {"month": 7, "distance_scaled": 0}], ids=["varied", "constant_features"])
+@pytest.mark.parametrize("point", [LINEAR.tuned, {"penalty": 0.1, "l1_share": 0.5}], ids=["ridge", "elastic_net"])
+def test_moments_give_the_model_that_mllib_fits_to_the_rows(sample_table, point, constants):
+    table = replace(sample_table, rows=sample_table.rows.withColumns({c: F.lit(v) for c, v in constants.items()}))
+    direct = LINEAR.estimator(point).fit(table.encoder.assemble(table.rows))
+    for fit in (*fit_model(table, LINEAR, point).regressors, Moments.of(table.rows).fit(**point)):
+        assert [*fit.coefficients, fit.intercept] == pytest.approx([*direct.coefficients, direct.intercept], abs=1e-3)
 
 
 def test_identical_features_do_not_stop_convergence(sample_table):

@@ -28,7 +28,7 @@ THREE_BOOSTED_TREES = replace(GRADIENT_BOOSTING, fixed={**GRADIENT_BOOSTING.fixe
 
 @pytest.fixture(scope="module")
 def train_split(sample_table):
-    return TrainingSet.of(sample_table.split()[0], FAMILIES)
+    return TrainingSet(sample_table.split()[0])
 
 
 def rmse(errors):
