@@ -15,7 +15,7 @@ from offblock.models.features import VECTOR
 from offblock.models.linear import Moments
 from offblock.models.training_table import ROW_KEY, TrainingTable
 from offblock.operators.splitting import N_FOLDS, SEED, with_split
-from offblock.plans.concurrency import map_concurrently
+from offblock.plans.concurrency import DEFAULT_CONCURRENCY, map_concurrently
 from offblock.plans.workspace import checkpoint
 from offblock.schema import CATEGORY_INPUTS, LABEL
 
@@ -29,6 +29,9 @@ _MOST_ROWS_PER_PARTITION = 500_000
 # The number of tasks to keep busy while the table is too small to call for more.
 _BASE_PARALLELISM = 8
 
+# Tasks to have ready per core, to cover the pauses that a fit makes between its passes.
+_OVERSUBSCRIPTION = 1.25
+
 
 class TrainingSet:
     """All rows of a training table, each with its ``fold``, in the forms that the families learn from.
@@ -68,6 +71,13 @@ class TrainingSet:
                 self._vectors = checkpoint(self.encoder.assemble(laid_out).select("fold", VECTOR, LABEL))
             return self._vectors
 
+    @property
+    def concurrency(self) -> int:
+        """How many fits of a search to run at once: enough to fill the cluster, since each caches its own rows."""
+        tasks_per_fit = min(_partition_count(self.n_rows), _efficient_partition_count(self.n_rows))
+        enough = math.ceil(_OVERSUBSCRIPTION * self.spark.sparkContext.defaultParallelism / tasks_per_fit)
+        return min(enough, DEFAULT_CONCURRENCY)
+
     def usable_folds(self) -> list[int]:
         """The folds that have rows to validate on and leave rows to train on: all, but for tiny tables."""
         return [fold for fold, size in enumerate(self.fold_sizes) if 0 < size < self.n_rows]
