@@ -21,12 +21,11 @@ from offblock.schema import CATEGORY_INPUTS, LABEL
 
 # Every partition builds and shuffles its own histograms for each tree node, whatever its number of
 # rows. More partitions shorten a fit only down to the first size, and waste work below the second.
-# The third is set by memory: MLlib keeps one or two kilobytes per row for a large forest.
 _FEWEST_ROWS_PER_PARTITION = 4_000
 _EFFICIENT_ROWS_PER_PARTITION = 100_000
-_MOST_ROWS_PER_PARTITION = 500_000
 
-# The number of tasks to keep busy while the table is too small to call for more.
+# A table of up to this many rows fits in one file split, so it is spread over this many tasks.
+_ROWS_IN_ONE_SPLIT = 4_000_000
 _BASE_PARALLELISM = 8
 
 # Tasks to have ready per core, to cover the pauses that a fit makes between its passes.
@@ -60,21 +59,23 @@ class TrainingSet:
     def vectors(self) -> DataFrame:
         """The rows as the tree learners take them.
 
-        Those make hundreds of passes, and seed their samples by partition and position. The rows are
-        therefore hashed and sorted by key into a number of partitions that depends only on how many
-        they are, and checkpointed. The samples then do not depend on the file layout, and a lost
-        executor costs a read instead of a recomputation.
+        Those make hundreds of passes, and seed their samples by partition and position. The checkpoint
+        freezes both, so a lost executor costs a read and changes no sample. A large table keeps the
+        partitions of its scan; only a small one is shuffled, into an order that its keys determine.
         """
         with self._vectors_lock:
             if self._vectors is None:
-                laid_out = self.rows.repartition(_partition_count(self.n_rows), *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-                self._vectors = checkpoint(self.encoder.assemble(laid_out).select("fold", VECTOR, LABEL))
+                rows = self.rows
+                if self.n_rows <= _ROWS_IN_ONE_SPLIT:
+                    n_partitions = max(1, min(_BASE_PARALLELISM, self.n_rows // _FEWEST_ROWS_PER_PARTITION))
+                    rows = rows.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+                self._vectors = checkpoint(self.encoder.assemble(rows).select("fold", VECTOR, LABEL))
             return self._vectors
 
     @property
     def concurrency(self) -> int:
         """How many fits of a search to run at once: enough to fill the cluster, since each caches its own rows."""
-        tasks_per_fit = min(_partition_count(self.n_rows), _efficient_partition_count(self.n_rows))
+        tasks_per_fit = min(self.vectors.rdd.getNumPartitions(), _efficient_partition_count(self.n_rows))
         enough = math.ceil(_OVERSUBSCRIPTION * self.spark.sparkContext.defaultParallelism / tasks_per_fit)
         return min(enough, DEFAULT_CONCURRENCY)
 
@@ -130,10 +131,5 @@ def fit_model(table: TrainingTable, family: Family, params: Params | None = None
     return TrainingSet(table).fit(family, params)
 
 
-def _partition_count(n_rows: int) -> int:
-    enough = _BASE_PARALLELISM * math.ceil(n_rows / (_BASE_PARALLELISM * _MOST_ROWS_PER_PARTITION))
-    return max(1, min(enough, n_rows // _FEWEST_ROWS_PER_PARTITION))
-
-
 def _efficient_partition_count(n_rows: int) -> int:
     return math.ceil(n_rows / _EFFICIENT_ROWS_PER_PARTITION)

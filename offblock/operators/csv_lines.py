@@ -8,12 +8,12 @@ Each header is resolved once and looked up by the lines, so the lines are never
 huge file is spread over as many tasks as any other data.
 """
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offblock.functions.text import ascii_lower
 from offblock.plans.lookups import join_lookup
 from offblock.schema import NULL_MARKER, RECORD_COLUMNS, UPLOADED_RECORD
 
@@ -31,9 +31,7 @@ _PARSERS = {
 
 def header_names(lower_case: bool = False) -> Column:
     """The column names in ``header_line``."""
-    header = F.col("header_line")
-    if lower_case:
-        header = F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
+    header = ascii_lower(F.col("header_line")) if lower_case else F.col("header_line")
     return F.transform(F.split(header, ","), lambda name: F.trim(name))
 
 

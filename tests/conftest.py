@@ -31,12 +31,6 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    """Enough flights for deep trees to generalise."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("awkward"), **builders.awkward_tables())
