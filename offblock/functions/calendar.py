@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PARTS = ("Morning", "Afternoon", "Evening", "Night")
+# The hour at which each part of the day starts, and the one before which it ends.
+DAY_PARTS = {"Morning": (0, 12), "Afternoon": (12, 18), "Evening": (18, 21), "Night": (21, 24)}
+DAY_PART_FLAGS = {name: f"is_{name.lower()}" for name in DAY_PARTS}
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -34,11 +37,16 @@ def season(month: Column) -> Column:
     )
 
 
-def day_part(hour: Column) -> Column:
-    """Which of ``DAY_PARTS`` an hour of the day is in. They start at 0, 12, 18 and 21."""
-    return F.when(hour < 12, "Morning").when(hour < 18, "Afternoon").when(hour < 21, "Evening").when(hour < 24, "Night")
+def day_part(minutes: Column) -> Column:
+    """Which of ``DAY_PARTS`` a time in minutes since midnight is in."""
+    return F.coalesce(*(F.when(_is_in(minutes, name), name) for name in DAY_PARTS))
+
+
+def day_part_flags(minutes: Column) -> dict[str, Column]:
+    """The ``DAY_PART_FLAGS`` as 1 or 0; all null if the time is unknown."""
+    return {flag: _is_in(minutes, name).cast("tinyint") for name, flag in DAY_PART_FLAGS.items()}
 
 
-def day_part_flags(part: Column) -> dict[str, Column]:
-    """``is_morning`` to ``is_night`` as 1 or 0; all null if the part of the day is unknown."""
-    return {f"is_{name.lower()}": (part == name).cast("tinyint") for name in DAY_PARTS}
+def _is_in(minutes: Column, part: str) -> Column:
+    start, end = DAY_PARTS[part]
+    return (minutes >= start * 60) & (minutes < end * 60)

@@ -31,10 +31,13 @@ def seconds_since_midnight(clock: Column) -> Column:
 
 
 def as_text(clock: Column) -> Column:
-    """The clock as ``HH:mm:ss``. The parts are looked up in a constant, which beats formatting each."""
-    two_digits = F.split(F.lit(" ".join(f"{number:02d}" for number in range(60))), " ")
-    hh, mm, ss = (F.get(two_digits, part(clock)) for part in (hour, minute, second))
-    return F.concat(hh, F.lit(":"), mm, F.lit(":"), ss)
+    """The clock as ``HH:mm:ss``."""
+    return F.concat(_two_digits(hour(clock), ":"), _two_digits(minute(clock), ":"), _two_digits(second(clock)))
+
+
+def minutes_as_text(minutes: Column) -> Column:
+    """Minutes since midnight as ``HH:mm:00``."""
+    return F.concat(_two_digits((minutes / 60).cast("int"), ":"), _two_digits(minutes % 60, ":00"))
 
 
 def as_timestamp(clock: Column) -> Column:
@@ -56,3 +59,8 @@ def legacy_minutes(clock: Column, formula: str) -> Column:
     if formula not in hour_terms:
         raise ValueError(f"formula must be one of {sorted(hour_terms)}, not {formula!r}")
     return hour_terms[formula]() + F.pmod(clock, 100)
+
+
+def _two_digits(number: Column, suffix: str = "") -> Column:
+    """A number below 60 as text. Looking it up in a constant is several times faster than formatting it."""
+    return F.get(F.split(F.lit(" ".join(f"{n:02d}{suffix}" for n in range(60))), " "), number)

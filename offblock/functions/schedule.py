@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from offblock.functions.clock import MINUTES_PER_DAY
 
-HAULS = ("short", "medium", "long")
-
 # A medium haul lasts from three to six hours, both included.
 MEDIUM_HAUL_MINUTES = (180, 360)
 
@@ -31,20 +29,20 @@ def flight_speed(distance: Column, duration: Column) -> Column:
 
 
 def haul(duration: Column) -> Column:
-    """Which of ``HAULS`` a duration in minutes belongs to."""
-    shortest, longest = MEDIUM_HAUL_MINUTES
-    return (
-        F.when(duration < shortest, "short")
-        .when(duration <= longest, "medium")
-        .when(duration > longest, "long")
-    )
+    """Whether a duration in minutes is a 'short', 'medium' or 'long' haul."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in _hauls(duration).items()))
 
 
-def haul_flags(haul_name: Column) -> dict[str, Column]:
-    """``is_short_haul`` to ``is_long_haul`` as 1 or 0; all null if the haul is unknown."""
-    return {f"is_{name}_haul": (haul_name == name).cast("tinyint") for name in HAULS}
+def haul_flags(duration: Column) -> dict[str, Column]:
+    """``is_short_haul`` to ``is_long_haul`` as 1 or 0; all null if the duration is unknown."""
+    return {f"is_{name}_haul": holds.cast("tinyint") for name, holds in _hauls(duration).items()}
 
 
 def route(origin: Column, dest: Column) -> Column:
     """The directed route as ``ORIGIN - DEST``; null if either airport is unknown."""
     return F.concat(origin, F.lit(" - "), dest)
+
+
+def _hauls(duration: Column) -> dict[str, Column]:
+    shortest, longest = MEDIUM_HAUL_MINUTES
+    return {"short": duration < shortest, "medium": duration.between(shortest, longest), "long": duration > longest}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.merging import as_history, merge_reports
+from offblock.schema import FLIGHT_HISTORY
 from offblock.sources.tables import read_flights, read_reports
 from offblock.sources.versioned import VersionedTable
 
@@ -13,9 +14,8 @@ def update_history(spark: SparkSession, flights_path: str, reports_path: str, hi
     The first run starts from the flights, later ones from the stored history. Each run writes a new
     version that counts only once it is whole, so a stopped run can simply be repeated.
     """
-    original = as_history(read_flights(spark, flights_path))
-    table = VersionedTable(spark, history_path, original.schema)
+    table = VersionedTable(spark, history_path, FLIGHT_HISTORY)
     version = table.version()
-    history = original if version is None else table.read()
+    history = as_history(read_flights(spark, flights_path)) if version is None else table.read()
     table.replace(merge_reports(history, read_reports(spark, reports_path)), 0 if version is None else version + 1)
     return table.read()

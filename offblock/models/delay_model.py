@@ -1,7 +1,7 @@
 """A fitted regressor and its encoder, saved and loaded as one so that they cannot drift apart."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from offblock.models.families import FAMILIES_BY_NAME, Params
 from offblock.models.features import VECTOR, FeatureEncoder
 from offblock.plans.concurrency import map_concurrently
+from offblock.plans.workspace import snapshot
 from offblock.sources import files
 
 
@@ -48,12 +49,16 @@ class DelayModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DelayModel":
-        """The model last saved in ``folder``. Raises ``MissingOutputError`` if there is no whole one."""
+        """The model last saved in ``folder``. Raises ``MissingOutputError`` if there is no whole one.
+
+        The dictionaries are copied, so a job that is scoring is not disturbed when a new model is saved.
+        """
         manifest = files.read_manifest(spark, folder, "model")
         paths = [_regressor_path(folder, position) for position in range(manifest["n_regressors"])]
         regressors = map_concurrently(spark, FAMILIES_BY_NAME[manifest["family"]].model_class.load, paths)
         encoder = FeatureEncoder.load(spark, files.child(folder, "encoder"))
-        return cls(manifest["family"], manifest["params"], encoder, regressors)
+        detached = replace(encoder, dictionaries=snapshot(encoder.dictionaries))
+        return cls(manifest["family"], manifest["params"], detached, regressors)
 
 
 def _regressor_path(folder: str, position: int) -> str:

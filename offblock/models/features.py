@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import deviation
 from offblock.operators.cleaning import all_present
-from offblock.operators.derived import with_departure_minutes
+from offblock.operators.derived import with_clock_minutes
 from offblock.operators.dictionaries import by_frequency, encode, index_column
 from offblock.operators.scaling import scaled, scaled_column
 from offblock.plans.workspace import snapshot
@@ -65,7 +65,7 @@ class FeatureEncoder:
         """Learn everything in one scan of flights that are joined to their aircraft."""
         category = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in CATEGORY_INPUTS))
         groups = snapshot(
-            with_departure_minutes(rows)
+            with_clock_minutes(rows)
             .groupingSets([[], *([name] for name in CATEGORY_INPUTS)], *CATEGORY_INPUTS)
             .agg(
                 category.alias("category"),
@@ -95,7 +95,7 @@ class FeatureEncoder:
         features = {index_column(name): self._index(name, unseen) for name in CATEGORY_INPUTS}
         features |= {scaled_column(name): scaled(F.col(name), F.lit(self.deviations[name])) for name in SCALED_INPUTS}
         features |= {name: F.col(name).cast("double") for name in ("depdelay", "taxiout")}
-        return with_departure_minutes(encoded).withColumns(features)
+        return with_clock_minutes(encoded).withColumns(features)
 
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Pack the ``FEATURES``, none of them null, into a vector whose indexes are unordered categories."""

@@ -8,8 +8,8 @@ For several, ``condense`` them once and pass the result, so that the flights are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.functions import calendar
 from offblock.functions.aggregates import sum_or_zero
+from offblock.functions.calendar import DAY_PART_FLAGS
 from offblock.operators import histograms
 from offblock.operators.cleaning import MAX_DELAY, MIN_DELAY, in_analysis_range, labelled
 from offblock.operators.derived import with_day_part, with_weekend_and_season
@@ -70,7 +70,7 @@ def mean_delay_by(observed: DataFrame, segment: str) -> DataFrame:
 
 def segment_means(observed: DataFrame) -> DataFrame:
     """The mean trimmed delay for every combination of weekend, season and known part of the day."""
-    flags = calendar.day_part_flags(F.col("day_part"))
+    flags = _day_part_flags()
     segments = _segment_totals(observed).where(F.isnotnull("day_part")).withColumns(flags)
     return _means(segments, "is_weekend", "season", *flags)
 
@@ -78,7 +78,7 @@ def segment_means(observed: DataFrame) -> DataFrame:
 def factor_means(observed: DataFrame) -> DataFrame:
     """The mean trimmed delay of the flights at each level of weekend, season and each day-part flag."""
     factors = {name: F.col(name) for name in ("is_weekend", "season")}
-    factors |= calendar.day_part_flags(F.col("day_part"))
+    factors |= _day_part_flags()
     as_text = {name: level.cast("string") for name, level in factors.items()}
     levels = stack_levels(_segment_totals(observed).withColumns(as_text), list(factors), "factor")
     return _means(levels, "factor", "level")
@@ -104,6 +104,10 @@ def _stage_histogram(observed: DataFrame) -> DataFrame:
     return counts.select(F.explode(stages).alias("stage"), F.col(LABEL).alias("value"), "n")
 
 
+def _day_part_flags() -> dict[str, Column]:
+    return {flag: (F.col("day_part") == name).cast("tinyint") for name, flag in DAY_PART_FLAGS.items()}
+
+
 def _segment_totals(observed: DataFrame) -> DataFrame:
     segments = with_weekend_and_season(observed.where(in_analysis_range()))
     return segments.groupBy("is_weekend", "season", "day_part").agg(

@@ -10,27 +10,23 @@ from offblock.functions import calendar, clock, schedule
 from offblock.operators import dictionaries
 from offblock.operators.cleaning import Route, analysable, cast_columns, drop_landing_columns, without_routes
 from offblock.plans.lookups import join_lookup
-from offblock.schema import CLOCK_COLUMNS
 
 CODED_CATEGORIES = ("uniquecarrier", "origin", "dest", "season", "route")
 
 # Constant within a year of operated flights, or not recorded at all in the early years.
 _NOT_ANALYSED = ("year", "tailnum", "taxiout", "cancelled", "cancellationcode")
 
+_CLOCK_MINUTES = {"deptime": "dep_minutes", "crsdeptime": "crs_dep_minutes", "crsarrtime": "crs_arr_minutes"}
+
 _NARROW_TYPES = {
     **dict.fromkeys(("month", "dayofmonth", "dayofweek", "flightnum", "crselapsedtime"), ShortType()),
     **dict.fromkeys(("arrdelay", "depdelay", "distance"), FloatType()),
 }
 
 
-def with_departure_minutes(flights: DataFrame) -> DataFrame:
-    """Add ``dep_minutes`` and ``crs_dep_minutes``: the departure clocks as minutes of the day."""
-    return flights.withColumns(
-        {
-            "dep_minutes": clock.minutes_since_midnight(F.col("deptime")),
-            "crs_dep_minutes": clock.minutes_since_midnight(F.col("crsdeptime")),
-        }
-    )
+def with_clock_minutes(flights: DataFrame) -> DataFrame:
+    """Add ``dep_minutes``, ``crs_dep_minutes`` and ``crs_arr_minutes``: the clocks as minutes since midnight."""
+    return flights.withColumns({new: clock.minutes_since_midnight(F.col(old)) for old, new in _CLOCK_MINUTES.items()})
 
 
 def with_route(flights: DataFrame) -> DataFrame:
@@ -39,8 +35,8 @@ def with_route(flights: DataFrame) -> DataFrame:
 
 def with_day_part(flights: DataFrame) -> DataFrame:
     """Add ``day_part``, by the actual departure."""
-    hours = flights.withColumn("day_part", clock.hour(F.col("deptime")))
-    return hours.withColumn("day_part", calendar.day_part(F.col("day_part")))
+    timed = flights.withColumn("day_part", clock.minutes_since_midnight(F.col("deptime")))
+    return timed.withColumn("day_part", calendar.day_part(F.col("day_part")))
 
 
 def with_weekend_and_season(flights: DataFrame) -> DataFrame:
@@ -58,13 +54,12 @@ def with_holidays(flights: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def with_durations(flights: DataFrame, wrap: bool = True) -> DataFrame:
-    """Add ``departure_delay``, ``flight_duration``, ``flight_speed`` and ``haul`` from the clocks.
+    """Add the clocks as minutes, and ``departure_delay``, ``flight_duration``, ``flight_speed`` and ``haul``.
 
     ``raw_departure_delay`` and ``raw_duration`` take all clocks to be of the same day. Without ``wrap``
     so do the others, as older analyses did, and an overnight flight has a negative duration.
     """
-    minutes = {f"{name}_minutes": clock.minutes_since_midnight(F.col(name)) for name in CLOCK_COLUMNS}
-    left, due_out, due_in = map(F.col, minutes)
+    left, due_out, due_in = map(F.col, _CLOCK_MINUTES.values())
     differences = {
         "raw_departure_delay": left - due_out,
         "departure_delay": schedule.departure_delay(left, due_out) if wrap else left - due_out,
@@ -73,7 +68,7 @@ def with_durations(flights: DataFrame, wrap: bool = True) -> DataFrame:
     }
     duration = F.col("flight_duration")
     speed = schedule.flight_speed(F.col("distance"), duration)
-    timed = flights.withColumns(minutes).withColumns(differences).drop(*minutes)
+    timed = with_clock_minutes(flights).withColumns(differences)
     return timed.withColumns({"flight_speed": speed, "haul": schedule.haul(duration)})
 
 
@@ -94,13 +89,13 @@ def analysis_table(flights: DataFrame, excluded_routes: Iterable[Route] = (), wr
     ``excluded_routes`` is for routes whose data is beyond repair; ``wrap`` is as in ``with_durations``.
     """
     rows = drop_landing_columns(without_routes(analysable(flights), excluded_routes)).drop(*_NOT_ANALYSED)
+    flags = calendar.day_part_flags(F.col("dep_minutes")) | schedule.haul_flags(F.col("flight_duration"))
+    texts = {name: clock.minutes_as_text(F.col(minutes)) for name, minutes in _CLOCK_MINUTES.items()}
     derived = (
         rows.transform(with_weekend_and_season)
         .transform(with_durations, wrap)
-        .transform(with_day_part)
-        .withColumns(calendar.day_part_flags(F.col("day_part")) | schedule.haul_flags(F.col("haul")))
-        .drop("day_part", "haul", "raw_departure_delay", "raw_duration")
+        .withColumns(flags | texts)
         .transform(with_route)
-        .withColumns({name: clock.as_text(F.col(name)) for name in CLOCK_COLUMNS})
+        .drop(*_CLOCK_MINUTES.values(), "haul", "raw_departure_delay", "raw_duration")
     )
     return cast_columns(derived, _NARROW_TYPES)

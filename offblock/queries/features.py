@@ -46,7 +46,7 @@ def normalize_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def minutes_since_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both departure clocks as true minutes, beside the values that older models were fed."""
     actual, scheduled = F.col("deptime"), F.col("crsdeptime")
-    return derived.with_departure_minutes(read_table(spark, data_dir, "flights")).select(
+    return derived.with_clock_minutes(read_table(spark, data_dir, "flights")).select(
         "flight_id",
         "dep_minutes",
         "crs_dep_minutes",
@@ -112,7 +112,7 @@ def scale_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and departure minutes of the reports, standardised within each dataset on its own."""
     columns = ["distance", "dep_minutes", "crs_dep_minutes"]
     reports = read_table(spark, data_dir, "flight_reports").where(all_present(["distance", "deptime", "crsdeptime"]))
-    scaled = scale_within_groups(derived.with_departure_minutes(reports), "dataset", columns)
+    scaled = scale_within_groups(derived.with_clock_minutes(reports), "dataset", columns)
     return scaled.select("dataset", "report_id", *map(scaled_column, columns))
 
 

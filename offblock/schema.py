@@ -104,6 +104,7 @@ FLIGHT_REPORTS = _struct(
     received_at=_INSTANT,
     **_RECORD,
 )
+FLIGHT_HISTORY = _struct(flight_id=_LONG, reported_at=_INSTANT, report_id=_LONG, merge_action=_TEXT, **_RECORD)
 PLANES = _struct(
     plane_id=_LONG,
     tailnum=_TEXT,

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from offblock.operators.cleaning import all_present
 from offblock.operators.csv_lines import typed_rows
-from offblock.operators.derived import with_departure_minutes
+from offblock.operators.derived import with_clock_minutes
 from offblock.operators.dictionaries import encode, index_column
 from offblock.operators.merging import REPORT_ORDER, latest_per_key
 from offblock.operators.planes import with_planes
@@ -16,7 +16,10 @@ from offblock.streaming.runtime import BatchFolders, StreamJob
 
 
 class CsvIntake(StreamJob):
-    """Parses a stream of upload lines into the table ``rows``, and keeps load totals for each file."""
+    """Parses a stream of upload lines into the table ``rows``, and keeps load totals for each file.
+
+    ``upload_files`` is static: a line is stored only if its file is listed there when the job starts.
+    """
 
     _ROW_COLUMNS = "line_id bigint, file_id bigint, malformed boolean"
     _TOTAL_COLUMNS = "file_id bigint, n_rows bigint, n_malformed bigint, n_labelled bigint, minutes double"
@@ -75,7 +78,7 @@ class ReportEncoding(StreamJob):
             .when(~all_present(self._INDEXES), "unseen_label")
             .otherwise("ok")
         )
-        enriched = with_departure_minutes(rows).select(
+        enriched = with_clock_minutes(rows).select(
             "report_id", "plane_id", status.alias("status"), "plane_age", "dep_minutes", *self._INDEXES
         )
         return enriched.writeStream.foreachBatch(self._store)

@@ -37,8 +37,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
     # The source takes a folder or a glob, so a single file is named by a glob that matches only it.
     if files.is_file(spark, path):
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
+        path = f"{files.escape_glob(path[:-1])}[{path[-1]}]"
     return reader.parquet(path)
 
 

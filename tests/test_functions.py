@@ -58,13 +58,14 @@ def test_differences_allow_for_midnight(apply):
 def test_classes_at_their_bounds(apply):
     assert apply(schedule.haul, [179, 180, 360, 361, None]) == ["short", "medium", "medium", "long", None]
     assert apply(calendar.season, [2, 3, 8, 11, 12, None]) == ["Winter", "Spring", "Summer", "Fall", "Winter", "Fall"]
-    assert apply(calendar.day_part, [11, 12, 18, 21, None]) == [*calendar.DAY_PARTS, None]
+    assert apply(calendar.day_part, [0, 720, 1080, 1260, None]) == ["Morning", "Afternoon", "Evening", "Night", None]
+    assert apply(calendar.day_part, [719, 1079, 1259, 1439]) == ["Morning", "Afternoon", "Evening", "Night"]
     assert apply(calendar.is_weekend, [5, 6, 7, 8, None]) == [0, 1, 1, 0, 0]
 
 
 def test_every_minute_has_exactly_one_flag_of_each_family(apply):
-    day_flags = apply(lambda hour: sum(calendar.day_part_flags(calendar.day_part(hour)).values()), range(24))
-    haul_flags = apply(lambda minutes: sum(schedule.haul_flags(schedule.haul(minutes)).values()), range(1440))
+    day_flags = apply(lambda minutes: sum(calendar.day_part_flags(minutes).values()), range(1440))
+    haul_flags = apply(lambda minutes: sum(schedule.haul_flags(minutes).values()), range(1440))
     assert set(day_flags) == set(haul_flags) == {1}
 
 

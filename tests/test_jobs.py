@@ -14,10 +14,11 @@ from offblock.jobs.history import update_history
 from offblock.models.delay_model import DelayModel
 from offblock.models.families import DECISION_TREE, LINEAR
 from offblock.models.features import FEATURES
+from offblock.models.scoring import predict_scorable
 from offblock.queries import exploration_sql, features_sql, quality_sql, training
 from offblock.schema import RECORD_COLUMNS
 from offblock.sources.results import read_metrics, read_predictions, read_training_log
-from offblock.sources.tables import read_table, table_path
+from offblock.sources.tables import read_table, read_tables, table_path
 from tests.builders import csv_text, flight, report, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -47,6 +48,15 @@ def test_training_saves_and_logs_the_winner_not_the_last_family(spark, sample_di
     assert log.collect() == [("decision_tree", older.test_rmse), ("linear", linear.test_rmse)]
 
 
+def test_a_loaded_model_outlives_the_replacement_of_its_folder(spark, sample_dir, model_path, tmp_path):
+    reports, planes = read_tables(spark, sample_dir, "flight_reports", "planes")
+    DelayModel.load(spark, model_path).save(str(tmp_path))
+    in_use = DelayModel.load(spark, str(tmp_path))
+    in_use.save(str(tmp_path))
+    before, after = (predict_scorable(reports, planes, m) for m in (in_use, DelayModel.load(spark, str(tmp_path))))
+    assert_same_rows(before.select("report_id", "prediction"), after.select("report_id", "prediction"))
+
+
 def test_scored_reports_equal_the_saved_coefficients_applied_in_sql(spark, sample_dir, paths, model_path, tmp_path):
     scores = score.score_reports(spark, model_path, paths["flight_reports"], paths["planes"], str(tmp_path))
 

@@ -12,12 +12,13 @@ from offblock.errors import InvalidInputError
 from offblock.operators.csv_checks import require_valid, validate_files
 from offblock.operators.merging import latest_per_key
 from offblock.operators.planes import usable_planes
+from offblock.queries.features import encode_with_dictionaries
 from offblock.queries.ingestion import validate_input_files
-from offblock.schema import FLIGHTS, RECORD_COLUMNS
+from offblock.schema import CATEGORY_INPUTS, FLIGHTS, RECORD_COLUMNS
 from offblock.sources.csv_files import read_archives, read_csv
 from offblock.sources.dictionary_files import read_dictionaries, read_dictionary_files, write_dictionaries
 from offblock.sources.results import folder_name
-from offblock.sources.tables import read_flights, read_planes, small_table
+from offblock.sources.tables import read_flights, read_planes, read_table, small_table
 from offblock.sources.uploads import read_flight_files, read_uploads
 from offblock.sources.versioned import VersionedTable
 from tests.builders import AWKWARD_LABELS, ORDINARY_RECORD, csv_text, flight
@@ -122,6 +123,13 @@ def test_an_older_models_dictionary_files_keep_their_labels_as_text(spark, tmp_p
     assert dictionaries.collect() == [("planemodel", "0618", 0), ("planemodel", "618", 1)]
 
 
+def test_reports_are_encoded_alike_from_dictionary_files(spark, sample_dir, tmp_path):
+    write_dictionaries(read_table(spark, sample_dir, "label_maps"), str(tmp_path))
+    dictionary_files = {name: str(tmp_path / f"category={name}") for name in CATEGORY_INPUTS}
+    from_files = encode_with_dictionaries(spark, sample_dir, dictionary_files)
+    assert_same_rows(from_files, encode_with_dictionaries(spark, sample_dir))
+
+
 def test_different_datasets_get_different_plain_folder_names(spark):
     datasets = ["2024-01", "a/b", "a_b", "A_b", "x" * 300, "y" + "x" * 300, *AWKWARD_LABELS]
     names = [row[0] for row in small_table(spark, zip(datasets), "d string").select(folder_name(F.col("d"))).collect()]

@@ -10,6 +10,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from offblock.errors import NoTrainingRowsError
+from offblock.models import fitting
 from offblock.models.delay_model import DelayModel
 from offblock.models.diagnostics import backtest_latest_year, boosting_curve
 from offblock.models.families import DECISION_TREE, FAMILIES, GRADIENT_BOOSTING, LINEAR, RANDOM_FOREST
@@ -52,6 +53,16 @@ def test_a_tree_predicts_the_mean_of_its_leaf_and_splits_indexes_as_sets(train_s
     assert "feature 3 in {" in description and "feature 3 <=" not in description
 
 
+def test_a_large_table_keeps_its_partitions_and_gives_the_same_tree(sample_table, monkeypatch):
+    params = {"max_depth": 2, "max_bins": 300}
+    expected = fit_model(sample_table, DECISION_TREE, params).predict(sample_table.rows)
+    monkeypatch.setattr(fitting, "_ROWS_IN_ONE_SPLIT", 0)
+    unshuffled = TrainingSet(replace(sample_table, rows=sample_table.rows.repartition(3)))
+    assert unshuffled.vectors.rdd.getNumPartitions() == 3
+    predicted = unshuffled.fit(DECISION_TREE, params).predict(sample_table.rows)
+    assert_same_rows(predicted.drop("features"), expected.drop("features"))
+
+
 def test_a_forest_ignores_row_order_and_test_labels_and_survives_saving(spark, sample_table, tmp_path):
     params = {"max_depth": 3, "n_trees": 10, "max_bins": 32}
     label = F.when(is_test(), 0.0).otherwise(F.col("arrdelay"))
