@@ -31,6 +31,9 @@ _BASE_PARALLELISM = 8
 # Tasks to have ready per core, to cover the pauses that a fit makes between its passes.
 _OVERSUBSCRIPTION = 1.25
 
+# What a growing forest of the largest default size takes of the application's own heap.
+_HEAP_BYTES_PER_FIT = 768 * 1024**2
+
 
 class TrainingSet:
     """All rows of a training table, each with its ``fold``, in the forms that the families learn from.
@@ -74,10 +77,11 @@ class TrainingSet:
 
     @property
     def concurrency(self) -> int:
-        """How many fits of a search to run at once: enough to fill the cluster, since each caches its own rows."""
+        """How many fits of a search to run at once: enough to fill the cluster, as far as memory allows."""
         tasks_per_fit = min(self.vectors.rdd.getNumPartitions(), _efficient_partition_count(self.n_rows))
         enough = math.ceil(_OVERSUBSCRIPTION * self.spark.sparkContext.defaultParallelism / tasks_per_fit)
-        return min(enough, DEFAULT_CONCURRENCY)
+        affordable = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT
+        return max(1, min(enough, affordable, DEFAULT_CONCURRENCY))
 
     def usable_folds(self) -> list[int]:
         """The folds that have rows to validate on and leave rows to train on: all, but for tiny tables."""

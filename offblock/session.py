@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Takes effect only where Python starts the JVM. With spark-submit, give the memory there.
+    "spark.driver.memory": "8g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -20,7 +20,8 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    """A local session in which, as on a cluster, a task may be tried four times."""
+    session = get_session("local[*,4]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
