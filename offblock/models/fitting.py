@@ -31,8 +31,8 @@ _BASE_PARALLELISM = 8
 # Tasks to have ready per core, to cover the pauses that a fit makes between its passes.
 _OVERSUBSCRIPTION = 1.25
 
-# What a growing forest of the largest default size takes of the application's own heap.
-_HEAP_BYTES_PER_FIT = 768 * 1024**2
+# What to allow of the application's own heap for each deep tree that is growing.
+_HEAP_BYTES_PER_TREE = 4 * 1024**2
 
 
 class TrainingSet:
@@ -75,12 +75,12 @@ class TrainingSet:
                 self._vectors = checkpoint(self.encoder.assemble(rows).select("fold", VECTOR, LABEL))
             return self._vectors
 
-    @property
-    def concurrency(self) -> int:
+    def concurrency(self, family: Family) -> int:
         """How many fits of a search to run at once: enough to fill the cluster, as far as memory allows."""
         tasks_per_fit = min(self.vectors.rdd.getNumPartitions(), _efficient_partition_count(self.n_rows))
         enough = math.ceil(_OVERSUBSCRIPTION * self.spark.sparkContext.defaultParallelism / tasks_per_fit)
-        affordable = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT
+        heap_per_fit = _HEAP_BYTES_PER_TREE * max(family.grid.get("n_trees", [1]))
+        affordable = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // heap_per_fit
         return max(1, min(enough, affordable, DEFAULT_CONCURRENCY))
 
     def usable_folds(self) -> list[int]:

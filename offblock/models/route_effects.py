@@ -11,6 +11,7 @@ from offblock.functions.aggregates import varies
 from offblock.models.families import LINEAR
 from offblock.models.features import VECTOR
 from offblock.operators.cleaning import analysable
+from offblock.operators.dictionaries import look_up
 from offblock.operators.indicators import IndicatorEncoder
 from offblock.plans.lookups import join_lookup
 from offblock.plans.workspace import snapshot
@@ -58,10 +59,10 @@ class RouteEffectsModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to flights that have a departure delay."""
         predicted = rows.withColumn("prediction", F.col("depdelay") * self.slope + self.intercept)
+        total = F.col("prediction") + F.zeroifnull("effect")
         for category in EFFECT_CATEGORIES:
-            effects = self.effects.where(F.col("category") == category).select(F.col("label").alias(category), "effect")
-            total = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
-            predicted = join_lookup(predicted, effects, category, "left").withColumn("prediction", total).drop("effect")
+            with_effect = look_up(predicted, self.effects, category, F.col("effect"))
+            predicted = with_effect.withColumn("prediction", total).drop("effect")
         return predicted
 
     def save(self, folder: str) -> None:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offblock.plans.lookups import join_lookup
+from offblock.plans.lookups import is_small, join_lookup
 from offblock.plans.ordering import running_totals
 from offblock.plans.workspace import snapshot
 
@@ -48,13 +48,20 @@ def encode(
     The index of a null or unknown label is null; with ``how='inner'`` its row is dropped instead.
     """
     for category in categories:
-        dictionary = dictionaries.where(F.col("category") == category).select(
-            F.col("label").alias(category), F.col("label_index").alias(index_column(category))
-        )
-        rows = join_lookup(rows, dictionary, category, how)
+        rows = look_up(rows, dictionaries, category, F.col("label_index").alias(index_column(category)), how)
     return rows
 
 
+def look_up(rows: DataFrame, dictionaries: DataFrame, category: str, value: Column, how: str = "left") -> DataFrame:
+    """Add ``value``, a column of the dictionaries, for each row's label in one category.
+
+    Where the dictionaries together are large, this one is measured on its own. A column with millions
+    of labels then does not make the rows shuffle for one with twenty.
+    """
+    entries = dictionaries.where(F.col("category") == category).select(F.col("label").alias(category), value)
+    return join_lookup(rows, entries if is_small(dictionaries) else snapshot(entries), category, how)
+
+
 def _numbered(counts: DataFrame, order: Sequence[Column]) -> DataFrame:
     return running_totals(counts, ["category"], order, F.lit(1)).select(
         "category", "label", F.col("preceding").cast("int").alias("label_index"), "n_rows"

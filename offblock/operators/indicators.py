@@ -31,21 +31,21 @@ class IndicatorEncoder:
     def vector_size(self) -> int:
         return sum(self.sizes.values())
 
-    def transform(self, rows: DataFrame, output: str = "indicators", leading: Sequence[str] = ()) -> DataFrame:
-        """Add the MLlib vector ``output``, and as ``<category>_slot`` the position of each block's 1.
-
-        The numeric ``leading`` columns, if any, come before the blocks.
-        """
-        starts = accumulate(self.sizes.values(), initial=len(leading))
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add as ``<category>_slot`` the position of each block's 1 in the whole vector; null if it has none."""
+        starts = accumulate(self.sizes.values(), initial=0)
         slots = {f"{name}_slot": F.col(index_column(name)) + start for name, start in zip(self.sizes, starts)}
+        return encode(rows, self.dictionaries, list(self.sizes)).withColumns(slots).select(*rows.columns, *slots)
 
-        filled = {name: size for name, size in self.sizes.items() if size > 0}
-        levels = [_level(name, size) for name, size in filled.items()]
+    def transform(self, rows: DataFrame, output: str = "indicators", leading: Sequence[str] = ()) -> DataFrame:
+        """Add the MLlib vector ``output``. The numeric ``leading`` columns, if any, come before the blocks."""
+        filled = [name for name, size in self.sizes.items() if size > 0]
+        indexed = encode(rows, self.dictionaries, filled)
+        levels = indexed.select("*", *(_level(name, self.sizes[name]) for name in filled))
         blocks = [f"{name}_block" for name in filled]
-        encoded = encode(rows, self.dictionaries, list(self.sizes)).withColumns(slots).select("*", *levels)
-        one_hot = OneHotEncoder(inputCols=[f"{name}_level" for name in filled], outputCols=blocks).fit(encoded)
+        one_hot = OneHotEncoder(inputCols=[f"{name}_level" for name in filled], outputCols=blocks).fit(levels)
         assembler = VectorAssembler(inputCols=[*leading, *blocks], outputCol=output)
-        return assembler.transform(one_hot.transform(encoded)).select(*rows.columns, *slots, output)
+        return assembler.transform(one_hot.transform(levels)).select(*rows.columns, output)
 
 
 def _level(category: str, size: int) -> Column:

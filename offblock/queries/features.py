@@ -100,7 +100,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str, with_vectors: bool = Fals
     """
     flights = read_table(spark, data_dir, "flights")
     encoder = IndicatorEncoder.fit(flights, ["uniquecarrier", "origin", "dest"])
-    return encoder.transform(flights).select(
+    return encoder.with_slots(encoder.transform(flights) if with_vectors else flights).select(
         "flight_id",
         F.lit(encoder.vector_size).alias("vector_size"),
         *(f"{category}_slot" for category in encoder.sizes),

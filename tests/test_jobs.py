@@ -92,6 +92,18 @@ def test_rescoring_a_dataset_replaces_it_and_leaves_the_others(spark, sample_dir
     assert dict(read_metrics(spark, output).select("dataset", "n_scored").collect()) == counts | {"2024-01": 0}
 
 
+def test_the_workflow_copes_with_awkward_rows_and_dataset_names(spark, awkward_dir, tmp_path):
+    sources = (table_path(awkward_dir, name) for name in ("flights", "planes", "flight_reports"))
+    job = workflow.Workflow(spark, *sources, str(tmp_path), [LINEAR, STUMPS], tune=True)
+    job.run()
+    expected = f"""
+        SELECT dataset, n_rows, count(report_id) AS n_scored
+        FROM (SELECT dataset, count(*) AS n_rows FROM flight_reports GROUP BY dataset)
+        LEFT JOIN ({features_sql.PREPARE_SCORING_TABLE}) USING (dataset) GROUP BY ALL"""
+    assert_matches_sql(job.metrics().select("dataset", "n_rows", "n_scored"), expected, awkward_dir)
+    assert read_predictions(spark, job.path("scores")).count() == job.metrics().agg(F.sum("n_scored")).first()[0] > 0
+
+
 def test_files_are_scored_apart_whatever_their_names_and_layouts(spark, sample_dir, paths, model_path, tmp_path):
     reports = read_table(spark, sample_dir, "flight_reports")
     records = [row.asDict() for row in reports.collect()]

@@ -14,6 +14,7 @@ from offblock.models.linear import Moments
 from offblock.models.route_effects import EFFECT_CATEGORIES, RouteEffectsModel, effect_rows
 from offblock.operators.splitting import with_split
 from offblock.queries import training
+from offblock.queries.common import training_table
 from offblock.sources.tables import read_table
 from tests.builders import flight, frame
 
@@ -51,10 +52,12 @@ def assert_optimal(x, y, coefficients, intercept, penalty, l1_share):
     assert np.all(np.abs(slope[weights == 0]) <= l1 + 1e-6)
 
 
-def test_ridge_coefficients_match_the_closed_form(spark, sample_dir, rows):
-    coefficients, intercept = ridge(*design(rows), penalty=0.01)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_ridge_coefficients_match_the_closed_form(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    coefficients, intercept = ridge(*design(training_table(spark, data_dir).rows.toPandas()), penalty=0.01)
     expected = dict(zip(FEATURES, coefficients), intercept=intercept)
-    assert dict(training.ridge_coefficients(spark, sample_dir).collect()) == pytest.approx(expected, rel=1e-7)
+    assert dict(training.ridge_coefficients(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-7)
 
 
 def test_elastic_net_coefficients_are_optimal_and_sparse(spark, sample_dir, rows):
@@ -100,9 +103,11 @@ def test_linear_tuning_matches_fits_on_the_folds(spark, sample_dir, rows):
     assert grid.index[grid.is_best].tolist() == grid.test_rmse.dropna().index.tolist() == [grid.cv_rmse.idxmin()]
 
 
-def test_route_effects_equal_ridge_on_one_row_per_flight(spark, sample_dir, tmp_path):
-    result = training.one_hot_linear_regression(spark, sample_dir, str(tmp_path))
-    flights = effect_rows(read_table(spark, sample_dir, "flights")).drop("arrdelay")
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_route_effects_equal_ridge_on_one_row_per_flight(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    result = training.one_hot_linear_regression(spark, data_dir, str(tmp_path))
+    flights = effect_rows(read_table(spark, data_dir, "flights")).drop("arrdelay")
     rows = flights.join(result, "flight_id", "full").toPandas()
     in_training = (rows.split == "train").to_numpy()
     x = pd.get_dummies(rows[["depdelay", *EFFECT_CATEGORIES]]).to_numpy(float)

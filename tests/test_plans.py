@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offblock.errors import ConfigurationError, MissingOutputError
+from offblock.operators.dictionaries import encode
 from offblock.plans.concurrency import map_concurrently
 from offblock.plans.lookups import SMALL_TABLE_SETTING, is_small, join_lookup
 from offblock.plans.ordering import running_totals
@@ -55,6 +56,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert joined.count() == 60_000
 
 
+def test_one_large_dictionary_does_not_stop_the_others_being_broadcast(spark, configure):
+    configure({SMALL_TABLE_SETTING: 20_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    labels = ["if(id < 3, 'few', 'many') AS category", "md5(string(id)) AS label", "int(id) AS label_index"]
+    dictionaries = snapshot(spark.range(20_000).selectExpr(*labels))
+    rows = spark.range(100).selectExpr("md5(string(id % 3)) AS few", "md5(string(id)) AS many")
+    plan = executed_plan(encode(rows, dictionaries, ["few", "many"]))
+    assert "BroadcastHashJoin [few" in plan and "SortMergeJoin [many" in plan
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 def test_running_totals_match_a_plain_sum(spark, request, sliced):
     if sliced:
