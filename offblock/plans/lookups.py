@@ -1,4 +1,4 @@
-"""Joins of a large table to a lookup table, which is broadcast only after a check of its size."""
+"""Choices that follow from the checked size of a table: whether to broadcast it, and whether to spread it."""
 
 from collections.abc import Sequence
 
@@ -16,11 +16,16 @@ def is_small(rows: DataFrame) -> bool:
     within the limit. An aggregate or a few columns of a large table therefore count as large; take a
     ``snapshot`` of them to have them measured.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    sources = plan.collectLeaves()
-    stored = sum(sources.apply(position).stats().sizeInBytes() for position in range(sources.size()))
-    return max(stored, plan.stats().sizeInBytes()) <= limit
+    return max(_sizes(rows)) <= _limit(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that come from small tables, ahead of work that is dear per row.
+
+    A small table is read by one or two tasks. Rows from a large one are left where they are.
+    """
+    stored, _ = _sizes(rows)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if stored <= _limit(rows) else rows
 
 
 def join_lookup(
@@ -33,3 +38,15 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(F.broadcast(lookup) if is_small(lookup) else lookup, keys, how)
+
+
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
+def _sizes(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all the stored data that the rows come from, and the optimizer's estimate of the rows."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    stored = sum(sources.apply(position).stats().sizeInBytes() for position in range(sources.size()))
+    return stored, plan.stats().sizeInBytes()

@@ -15,6 +15,7 @@ from offblock.models.route_effects import RouteEffectsModel, effect_rows
 from offblock.models.selection import compare_families
 from offblock.models.training_table import ROW_KEY
 from offblock.operators.splitting import is_train, with_split
+from offblock.plans.lookups import spread
 from offblock.queries.common import empty_without_training_rows, location, training_table
 from offblock.schema import LABEL
 from offblock.sources.tables import read_table, read_tables, small_table, table_path
@@ -47,8 +48,8 @@ def fit_and_predict(spark: SparkSession, data_dir: str, family: Family, output:
     train_split, _ = table.split()
     folder = location(spark, output, "model")
     fit_model(train_split, family).save(folder)
-    predicted = DelayModel.load(spark, folder).predict(with_split(table.rows))
-    return predicted.select(*ROW_KEY, "split", LABEL, "prediction")
+    predicted = DelayModel.load(spark, folder).predict(spread(table.rows) if family.grows_trees else table.rows)
+    return with_split(predicted).select(*ROW_KEY, "split", LABEL, "prediction")
 
 
 @empty_without_training_rows("flight_id bigint, split string, arrdelay double, prediction double")
