@@ -10,6 +10,8 @@ from offblock.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -48,6 +50,20 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def snapshot_releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """As ``snapshot``, but the shuffle files behind it are freed now, not at some later garbage collection.
+
+    A chain of large shuffles then needs the disk of one. The session's setting is changed meanwhile.
+    """
+    settings = rows.sparkSession.conf
+    previous = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return snapshot(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, previous)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As ``snapshot``, but the copy keeps the partitions of ``rows`` and the order within them."""
     shared_folder(rows.sparkSession)
