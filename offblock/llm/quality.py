@@ -6,6 +6,7 @@ their states are averaged after every pass (McDonald, Hall and Mann 2010).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from offblock.plans.workspace import snapshot
 
 KEEP_THRESHOLD = 0.3
 
+_DITTO_REACH = 4
+
 
 def _byte_kind(byte: int) -> int:
     """Runs of letters, of digits, of punctuation and of line breaks are words of their own."""
@@ -33,6 +36,8 @@ _BYTE_KINDS = np.array([_byte_kind(byte) for byte in range(256)], np.uint8)
 
 @dataclass(frozen=True)
 class NgramFeatures:
+    """The n-grams of the words, and those of their shapes, which carry over to words that training never saw."""
+
     longest: int = 2
     bits: int = 18
 
@@ -46,8 +51,8 @@ class NgramFeatures:
         words, offsets = texts.words(_BYTE_KINDS)
         hashes, owners = words.hashes(), arrays.owners_of(np.diff(offsets))
         cells = []
-        for width in range(1, self.longest + 1):
-            slots = (arrays.rolling_hashes(hashes, width) >> np.uint64(64 - self.bits)).view(np.int64)
+        for symbols, width in product((hashes, _shapes(words, hashes, owners)), range(1, self.longest + 1)):
+            slots = (arrays.rolling_hashes(symbols, width) >> np.uint64(64 - self.bits)).view(np.int64)
             starts_in = owners[: len(slots)]
             cells.append((starts_in << self.bits | slots)[starts_in == owners[width - 1 :]])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -56,6 +61,16 @@ class NgramFeatures:
         return (cells & (1 << self.bits) - 1).astype(np.int32), np.sqrt(shares, dtype=np.float32), rows
 
 
+def _shapes(words: Texts, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """A hash of each word's kind, capital and rough length, or of a ditto mark if it has only just occurred."""
+    initials = words.data[words.offsets[:-1]]
+    is_capital = (initials >= ord("A")) & (initials <= ord("Z"))
+    shapes = (2 * _BYTE_KINDS[initials] + is_capital) * 4 + np.minimum(words.lengths // 3, 3)
+    for back in range(1, _DITTO_REACH + 1):
+        shapes[back:][(hashes[back:] == hashes[:-back]) & (owners[back:] == owners[:-back])] = 0
+    return arrays.mix(shapes)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     features: NgramFeatures
@@ -96,9 +111,9 @@ class QualityTrainer:
     max_examples: int = 20_000
     """At most so many labelled documents are used, chosen by a hash of their ids."""
     features: NgramFeatures = NgramFeatures()
-    alpha: float = 1.0
-    beta: float = 0.2
-    l1: float = 0.05
+    alpha: float = 3.0
+    beta: float = 1.0
+    l1: float = 0.3
     l2: float = 0.1
     shards: int = 8
     passes: int = 3
