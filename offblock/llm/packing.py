@@ -14,7 +14,7 @@ from offblock.plans.workspace import snapshot
 from offblock.sources.tables import small_table
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 256, large_share: float = 0.25) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 512, large_share: float = 0.3) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``token_pieces``, replacing columns of those names.
 
     Only ``doc_id``, ``piece`` and ``length`` are needed. Sequences are numbered from 0 and filled without
