@@ -75,9 +75,16 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, quality_mo
 
 
 def test_ngrams_do_not_cross_documents():
-    _, values, rows = NgramFeatures().of(batch("a b", None, "c"))
-    assert rows.tolist() == [0, 3, 3, 4]
-    assert values**2 == pytest.approx([1 / 3, 1 / 3, 1 / 3, 1])
+    _, values, rows = NgramFeatures().of(batch("A b", None, "b"))
+    assert rows.tolist() == [0, 6, 6, 8]
+    assert values**2 == pytest.approx([1 / 6] * 6 + [1 / 2] * 2)
+
+
+def test_stuttering_is_recognised_in_words_that_training_never_saw(spark):
+    texts = {n: prose(n, 60) if n % 3 else f"word{chr(0x400 + n)} " * 60 for n in range(150)}
+    labels = spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(100)], "doc_id long, quality int")
+    docs = documents(spark, texts)
+    assert sorted(by_id(QualityTrainer().fit(docs, labels).keep(docs))) == [n for n in texts if n % 3]
 
 
 def test_machines_are_fitted_between_families_and_within_them(language_model):
