@@ -24,3 +24,11 @@ class MissingOutputError(OffblockError):
 
 class NoTrainingRowsError(OffblockError):
     """No flight is left to fit a model on."""
+
+
+class TooFewRowsError(OffblockError):
+    """There are too few flights to give every cross-validation fold some."""
+
+
+class NotConvergedError(OffblockError):
+    """A solver used up its iterations without reaching the optimum."""

@@ -11,7 +11,7 @@ from offblock.jobs.train import train
 from offblock.models.families import FAMILIES, Family
 from offblock.plans.stages import StageLog
 from offblock.sources import files
-from offblock.sources.results import read_metrics
+from offblock.sources.results import read_metrics, write_metrics
 
 STAGES = ("prepare", "train", "score")
 
@@ -21,7 +21,7 @@ class Workflow:
     """The three ``STAGES`` over one ``output`` folder.
 
     Stages hand over only through what they store there: ``training_table``, then ``model`` and
-    ``training_log``, then ``scores``. They can therefore run in separate applications.
+    ``training_log``, then ``scores`` and their ``summary``. They can therefore run in separate applications.
     """
 
     spark: SparkSession
@@ -45,8 +45,9 @@ class Workflow:
                 run_stage(log, force=stage is not None or not self._has_output(name))
 
     def metrics(self) -> DataFrame:
-        """The stored error metrics, one row per scored dataset."""
-        return read_metrics(self.spark, self.path("scores"))
+        """The error metrics of the latest scoring, one row per dataset. ``scores`` may also hold older datasets."""
+        StageLog(self.spark, self.path("stages")).finished_run("score")
+        return read_metrics(self.spark, self.path("summary"))
 
     def path(self, name: str) -> str:
         return files.child(self.output, name)
@@ -66,16 +67,17 @@ class Workflow:
 
     def _score(self, log: StageLog, force: bool) -> None:
         def work(run_id: str) -> None:
-            score_reports(self.spark, self.path("model"), self.reports_path, self.planes_path, self.path("scores"))
+            locations = self.path("model"), self.reports_path, self.planes_path, self.path("scores")
+            write_metrics(score_reports(self.spark, *locations).metrics, self.path("summary"))
 
         inputs = [log.finished_run("train"), *self._fingerprints(self.reports_path, self.planes_path)]
         log.run("score", inputs, work, force)
 
     def _has_output(self, stage: str) -> bool:
         if stage == "score":
-            return files.exists(self.spark, self.path("scores"))
+            return all(files.exists(self.spark, self.path(name)) for name in ("scores", "summary"))
         folder = self.path("training_table" if stage == "prepare" else "model")
-        return files.manifest_if_finished(self.spark, folder) is not None
+        return files.latest_edition(self.spark, folder) is not None
 
     def _fingerprints(self, *paths: str) -> list[list[str]]:
         return [files.fingerprint(self.spark, path) for path in paths]

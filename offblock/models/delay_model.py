@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,17 @@ from offblock.sources import files
 
 @dataclass(frozen=True)
 class DelayModel:
-    """``regressors`` is one MLlib model or, for a forest grown in groups of trees, one for each group."""
+    """``regressors`` is one MLlib model or, for a forest grown in groups of trees, one for each group.
+
+    ``n_rows`` and ``mean_label`` describe the rows that it was trained on.
+    """
 
     family: str
     params: Params
     encoder: FeatureEncoder
     regressors: Sequence[Model]
+    n_rows: int
+    mean_label: float
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the predicted arrival delay, in minutes, to rows that have all the features or their vector."""
@@ -36,16 +42,15 @@ class DelayModel:
         return rows.withColumn(output, F.col("tree_total") / self.params["n_trees"]).drop("tree_total")
 
     def save(self, folder: str) -> None:
-        """Replace the model in ``folder``, whatever the family of the one there."""
+        """Replace the model in ``folder``, whatever its family. If this fails, the one there stays loadable."""
         spark = self.encoder.dictionaries.sparkSession
-
-        def save_regressor(position: int) -> None:
-            self.regressors[position].write().overwrite().save(_regressor_path(folder, position))
-
-        with files.publishing(spark, folder) as manifest:
-            self.encoder.save(files.child(folder, "encoder"))
-            map_concurrently(spark, save_regressor, range(len(self.regressors)))
+        with files.new_edition(spark, folder) as (parts, manifest):
+            writes = [partial(self.encoder.save, files.child(parts, "encoder"))]
+            for position, regressor in enumerate(self.regressors):
+                writes.append(partial(regressor.write().overwrite().save, _regressor_path(parts, position)))
+            map_concurrently(spark, lambda write: write(), writes)
             manifest.update(family=self.family, params=self.params, n_regressors=len(self.regressors))
+            manifest.update(n_rows=self.n_rows, mean_label=self.mean_label)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DelayModel":
@@ -53,12 +58,17 @@ class DelayModel:
 
         The dictionaries are copied, so a job that is scoring is not disturbed when a new model is saved.
         """
-        manifest = files.read_manifest(spark, folder, "model")
-        paths = [_regressor_path(folder, position) for position in range(manifest["n_regressors"])]
-        regressors = map_concurrently(spark, FAMILIES_BY_NAME[manifest["family"]].model_class.load, paths)
-        encoder = FeatureEncoder.load(spark, files.child(folder, "encoder"))
-        detached = replace(encoder, dictionaries=snapshot(encoder.dictionaries))
-        return cls(manifest["family"], manifest["params"], detached, regressors)
+        parts, manifest = files.read_edition(spark, folder, "model")
+
+        def detached_encoder() -> FeatureEncoder:
+            encoder = FeatureEncoder.load(spark, files.child(parts, "encoder"))
+            return replace(encoder, dictionaries=snapshot(encoder.dictionaries))
+
+        load = FAMILIES_BY_NAME[manifest["family"]].model_class.load
+        reads = [partial(load, _regressor_path(parts, position)) for position in range(manifest["n_regressors"])]
+        encoder, *regressors = map_concurrently(spark, lambda read: read(), [detached_encoder, *reads])
+        trained_on = manifest["n_rows"], manifest["mean_label"]
+        return cls(manifest["family"], manifest["params"], encoder, regressors, *trained_on)
 
 
 def _regressor_path(folder: str, position: int) -> str:

@@ -11,8 +11,10 @@ from offblock.models.families import GRADIENT_BOOSTING, Family
 from offblock.models.features import zero_filled
 from offblock.models.fitting import TrainingSet
 from offblock.models.training_table import TrainingTable
+from offblock.operators.cleaning import learnable
 from offblock.operators.planes import model_rows
-from offblock.schema import LABEL
+from offblock.plans.workspace import snapshot
+from offblock.schema import LABEL, TRAINING_INPUTS
 from offblock.sources.tables import small_table
 
 CURVE_COLUMNS = "n_trees int, n_rows bigint, train_rmse double, test_rmse double, baseline_rmse double"
@@ -21,7 +23,7 @@ BACKTEST_COLUMNS = "year int, month int, n_flights bigint, rmse double, mae doub
 
 def boosting_curve(table: TrainingTable, family: Family = GRADIENT_BOOSTING) -> DataFrame:
     """Training and held-out RMSE of one boosted model, using its first tree, its first two, and so on."""
-    train, test = table.split()
+    train, test = table.stored().split()
     training = TrainingSet(train)
     [regressor] = training.fit(family).regressors
 
@@ -43,6 +45,7 @@ def backtest_latest_year(flights: DataFrame, planes: DataFrame, family: Family =
     Nothing of the latest year reaches the encoder or the model. As in scoring, a flight with a label
     that training never saw is left out.
     """
+    flights = snapshot(learnable(flights).select("flight_id", *TRAINING_INPUTS))
     rows = model_rows(flights, planes)
     latest = rows.agg(F.max("year")).first()[0]
     if latest is None:

@@ -44,11 +44,14 @@ class Family:
         """Every combination of the grid, smaller values first."""
         return [dict(zip(self.grid, values)) for values in product(*map(sorted, self.grid.values()))]
 
-    def estimator(self, params: Params, n_levels: int = 0, seed: int = SEED) -> Estimator:
-        """The estimator at one point. Trees get at least a bin for each of a category's ``n_levels``."""
+    def usable(self, params: Params, n_levels: int) -> Params:
+        """The point that is in fact fitted: MLlib needs a bin for each of a category's ``n_levels``."""
+        return params | {"max_bins": max(params["max_bins"], n_levels)} if self.grows_trees else params
+
+    def estimator(self, params: Params, seed: int = SEED) -> Estimator:
         settings = {_MLLIB_NAMES[name]: value for name, value in params.items()}
         if self.grows_trees:
-            settings.update(maxBins=max(settings["maxBins"], n_levels), seed=seed)
+            settings["seed"] = seed
         return self.estimator_class(featuresCol=VECTOR, labelCol=LABEL, **self.fixed, **settings)
 
 

@@ -1,8 +1,13 @@
-"""Training rows laid out for MLlib's learners, and the fits made on them."""
+"""Training rows laid out for MLlib's learners, and the fits made on them.
+
+A model depends on the rows and its parameters alone: not on files, splits, row order or the cluster.
+"""
 
 import math
+from collections.abc import Callable, Iterable
 from functools import cached_property
-from threading import Lock
+from threading import BoundedSemaphore, Lock
+from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
@@ -15,24 +20,41 @@ from offblock.models.features import VECTOR
 from offblock.models.linear import Moments
 from offblock.models.training_table import ROW_KEY, TrainingTable
 from offblock.operators.splitting import N_FOLDS, SEED, with_split
-from offblock.plans.concurrency import DEFAULT_CONCURRENCY, map_concurrently
+from offblock.plans.concurrency import DEFAULT_CONCURRENCY, Item, Result, map_concurrently
 from offblock.plans.workspace import checkpoint
 from offblock.schema import CATEGORY_INPUTS, LABEL
 
-# Every partition builds and shuffles its own histograms for each tree node, whatever its number of
-# rows. More partitions shorten a fit only down to the first size, and waste work below the second.
-_FEWEST_ROWS_PER_PARTITION = 4_000
-_EFFICIENT_ROWS_PER_PARTITION = 100_000
+CONCURRENT_FITS_SETTING = "spark.offblock.concurrentFits"
+
+# Every partition builds and shuffles its own histograms for each tree node, at about the cost of this
+# many rows. The square root of the table's size in that unit balances the two kinds of work.
+_HISTOGRAM_COST_IN_ROWS = 10_000
+_MOST_ROWS_PER_PARTITION = 1_000_000
+
+_MOST_GROUPS = 8
+_FEWEST_TREES_PER_GROUP = 5
 
-# A table of up to this many rows fits in one file split, so it is spread over this many tasks.
-_ROWS_IN_ONE_SPLIT = 4_000_000
-_BASE_PARALLELISM = 8
+# MLlib adds the partition number to the seed, so the seeds of groups must lie further apart.
+_SEED_STEP = 2**32
 
 # Tasks to have ready per core, to cover the pauses that a fit makes between its passes.
-_OVERSUBSCRIPTION = 1.25
+_OVERSUBSCRIPTION = 2
+
+
+class TreeGroup(NamedTuple):
+    """What one MLlib fit grows: a whole tree or boosted model, or some of the trees of a forest."""
+
+    params: Params
+    seed: int
 
-# What to allow of the application's own heap for each deep tree that is growing.
-_HEAP_BYTES_PER_TREE = 4 * 1024**2
+
+def tree_groups(params: Params) -> list[TreeGroup]:
+    """The independent fits that make up a model. Small ones fill the cores evenly and bound the memory."""
+    if "n_trees" not in params:
+        return [TreeGroup(params, SEED)]
+    n_groups = max(1, min(_MOST_GROUPS, params["n_trees"] // _FEWEST_TREES_PER_GROUP))
+    sizes = (len(range(group, params["n_trees"], n_groups)) for group in range(n_groups))
+    return [TreeGroup(params | {"n_trees": size}, SEED + group * _SEED_STEP) for group, size in enumerate(sizes)]
 
 
 class TrainingSet:
@@ -44,12 +66,19 @@ class TrainingSet:
     def __init__(self, table: TrainingTable):
         self.spark = table.rows.sparkSession
         self.encoder = table.encoder
-        self.rows = with_split(table.rows, test_share=0).drop("split")
+        self.n_levels = max(map(self.encoder.n_levels, CATEGORY_INPUTS))
+        self.rows = with_split(table.stored().rows, test_share=0).drop("split")
         sizes = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(N_FOLDS)))
         self.fold_sizes, self.mean_label = self.rows.agg(sizes, F.avg(LABEL)).first()
         self.n_rows = sum(self.fold_sizes)
         if self.n_rows == 0:
             raise NoTrainingRowsError("no completed flight with a known aircraft is left to train on")
+
+        balanced = round(math.sqrt(self.n_rows / _HISTOGRAM_COST_IN_ROWS))
+        self._n_partitions = max(balanced, math.ceil(self.n_rows / _MOST_ROWS_PER_PARTITION))
+        enough = math.ceil(_OVERSUBSCRIPTION * self.spark.sparkContext.defaultParallelism / self._n_partitions)
+        self._concurrency = min(enough, int(self.spark.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENCY))))
+        self._free_slots = BoundedSemaphore(self._concurrency)
         self._vectors: DataFrame | None = None
         self._vectors_lock = Lock()
 
@@ -60,80 +89,52 @@ class TrainingSet:
 
     @property
     def vectors(self) -> DataFrame:
-        """The rows as the tree learners take them.
+        """The rows as the tree learners take them: dealt out and sorted by their keys.
 
-        Those make hundreds of passes, and seed their samples by partition and position. The checkpoint
-        freezes both, so a lost executor costs a read and changes no sample. A large table keeps the
-        partitions of its scan; only a small one is shuffled, into an order that its keys determine.
+        Those learners make hundreds of passes, and seed their samples by partition and position. The
+        checkpoint freezes both, so a lost executor costs a read and changes no sample.
         """
         with self._vectors_lock:
             if self._vectors is None:
-                rows = self.rows
-                if self.n_rows <= _ROWS_IN_ONE_SPLIT:
-                    n_partitions = max(1, min(_BASE_PARALLELISM, self.n_rows // _FEWEST_ROWS_PER_PARTITION))
-                    rows = rows.repartition(n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+                rows = self.rows.repartition(self._n_partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
                 self._vectors = checkpoint(self.encoder.assemble(rows).select("fold", VECTOR, LABEL))
             return self._vectors
 
-    def concurrency(self, family: Family) -> int:
-        """How many fits of a search to run at once: enough to fill the cluster, as far as memory allows."""
-        tasks_per_fit = min(self.vectors.rdd.getNumPartitions(), _efficient_partition_count(self.n_rows))
-        enough = math.ceil(_OVERSUBSCRIPTION * self.spark.sparkContext.defaultParallelism / tasks_per_fit)
-        heap_per_fit = _HEAP_BYTES_PER_TREE * max(family.grid.get("n_trees", [1]))
-        affordable = self.spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // heap_per_fit
-        return max(1, min(enough, affordable, DEFAULT_CONCURRENCY))
-
-    def usable_folds(self) -> list[int]:
-        """The folds that have rows to validate on and leave rows to train on: all, but for tiny tables."""
-        return [fold for fold, size in enumerate(self.fold_sizes) if 0 < size < self.n_rows]
-
     def fold(self, fold: int) -> DataFrame:
         return self.vectors.where(F.col("fold") == fold)
 
     def fit(self, family: Family, params: Params | None = None) -> DelayModel:
         """Fit one model on all rows, by default at the family's tuned settings."""
-        params = params or family.tuned
+        params = family.usable(params or family.tuned, self.n_levels)
         if family.grows_trees:
-            regressors = self._grow_in_groups(family, params)
+            regressors = self.map(lambda group: self.grow(family, group), tree_groups(params))
         else:
             rows = Moments.pooled(self.moments.values()).equivalent_rows(self.spark)
             regressors = [family.estimator(params).fit(self.encoder.assemble(rows))]
-        return DelayModel(family.name, params, self.encoder, regressors)
-
-    def fit_without(self, fold: int, family: Family, params: Params) -> DelayModel:
-        """Grow a tree model on the other folds, in few tasks, since the fits of a search run side by side."""
-        n_rows = self.n_rows - self.fold_sizes[fold]
-        vectors = self.vectors.where(F.col("fold") != fold).coalesce(_efficient_partition_count(n_rows))
-        return DelayModel(family.name, params, self.encoder, [self._grow(family, params, vectors, n_rows)])
-
-    def _grow_in_groups(self, family: Family, params: Params) -> list[Model]:
-        """One model or, for a forest whose rows alone would give too few tasks, groups of its trees side by side."""
-        n_trees = params.get("n_trees", 1)
-        n_partitions = _efficient_partition_count(self.n_rows)
-        n_groups = min(n_trees, _BASE_PARALLELISM // n_partitions)
-        if n_groups <= 1:
-            return [self._grow(family, params, self.vectors, self.n_rows)]
-
-        def grow(group: int) -> Model:
-            # MLlib adds the partition number to the seed, so the seeds of the groups must lie further apart.
-            seed = SEED + group * _BASE_PARALLELISM
-            share = params | {"n_trees": len(range(group, n_trees, n_groups))}
-            return self._grow(family, share, self.vectors.coalesce(n_partitions), self.n_rows, seed)
-
-        return map_concurrently(self.spark, grow, range(n_groups))
-
-    def _grow(self, family: Family, params: Params, vectors: DataFrame, n_rows: int, seed: int = SEED) -> Model:
-        # MLlib's trees refuse fewer rows than category levels. Repeating every row moves no split.
-        n_levels = max(map(self.encoder.n_levels, CATEGORY_INPUTS))
-        if n_rows < n_levels:
-            vectors = vectors.withColumn("copy", F.explode(F.array_repeat(F.lit(0), math.ceil(n_levels / n_rows))))
-        return family.estimator(params, n_levels, seed).fit(vectors)
+        return DelayModel(family.name, params, self.encoder, regressors, self.n_rows, self.mean_label)
+
+    def map(self, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+        """Do work that calls ``grow`` side by side."""
+        return map_concurrently(self.spark, work, items, self._concurrency)
+
+    def grow(self, family: Family, group: TreeGroup, without_fold: int | None = None) -> Model:
+        """One MLlib fit. All callers, of whatever family or thread, share one allowance of running fits."""
+        vectors, n_rows = self.vectors, self.n_rows
+        if without_fold is not None:
+            vectors, n_rows = vectors.where(F.col("fold") != without_fold), n_rows - self.fold_sizes[without_fold]
+        estimator = family.estimator(*group)
+
+        # MLlib's trees refuse fewer rows than category levels. Copies of every row move no split, and
+        # drawing each of k copies at a k-th of the rate is the same Poisson bootstrap as drawing the row.
+        copies = math.ceil(self.n_levels / n_rows)
+        if copies > 1:
+            vectors = vectors.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+            if family.fixed.get("bootstrap"):
+                estimator.setSubsamplingRate(1 / copies)
+        with self._free_slots:
+            return estimator.fit(vectors)
 
 
 def fit_model(table: TrainingTable, family: Family, params: Params | None = None) -> DelayModel:
     """Fit one model on all rows of ``table``, by default at the family's tuned settings."""
     return TrainingSet(table).fit(family, params)
-
-
-def _efficient_partition_count(n_rows: int) -> int:
-    return math.ceil(n_rows / _EFFICIENT_ROWS_PER_PARTITION)

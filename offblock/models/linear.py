@@ -7,13 +7,14 @@ own would scan the rows again every time.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.errors import NotConvergedError
 from offblock.models.features import FEATURES
 from offblock.schema import LABEL
 from offblock.sources.tables import small_table
@@ -47,31 +48,34 @@ class Moments:
     sums: np.ndarray
 
     @classmethod
-    def by_group(cls, rows: DataFrame, group: Column) -> dict[int, "Moments"]:
+    def by_group(cls, rows: DataFrame, group: Column, columns: Sequence[str] = _COLUMNS) -> dict[int, "Moments"]:
         """The moments of each value of ``group``, which must have few values, such as a fold."""
-        first = rows.select(*_COLUMNS).first()
+        first = rows.select(*columns).first()
         if first is None:
             return {}
         origin = np.array(first, dtype=float)
-        shifted = {name: F.col(name) - start for name, start in zip(_COLUMNS, origin.tolist())}
-        z = ["one", *_COLUMNS]
-
-        # One group per row of the matrix. All its cells side by side would be too many for code generation.
-        matrix_rows = (
-            rows.withColumns({"one": F.lit(1.0), **shifted})
-            .select(group.alias("key"), *z, F.posexplode(F.array(*z)).alias("position", "factor"))
+        z = F.array(F.lit(1.0), *(F.col(name) - start for name, start in zip(columns, origin.tolist())))
+        size = len(columns) + 1
+
+        # One group per row of the matrix, as all cells side by side would be too many for code generation.
+        # The matrix is symmetric, so each row needs only the half that follows its diagonal, wrapping round.
+        steps = range(size // 2 + 1)
+        half_rows = (
+            rows.select(group.alias("key"), z.alias("z"))
+            .select("key", F.concat("z", "z").alias("twice"), F.posexplode("z").alias("position", "factor"))
             .groupBy("key", "position")
-            .agg(*(F.sum(F.col("factor") * F.col(name)) for name in z))
+            .agg(*(F.expr(f"sum(factor * twice[position + {step}])") for step in steps))
         )
-        matrices = defaultdict(lambda: np.zeros((len(z), len(z))))
-        for key, position, *sums in matrix_rows.collect():
-            matrices[key][position] = sums
+        matrices = defaultdict(lambda: np.zeros((size, size)))
+        for key, position, *sums in half_rows.collect():
+            others = [(position + step) % size for step in steps]
+            matrices[key][position, others] = matrices[key][others, position] = sums
         return {key: cls(origin, sums) for key, sums in matrices.items()}
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Moments | None":
+    def of(cls, rows: DataFrame, columns: Sequence[str] = _COLUMNS) -> "Moments | None":
         """The moments of all rows; None if there are none."""
-        return cls.by_group(rows, F.lit(0)).get(0)
+        return cls.by_group(rows, F.lit(0), columns).get(0)
 
     @classmethod
     def pooled(cls, groups: Iterable["Moments"]) -> "Moments":
@@ -79,6 +83,10 @@ class Moments:
         groups = list(groups)
         return cls(groups[0].origin, sum(group.sums for group in groups))
 
+    @property
+    def n_rows(self) -> int:
+        return round(self.sums[0, 0])
+
     def fit(self, penalty: float, l1_share: float) -> LinearFit:
         """The elastic net on standardised features with a free intercept, as MLlib defines it.
 
@@ -86,7 +94,7 @@ class Moments:
         ``MSE / 2 + penalty * (l1_share * sum(|w|) + (1 - l1_share) * sum(w^2) / (2 s_label))``.
         A constant feature gets 0, and with a constant label all do.
         """
-        means, spreads, correlation = self._standardised()
+        means, spreads, correlation = self.standardised()
         used = np.flatnonzero(spreads[:-1] * spreads[-1])
         coefficients = np.zeros(len(FEATURES))
         if used.size:
@@ -107,13 +115,13 @@ class Moments:
 
         Any least-squares learner fits the same model to them as to the rows that they stand for.
         """
-        means, spreads, correlation = self._standardised()
+        means, spreads, correlation = self.standardised()
         variances, axes = np.linalg.eigh(correlation)
         offsets = (axes * np.sqrt(variances.clip(min=0) * means.size)).T * spreads
         rows = np.concatenate([means + offsets, means - offsets])
         return small_table(spark, rows.tolist(), ", ".join(f"{name} double" for name in _COLUMNS)).coalesce(1)
 
-    def _standardised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def standardised(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Means, population deviations and correlations. A constant column has 0 for the last two."""
         mean_products = self.sums / self.sums[0, 0]
         shift = mean_products[0, 1:]
@@ -137,10 +145,10 @@ def _minimise(curvature: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
             residual = pull[j] - curvature[j] @ weights + curvature[j, j] * weights[j]
             weights[j] = (residual - np.clip(residual, -l1, l1)) / curvature[j, j]
         if np.abs(weights - before).max() < _TOLERANCE:
-            break
+            return weights
         active = np.flatnonzero(weights)
         descent = (pull - curvature @ weights - l1 * np.sign(weights))[active]
         step = np.linalg.lstsq(curvature[np.ix_(active, active)], descent, rcond=_TOLERANCE)[0]
         shrinking = (step * weights[active] < 0) & (l1 > 0)
         weights[active] += step * np.min(-weights[active][shrinking] / step[shrinking], initial=1.0)
-    return weights
+    raise NotConvergedError(f"the elastic net did not settle in {_MOST_SWEEPS} sweeps")

@@ -23,29 +23,35 @@ from offblock.plans.workspace import scratch_folder
 from offblock.schema import LABEL
 from offblock.sources import files
 
+Nodes = SimpleNamespace
 
-def nested_errors(regressor: Model, rows: DataFrame, points: Sequence[Params]) -> list[float]:
-    """The RMSE on ``rows`` of the tree or forest cut down to each point's ``max_depth`` and ``n_trees``.
 
-    Tasks walk their rows down all trees at once and return only sums of squared errors. What is
+def nested_errors(groups: Sequence[Nodes], rows: DataFrame, points: Sequence[Params]) -> list[float]:
+    """The RMSE on ``rows`` of the trees of all ``groups``, cut down to each point's ``max_depth`` and ``n_trees``.
+
+    Tasks walk their rows down a group of trees at once and return only sums of squared errors. What is
     broadcast is the model, whose size its depth and number of trees bound.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_nodes(rows.sparkSession, regressor))
+    shared = rows.sparkSession.sparkContext.broadcast(groups)
     cuts = [(point["max_depth"], point.get("n_trees", 1)) for point in points]
 
+    def predictions_by_depth(nodes: Nodes, features: np.ndarray) -> dict[int, np.ndarray]:
+        reached = [np.tile(nodes.roots, (len(features), 1))]
+        for _ in range(max(depth for depth, _ in cuts)):
+            at = reached[-1]
+            tested = np.take_along_axis(features, nodes.feature[at], axis=1)
+            category_set = nodes.category_set[at]
+            category = np.where(category_set > 0, tested, 0).astype(int)
+            goes_left = (tested <= nodes.threshold[at]) | nodes.goes_left[category_set, category]
+            reached.append(np.where(goes_left, nodes.left[at], nodes.right[at]))
+        return {depth: nodes.value[reached[depth]] for depth in dict(cuts)}
+
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = shared.value
         for batch in batches:
-            features = batch[0].flatten().to_numpy().reshape(batch.num_rows, -1)
-            reached = [np.tile(nodes.roots, (batch.num_rows, 1))]
-            for _ in range(max(depth for depth, _ in cuts)):
-                at = reached[-1]
-                tested = np.take_along_axis(features, nodes.feature[at], axis=1)
-                category_set = nodes.category_set[at]
-                category = np.where(category_set > 0, tested, 0).astype(int)
-                goes_left = (tested <= nodes.threshold[at]) | nodes.goes_left[category_set, category]
-                reached.append(np.where(goes_left, nodes.left[at], nodes.right[at]))
-            errors = (nodes.value[reached[depth][:, :size]].mean(axis=1) - batch[1].to_numpy() for depth, size in cuts)
+            features, labels = batch[0].flatten().to_numpy().reshape(batch.num_rows, -1), batch[1].to_numpy()
+            by_group = [predictions_by_depth(nodes, features) for nodes in shared.value]
+            by_tree = {depth: np.hstack([group[depth] for group in by_group]) for depth in dict(cuts)}
+            errors = (by_tree[depth][:, :size].mean(axis=1) - labels for depth, size in cuts)
             yield pa.record_batch({"n": [batch.num_rows], "sums": [[np.square(error).sum() for error in errors]]})
 
     totals = rows.select(vector_to_array(F.col(VECTOR)), LABEL).mapInArrow(squared_errors, "n long, sums array<double>")
@@ -56,7 +62,7 @@ def nested_errors(regressor: Model, rows: DataFrame, points: Sequence[Params]) -
     return [math.sqrt(mean) for mean in means]
 
 
-def _nodes(spark: SparkSession, regressor: Model) -> SimpleNamespace:
+def nodes_of(spark: SparkSession, regressor: Model) -> Nodes:
     """The nodes of all trees as parallel arrays, in which a leaf is its own child on both sides.
 
     MLlib shows what an inner node would predict only in a saved model.

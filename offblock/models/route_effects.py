@@ -66,14 +66,14 @@ class RouteEffectsModel:
         return predicted
 
     def save(self, folder: str) -> None:
-        with files.publishing(self.effects.sparkSession, folder) as manifest:
-            self.effects.write.parquet(files.child(folder, "effects"), mode="overwrite")
+        with files.new_edition(self.effects.sparkSession, folder) as (parts, manifest):
+            self.effects.write.parquet(files.child(parts, "effects"), mode="overwrite")
             manifest.update(intercept=self.intercept, slope=self.slope)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RouteEffectsModel":
-        manifest = files.read_manifest(spark, folder, "model")
-        return cls(manifest["intercept"], manifest["slope"], spark.read.parquet(files.child(folder, "effects")))
+        parts, manifest = files.read_edition(spark, folder, "model")
+        return cls(manifest["intercept"], manifest["slope"], spark.read.parquet(files.child(parts, "effects")))
 
 
 def _equivalent_points(rows: DataFrame) -> DataFrame:

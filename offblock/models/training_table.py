@@ -9,6 +9,7 @@ from offblock.models.features import FEATURES, VECTOR, FeatureEncoder, zero_fill
 from offblock.operators.cleaning import all_present
 from offblock.operators.planes import model_rows
 from offblock.operators.splitting import is_test, is_train, with_split
+from offblock.plans.workspace import snapshot
 from offblock.schema import LABEL, NUMERIC_INPUTS
 from offblock.sources import files
 
@@ -21,6 +22,7 @@ class TrainingTable:
 
     rows: DataFrame
     encoder: FeatureEncoder
+    is_stored: bool = False
 
     @classmethod
     def build(
@@ -38,22 +40,29 @@ class TrainingTable:
         encoded = encoder.transform(rows, unseen="keep")
         return cls(encoded.select(*ROW_KEY, *FEATURES, F.col(LABEL).cast("double")), encoder)
 
+    def stored(self) -> "TrainingTable":
+        """The table with its narrow rows computed once, so that further passes do not go back to the flights."""
+        return self if self.is_stored else replace(self, rows=snapshot(self.rows), is_stored=True)
+
     def split(self) -> tuple["TrainingTable", "TrainingTable"]:
         """The rows to train on and the fifth that is held out."""
         return self._subset(is_train()), self._subset(is_test())
 
     def save(self, folder: str) -> None:
-        """Replace the Parquet table, with its feature vector, and the encoder in ``folder``."""
-        with files.publishing(self.rows.sparkSession, folder) as manifest:
-            self.encoder.save(files.child(folder, "encoder"))
-            self.encoder.assemble(self.rows).write.parquet(files.child(folder, "rows"), mode="overwrite")
+        """Replace the Parquet table, with its feature vector, and the encoder in ``folder``.
+
+        If this fails, the table that was there stays loadable.
+        """
+        with files.new_edition(self.rows.sparkSession, folder) as (parts, manifest):
+            self.encoder.save(files.child(parts, "encoder"))
+            self.encoder.assemble(self.rows).write.parquet(files.child(parts, "rows"), mode="overwrite")
             manifest["features"] = FEATURES
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrainingTable":
-        files.read_manifest(spark, folder, "training table")
-        rows = spark.read.parquet(files.child(folder, "rows")).drop(VECTOR)
-        return cls(rows, FeatureEncoder.load(spark, files.child(folder, "encoder")))
+        parts, _ = files.read_edition(spark, folder, "training table")
+        rows = spark.read.parquet(files.child(parts, "rows")).drop(VECTOR)
+        return cls(rows, FeatureEncoder.load(spark, files.child(parts, "encoder")), is_stored=True)
 
     def _subset(self, condition: Column) -> "TrainingTable":
         return replace(self, rows=with_split(self.rows).where(condition).select(*self.rows.columns))

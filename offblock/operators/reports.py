@@ -7,12 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.schema import NUMERIC_INPUTS, RECORD_COLUMNS
-
-# The columns of a record that the features are computed from.
-_FEATURE_SOURCES = tuple(
-    name for name in RECORD_COLUMNS if name in (*NUMERIC_INPUTS, "year", "tailnum", "origin", "uniquecarrier")
-)
+from offblock.schema import FEATURE_SOURCES
 
 
 def distinct_reports(reports: DataFrame, kind: str, columns: Iterable[str]) -> DataFrame:
@@ -27,7 +22,7 @@ def distinct_reports(reports: DataFrame, kind: str, columns: Iterable[str]) -> D
 
 def distinct_takeoffs(reports: DataFrame) -> DataFrame:
     """Each takeoff report once, with what a prediction needs and neither label nor landing columns."""
-    return distinct_reports(reports, "takeoff", ("flight_id", "reported_at", *_FEATURE_SOURCES))
+    return distinct_reports(reports, "takeoff", ("flight_id", "reported_at", *FEATURE_SOURCES))
 
 
 def _thin_out_copies(delivered: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from offblock.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -34,8 +38,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared one. It lasts as long as the application."""
-    return files.new_temporary_folder(spark, shared_folder(spark), "offblock")
+    """A new folder in the shared one. It lasts as long as the application, or the enclosing ``scratch_scope``."""
+    scope = _scope_folder.get()
+    return files.new_folder(spark, scope) if scope else files.new_temporary_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the snapshots that this thread takes within the block at its end, as a job that never ends must."""
+    with files.folder_for_block(spark, shared_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def snapshot(rows: DataFrame) -> DataFrame:

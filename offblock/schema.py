@@ -92,6 +92,10 @@ NUMERIC_INPUTS = (
     "plane_age",
 )
 
+# The columns of a record that the features are computed from, and all that training reads.
+FEATURE_SOURCES = tuple(name for name in _RECORD if name in (*NUMERIC_INPUTS, *CATEGORY_INPUTS, "year", "tailnum"))
+TRAINING_INPUTS = (*FEATURE_SOURCES, LABEL, "cancelled", "diverted")
+
 UPLOADED_RECORD = _struct(**(_RECORD | dict.fromkeys(MEASURE_COLUMNS, DoubleType())))
 
 FLIGHTS = _struct(flight_id=_LONG, **_RECORD)

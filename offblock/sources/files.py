@@ -4,10 +4,11 @@ Only metadata goes through here. Rows are always read and written by Spark.
 """
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +23,16 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A file with no line break this far in is not a CSV file.
 _LONGEST_HEADER_BYTES = 16 * 1024**2
 
+_EDITION_FOLDERS = ("edition-a", "edition-b")
+_log = logging.getLogger(__name__)
+
+
+class Edition(NamedTuple):
+    """One whole copy of an output that is replaced now and then: where its parts are, and its manifest."""
+
+    folder: str
+    manifest: dict[str, Any]
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -75,7 +86,7 @@ def fingerprint(spark: SparkSession, path: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a plain or compressed file: '' if it is empty, None if it is unreadable."""
+    """The first line of a plain or compressed file: '' if it is empty. If it is unreadable, None; the log says why."""
     hadoop = spark._jvm.org.apache.hadoop
     system, location = _locate(spark, path)
     codec = hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
@@ -84,9 +95,13 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         with closing(system.open(location)) as stream:
             reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
             consumed = reader.readLine(line, _LONGEST_HEADER_BYTES, _LONGEST_HEADER_BYTES)
-    except Py4JJavaError:
+    except Py4JJavaError as error:
+        _log.warning("%s cannot be read: %s", path, error.java_exception.getMessage())
         return None
-    return line.toString().removeprefix(_BYTE_ORDER_MARK) if consumed < _LONGEST_HEADER_BYTES else None
+    if consumed >= _LONGEST_HEADER_BYTES:
+        _log.warning("%s is not read: its first line is longer than %d bytes", path, _LONGEST_HEADER_BYTES)
+        return None
+    return line.toString().removeprefix(_BYTE_ORDER_MARK)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -114,13 +129,18 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[dict[str, Any]]:
 
     The block writes the parts and fills in the manifest that it is given.
     """
-    if manifest_if_finished(spark, folder) is not None:
-        write_json(spark, child(folder, _MANIFEST), None)
+    withdraw(spark, folder)
     manifest: dict[str, Any] = {}
     yield manifest
     write_json(spark, child(folder, _MANIFEST), manifest)
 
 
+def withdraw(spark: SparkSession, folder: str) -> None:
+    """Make a published output count as unfinished."""
+    if manifest_if_finished(spark, folder) is not None:
+        write_json(spark, child(folder, _MANIFEST), None)
+
+
 def manifest_if_finished(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     return read_json(spark, child(folder, _MANIFEST))
 
@@ -133,15 +153,61 @@ def read_manifest(spark: SparkSession, folder: str, what: str) -> dict[str, Any]
     return manifest
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
-    folder = child(parent, f"{prefix}-{uuid4().hex}")
+@contextmanager
+def new_edition(spark: SparkSession, folder: str) -> Iterator[Edition]:
+    """As ``publishing``, but the present output stays whole, and is what readers get, until the new one is.
+
+    Editions take turns in two subfolders, so there are never more than two copies.
+    """
+    present = latest_edition(spark, folder)
+    number = present.manifest["edition"] + 1 if present else 0
+    target = child(folder, _EDITION_FOLDERS[number % 2])
+    with publishing(spark, target) as manifest:
+        manifest["edition"] = number
+        yield Edition(target, manifest)
+
+
+def latest_edition(spark: SparkSession, folder: str) -> Edition | None:
+    targets = [child(folder, name) for name in _EDITION_FOLDERS]
+    finished = [Edition(target, manifest) for target in targets if (manifest := manifest_if_finished(spark, target))]
+    return max(finished, key=lambda edition: edition.manifest["edition"], default=None)
+
+
+def read_edition(spark: SparkSession, folder: str, what: str) -> Edition:
+    """The latest finished edition, or an error that says ``what`` is missing."""
+    edition = latest_edition(spark, folder)
+    if edition is None:
+        raise MissingOutputError(f"there is no finished {what} at {folder}")
+    return edition
+
+
+def new_folder(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder in ``parent``."""
+    folder = child(parent, f"offblock-{uuid4().hex}")
     system, location = _locate(spark, folder)
     system.mkdirs(location)
+    return folder
+
+
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """A ``new_folder`` that is removed when the application ends."""
+    folder = new_folder(spark, parent)
+    system, location = _locate(spark, folder)
     system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends."""
+    folder = new_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -81,7 +81,7 @@ def test_a_stopped_preparation_leaves_no_table_and_a_rerun_leaves_one(spark, sam
     table = prepare(spark, table_path(sample_dir, "flights"), table_path(sample_dir, "planes"), folder)
 
     assert_same_rows(table.rows, sample_table.rows)
-    stored = spark.read.parquet(str(tmp_path / "rows")).first()
+    stored = spark.read.parquet(str(tmp_path / "edition-a/rows")).first()
     assert np.array_equal(stored[VECTOR].toArray(), [stored[name] for name in FEATURES])
 
 
