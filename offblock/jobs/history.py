@@ -1,21 +1,89 @@
-"""The stored flight history, kept current with final reports and corrections."""
+"""The stored flight history, kept current with final reports and corrections.
 
-from pyspark.sql import DataFrame, SparkSession
+It is a plain Parquet table, partitioned by ranges of ``flight_id``. A run rewrites only the ranges in
+which a flight changes. It writes them to ``pending`` first and copies them into the table from there, so
+the next run can finish what a stop cut short.
+"""
 
-from offblock.operators.merging import as_history, merge_reports
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from offblock.operators.merging import as_history, changed_records, merged_slices, winning_reports
 from offblock.schema import FLIGHT_HISTORY
+from offblock.sources import files
 from offblock.sources.tables import read_flights, read_reports
-from offblock.sources.versioned import VersionedTable
 
+FLIGHTS_PER_RANGE = 1_000_000
+
+_MOST_RANGES = 20_000
+_STORED = StructType([*FLIGHT_HISTORY, StructField("id_range", LongType())])
 
-def update_history(spark: SparkSession, flights_path: str, reports_path: str, history_path: str) -> DataFrame:
+
+def update_history(
+    spark: SparkSession,
+    flights_path: str,
+    reports_path: str,
+    history_path: str,
+    flights_per_range: int = FLIGHTS_PER_RANGE,
+) -> DataFrame:
     """Merge the reports into the history at ``history_path`` and return it as stored.
 
-    The first run starts from the flights, later ones from the stored history. Each run writes a new
-    version that counts only once it is whole, so a stopped run can simply be repeated.
+    The first run starts from the flights and fixes the width of the ranges; later ones start from the
+    stored history. Reports that change nothing cause no write. A stopped run can simply be repeated.
     """
-    table = VersionedTable(spark, history_path, FLIGHT_HISTORY)
-    version = table.version()
-    history = as_history(read_flights(spark, flights_path)) if version is None else table.read()
-    table.replace(merge_reports(history, read_reports(spark, reports_path)), 0 if version is None else version + 1)
-    return table.read()
+    table, pending = files.child(history_path, "flights"), files.child(history_path, "pending")
+    winners = winning_reports(read_reports(spark, reports_path))
+    layout = files.manifest_if_finished(spark, history_path)
+    if layout is None:
+        history = as_history(read_flights(spark, flights_path))
+        with files.publishing(spark, history_path) as layout:
+            layout["range_width"] = _range_width(history, winners, flights_per_range)
+            _write_merged(history, changed_records(history, winners), table, layout["range_width"])
+    else:
+        _apply_pending(spark, pending, table)
+        _prepare_pending(_read(spark, table), winners, pending, layout["range_width"])
+        _apply_pending(spark, pending, table)
+    return _read(spark, table).drop("id_range")
+
+
+def _prepare_pending(history: DataFrame, winners: DataFrame, pending: str, width: int) -> None:
+    def ranges_of(rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(_id_range(width)).distinct().collect()]
+
+    changes = changed_records(history.where(F.col("id_range").isin(ranges_of(winners))), winners)
+    if touched := ranges_of(changes):
+        with files.publishing(history.sparkSession, pending) as manifest:
+            _write_merged(history.where(F.col("id_range").isin(touched)).drop("id_range"), changes, pending, width)
+            manifest["ranges"] = touched
+
+
+def _apply_pending(spark: SparkSession, pending: str, table: str) -> None:
+    if files.manifest_if_finished(spark, pending):
+        writer = _read(spark, pending).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table, mode="overwrite", partitionBy="id_range")
+        files.withdraw(spark, pending)
+
+
+def _write_merged(history: DataFrame, changes: DataFrame, folder: str, width: int) -> None:
+    for position, rows in enumerate(merged_slices(history, changes)):
+        writer = rows.withColumn("id_range", _id_range(width)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="append" if position else "overwrite", partitionBy="id_range")
+
+
+def _range_width(history: DataFrame, winners: DataFrame, flights_per_range: int) -> int:
+    """Ids may be sparse, so the width follows from how densely they lie."""
+    ids = history.select("flight_id").union(winners.select("flight_id"))
+    count, lowest, highest = ids.agg(F.count("*"), F.min("flight_id"), F.max("flight_id")).first()
+    n_ranges = min(math.ceil(count / flights_per_range), _MOST_RANGES)
+    return min(max(flights_per_range, (highest - lowest) // n_ranges if count else 0), 2**62)
+
+
+def _id_range(width: int) -> Column:
+    return F.expr(f"flight_id div {width}L")
+
+
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(folder)

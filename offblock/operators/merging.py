@@ -1,6 +1,7 @@
 """Reports merged into a table that holds one record per flight."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ REPORT_ORDER = ("reported_at", "report_id")
 # The kinds of report that carry a whole record.
 RECORD_KINDS = ("final", "correction")
 
+_MOST_IDS_TO_BROADCAST = 2_000_000
+
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The row that sorts last by ``order`` for each key. Every task reduces its own rows first."""
@@ -40,26 +43,55 @@ def merge_reports(history: DataFrame, reports: DataFrame) -> DataFrame:
     ``merge_action`` tells whether a flight of the original table was ``kept`` or ``updated``, or a
     new one ``inserted``. The history remembers which report each record came from, so reports can
     be merged in any order and any number of times.
-
-    Only ids and versions are shuffled to find the flights on both sides. These are few, so the
-    wide rows of the history normally go from the scan straight to the writer.
     """
+    changes = changed_records(history, winning_reports(reports))
+    unchanged = join_lookup(history, _replaced_ids(changes), "flight_id", "left_anti")
+    return unchanged.unionByName(changes.select(*history.columns))
+
+
+def winning_reports(reports: DataFrame) -> DataFrame:
+    """The latest whole record that is reported of each flight, stored."""
     records = reports.where(F.col("kind").isin(*RECORD_KINDS)).select("flight_id", *REPORT_ORDER, *RECORD_COLUMNS)
-    winners = snapshot(latest_per_key(records, "flight_id", REPORT_ORDER))
+    return snapshot(latest_per_key(records, "flight_id", REPORT_ORDER))
 
+
+def changed_records(history: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that are news to the history, with their ``merge_action`` and whether each ``replaces`` a row.
+
+    Of the history only ids and versions are read.
+    """
     version = F.struct(*REPORT_ORDER)
     held = history.select("flight_id", version.alias("held"), (F.col("merge_action") != "inserted").alias("original"))
     offered = winners.select("flight_id", version.alias("offered"))
     on_both_sides = snapshot(
         join_lookup(held, offered, "flight_id").select(
-            "flight_id", "original", (F.col("offered") > F.col("held")).alias("newer")
+            "flight_id", "original", (F.col("offered") > F.col("held")).alias("replaces")
         )
     )
-
-    unchanged = join_lookup(history, on_both_sides.where("newer"), "flight_id", "left_anti")
-    changed = (
+    return (
         join_lookup(winners, on_both_sides, "flight_id", "left")
-        .where(F.coalesce("newer", F.lit(True)))
+        .where(F.coalesce("replaces", F.lit(True)))
         .withColumn("merge_action", F.when(F.col("original"), "updated").otherwise("inserted"))
     )
-    return unchanged.unionByName(changed.select(*history.columns))
+
+
+def merged_slices(history: DataFrame, changes: DataFrame, most_ids: int = _MOST_IDS_TO_BROADCAST) -> Iterator[DataFrame]:
+    """The history with the ``changed_records`` applied, in slices that are to be written one after another.
+
+    Each is an interval of ids in which about ``most_ids`` flights at most are replaced. Their ids can be
+    broadcast, so however many there are in all, the wide rows go from the scan straight to the writer.
+    """
+    replaced = _replaced_ids(changes)
+    n_slices = math.ceil(replaced.count() / most_ids)
+    shares = [position / n_slices for position in range(1, n_slices)]
+    bounds = replaced.agg(F.percentile_approx("flight_id", shares, 100 * n_slices)).first()[0] if shares else []
+
+    flight_id = F.col("flight_id")
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        within = (F.lit(True) if low is None else flight_id > low) & (F.lit(True) if high is None else flight_id <= high)
+        unchanged = history.where(within).join(F.broadcast(replaced.where(within)), "flight_id", "left_anti")
+        yield unchanged.unionByName(changes.where(within).select(*history.columns))
+
+
+def _replaced_ids(changes: DataFrame) -> DataFrame:
+    return snapshot(changes.where("replaces").select("flight_id"))
