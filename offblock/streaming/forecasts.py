@@ -1,4 +1,4 @@
-"""Forecasts made as flights take off, and how they turn out. Both append through Spark's file sink."""
+"""Forecasts made as flights take off, and how they turn out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from offblock.functions.calendar import SECONDS_PER_DAY, utc_date
 from offblock.functions.predictions import absolute_error, baseline_prediction
 from offblock.models.delay_model import DelayModel
 from offblock.models.scoring import predict_scorable
-from offblock.operators.reports import distinct_reports, distinct_takeoffs
+from offblock.operators.reports import distinct_takeoffs
+from offblock.plans.lookups import join_lookup
+from offblock.plans.skew import ROWS_PER_SALT, salted_join
+from offblock.plans.workspace import scratch_scope, snapshot
 from offblock.schema import LABEL
-from offblock.streaming.runtime import StreamJob
+from offblock.streaming.runtime import BatchFolders, StreamJob
 
 _MICROSECONDS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
@@ -40,45 +43,65 @@ class TakeoffScoring(StreamJob):
 class TakeoffOutcomes(StreamJob):
     """Pairs the baseline forecast of each takeoff with every landing of its flight reported within a day.
 
-    Either report may arrive first, and any time after the other.
+    Either report may arrive first, and any time after the other. Reports wait in a narrow table, not in
+    the state of a task, so the reports of one flight can be spread over as many tasks as they need.
     """
 
-    _COLUMNS = (
+    _REPORTS = "report_id bigint, flight_id bigint, kind string, reported_at timestamp, delay int"
+    _OUTCOMES = (
         "takeoff_report_id bigint, final_report_id bigint, flight_id bigint, prediction double, "
         "arrdelay double, absolute_error double"
     )
 
+    def __init__(self, spark: SparkSession, output: str, rows_per_salt: int = ROWS_PER_SALT):
+        super().__init__(spark, output)
+        self._reports = BatchFolders(spark, self._path("reports"), self._REPORTS)
+        self._outcomes = BatchFolders(spark, self._path("outcomes"), self._OUTCOMES)
+        self._rows_per_salt = rows_per_salt
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._COLUMNS).parquet(self._path("outcomes"))
+        return self._outcomes.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The day of the landing is part of the join key, and a takeoff waits under both days it can be.
-
-        A flight id with very many reports is thus spread by day, and reports far apart never meet.
-        """
+        kind = F.col("kind")
+        delay = F.when(kind == "takeoff", F.col("depdelay")).when(kind == "final", F.col(LABEL))
+        usable = stream.select("report_id", "flight_id", "kind", "reported_at", delay.alias("delay")).dropna()
+        return usable.writeStream.foreachBatch(self._add)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            delivered = snapshot(batch.distinct())
+            earlier = self._earlier_reports(delivered, batch_id)
+            new = self._reports.append(join_lookup(delivered, earlier, "report_id", "left_anti"), batch_id)
+            pairs = self._pairs(new, new.unionByName(earlier)).unionByName(self._pairs(earlier, new))
+            self._outcomes.append(pairs, batch_id)
+
+    def _earlier_reports(self, delivered: DataFrame, batch_id: int) -> DataFrame:
+        """What is stored of the same flights. Their range of ids lets the reader skip most older files."""
+        lowest, highest = delivered.agg(F.min("flight_id"), F.max("flight_id")).first()
+        nearby = self._reports.read(before=batch_id).where(F.col("flight_id").between(lowest, highest))
+        return snapshot(join_lookup(nearby, delivered.select("flight_id").distinct(), "flight_id", "left_semi"))
+
+    def _pairs(self, with_takeoffs: DataFrame, with_landings: DataFrame) -> DataFrame:
+        """The day of the landing is part of the key, so reports that lie far apart never meet."""
         day, sent = utc_date(F.col("reported_at")), F.unix_micros("reported_at")
-
-        def reports_with(kind: str, delay: str) -> DataFrame:
-            return distinct_reports(stream.where(F.isnotnull(delay)), kind, ["flight_id", "reported_at", delay])
-
-        takeoffs = reports_with("takeoff", "depdelay").select(
+        takeoffs = with_takeoffs.where(F.col("kind") == "takeoff").select(
             "flight_id",
             F.explode(F.array(day, F.date_add(day, 1))).alias("landing_day"),
             F.col("report_id").alias("takeoff_report_id"),
             sent.alias("took_off"),
-            baseline_prediction(F.col("depdelay")).alias("prediction"),
+            baseline_prediction(F.col("delay")).alias("prediction"),
         )
-        landings = reports_with("final", LABEL).select(
+        landings = with_landings.where(F.col("kind") == "final").select(
             "flight_id",
             day.alias("landing_day"),
             F.col("report_id").alias("final_report_id"),
             sent.alias("landed"),
-            F.col(LABEL).cast("double"),
+            F.col("delay").cast("double").alias(LABEL),
         )
-        outcomes = (
-            takeoffs.join(landings, ["flight_id", "landing_day"])
+        return (
+            salted_join(takeoffs, landings, ["flight_id", "landing_day"], self._rows_per_salt)
             .where((F.col("landed") - F.col("took_off")).between(0, _MICROSECONDS_PER_DAY))
             .select("takeoff_report_id", "final_report_id", "flight_id", "prediction", LABEL)
             .withColumn("absolute_error", absolute_error(F.col("prediction"), F.col(LABEL)))
         )
-        return outcomes.writeStream.format("parquet").option("path", self._path("outcomes"))

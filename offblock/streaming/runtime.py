@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -94,9 +95,13 @@ class BatchFolders:
         rows.write.parquet(folder, mode="overwrite")
         return self._spark.read.schema(self._schema).parquet(folder)
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """All micro-batches, or those ``before`` one, which leaves out what a stopped attempt at it wrote."""
         folders = [self._folder] if files.exists(self._spark, self._folder) else []
-        return self._spark.read.schema(self._schema).parquet(*folders).drop("batch")
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        if before is not None and "batch" in rows.columns:
+            rows = rows.where(F.col("batch") < before)
+        return rows.drop("batch")
 
 
 def _state_partitions(spark: SparkSession) -> int:
