@@ -11,16 +11,18 @@ from offblock.jobs import score
 from offblock.jobs.explore import explore
 from offblock.jobs.history import update_history
 from offblock.jobs.prepare import prepare
+from offblock.jobs.retrain import retrain
 from offblock.jobs.train import train
 from offblock.jobs.workflow import STAGES, Workflow
 from offblock.models.families import FAMILIES_BY_NAME, Family
 from offblock.models.scoring import DEFAULT_FLOOR
+from offblock.schema import CATEGORY_INPUTS
 from offblock.session import get_session
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _LOCATIONS = {
-    "flights": "flight history: Parquet, or CSV if the path ends in .csv, .csv.bz2 or .csv.gz",
+    "flights": "flight history: a file or folder of Parquet, or of plain or compressed CSV",
     "planes": "aircraft register: Parquet or CSV",
     "reports": "flight reports: Parquet",
     "table": "folder of the training table",
@@ -58,8 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     add("explore", _explore, "flights", "output")
     preparing = add("prepare", _prepare, "flights", "planes", "table")
     training = add("train", _train, "table", "model", "log")
+    add("retrain", _retrain, "flights", "reports", "planes", "model", "log")
     scoring_files = add("score-files", _score_files, "model", "planes", "output")
     scoring_reports = add("score-reports", _score_reports, "model", "reports", "planes", "output")
+    scoring_legacy = add("score-legacy", _score_legacy, "model", "reports", "planes", "output")
     predicting = add("predict", _predict, "model", "reports", "planes", "output")
     workflow = add("workflow", _workflow, "flights", "planes", "reports", "output")
     add("update-history", _update_history, "flights", "reports", "output")
@@ -69,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--select-on", choices=["test_rmse", "cv_rmse"], default="test_rmse")
     scoring_files.add_argument("inputs", nargs="+", help="CSV files, folders or globs")
     scoring_files.add_argument("--strict", action="store_true", help="fail on an invalid file instead of skipping it")
+    scoring_files.add_argument("--quoted", action="store_true", help="allow names and fields in double quotes")
+    for category in CATEGORY_INPUTS:
+        scoring_legacy.add_argument(f"--{category}", required=True, help="the model's label,index CSV dictionary")
     scoring_reports.add_argument("--datasets", nargs="+", help="score only these")
     workflow.add_argument("--stage", choices=STAGES, help="run only this stage, even if it has finished before")
     for subparser, tune in ((training, True), (workflow, False)):
@@ -95,9 +102,15 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return train(spark, args.table, args.model, args.log, _families(args), args.tune, args.select_on)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain with new reports, and replace the saved model if that predicts the latest month better."""
+    return retrain(spark, args.flights, args.reports, args.planes, args.model, args.log)
+
+
 def _score_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate and score CSV files of flights."""
-    return score.score_files(spark, args.model, args.inputs, args.planes, args.output, args.strict, _floor(args))
+    locations = args.model, args.inputs, args.planes, args.output
+    return score.score_files(spark, *locations, args.strict, _floor(args), args.quoted)
 
 
 def _score_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,6 +119,13 @@ def _score_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return score.score_reports(spark, *locations, args.datasets, _floor(args)).metrics
 
 
+def _score_legacy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score labelled reports with a plain MLlib regressor, as the older scoring job did."""
+    dictionaries = {category: getattr(args, category) for category in CATEGORY_INPUTS}
+    locations = args.reports, args.planes, args.output
+    return score.score_with_bare_regressor(spark, args.model, dictionaries, *locations).metrics
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Predict the arrival delay of flights that have just taken off."""
     predictions = score.predict_takeoffs(spark, args.model, args.reports, args.planes, args.output, _floor(args))

@@ -1,23 +1,24 @@
 """Apply the saved model to new records, and store the predictions and their error metrics."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import ERROR_METRICS, error_metrics
-from offblock.functions.predictions import absolute_error
+from offblock.functions.predictions import absolute_error, floored
 from offblock.models.delay_model import DelayModel
+from offblock.models.legacy import LEGACY_FEATURES, legacy_features, load_bare_regressor, predict_by_position
 from offblock.models.scoring import DEFAULT_FLOOR, evaluable, predict_all, predict_scorable
-from offblock.operators.csv_checks import REQUIRED_COLUMNS, require_valid, validate_files
-from offblock.operators.csv_lines import typed_rows
+from offblock.operators.csv_checks import REQUIRED_COLUMNS, file_statuses, require_valid
+from offblock.operators.csv_lines import PLAIN, Dialect, typed_rows
 from offblock.operators.reports import distinct_takeoffs
-from offblock.operators.reshaping import computed_once
-from offblock.plans.lookups import join_lookup
+from offblock.plans.lookups import join_lookup, spread
 from offblock.plans.workspace import snapshot
-from offblock.schema import LABEL
+from offblock.schema import LABEL, MEASURE_COLUMNS
 from offblock.sources import files
+from offblock.sources.dictionary_files import read_dictionary_files
 from offblock.sources.results import folder_name, write_scores
 from offblock.sources.tables import read_planes, read_reports
 from offblock.sources.uploads import Uploads, read_uploads
@@ -49,13 +50,32 @@ def score_reports(
 
     scored = predict_scorable(evaluable(reports), read_planes(spark, planes_path), model, floor)
     predictions = snapshot(scored.select("dataset", "report_id", "plane_id", LABEL, "prediction"))
-    inputs = reports.groupBy("dataset").agg(F.count("*").alias("n_rows"), folder_name(F.col("dataset")).alias("input"))
-    metrics = _store(predictions, inputs, "dataset", model, output)
-    error = absolute_error(F.col("prediction"), F.col(LABEL))
-    return Scores(
-        predictions.withColumn("absolute_error", error),
-        metrics.select("dataset", "model", "n_rows", "n_scored", *ERROR_METRICS),
-    )
+    metrics = _store_datasets(predictions, reports, model.family, output)
+    return Scores(predictions.withColumn("absolute_error", absolute_error(F.col("prediction"), F.col(LABEL))), metrics)
+
+
+def score_with_bare_regressor(
+    spark: SparkSession,
+    model_path: str,
+    dictionaries: DataFrame | Mapping[str, str],
+    reports_path: str,
+    planes_path: str,
+    output: str,
+) -> Scores:
+    """Score labelled reports as the older scoring job did, with a plain MLlib folder of any of the families.
+
+    ``dictionaries`` are that model's, as a table or as a ``label,index`` CSV file for each category. The
+    predictions come with the features that were fed. Results are stored as by ``score_reports``.
+    """
+    family, regressor = load_bare_regressor(spark, model_path)
+    if not isinstance(dictionaries, DataFrame):
+        dictionaries = read_dictionary_files(spark, dictionaries)
+    reports = read_reports(spark, reports_path)
+    rows = legacy_features(evaluable(reports), read_planes(spark, planes_path), dictionaries)
+    rows = rows.withColumns({name: F.col(name).cast("double") for name in MEASURE_COLUMNS})
+    predicted = predict_by_position(regressor, rows).withColumn("prediction", floored(F.col("prediction")))
+    predictions = snapshot(predicted.select("dataset", "report_id", "plane_id", *LEGACY_FEATURES, LABEL, "prediction"))
+    return Scores(predictions, _store_datasets(predictions, reports, family.name, output))
 
 
 def score_files(
@@ -66,33 +86,46 @@ def score_files(
     output: str,
     strict: bool = False,
     floor: float | None = DEFAULT_FLOOR,
+    quoted: bool = False,
 ) -> DataFrame:
     """Validate and score any number of CSV files together, and return each one's status and metrics.
 
     Each valid file has its predictions and metrics under ``output`` replaced. Its folders are named
     by its base name and its id, so files that share a base name stay apart. An invalid file is
-    reported and passed over, unless ``strict`` makes it an error before anything is written.
+    reported and passed over, unless ``strict`` makes it an error before anything is written. With
+    ``quoted`` any name or field may be in double quotes.
     """
-    model = DelayModel.load(spark, model_path)
     uploads = inputs if isinstance(inputs, Uploads) else read_uploads(spark, inputs)
-    checked = snapshot(validate_files(*uploads))
+    return score_uploads(spark, model_path, uploads, planes_path, output, strict, floor, Dialect(quoted)).metrics
+
+
+def score_uploads(
+    spark: SparkSession,
+    model_path: str,
+    uploads: Uploads,
+    planes_path: str,
+    output: str,
+    strict: bool = False,
+    floor: float | None = DEFAULT_FLOOR,
+    dialect: Dialect = PLAIN,
+) -> Scores:
+    """As ``score_files``, and also return each prediction with its file and line. The lines are read once."""
+    model = DelayModel.load(spark, model_path)
+    records = snapshot(typed_rows(uploads.files, spread(uploads.lines), REQUIRED_COLUMNS, dialect))
+    checked = snapshot(file_statuses(uploads.files, records, dialect=dialect))
     if strict:
         require_valid(checked)
 
-    valid = checked.where(F.col("status") == "ok")
-    valid_files = join_lookup(uploads.files, valid, "file_id", "left_semi")
-    records = computed_once(typed_rows(valid_files, uploads.lines, REQUIRED_COLUMNS))
+    # A file that lacks a required column has it null in every row, so none of its rows is scorable.
     scored = predict_scorable(evaluable(records), read_planes(spark, planes_path), model, floor)
-    predictions = snapshot(scored.select("file_id", LABEL, "prediction"))
+    predictions = snapshot(scored.select("file_id", "line_id", "plane_id", "depdelay", LABEL, "prediction"))
 
     name = folder_name(F.concat_ws("-", F.substring_index("file_path", "/", -1), "file_id"))
+    valid = checked.where(F.col("status") == "ok")
     named = valid.select("file_id", "n_rows", F.col("file_path").alias("dataset"), name.alias("input"))
-    metrics = _store(predictions, named, "file_id", model, output)
-    return (
-        join_lookup(checked.drop("n_rows"), metrics, "file_id", "left")
-        .fillna(0, ["n_rows", "n_scored"])
-        .select("file_id", "file_path", "status", "n_rows", "n_scored", *ERROR_METRICS)
-    )
+    metrics = _store(predictions, named, "file_id", model.family, output)
+    report = join_lookup(checked.drop("n_rows"), metrics, "file_id", "left").fillna(0, ["n_rows", "n_scored"])
+    return Scores(predictions, report.select("file_id", "file_path", "status", "n_rows", "n_scored", *ERROR_METRICS))
 
 
 def predict_takeoffs(
@@ -117,10 +150,16 @@ def predict_takeoffs(
     return spark.read.schema(predictions.schema).parquet(folder)
 
 
-def _store(predictions: DataFrame, inputs: DataFrame, key: str, model: DelayModel, output: str) -> DataFrame:
+def _store_datasets(predictions: DataFrame, reports: DataFrame, family: str, output: str) -> DataFrame:
+    inputs = reports.groupBy("dataset").agg(F.count("*").alias("n_rows"), folder_name(F.col("dataset")).alias("input"))
+    metrics = _store(predictions, inputs, "dataset", family, output)
+    return metrics.select("dataset", "model", "n_rows", "n_scored", *ERROR_METRICS)
+
+
+def _store(predictions: DataFrame, inputs: DataFrame, key: str, family: str, output: str) -> DataFrame:
     """Measure and write the predictions of ``inputs``, which has one row per ``key``; return the metrics."""
     errors = predictions.groupBy(key).agg(*error_metrics(F.col("prediction"), F.col(LABEL)))
     measured = inputs.join(errors, key, "left").fillna(0, ["n_scored"])
-    metrics = snapshot(measured.withColumn("model", F.lit(model.family)))
+    metrics = snapshot(measured.withColumn("model", F.lit(family)))
     write_scores(join_lookup(predictions, metrics.select(key, "input"), key), metrics, output)
     return metrics

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import deviation
-from offblock.operators.planes import model_rows, with_planes
+from offblock.operators.merging import RECORD_KINDS, REPORT_ORDER, latest_per_key
+from offblock.operators.planes import model_rows
 from offblock.operators.reshaping import measure_columns
-from offblock.schema import NUMERIC_INPUTS
+from offblock.schema import NUMERIC_INPUTS, TRAINING_INPUTS
 
 
 def input_drift(flights: DataFrame, reports: DataFrame, planes: DataFrame) -> DataFrame:
-    """Each numeric model input of each dataset's reports with a known aircraft, against the training rows.
+    """Each numeric model input of each dataset's flights, against the training rows.
+
+    Like is compared with like: a flight counts once per dataset, with its latest whole record, and
+    only if training would have used it. A dataset without labels therefore has no rows.
 
     ``mean_shift`` is the difference of the means in training deviations, and ``spread_ratio`` the
     dataset's deviation over that of training. A shift far from 0 or a ratio far from 1 means that the
@@ -25,8 +29,11 @@ def input_drift(flights: DataFrame, reports: DataFrame, planes: DataFrame) -> Da
     one_row_per_input = measure_columns(model_rows(flights, planes), [], measures).select(
         "column_name", F.col("mean").alias("training_mean"), F.col("spread").alias("training_spread")
     )
+    records = reports.where(F.col("kind").isin(*RECORD_KINDS)).select(
+        F.struct("dataset", "flight_id").alias("flight"), "dataset", *REPORT_ORDER, *TRAINING_INPUTS
+    )
     return (
-        measure_columns(with_planes(reports, planes), ["dataset"], measures)
+        measure_columns(model_rows(latest_per_key(records, "flight", REPORT_ORDER), planes), ["dataset"], measures)
         .join(F.broadcast(one_row_per_input), "column_name")
         .select(
             "dataset",

@@ -5,15 +5,20 @@ are refitted on each dataset, the elapsed time is unscaled and three slots have
 New models should use ``offblock.models.features``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offblock.errors import MissingOutputError
 from offblock.functions.clock import legacy_minutes
+from offblock.models.families import FAMILIES, Family
 from offblock.operators.cleaning import all_present
 from offblock.operators.dictionaries import encode
 from offblock.operators.planes import with_planes
 from offblock.operators.scaling import scale_within_groups
 from offblock.schema import CATEGORY_INPUTS
+from offblock.sources import files
 
 # The slots of the older job's feature vector, in order.
 LEGACY_FEATURES = (
@@ -48,3 +53,20 @@ def legacy_features(records: DataFrame, planes: DataFrame, dictionaries: DataFra
     encoded = encode(with_planes(timed, planes), dictionaries, CATEGORY_INPUTS, how="inner")
     scaled = scale_within_groups(encoded, key, ["dep_scoring", "crs_dep_scoring", "distance"])
     return scaled.where(all_present(LEGACY_FEATURES))
+
+
+def load_bare_regressor(spark: SparkSession, folder: str) -> tuple[Family, Model]:
+    """A regressor as MLlib saves it. Its own metadata tells the family, whatever the folder is called."""
+    metadata = files.child(folder, "metadata")
+    parts = [files.child(metadata, name) for name in files.list_names(spark, metadata) if name.startswith("part-")]
+    classes = [(files.read_json(spark, part) or {}).get("class", "").rpartition(".")[2] for part in parts]
+    family = next((family for family in FAMILIES if family.model_class.__name__ in classes), None)
+    if family is None or not files.exists(spark, files.child(folder, "data")):
+        raise MissingOutputError(f"there is no saved linear, tree, boosted or forest regressor at {folder}")
+    return family, family.model_class.load(folder)
+
+
+def predict_by_position(regressor: Model, rows: DataFrame) -> DataFrame:
+    """Add the regressor's ``prediction`` for the ``LEGACY_FEATURES`` in their order, whatever it was trained on."""
+    vectors = rows.withColumn(regressor.getFeaturesCol(), array_to_vector(F.array(*LEGACY_FEATURES)))
+    return regressor.transform(vectors).withColumnRenamed(regressor.getPredictionCol(), "prediction")

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from offblock.errors import InvalidInputError
 from offblock.functions.aggregates import sum_or_zero
-from offblock.operators.csv_lines import data_lines, header_names, is_missing, is_number, named_fields, with_header
+from offblock.operators.csv_lines import (
+    PLAIN,
+    Dialect,
+    data_lines,
+    header_names,
+    is_missing,
+    is_number,
+    named_fields,
+    with_header,
+)
 from offblock.schema import CLOCK_COLUMNS, MEASURE_COLUMNS, NULL_MARKER
 
 # What scoring and its error metrics need of an input.
@@ -42,8 +51,15 @@ def validate_files(files: DataFrame, lines: DataFrame, required: Sequence[str] =
 
     Under the third status ``missing_columns`` lists the absent names.
     """
-    counts = data_lines(files, lines).groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    absent = F.array_except(F.lit(list(required)), header_names(lower_case=True))
+    return file_statuses(files, data_lines(files, lines), required)
+
+
+def file_statuses(
+    files: DataFrame, rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, dialect: Dialect = PLAIN
+) -> DataFrame:
+    """As ``validate_files``, for a caller that already has the data ``rows``, each with its ``file_id``."""
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"))
+    absent = F.array_except(F.lit(list(required)), header_names(lower_case=True, dialect=dialect))
     status = (
         F.when(F.isnull("header_line"), "unreadable")
         .when(F.col("n_rows") == 0, "empty")

@@ -1,14 +1,15 @@
 """Uploaded CSV files, held as a table of files and a table of raw lines, turned into typed rows.
 
 Every file has its own header, and columns are bound by name whatever their order or case. Lines
-split at every comma, with no quoting, and fields are trimmed of spaces. Blank lines and repeats of
-the header are skipped. No content can fail the job.
+split at every comma, unless the ``Dialect`` allows quotes, and fields are trimmed of spaces. Blank lines
+and repeats of the header are skipped. No content can fail the job.
 
 Each header is resolved once and looked up by the lines, so the lines are never shuffled and one
 huge file is spread over as many tasks as any other data.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,37 @@ _PARSERS = {
         WHEN {field} RLIKE r'{number}' THEN CAST(substring_index({field}, '.', 1) AS INT) END""",
 }
 
+# A quoted field or else anything, up to a comma.
+_FIELD_AND_COMMA = r'( *"(?:[^"]++|"")*+" *|[^,]*),'
 
-def header_names(lower_case: bool = False) -> Column:
+
+@dataclass(frozen=True)
+class Dialect:
+    quoted: bool = False
+    """Whether names and fields may be in double quotes, with commas and doubled quotes inside, but no line break."""
+    id_column: str | None = None
+    """A column of whole numbers that is to be the ``line_id``, so that results can be traced to their lines."""
+
+    def split(self, line: Column) -> Column:
+        if not self.quoted:
+            return F.split(line, ",")
+        return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+
+    def text_of(self, field: Column) -> Column:
+        field = F.trim(field)
+        if not self.quoted:
+            return field
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), F.trim(inside)).otherwise(field)
+
+
+PLAIN = Dialect()
+
+
+def header_names(lower_case: bool = False, dialect: Dialect = PLAIN) -> Column:
     """The column names in ``header_line``."""
     header = ascii_lower(F.col("header_line")) if lower_case else F.col("header_line")
-    return F.transform(F.split(header, ","), lambda name: F.trim(name))
+    return F.transform(dialect.split(header), dialect.text_of)
 
 
 def is_missing(field: Column) -> Column:
@@ -56,31 +83,36 @@ def data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def named_fields(files: DataFrame, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def named_fields(files: DataFrame, lines: DataFrame, columns: Sequence[str], dialect: Dialect = PLAIN) -> DataFrame:
     """The text under each of the lower-case ``columns``, and the ``line`` that it is from.
 
     A field is null if the header lacks its name or the line is too short. ``line`` holds ``line_id``,
     ``file_id`` and ``malformed``: whether there are more or fewer fields than in the header.
     """
-    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = files.withColumn("names", header_names(lower_case=True)).select(
+    wanted = [*columns, dialect.id_column.lower()] if dialect.id_column else list(columns)
+    positions = F.transform(F.lit(wanted), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = files.withColumn("names", header_names(lower_case=True, dialect=dialect)).select(
         "file_id", "header_line", F.size("names").alias("n_fields"), positions.alias("positions")
     )
-    split = data_lines(layouts, lines).withColumn("fields", F.split("line_text", ","))
+    split = data_lines(layouts, lines).withColumn("fields", dialect.split(F.col("line_text")))
+    texts = [dialect.text_of(F.expr(f"get(fields, get(positions, {slot}))")) for slot in range(len(wanted))]
+    line_id = texts[-1].try_cast("long").alias("line_id") if dialect.id_column else "line_id"
 
     # With no column merely passed through, Spark generates the caller's parsing as a method of its
     # own. Together with the splitting it would be too long for the JVM to compile, and much slower.
-    return split.selectExpr(
-        "struct(line_id, file_id, size(fields) != n_fields AS malformed) AS line",
-        *(f"trim(get(fields, get(positions, {slot}))) AS {name}" for slot, name in enumerate(columns)),
+    return split.select(
+        F.struct(line_id, "file_id", F.expr("size(fields) != n_fields AS malformed")).alias("line"),
+        *(text.alias(name) for name, text in zip(columns, texts)),
     )
 
 
-def typed_rows(files: DataFrame, lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+def typed_rows(
+    files: DataFrame, lines: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, dialect: Dialect = PLAIN
+) -> DataFrame:
     """``line_id``, ``file_id``, ``malformed`` and the typed ``columns``, null where missing or unreadable."""
 
     def parse(name: str) -> Column:
         parser = _PARSERS[UPLOADED_RECORD[name].dataType.simpleString()]
         return F.expr(parser.format(field=name, number=_NUMBER, marker=NULL_MARKER)).alias(name)
 
-    return named_fields(files, lines, columns).select("line.*", *map(parse, columns))
+    return named_fields(files, lines, columns, dialect).select("line.*", *map(parse, columns))

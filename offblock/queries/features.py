@@ -10,6 +10,7 @@ from offblock.jobs.prepare import prepare
 from offblock.models.drift import input_drift
 from offblock.models.features import FEATURES, VECTOR, FeatureEncoder
 from offblock.models.legacy import LEGACY_FEATURES, legacy_features
+from offblock.models.relevance import input_correlations
 from offblock.models.scoring import evaluable, scoring_features
 from offblock.models.training_table import ROW_KEY
 from offblock.operators import derived, dictionaries
@@ -185,3 +186,8 @@ def legacy_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and numeric model input, how far the new reports have moved from the training rows."""
     return input_drift(*read_tables(spark, data_dir, "flights", "flight_reports", "planes"))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the numeric inputs go with each other and with arrival delay, by value and by rank."""
+    return input_correlations(*read_tables(spark, data_dir, "flights", "planes"))

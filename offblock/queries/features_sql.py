@@ -205,5 +205,29 @@ FROM offered GROUP BY dataset"""
 )
 
 FEATURE_DRIFT = f"""
-WITH trained AS {MODEL_ROWS}, offered AS (SELECT * FROM {ENCODED_REPORTS} WHERE plane_id IS NOT NULL)
+WITH trained AS {MODEL_ROWS},
+latest AS (
+    SELECT * FROM flight_reports WHERE kind IN ('final', 'correction')
+    QUALIFY row_number() OVER (PARTITION BY dataset, flight_id ORDER BY reported_at DESC, report_id DESC) = 1),
+offered AS {MODEL_ROWS.replace("FROM flights", "FROM latest")}
 {_DRIFT_BY_COLUMN}"""
+
+FEATURE_CORRELATIONS = f"""
+WITH variables AS (
+    SELECT unnest(names) AS name, generate_subscripts(names, 1) AS slot
+    FROM (SELECT ['month', 'dayofmonth', 'dayofweek', 'dep_minutes', 'plane_age', 'crs_dep_minutes', 'crsarrtime',
+        'crselapsedtime', 'depdelay', 'distance', 'taxiout', 'arrdelay'] AS names)),
+used AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, [month, dayofmonth, dayofweek, {minutes("deptime")}, plane_age,
+        {minutes("crsdeptime")}, crsarrtime, crselapsedtime, depdelay, distance, taxiout, arrdelay] AS numbers
+    FROM {MODEL_ROWS} WHERE list_count(numbers) = 12),
+cells AS (SELECT row_id, unnest(numbers) AS value, generate_subscripts(numbers, 1) AS slot FROM used),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY slot ORDER BY value) + (count(*) OVER (PARTITION BY slot, value) - 1) / 2 AS mid
+    FROM cells),
+measured AS (
+    SELECT a.slot AS slot_a, b.slot AS slot_b, corr(a.value, b.value) AS pearson, corr(a.mid, b.mid) AS spearman
+    FROM ranked a JOIN ranked b ON a.row_id = b.row_id AND a.slot < b.slot
+    GROUP BY ALL HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value))
+SELECT a.name AS column_a, b.name AS column_b, (SELECT count(*) FROM used) AS n_rows, pearson, spearman
+FROM variables a JOIN variables b ON a.slot < b.slot LEFT JOIN measured ON slot_a = a.slot AND slot_b = b.slot"""

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs.prepare import prepare
+from offblock.jobs.retrain import retrain
 from offblock.jobs.train import publish_winner, train
-from offblock.models import diagnostics
+from offblock.models import diagnostics, relevance
 from offblock.models.delay_model import DelayModel
 from offblock.models.families import DECISION_TREE, FAMILIES, GRADIENT_BOOSTING, LINEAR, RANDOM_FOREST, Family, Params
 from offblock.models.fitting import fit_model
@@ -16,7 +17,7 @@ from offblock.models.selection import compare_families
 from offblock.models.training_table import ROW_KEY
 from offblock.operators.splitting import is_train, with_split
 from offblock.plans.lookups import spread
-from offblock.queries.common import empty_without_training_rows, location, training_table
+from offblock.queries.common import empty_without_training_rows, location, save_scoring_model, training_table
 from offblock.schema import LABEL
 from offblock.sources.tables import read_table, read_tables, small_table, table_path
 
@@ -44,7 +45,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str, output: str | None = N
 @empty_without_training_rows("flight_id bigint, plane_id bigint, split string, arrdelay double, prediction double")
 def fit_and_predict(spark: SparkSession, data_dir: str, family: Family, output: str | None = None) -> DataFrame:
     """Fit a family at its tuned settings, save it, and predict every model row with the loaded copy."""
-    table = training_table(spark, data_dir)
+    table = training_table(spark, data_dir).stored()
     train_split, _ = table.split()
     folder = location(spark, output, "model")
     fit_model(train_split, family).save(folder)
@@ -124,6 +125,13 @@ def train_and_select_model(
     return train(spark, table, model, log, families).drop("test_mae", "test_r2")
 
 
+def retrain_and_promote_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the boosted trees of the history, retrain with the reports merged in, and keep the better model."""
+    sources = (table_path(data_dir, name) for name in ("flights", "flight_reports", "planes"))
+    model = save_scoring_model(spark, data_dir, output)
+    return retrain(spark, *sources, model, location(spark, output, "training_log"))
+
+
 @empty_without_training_rows(diagnostics.CURVE_COLUMNS)
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out error after each boosted tree, to see whether more trees would help."""
@@ -136,6 +144,12 @@ def later_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.backtest_latest_year(*read_tables(spark, data_dir, "flights", "planes"))
 
 
+@empty_without_training_rows(relevance.IMPORTANCE_COLUMNS)
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributes to the boosted model, in training and on held-out flights."""
+    return relevance.feature_importances(training_table(spark, data_dir))
+
+
 def _coefficients(spark: SparkSession, data_dir: str, points: Sequence[Params]) -> DataFrame:
     moments = Moments.of(training_table(spark, data_dir).rows)
     rows = [(*point.values(), *term) for point in points if moments for term in moments.fit(**point).terms()]

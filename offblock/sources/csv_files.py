@@ -2,13 +2,20 @@
 
 Tasks decompress as they read, and bzip2 archives are split between tasks, so nothing is unpacked
 to disk. Every file's header is checked: a file of another layout fails the job instead of having
-its values land in the wrong columns. For files of mixed layouts see ``offblock.sources.uploads``.
+its values land in the wrong columns. For files that may be malformed see ``offblock.sources.uploads``.
 """
 
+from collections import defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from offblock.errors import InvalidInputError
+from offblock.plans.concurrency import map_concurrently
 from offblock.schema import FLIGHTS, NULL_MARKER
+from offblock.sources import files
 
 # Quotes are doubled as in RFC 4180, and spaces around a value belong to it.
 DIALECT = {
@@ -22,12 +29,29 @@ DIALECT = {
 EXACT_TEXT = {**DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False}
 
 
-def read_csv(spark: SparkSession, path: str, null_marker: str = NULL_MARKER, infer_types: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], null_marker: str = NULL_MARKER, infer_types: bool = False
+) -> DataFrame:
     """The columns that the header names, in lower case: as text, or typed at the cost of a second scan."""
     rows = _reader(spark, null_marker).csv(path, inferSchema=infer_types)
     return rows.toDF(*(name.strip().lower() for name in rows.columns))
 
 
+def read_csv_by_name(spark: SparkSession, path: str, null_marker: str = NULL_MARKER) -> DataFrame:
+    """As ``read_csv``, for files whose columns may differ in order and number. There is a scan per layout."""
+    locations = [unquote(uri) for uri in files.data_files(spark, path)]
+    layouts = defaultdict(list)
+    for location, header in zip(locations, map_concurrently(spark, partial(files.first_line, spark), locations)):
+        if header is None:
+            raise InvalidInputError(location, "unreadable")
+        if header:
+            layouts[header].append(files.escape_glob(location))
+    if not layouts:
+        raise InvalidInputError(path, "empty" if locations else "unreadable")
+    parts = (read_csv(spark, paths, null_marker) for paths in layouts.values())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def read_archives(spark: SparkSession, path: str, schema: StructType = FLIGHTS) -> DataFrame:
     """All files under ``path``, such as one archive per year, whose columns are those of ``schema``."""
     return _reader(spark, NULL_MARKER).csv(path, schema=schema)

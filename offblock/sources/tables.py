@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from offblock.errors import InvalidInputError
 from offblock.operators.cleaning import conform
+from offblock.operators.reshaping import computed_once
 from offblock.plans.workspace import snapshot
 from offblock.schema import FLIGHT_REPORTS, FLIGHTS, PLANES, TABLES
 from offblock.sources import files
-from offblock.sources.csv_files import read_csv
+from offblock.sources.csv_files import read_csv_by_name
 
 _CSV_PATH = re.compile(r"\.csv(\.(bz2|gz|zst))?/?$", re.IGNORECASE)
 _REQUIRED_PLANE_COLUMNS = ("tailnum", "planeyear", "planemodel", "planeenginetype")
@@ -34,21 +35,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_flights(spark: SparkSession, path: str) -> DataFrame:
-    """Flights from Parquet or, if ``path`` ends in ``.csv`` or a compressed form of it, from CSV.
+    """Flights from Parquet, or from a plain or compressed CSV file or a folder of them.
 
-    CSV columns are bound by name. The files are parsed once into a snapshot, and numbered on the
-    way if they have no ``flight_id``.
+    CSV columns are bound by name, and the files are parsed once into a snapshot. Without a
+    ``flight_id`` a flight gets a hash of its record as one, which equal records share.
     """
-    if not _CSV_PATH.search(path):
+    if not _is_csv(spark, path):
         return spark.read.schema(FLIGHTS).parquet(path)
-    return snapshot(conform(_with_id(read_csv(spark, path), "flight_id"), FLIGHTS))
+    return snapshot(_with_id(computed_once(conform(read_csv_by_name(spark, path), FLIGHTS)), "flight_id"))
 
 
 def read_planes(spark: SparkSession, path: str) -> DataFrame:
-    """The aircraft register from Parquet or CSV. In CSV only an empty field is missing, not 'NA'."""
-    if not _CSV_PATH.search(path):
+    """The aircraft register, read as the flights are. In CSV only an empty field is missing, not 'NA'."""
+    if not _is_csv(spark, path):
         return spark.read.schema(PLANES).parquet(path)
-    planes = read_csv(spark, path, null_marker="")
+    planes = read_csv_by_name(spark, path, null_marker="")
     absent = [name for name in _REQUIRED_PLANE_COLUMNS if name not in planes.columns]
     if absent:
         raise InvalidInputError(path, "missing_columns", ",".join(absent))
@@ -68,6 +69,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str
     return spark.createDataFrame(pa.table(values), schema)
 
 
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    """By the path's own ending if that tells, else by the files that it holds."""
+    if path.rstrip("/").endswith(".parquet"):
+        return False
+    return bool(_CSV_PATH.search(path)) or any(map(_CSV_PATH.search, files.data_files(spark, path)))
+
+
 def _with_id(rows: DataFrame, name: str) -> DataFrame:
-    known = name in rows.columns
-    return rows.withColumn(name, F.col(name).cast("long") if known else F.monotonically_increasing_id())
+    """The made-up ids follow from the values alone, so neither they nor the split depend on the files' layout."""
+    content = F.xxhash64(F.to_json(F.struct(*(rows[f"`{other}`"] for other in sorted(set(rows.columns) - {name})))))
+    return rows.withColumn(name, F.coalesce(F.col(name).cast("long"), content) if name in rows.columns else content)
