@@ -8,18 +8,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offblock.schema import TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of every table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

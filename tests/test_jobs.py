@@ -1,26 +1,40 @@
 """The batch jobs end to end: what they store, and how they behave when run again or stopped."""
 
+import bz2
 import json
+import re
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.errors import InvalidInputError, MissingOutputError
 from offblock.jobs import score, workflow
 from offblock.jobs.explore import explore
 from offblock.jobs.history import update_history
+from offblock.jobs.prepare import prepare
+from offblock.jobs.retrain import retrain
 from offblock.models.delay_model import DelayModel
 from offblock.models.families import DECISION_TREE, LINEAR
 from offblock.models.features import FEATURES
+from offblock.models.fitting import fit_model
 from offblock.models.scoring import predict_scorable
+from offblock.models.training_table import TrainingTable
+from offblock.operators.merging import as_history, changed_records, merge_reports, merged_slices, winning_reports
+from offblock.operators.splitting import with_split
+from offblock.plans.workspace import snapshot
 from offblock.queries import exploration_sql, features_sql, quality_sql, training
 from offblock.schema import RECORD_COLUMNS
+from offblock.sources import files
 from offblock.sources.results import read_metrics, read_predictions, read_training_log
 from offblock.sources.tables import read_table, read_tables, table_path
-from tests.builders import csv_text, flight, report, write_tables
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.builders import csv_text, flight, frame, plane, report, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, executed_plan
 
 STUMPS = replace(DECISION_TREE, grid={"max_depth": (1, 2), "max_bins": (32,)}, tuned={"max_depth": 1, "max_bins": 32})
 
@@ -171,6 +185,140 @@ def test_reports_can_be_merged_in_any_order_and_again(spark, tmp_path):
     assert merge("again", first + second + second) == expected
 
 
+def test_a_merge_rewrites_only_the_ranges_that_change_and_finishes_after_a_stop(spark, tmp_path, monkeypatch):
+    def merge(*reports):
+        data_dir = write_tables(tmp_path / "in", flights=list(map(flight, range(40))), flight_reports=reports)
+        sources = table_path(data_dir, "flights"), table_path(data_dir, "flight_reports")
+        return update_history(spark, *sources, str(tmp_path / "history"), flights_per_range=10)
+
+    def stop(spark, folder, withdraw=files.withdraw):
+        if files.manifest_if_finished(spark, folder):
+            next((tmp_path / "history/flights/id_range=3").glob("part-*")).unlink()
+            raise InterruptedError
+        withdraw(spark, folder)
+
+    merge()
+    before = stored_files(tmp_path / "history/flights")
+    merge(report(1, 25, "correction", arrdelay=99))
+    rewritten = stored_files(tmp_path / "history/flights").items() ^ before.items()
+    assert {path.parent.name for path, _ in rewritten} == {"id_range=2"}
+
+    everything = stored_files(tmp_path / "history")
+    merge(report(1, 25, "correction", arrdelay=99))
+    assert stored_files(tmp_path / "history") == everything
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "withdraw", stop)
+        merge(report(2, 35, "final", arrdelay=77))
+    merged = merge(report(2, 35, "final", arrdelay=77)).select("flight_id", "arrdelay").collect()
+    assert sorted(merged) == [(n, {25: 99, 35: 77}.get(n, 8)) for n in range(40)]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_wide_history_is_not_shuffled_however_many_flights_change(spark):
+    history = snapshot(as_history(frame(spark, "flights", list(map(flight, range(300))))))
+    reports = frame(spark, "flight_reports", [report(n, 4 * n, "correction") for n in range(100)])
+    changes = snapshot(changed_records(history, winning_reports(reports)))
+    slices = list(merged_slices(history, changes, most_ids=30))
+    assert len(slices) == 3 and not any(re.search(r"\bExchange", executed_plan(rows)) for rows in slices)
+    assert_same_rows(reduce(DataFrame.union, slices), merge_reports(history, reports))
+
+
+def test_a_failed_save_leaves_the_previous_table_and_model(spark, sample_table, model_path, tmp_path):
+    model = DelayModel.load(spark, model_path)
+    failing = sample_table.encoder.dictionaries.withColumn("label", F.raise_error("stopped").cast("string"))
+    for name, saved in {"table": sample_table, "model": model}.items():
+        saved.save(str(tmp_path / name))
+        with pytest.raises(Exception, match="stopped"):
+            replace(saved, encoder=replace(saved.encoder, dictionaries=failing)).save(str(tmp_path / name))
+
+    rows = TrainingTable.load(spark, str(tmp_path / "table")).rows
+    predicted = DelayModel.load(spark, str(tmp_path / "model")).predict(rows)
+    assert_same_rows(predicted.drop("features"), model.predict(sample_table.rows).drop("features"))
+
+
+def test_a_rerun_with_fewer_datasets_and_a_new_winner_reports_only_itself(spark, sample_dir, paths, tmp_path):
+    first = workflow.Workflow(spark, *paths.values(), str(tmp_path / "out"), [LINEAR])
+    first.run()
+    read_table(spark, sample_dir, "flight_reports").where("dataset = '2024-03'").write.parquet(str(tmp_path / "march"))
+    second = replace(first, reports_path=str(tmp_path / "march"), families=[STUMPS])
+    second.run()
+    assert second.metrics().select("dataset", "model").collect() == [("2024-03", "decision_tree")]
+
+
+@pytest.mark.parametrize(("latest_delay", "errors", "active"), [(30, (22, 0), "candidate"), (19, (11, 11), "current")])
+def test_a_candidate_is_promoted_only_if_it_predicts_the_latest_month_better(spark, tmp_path, latest_delay, errors, active):
+    def landed(number, month, **changes):
+        return report(number, number, "final", year=2024, month=month, depdelay=50, **changes)
+
+    reports = [landed(n, 1, arrdelay=30) for n in range(10, 20)] + [landed(20, 2, arrdelay=latest_delay)]
+    reports += [landed(21, 2, origin="NEW"), landed(22, 2, taxiout=None), landed(23, 3, cancelled=1)]
+    data_dir = write_tables(tmp_path, flights=list(map(flight, range(10))), planes=[plane(1)], flight_reports=reports)
+    model, log = str(tmp_path / "model"), str(tmp_path / "log")
+    fit_model(TrainingTable.build(*read_tables(spark, data_dir, "flights", "planes")), STUMPS).save(model)
+
+    sources = (table_path(data_dir, name) for name in ("flights", "flight_reports", "planes"))
+    assert retrain(spark, *sources, model, log).collect() == [
+        ("current", 10, 1, errors[0], latest_delay - 8, active == "current"),
+        ("candidate", 20, 1, errors[1], latest_delay - 19, active == "candidate"),
+    ]
+    assert DelayModel.load(spark, model).n_rows == {"current": 10, "candidate": 20}[active]
+    assert read_training_log(spark, log).select("model", "test_rmse").collect() == [(active, min(errors))]
+
+
+def test_a_quoted_file_scores_like_the_plain_one(spark, sample_dir, paths, model_path, tmp_path):
+    records = [row.asDict() for row in read_table(spark, sample_dir, "flight_reports").collect()]
+    plain = csv_text(records)
+    lines = ['"held, ""late""", "' + line.replace(",", '","') + '"' for line in plain.splitlines()]
+    lines[1::3] = [f'say "hi,{line}' for line in plain.splitlines()[1::3]]
+    (tmp_path / "plain.csv").write_text(plain)
+    (tmp_path / "quoted.csv").write_text("\n".join(lines))
+
+    def metrics(**options):
+        scored = score.score_files(spark, model_path, [f"{tmp_path}/*.csv"], paths["planes"], str(tmp_path), **options)
+        return scored.orderBy("file_path").drop("file_id", "file_path").collect()
+
+    expected, misread = metrics()
+    assert expected.n_scored > 0 and misread.status == "missing_columns"
+    assert list(map(tuple, metrics(quoted=True))) == [pytest.approx(tuple(expected))] * 2
+
+
+def test_a_bare_regressor_is_fed_the_older_features_by_position(spark, tmp_path):
+    reports = [report(n, n, "final", year=year, arrdelay=20) for n, year in enumerate([2023, 2013, 2000])]
+    data_dir = write_tables(tmp_path, planes=[plane(1, planemodel="0618")], flight_reports=reports)
+    labels = {"origin": "AAA", "uniquecarrier": "C1", "planemodel": "0618"}
+    for category, label in labels.items():
+        (tmp_path / f"{category}.csv").write_text(f"label,index\n618,0\n{label},1\n")
+    inputs = {name: str(tmp_path / f"{name}.csv") for name in labels}, table_path(data_dir, "flight_reports")
+    arguments = spark, str(tmp_path / "bare"), *inputs, table_path(data_dir, "planes"), str(tmp_path / "scores")
+    with pytest.raises(MissingOutputError, match="no saved"):
+        score.score_with_bare_regressor(*arguments)
+
+    slot_four = [(Vectors.sparse(len(FEATURES), {4: age}), age) for age in (-3.0, 10.0, 20.0)]
+    DecisionTreeRegressor().fit(spark.createDataFrame(slot_four, ["features", "label"])).save(str(tmp_path / "bare"))
+    predictions, metrics = score.score_with_bare_regressor(*arguments)
+
+    assert sorted(predictions.select("plane_age", "prediction").collect()) == [(-3, 0), (10, 10), (20, 20)]
+    assert metrics.select("model", "n_scored", "mae").collect() == [("decision_tree", 3, 10)]
+    assert read_predictions(spark, str(tmp_path / "scores")).count() == 3
+
+
+def test_the_table_and_its_split_ignore_how_csv_files_are_laid_out(spark, tmp_path):
+    records = [flight(0, depdelay=n // 2, taxiout=None if n % 7 else 9) for n in range(200)]
+    (tmp_path / "planes.csv").write_text("TailNum,PlaneModel,PlaneEngineType,PlaneYear\nT1,M,Jet,2001\nT1,N,Jet,NA\n")
+    (tmp_path / "whole.csv").write_text(csv_text(records))
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts/a.csv").write_text(csv_text(records[:69:-1], [name.upper() for name in RECORD_COLUMNS]))
+    (tmp_path / "parts/b.csv.bz2").write_bytes(bz2.compress(csv_text(records[:70], sorted(RECORD_COLUMNS)).encode()))
+
+    whole, parts = (
+        with_split(prepare(spark, str(tmp_path / name), str(tmp_path / "planes.csv"), f"{tmp_path}/of-{name}").rows)
+        for name in ("whole.csv", "parts")
+    )
+    assert_same_rows(parts, whole)
+    assert whole.count() == 400 and 40 < whole.where("split = 'test'").count() < 120
+
+
 def test_the_report_stores_every_table_of_the_study(spark, sample_dir, paths, tmp_path):
     explore(spark, paths["flights"], str(tmp_path))
     for name, sql in {

@@ -9,7 +9,6 @@ import json
 import pytest
 
 from offblock.models.delay_model import DelayModel
-from offblock.models.families import DECISION_TREE, LINEAR
 from offblock.queries import scoring, streams, training
 from tests.builders import csv_text, flight, plane, report, write_tables
 
@@ -117,7 +116,9 @@ def test_the_earlier_of_two_exact_families_wins(spark, data_dir):
 
 
 def test_selection_after_a_search(spark, data_dir):
-    linear, tree = training.train_and_select_model(spark, data_dir, families=[LINEAR, DECISION_TREE]).collect()
+    linear, tree, boosted, forest = board = training.train_and_select_model(spark, data_dir).collect()
+    assert [(row.grid_points, row.is_best) for row in board] == [(9, False), (6, True), (6, False), (18, False)]
+    assert boosted.test_rmse == EXACT and forest.test_rmse < 0.8 * forest.baseline_rmse
     assert (linear.is_best, tree.is_best, tree.cv_rmse, tree.test_rmse) == (False, True, EXACT, EXACT)
     assert json.loads(linear.best_params)["penalty"] == 0.01
     assert json.loads(tree.best_params) == {"max_depth": 3, "max_bins": 300}
@@ -133,6 +134,13 @@ def test_the_backtest_covers_each_month_of_the_latest_year(spark, data_dir):
     assert months == [(2023, month, n, EXACT, EXACT) for month, n in {None: 2, 1: 40, 2: 40, 3: 40}.items()]
 
 
+def test_only_the_departure_delay_is_important(spark, data_dir):
+    rows = {row.feature: row for row in training.feature_importances(spark, data_dir).collect()}
+    decisive = rows.pop("depdelay")
+    assert decisive[1:5] == (11, N_MODEL_ROWS, 1, EXACT) and decisive.shuffled_rmse > 25
+    assert len(rows) == 13 and {(row.importance, row.shuffled_rmse) for row in rows.values()} == {(0, decisive.test_rmse)}
+
+
 def test_scored_reports(spark, data_dir):
     scored = scoring.score_datasets(spark, data_dir).orderBy("report_id", "plane_id").drop("dataset").collect()
     assert scored == [(0, 1, -15, 0, 15), (1, 1, 20, 20, 0), (1, 1, 20, 20, 0), (2, 2, 60, 60, 0), (2, 3, 60, 60, 0)]

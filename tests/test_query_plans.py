@@ -1,10 +1,11 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
-from offblock.queries import exploration, features, ingestion, quality
+from offblock.queries import exploration, features, ingestion, quality, scoring, training
 from tests.comparison import executed_plan
 
 # The JVM interprets a longer method instead of compiling it.
@@ -63,3 +64,26 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, configure):
     plan = executed_plan(exploration.carrier_mean_delay(spark, sample_dir))
     assert "GreaterThan(arrdelay,-120), LessThan(arrdelay,300)" in plan
     assert "ReadSchema: struct<uniquecarrier:string,tailnum:string,arrdelay:int,cancelled:int,diverted:int>" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "n_scans"),
+    [
+        (training.fit_linear_regression, "flights", 2),
+        (training.fit_decision_tree, "flights", 2),
+        (features.feature_correlations, "flights", 1),
+        (scoring.score_csv_files, "upload_lines", 1),
+    ],
+)
+def test_how_often_a_whole_query_goes_back_to_its_raw_input(spark, sample_dir, configure, query, table, n_scans):
+    def plans_since(execution_id):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        latest_first = (executions.apply(n) for n in reversed(range(executions.size())))
+        newer = takewhile(lambda execution: execution.executionId() > execution_id, latest_first)
+        return ((execution.executionId(), execution.physicalPlanDescription()) for execution in newer)
+
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    start, _ = next(plans_since(-1), (-1, ""))
+    query(spark, sample_dir).collect()
+    assert sum(f"/{table}.parquet" in plan for _, plan in plans_since(start)) == n_scans

@@ -11,12 +11,12 @@ from offblock.models.delay_model import DelayModel
 from offblock.models.scoring import predict_scorable
 from offblock.queries import ingestion_sql, streams_sql
 from offblock.schema import TABLES
-from offblock.sources.tables import read_table, read_tables
+from offblock.sources.tables import read_table, read_tables, table_path
 from offblock.streaming.forecasts import TakeoffOutcomes, TakeoffScoring
 from offblock.streaming.intake import CsvIntake, LatestReports, ReportEncoding
 from offblock.streaming.monitoring import BaselineErrors, DailyDelays
 from offblock.streaming.runtime import read_stream
-from tests.builders import as_arrow, report
+from tests.builders import as_arrow, report, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -115,3 +115,15 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp
     [dedupe] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
     assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
     assert job.read().first().n_reports == 1
+
+
+def test_many_different_reports_of_one_flight_are_paired_by_many_tasks(spark, tmp_path, output):
+    reports = [report(n, 7, "takeoff" if n % 2 else "final", hours=n % 5 / 10, depdelay=n) for n in range(300)]
+    data_dir = write_tables(tmp_path / "in", flight_reports=[*reports, report(900, 8, "takeoff"), report(901, 8, "final")])
+    stream = read_stream(spark, table_path(data_dir, "flight_reports"), TABLES["flight_reports"])
+
+    pairs = TakeoffOutcomes(spark, output, rows_per_salt=20).catch_up(stream)
+
+    assert_matches_sql(pairs, streams_sql.STREAM_TAKEOFF_OUTCOMES, data_dir)
+    by_task = [row["count"] for row in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert max(by_task) < 0.3 * sum(by_task)

@@ -5,22 +5,23 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from offblock.errors import NoTrainingRowsError
-from offblock.models import fitting
+from offblock.errors import NoTrainingRowsError, TooFewRowsError
 from offblock.models.delay_model import DelayModel
 from offblock.models.diagnostics import backtest_latest_year, boosting_curve
 from offblock.models.families import DECISION_TREE, FAMILIES, GRADIENT_BOOSTING, LINEAR, RANDOM_FOREST
-from offblock.models.fitting import TrainingSet, fit_model
-from offblock.models.nested_trees import nested_errors
+from offblock.models.features import FEATURES
+from offblock.models.fitting import CONCURRENT_FITS_SETTING, TrainingSet, fit_model, tree_groups
+from offblock.models.nested_trees import nested_errors, nodes_of
 from offblock.models.selection import compare_families
 from offblock.models.training_table import TrainingTable
 from offblock.models.tuning import GridSearch, grid_search
 from offblock.operators.splitting import is_test, with_split
-from offblock.queries import training
+from offblock.queries import scoring, training
 from tests.builders import flight, frame, plane
 from tests.comparison import assert_same_rows
 
@@ -53,14 +54,49 @@ def test_a_tree_predicts_the_mean_of_its_leaf_and_splits_indexes_as_sets(train_s
     assert "feature 3 in {" in description and "feature 3 <=" not in description
 
 
-def test_a_large_table_keeps_its_partitions_and_gives_the_same_tree(sample_table, monkeypatch):
-    params = {"max_depth": 2, "max_bins": 300}
-    expected = fit_model(sample_table, DECISION_TREE, params).predict(sample_table.rows)
-    monkeypatch.setattr(fitting, "_ROWS_IN_ONE_SPLIT", 0)
-    unshuffled = TrainingSet(replace(sample_table, rows=sample_table.rows.repartition(3)))
-    assert unshuffled.vectors.rdd.getNumPartitions() == 3
-    predicted = unshuffled.fit(DECISION_TREE, params).predict(sample_table.rows)
-    assert_same_rows(predicted.drop("features"), expected.drop("features"))
+@pytest.mark.parametrize("family", [DECISION_TREE, THREE_BOOSTED_TREES, RANDOM_FOREST], ids=lambda family: family.name)
+def test_two_layouts_of_enough_rows_to_be_sampled_give_the_same_model(spark, family):
+    encoder = TrainingTable.build(frame(spark, "flights", [flight(1)]), frame(spark, "planes", [plane(1)])).encoder
+    drawn = {name: F.pmod(F.hash(F.lit(name), "id"), F.lit(2 if "index" in name else 5_000)) for name in FEATURES}
+    rows = spark.range(40_000).withColumns(drawn | {"flight_id": F.col("id"), "plane_id": F.lit(1)}).drop("id")
+    rows = rows.withColumn("arrdelay", F.floor((F.col("depdelay") + F.col("taxiout")) / 50).cast("double"))
+    params = family.tuned | {"max_depth": 4, "max_bins": 32}
+
+    layouts = rows.coalesce(1), rows.repartition(7).sortWithinPartitions("month")
+    models = (fit_model(TrainingTable(layout, encoder), family, params) for layout in layouts)
+    assert_same_rows(*(model.predict(rows).select("flight_id", "prediction") for model in models))
+
+
+def test_a_forest_of_fewer_rows_than_levels_still_bootstraps_the_rows(sample_table):
+    few = replace(sample_table, rows=sample_table.rows.orderBy("flight_id", "plane_id").limit(8))
+    forest = fit_model(few, RANDOM_FOREST)
+    n_leaves = [(tree.numNodes + 1) // 2 for group in forest.regressors for tree in group.trees]
+    assert len(n_leaves) == 20 and 3 < fmean(n_leaves) < 6
+
+
+def test_all_families_share_the_allowance_of_running_fits(sample_table, configure, monkeypatch):
+    running, seen = [], []
+
+    def counted_fit(estimator, rows, fit=Estimator.fit):
+        running.append(estimator)
+        seen.append(len(running))
+        try:
+            return fit(estimator, rows)
+        finally:
+            running.remove(estimator)
+
+    configure({CONCURRENT_FITS_SETTING: 2})
+    monkeypatch.setattr(Estimator, "fit", counted_fit)
+    shallow = [replace(family, tuned=family.tuned | {"max_depth": 2}) for family in (DECISION_TREE, RANDOM_FOREST)]
+    compare_families(sample_table, shallow)
+    assert len(seen) == 1 + 4 and max(seen) == 2
+
+
+def test_points_with_too_few_bins_are_fitted_once_and_the_model_says_with_how_many(train_split, caplog):
+    family = replace(DECISION_TREE, grid={"max_depth": (2,), "max_bins": (4, 8)})
+    first, second = grid_search(train_split, family).cv_rmse
+    assert first == second and f"at least {train_split.n_levels} bins" in caplog.text
+    assert train_split.fit(family, family.grid_points()[0]).params["max_bins"] == train_split.n_levels
 
 
 def test_a_forest_ignores_row_order_and_test_labels_and_survives_saving(spark, sample_table, tmp_path):
@@ -90,11 +126,13 @@ def test_one_deep_tree_per_fold_gives_the_errors_of_a_full_search(train_split):
 
 
 def test_the_first_trees_of_a_forest_are_scored_as_mllib_scores_them(train_split):
-    [forest] = train_split.fit_without(0, RANDOM_FOREST, {"max_depth": 6, "n_trees": 4, "max_bins": 300}).regressors
-    rows = train_split.fold(0)
-    by_tree = [tree.transform(rows).selectExpr("prediction - arrdelay").collect() for tree in forest.trees]
-    errors = nested_errors(forest, rows, [{"max_depth": 6, "n_trees": size} for size in (1, 3, 4)])
-    assert errors == pytest.approx([rmse(np.mean(by_tree[:size], axis=0)) for size in (1, 3, 4)])
+    params = {"max_depth": 6, "n_trees": 10, "max_bins": 300}
+    groups = [train_split.grow(RANDOM_FOREST, group, without_fold=0) for group in tree_groups(params)]
+    rows, trees = train_split.fold(0), [tree for group in groups for tree in group.trees]
+    by_tree = [tree.transform(rows).selectExpr("prediction - arrdelay").collect() for tree in trees]
+    nodes = [nodes_of(rows.sparkSession, group) for group in groups]
+    errors = nested_errors(nodes, rows, [{"max_depth": 6, "n_trees": size} for size in (1, 7, 10)])
+    assert errors == pytest.approx([rmse(np.mean(by_tree[:size], axis=0)) for size in (1, 7, 10)])
 
 
 def test_a_search_of_one_boosted_tree_equals_that_of_a_single_tree(train_split):
@@ -130,12 +168,14 @@ def test_the_backtest_learns_nothing_from_the_year_it_tests(spark):
     }
 
 
-def test_a_search_copes_with_a_single_flight(spark):
+def test_a_single_flight_can_be_fitted_but_not_cross_validated(spark):
     [training_id] = with_split(spark.range(9).toDF("flight_id")).where(~is_test()).select("flight_id").first()
     table = TrainingTable.build(frame(spark, "flights", [flight(training_id)]), frame(spark, "planes", [plane(1)]))
-    comparison = compare_families(table, [LINEAR, DECISION_TREE, THREE_BOOSTED_TREES], tune=True)
+    comparison = compare_families(table, [LINEAR, DECISION_TREE, THREE_BOOSTED_TREES])
     assert (comparison.n_rows, comparison.n_test, comparison.winner.model.family) == (1, 0, "linear")
     assert {candidate.model.predict(table.rows).first().prediction for candidate in comparison.candidates} == {8}
+    with pytest.raises(TooFewRowsError):
+        compare_families(table, [LINEAR], tune=True)
 
 
 def test_nothing_to_learn_from(spark, empty_dir):
@@ -144,7 +184,9 @@ def test_nothing_to_learn_from(spark, empty_dir):
         training.ridge_coefficients,
         training.one_hot_linear_regression,
         training.later_year_backtest,
+        training.feature_importances,
     ):
         assert query(spark, empty_dir).collect() == []
-    with pytest.raises(NoTrainingRowsError):
-        training.compare_model_families(spark, empty_dir)
+    for query in (training.compare_model_families, scoring.score_datasets):
+        with pytest.raises(NoTrainingRowsError):
+            query(spark, empty_dir)
