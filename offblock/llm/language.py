@@ -19,6 +19,7 @@ from offblock.llm import arrays
 from offblock.llm.corpus import text_rows
 from offblock.llm.texts import WORKING_BYTES, Texts
 from offblock.plans.lookups import join_lookup
+from offblock.plans.shipping import ship_library
 from offblock.plans.workspace import snapshot
 from offblock.sources.tables import small_table
 
@@ -114,6 +115,7 @@ def train_language_model(
     without a letter are ignored.
     """
     spark = docs.sparkSession
+    ship_library(spark)
     examples = _examples(docs, lang_col, text_col, max_examples)
     grouped = _by_family([row.lang for row in examples.select("lang").distinct().collect()], families)
     contests = [*combinations(grouped, 2)]
