@@ -11,13 +11,14 @@ from tokenizers import Tokenizer
 
 from offblock.llm import arrays
 from offblock.llm.corpus import identified_texts
-from offblock.llm.texts import Texts
+from offblock.llm.texts import WORKING_BYTES, Texts
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 96 * 1024**2
 _ENTRY_BYTES = 120
-_SPACING_PROBE = " It's 2 o'clock,\n\tnaïve  Reader! "
+_SPACING_PROBE = " It's 2 o'clock,\n\tnaïve  Reader. Yes, e.g., no! "
+_WORDS_PER_CALL = 200
 
 
 def token_pieces(
@@ -43,47 +44,65 @@ def token_pieces(
     if by_word and not _Encoder(definition).ignores_spacing():
         raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied word by word")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    ending = np.array(end_id, ID_TYPE).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         encode = encoder.word_by_word if by_word else encoder.whole
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), Texts.of(batch["text"])
-            for rows in arrays.portions(texts.lengths + 1, 1024**2):
-                encoded = [encode(text) + ending for text in texts[rows].to_arrow().to_pylist()]
-                yield _cut(ids[rows], Texts.of(pa.array(encoded)), capacity)
+            for rows in arrays.portions(texts.lengths + 1, WORKING_BYTES):
+                yield _cut(ids[rows], encode(texts[rows]), end_id, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return identified_texts(docs, id_col, text_col).mapInArrow(tokenize, schema)
 
 
-class _Encoder(dict):
+class _Encoder:
     """A tokenizer from UTF-8 to packed ids, with a bounded memory of the words that it has seen."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
         self._size = 0
 
-    def whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+    def whole(self, texts: Texts) -> Texts:
+        return Texts.of(pa.array([self._ids(text).tobytes() for text in _decoded(texts)], pa.large_binary()))
 
-    def word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def word_by_word(self, texts: Texts) -> Texts:
+        words, offsets = _with_stops_detached(texts).words()
+        different, numbers = words.distinct()
+        listed = _decoded(different)
+        if self._size > _REMEMBERED_BYTES:
+            self._known, self._size = {}, 0
+        new = sorted((word for word in listed if word not in self._known), key=str.isalpha)
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(new[start : start + _WORDS_PER_CALL])
+        ids = Texts.of(pa.array(list(map(self._known.__getitem__, listed)), pa.large_binary())).take(numbers)
+        return Texts(ids.data, ids.offsets[offsets])
 
     def ignores_spacing(self) -> bool:
-        return self.whole(_SPACING_PROBE.encode()) == self.word_by_word(_SPACING_PROBE.encode())
+        probe = Texts.of(pa.array([_SPACING_PROBE]))
+        return np.array_equal(self.whole(probe).data, self.word_by_word(probe).data)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if self._size > _REMEMBERED_BYTES:
-            self.clear()
-            self._size = 0
-        self[word] = ids = self.whole(word)
-        self._size += _ENTRY_BYTES + len(word) + len(ids)
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Plain words go through in one call, at half the cost, if the ids then show one word end for each."""
+        ids = self._ids(" ".join(words) if all(map(str.isalpha, words)) else "")
+        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist()
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            learned = [packed[start:end] for start, end in zip([0, *ends], ends)]
+        else:
+            learned = [self._ids(word).tobytes() for word in words]
+        self._known.update(zip(words, learned))
+        self._size += _ENTRY_BYTES * len(words) + sum(map(len, words + learned))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
 
 @lru_cache(maxsize=1)
@@ -92,11 +111,23 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _cut(doc_ids: np.ndarray, encoded: Texts, capacity: int) -> pa.RecordBatch:
-    totals = encoded.lengths // ID_TYPE.itemsize
+def _decoded(texts: Texts) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_arrow().to_numpy(zero_copy_only=False)]
+
+
+def _with_stops_detached(texts: Texts) -> Texts:
+    """Put a space between a letter and a full stop or comma, so that a word is not learned in three forms."""
+    stops = np.flatnonzero((texts.data[1:] == ord(".")) | (texts.data[1:] == ord(","))) + 1
+    stops = stops[(texts.data[stops - 1] >= ord("a")) & (texts.data[stops - 1] <= ord("z"))]
+    return Texts(np.insert(texts.data, stops, ord(" ")), texts.offsets + np.searchsorted(stops, texts.offsets))
+
+
+def _cut(doc_ids: np.ndarray, encoded: Texts, end_id: int, capacity: int) -> pa.RecordBatch:
+    ended = np.insert(encoded.data.view(ID_TYPE), encoded.offsets[1:] // ID_TYPE.itemsize, end_id)
+    totals = encoded.lengths // ID_TYPE.itemsize + 1
     counts = -(-totals // capacity)
     documents, pieces = arrays.owners_of(counts), arrays.ranges(0, counts)
     lengths = np.minimum(totals[documents] - pieces * capacity, capacity)
-    ids = Texts(encoded.data, arrays.offsets_of(lengths * ID_TYPE.itemsize)).to_arrow().cast(pa.binary())
+    ids = Texts(ended.view(np.uint8), arrays.offsets_of(lengths * ID_TYPE.itemsize)).to_arrow().cast(pa.binary())
     columns = [doc_ids[documents], pieces.astype(np.int32), pieces * capacity, lengths, ids]
     return pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
