@@ -94,15 +94,19 @@ class _Difference(NamedTuple):
 
 
 class LicenseMatcher:
+    """Templates meet blocks of a few times their own size, since a small saving is lost in a large block's noise."""
+
     def __init__(self, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, tolerance: float = 0.25):
         self._cues = re.compile(cues)
         self._tolerance = tolerance
         self._plain = _compressor(b"")
-        self._dictionaries = [self._dictionary(template) for template in templates]
-        self._reach = max((len(template.text) for template in templates), default=1) * 3 // 2
+        self._by_reach: dict[int, list[_Dictionary]] = {}
+        for template in templates:
+            reach = 1 << (len(template.text) * 3 // 2).bit_length()
+            self._by_reach.setdefault(reach, []).append(self._dictionary(template))
 
     def findings(self, text: str) -> list[Finding]:
-        confirmed = [found for start, end in self._blocks(text) for found in self._confirmed(text, start, end)]
+        confirmed = [found for block, entries in self._blocks(text) for found in self._confirmed(block, entries)]
         chosen, taken = [], bytearray(len(text))
         for _, finding in sorted(confirmed, key=lambda found: -found[0]):
             if not any(taken[finding.start : finding.end]):
@@ -110,11 +114,11 @@ class LicenseMatcher:
                 chosen.append(finding)
         return sorted(chosen, key=lambda finding: finding.start)
 
-    def rank(self, words: Sequence[str]) -> list[tuple[int, _Dictionary]]:
+    def _rank(self, words: Sequence[str], entries: Sequence[_Dictionary]) -> list[tuple[int, _Dictionary]]:
         """The templates that save a fair part of what they save on their own text, the greatest saving first."""
         block = " ".join(words).encode()
         plain = len(self._plain.compress(block))
-        savings = ((plain - len(entry.compressor.compress(block)), entry) for entry in self._dictionaries)
+        savings = ((plain - len(entry.compressor.compress(block)), entry) for entry in entries)
         return sorted(((saved, entry) for saved, entry in savings if saved >= entry.least_saving), key=lambda s: -s[0])
 
     def _dictionary(self, template: Template) -> _Dictionary:
@@ -124,19 +128,20 @@ class LicenseMatcher:
         own_saving = len(self._plain.compress(wording)) - len(compressor.compress(wording))
         return _Dictionary(template.license, words, compressor, max(_LEAST_SAVED_SHARE * own_saving, 1))
 
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """Bounded ranges, so placed that any template around a cue lies wholly in one of them."""
-        last_covered = -1
-        for cue in self._cues.finditer(text):
-            if cue.start() > last_covered:
-                last_covered = cue.start() + self._reach // 4
-                yield max(cue.start() - self._reach, 0), last_covered + self._reach
-
-    def _confirmed(self, text: str, start: int, end: int) -> Iterator[tuple[int, Finding]]:
+    def _blocks(self, text: str) -> Iterator[tuple[list[re.Match], list[_Dictionary]]]:
+        """The words of bounded ranges, so placed that any template around a cue lies wholly in one of them."""
+        cues = [cue.start() for cue in self._cues.finditer(text)]
+        for reach, entries in self._by_reach.items():
+            last_covered = -1
+            for cue in cues:
+                if cue > last_covered:
+                    last_covered = cue + reach // 4
+                    yield list(_WORD.finditer(text, max(cue - reach, 0), last_covered + reach)), entries
+
+    def _confirmed(self, tokens: list[re.Match], entries: Sequence[_Dictionary]) -> Iterator[tuple[int, Finding]]:
         """Every occurrence of a winner whose differences are tolerable, with how well it agrees."""
-        tokens = list(_WORD.finditer(text, start, end))
         words = [_normal(token[0]) for token in tokens]
-        for saved, entry in self.rank(words):
+        for saved, entry in self._rank(words, entries):
             for first, last, missing, added in _occurrences(entry.words, words, self._tolerance):
                 is_notice = len(entry.words) <= _NOTICE_WORDS
                 if not any(word in DECISIVE_WORDS or is_notice and word[0].isdigit() for word in missing + added):
@@ -146,9 +151,12 @@ class LicenseMatcher:
 
 
 def _compressor(wording: bytes) -> zstandard.ZstdCompressor:
-    """Matches are not looked for in a dictionary's last bytes, so it ends in padding."""
+    """At a negative level literals are stored as they are, so a saving is due to matches alone.
+
+    Matches are not looked for in a dictionary's last bytes, so it ends in padding.
+    """
     content = zstandard.ZstdCompressionDict(b" %b %b" % (wording, bytes(16)), zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=content)
+    return zstandard.ZstdCompressor(level=-1, dict_data=content)
 
 
 def _normal(word: str) -> str:

@@ -22,6 +22,12 @@ def test_every_template_is_told_from_its_relatives(template):
     assert licenses_in(f"{prose(1, 500)}\n{comment.upper()}\n{prose(2, 500)}") == [template.license]
 
 
+def test_a_short_notice_is_found_whatever_surrounds_it():
+    for seed in range(300):
+        text = f"{prose(seed, seed)} All rights reserved. {prose(-seed, 30)} Licensed under CC BY 4.0 {prose(seed, seed % 9)}"
+        assert licenses_in(text) == ["all-rights-reserved", "CC-BY-4.0"]
+
+
 @pytest.mark.parametrize(
     "text",
     [
