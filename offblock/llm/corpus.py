@@ -31,7 +31,7 @@ def one_row_per_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = snapshot(repeated)
     if repeated.isEmpty():
         return docs
-    chosen = F.max_by(F.struct(*[docs[name] for name in docs.columns]), F.coalesce(text_col, F.lit("")))
+    chosen = F.max_by(F.struct(*_all_columns(docs)), F.coalesce(text_col, F.lit("")))
     merged = join_lookup(docs, repeated, id_col, "left_semi").groupBy(id_col).agg(chosen.alias("row"))
     return merged.select("row.*").unionByName(join_lookup(docs, repeated, id_col, "left_anti"))
 
@@ -39,4 +39,9 @@ def one_row_per_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, whose id is not a ``doc_id`` of ``dropped``."""
     ids = snapshot(dropped.select(F.col("doc_id").alias(id_col)))
-    return join_lookup(docs, ids, id_col, "left_anti").select(*docs.columns)
+    return join_lookup(docs, ids, id_col, "left_anti").select(*_all_columns(docs))
+
+
+def _all_columns(docs: DataFrame) -> list[str]:
+    """Quoted, since a name may hold a dot."""
+    return ["`{}`".format(name.replace("`", "``")) for name in docs.columns]

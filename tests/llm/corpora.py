@@ -17,7 +17,7 @@ _SYLLABLES = "ba ko mi tu re sa né lo vi du pe gö an is or".split()
 # Names that the operators give to their results and working columns.
 _CLASHING_COLUMNS = (
     "block cell component_id count digest draw id keep_id kept label length offset piece rank row score shard spans "
-    "target tile weight"
+    "target tile weight with.dot"
 ).split()
 
 

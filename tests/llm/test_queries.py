@@ -15,10 +15,12 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from offblock.llm import queries, queries_sql
 from offblock.plans.workspace import snapshot
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, edited, prose, sample_column
 from tests.llm.test_packing import tokenizer_path
 from tests.llm.test_repeats import expected_bytes
 from tests.llm.test_secrets import spans_by_plain_search
+from tests.test_lost_work import losing_work
 
 QUERIES = [
     query
@@ -58,6 +60,16 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, {}, {}, {})).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.repeated_bytes, queries.near_duplicate_groups, queries.packed_sequences]
+)
+def test_killed_tasks_change_no_result(spark, sample_dir, query):
+    with losing_work(spark) as killed:
+        disturbed = snapshot(query(spark, sample_dir))
+    assert killed
+    assert_same_rows(disturbed, query(spark, sample_dir))
+
+
 def test_repeated_bytes(spark, sample_dir, texts):
     expected = [
         (doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["spans"]), hashlib.sha256(row["kept"]).hexdigest())
