@@ -6,6 +6,8 @@ deduplication also leaves out rows without an id and keeps one of the rows that
 give no rows at any stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.llm.decontamination import Decontaminator
@@ -13,6 +15,7 @@ from offblock.llm.exact_dedup import drop_exact_duplicates
 from offblock.llm.jaccard_join import JaccardJoin
 from offblock.llm.queries import fit_quality_model, pack_documents, read_corpus_table
 from offblock.plans.workspace import snapshot_releasing_shuffles
+from offblock.session import get_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = snapshot_releasing_shuffles(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables).write.parquet(arguments.output)
