@@ -75,7 +75,9 @@ def changed_records(history: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def merged_slices(history: DataFrame, changes: DataFrame, most_ids: int = _MOST_IDS_TO_BROADCAST) -> Iterator[DataFrame]:
+def merged_slices(
+    history: DataFrame, changes: DataFrame, most_ids: int = _MOST_IDS_TO_BROADCAST
+) -> Iterator[DataFrame]:
     """The history with the ``changed_records`` applied, in slices that are to be written one after another.
 
     Each is an interval of ids in which about ``most_ids`` flights at most are replaced. Their ids can be
@@ -88,7 +90,8 @@ def merged_slices(history: DataFrame, changes: DataFrame, most_ids: int = _MOST_
 
     flight_id = F.col("flight_id")
     for low, high in zip([None, *bounds], [*bounds, None]):
-        within = (F.lit(True) if low is None else flight_id > low) & (F.lit(True) if high is None else flight_id <= high)
+        within = F.lit(True) if low is None else flight_id > low
+        within &= F.lit(True) if high is None else flight_id <= high
         unchanged = history.where(within).join(F.broadcast(replaced.where(within)), "flight_id", "left_anti")
         yield unchanged.unionByName(changes.where(within).select(*history.columns))
 

@@ -24,8 +24,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A small table is read by one or two tasks. Rows from a large one are left where they are.
     """
-    stored, _ = _sizes(rows)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if stored <= _limit(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source_bytes(rows) <= _limit(rows) else rows
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the stored data that the rows come from."""
+    return _sizes(rows)[0]
 
 
 def join_lookup(

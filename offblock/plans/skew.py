@@ -11,7 +11,9 @@ from offblock.plans.workspace import snapshot
 ROWS_PER_SALT = 1_000
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
     """An inner join in which no task has to pair many more than ``rows_per_salt`` rows of a key on either side.
 
     Adaptive execution splits a key by the bytes that go in, which misses one whose few megabytes make

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        folder = tempfile.mkdtemp(prefix="offblock-")
+        folder = files.new_temporary_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

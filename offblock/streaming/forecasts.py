@@ -11,7 +11,7 @@ from offblock.models.scoring import predict_scorable
 from offblock.operators.reports import distinct_takeoffs
 from offblock.plans.lookups import join_lookup
 from offblock.plans.skew import ROWS_PER_SALT, salted_join
-from offblock.plans.workspace import scratch_scope, snapshot
+from offblock.plans.workspace import scratch_folder, scratch_scope, snapshot
 from offblock.schema import LABEL
 from offblock.streaming.runtime import BatchFolders, StreamJob
 
@@ -21,7 +21,7 @@ _MICROSECONDS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 class TakeoffScoring(StreamJob):
     """Predicts the arrival delay of each scorable takeoff report, once, with the saved model."""
 
-    COLUMNS = (
+    _COLUMNS = (
         "report_id bigint, plane_id bigint, flight_id bigint, reported_at timestamp, depdelay int, prediction double"
     )
 
@@ -29,15 +29,22 @@ class TakeoffScoring(StreamJob):
         super().__init__(spark, output)
         self._planes = planes
         self._model = DelayModel.load(spark, model_path)
+        self._predictions = BatchFolders(spark, self._path("predictions"), self._COLUMNS)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.COLUMNS).parquet(self._path("predictions"))
+        return self._predictions.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        predictions = predict_scorable(distinct_takeoffs(stream), self._planes, self._model).select(
-            "report_id", "plane_id", "flight_id", "reported_at", F.col("depdelay").cast("int"), "prediction"
-        )
-        return predictions.writeStream.format("parquet").option("path", self._path("predictions"))
+        return distinct_takeoffs(stream).writeStream.foreachBatch(self._score)
+
+    def _score(self, batch: DataFrame, batch_id: int) -> None:
+        """A stateful stream lacks the adaptive execution that splits a hub in a large lookup; a stored batch has it."""
+        with scratch_scope(self.spark):
+            takeoffs = BatchFolders(self.spark, scratch_folder(self.spark), batch.schema).append(batch, batch_id)
+            predictions = predict_scorable(takeoffs, self._planes, self._model).select(
+                "report_id", "plane_id", "flight_id", "reported_at", F.col("depdelay").cast("int"), "prediction"
+            )
+            self._predictions.append(predictions, batch_id)
 
 
 class TakeoffOutcomes(StreamJob):

@@ -247,7 +247,7 @@ def test_a_rerun_with_fewer_datasets_and_a_new_winner_reports_only_itself(spark,
 
 
 @pytest.mark.parametrize(("latest_delay", "errors", "active"), [(30, (22, 0), "candidate"), (19, (11, 11), "current")])
-def test_a_candidate_is_promoted_only_if_it_predicts_the_latest_month_better(spark, tmp_path, latest_delay, errors, active):
+def test_only_a_strictly_better_candidate_is_promoted(spark, tmp_path, latest_delay, errors, active):
     def landed(number, month, **changes):
         return report(number, number, "final", year=2024, month=month, depdelay=50, **changes)
 

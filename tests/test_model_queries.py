@@ -138,7 +138,8 @@ def test_only_the_departure_delay_is_important(spark, data_dir):
     rows = {row.feature: row for row in training.feature_importances(spark, data_dir).collect()}
     decisive = rows.pop("depdelay")
     assert decisive[1:5] == (11, N_MODEL_ROWS, 1, EXACT) and decisive.shuffled_rmse > 25
-    assert len(rows) == 13 and {(row.importance, row.shuffled_rmse) for row in rows.values()} == {(0, decisive.test_rmse)}
+    assert len(rows) == 13
+    assert {(row.importance, row.shuffled_rmse) for row in rows.values()} == {(0, decisive.test_rmse)}
 
 
 def test_scored_reports(spark, data_dir):

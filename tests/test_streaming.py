@@ -119,7 +119,8 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp
 
 def test_many_different_reports_of_one_flight_are_paired_by_many_tasks(spark, tmp_path, output):
     reports = [report(n, 7, "takeoff" if n % 2 else "final", hours=n % 5 / 10, depdelay=n) for n in range(300)]
-    data_dir = write_tables(tmp_path / "in", flight_reports=[*reports, report(900, 8, "takeoff"), report(901, 8, "final")])
+    reports += [report(900, 8, "takeoff"), report(901, 8, "final")]
+    data_dir = write_tables(tmp_path / "in", flight_reports=reports)
     stream = read_stream(spark, table_path(data_dir, "flight_reports"), TABLES["flight_reports"])
 
     pairs = TakeoffOutcomes(spark, output, rows_per_salt=20).catch_up(stream)

@@ -53,7 +53,8 @@ def test_the_older_features(run):
     first = report(1, 1, "final", deptime=1345, crsdeptime=1345, distance=100)
     others = [report(2, 2, "final", deptime=1343, crsdeptime=1344, distance=150, taxiout=None)]
     others += [report(3, 3, "final", deptime=1341, crsdeptime=1343, distance=200, month=None)]
-    [row] = run(features.legacy_scoring_table, flight_reports=[first, *others], planes=[plane(1)], label_maps=LABEL_MAPS)
+    tables = {"flight_reports": [first, *others], "planes": [plane(1)], "label_maps": LABEL_MAPS}
+    [row] = run(features.legacy_scoring_table, **tables)
     assert row[3:] == pytest.approx((6, 15, 4, 0, 20, 2, 58 / 2, 58.45 / 1.01, 1200, 1, 120, 10, 100 / 50, 15, 8))
 
 
@@ -85,7 +86,8 @@ def test_inferred_types(run):
 
 
 def test_cast_failures(run):
-    rows = run(ingestion.csv_cast_failures, **upload("DepTime,Distance", "1345.0,NA", "n/a", "12:45, 7", "DepTime,Distance"))
+    header = "DepTime,Distance"
+    rows = run(ingestion.csv_cast_failures, **upload(header, "1345.0,NA", "n/a", "12:45, 7", header))
     assert sorted(row[1:] for row in rows) == [("deptime", 3, 0, 1, 2, "n/a"), ("distance", 3, 2, 1, 0, None)]
 
 
