@@ -147,7 +147,8 @@ class JaccardJoin:
         shared_tiles = max(members.sparkSession.sparkContext.defaultParallelism, math.ceil(weight / self.tile_shingles))
         parts = F.when(F.col("doc_id") == F.col("cell"), _all_of("parts")).otherwise(F.array(_one_of("parts")))
         tile = F.when(is_small, F.pmod(F.xxhash64("cell"), F.lit(shared_tiles))).otherwise(F.xxhash64("cell", "part"))
-        return members.withColumn("part", F.explode(parts)).select(tile.alias("tile"), "doc_id", "component", "is_probe")
+        members = members.withColumn("part", F.explode(parts))
+        return members.select(tile.alias("tile"), "doc_id", "component", "is_probe")
 
     def _grid(self, members: DataFrame) -> DataFrame:
         """Tiles in which each probe of a cell meets every member whose size allows a link."""

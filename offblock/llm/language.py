@@ -138,7 +138,8 @@ def train_language_model(
 def _examples(docs: DataFrame, lang_col: str, text_col: str, max_examples: int) -> DataFrame:
     """Only the hashes are ranked; the texts of the chosen ones are fetched afterwards."""
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER)).withColumn("draw", F.xxhash64("text"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    rows = rows.withColumn("draw", F.xxhash64("text"))
     chosen = rows.select("lang", "draw").distinct()
     for keys in (["lang", F.pmod("draw", F.lit(1024))], ["lang"]):
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
@@ -198,7 +199,8 @@ def _vectors(texts: Texts) -> Iterator[tuple[slice, np.ndarray]]:
         letters = np.frombuffer(portion.data.tobytes().translate(_LETTERS_ONLY), np.uint8)
         spaced = np.insert(letters, np.repeat(portion.offsets, margin), ord(" "))
         origins = arrays.owners_of(portion.lengths + margin) * _FEATURES
-        slots = [arrays.rolling_hashes(spaced, n)[: len(origins)] >> np.uint64(64 - _FEATURE_BITS) for n in _NGRAM_BYTES]
-        counts = np.bincount((np.stack(slots).view(np.int64) + origins).ravel(), minlength=len(portion) * _FEATURES)
+        hashes = np.stack([arrays.rolling_hashes(spaced, width)[: len(origins)] for width in _NGRAM_BYTES])
+        cells = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64) + origins
+        counts = np.bincount(cells.ravel(), minlength=len(portion) * _FEATURES)
         counts = counts.reshape(-1, _FEATURES).astype(np.float32)
         yield rows, np.sqrt(counts / counts.sum(axis=1, keepdims=True))

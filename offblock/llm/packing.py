@@ -40,7 +40,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 512, larg
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """The training sequences: ``sequence_id``, their ``ids`` end to end, and their pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, its ``ids`` end to end and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),

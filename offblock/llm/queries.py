@@ -80,8 +80,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it holds with at most a fifth of their words edited."""
-    report = Decontaminator().report(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    return report.select(
+    docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    return Decontaminator().report(docs, benchmark).select(
         "doc_id",
         "contaminated",
         F.size("item_ids").cast("long").alias("n_items"),

@@ -82,8 +82,9 @@ def awkward_texts() -> dict[int, str | None]:
 def documents(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[tuple]) -> DataFrame:
     """A table of ids and texts, with further columns whose names the operators also use."""
     rows = list(texts.items() if isinstance(texts, Mapping) else texts)
-    columns = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "str")}
-    return spark.createDataFrame(pa.table(columns)).withColumns(dict.fromkeys(_CLASHING_COLUMNS, F.lit("extra")))
+    ids, contents = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    docs = spark.createDataFrame(pa.table({"doc_id": ids, "text": contents}))
+    return docs.withColumns(dict.fromkeys(_CLASHING_COLUMNS, F.lit("extra")))
 
 
 def batch(*texts: str | None) -> Texts:

@@ -32,7 +32,8 @@ def graded_text(doc_id: int) -> str:
 @pytest.fixture(scope="module")
 def graded(spark):
     docs = documents(spark, {doc_id: graded_text(doc_id) for doc_id in range(600)})
-    rows = [(doc_id, int(is_good(doc_id))) for doc_id in range(400)] + [(1, 1), (401, None), (402, 7), (None, 0), (-1, 0)]
+    rows = [(doc_id, int(is_good(doc_id))) for doc_id in range(400)]
+    rows += [(1, 1), (401, None), (402, 7), (None, 0), (-1, 0)]
     return docs, spark.createDataFrame(rows, "doc_id long, quality int")
 
 

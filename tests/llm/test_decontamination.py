@@ -32,7 +32,8 @@ def test_an_item_is_found_exactly_when_it_is_within_its_budget(item, words, erro
 
 def test_planted_items_are_found_and_nothing_else(spark):
     first, second = prose(100, 30), prose(101, 90)
-    items = [(1, first), (1, first), (2, second), (3, "one two"), (4, None), (None, prose(2, 300)), (5, "天気予報は明日も晴れです")]
+    items = [(1, first), (1, first), (2, second), (3, "one two"), (4, None), (None, prose(2, 300))]
+    items += [(5, "天気予報は明日も晴れです")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     planted = {
         1_001: f"{prose(102, 20_000)}\n{first}",

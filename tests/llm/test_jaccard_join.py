@@ -16,7 +16,7 @@ from tests.llm.corpora import awkward_texts, by_id, documents, edited, prose, sp
 def shingle_sets(texts: dict, width: int) -> dict[int, frozenset]:
     words = {doc_id: [word.encode().lower() for word in split_words(text)] for doc_id, text in texts.items()}
     return {
-        doc_id: frozenset(tuple(listed[start : start + width]) for start in range(max(len(listed) - width, 0) + 1)) - {()}
+        doc_id: frozenset(tuple(listed[at : at + width]) for at in range(max(len(listed) - width, 0) + 1)) - {()}
         for doc_id, listed in words.items()
     }
 
@@ -40,7 +40,8 @@ def assert_groups_match(spark, texts: dict, join: JaccardJoin) -> None:
     sets = shingle_sets(texts, join.shingle_words)
     components = smallest_reachable(sets, all_links(sets, join.threshold))
     assert by_id(join.groups(documents(spark, texts))) == {
-        doc_id: {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": components[doc_id]} for doc_id in sets
+        doc_id: {"doc_id": doc_id, "n_shingles": len(sets[doc_id]), "component_id": components[doc_id]}
+        for doc_id in sets
     }
 
 

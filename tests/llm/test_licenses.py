@@ -24,7 +24,8 @@ def test_every_template_is_told_from_its_relatives(template):
 
 def test_a_short_notice_is_found_whatever_surrounds_it():
     for seed in range(300):
-        text = f"{prose(seed, seed)} All rights reserved. {prose(-seed, 30)} Licensed under CC BY 4.0 {prose(seed, seed % 9)}"
+        before, between, after = prose(seed, seed), prose(seed + 300, 30), prose(seed, seed % 9)
+        text = f"{before} All rights reserved. {between} Licensed under CC BY 4.0 {after}"
         assert licenses_in(text) == ["all-rights-reserved", "CC-BY-4.0"]
 
 

@@ -68,7 +68,7 @@ def test_the_sequences_give_back_every_document(spark, name, by_word):
         assert row.start == len(restored[row.doc_id]) == 64 * row.piece
         restored[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
     encode = Tokenizer.from_file(tokenizer_path(name)).encode
-    assert restored == {doc_id: [*encode(text or "", add_special_tokens=False).ids, 0] for doc_id, text in texts.items()}
+    assert restored == {key: [*encode(text or "", add_special_tokens=False).ids, 0] for key, text in texts.items()}
     assert max(map(len, sequences.values())) == 64
     assert sum(map(len, sequences.values())) == sum(map(len, restored.values()))
 

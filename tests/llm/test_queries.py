@@ -72,8 +72,8 @@ def test_killed_tasks_change_no_result(spark, sample_dir, query):
 
 def test_repeated_bytes(spark, sample_dir, texts):
     expected = [
-        (doc_id, row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["spans"]), hashlib.sha256(row["kept"]).hexdigest())
-        for doc_id, row in expected_bytes(texts, 50).items()
+        (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, spans, n_bytes, kept in map(dict.values, expected_bytes(texts, 50).values())
     ]
     assert sorted(map(tuple, queries.repeated_bytes(spark, sample_dir).collect())) == expected
 
@@ -129,7 +129,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind(spark, tmp_path):
     clean = {doc_id: prose(doc_id, 150) for doc_id in range(1, 81)}
     junk = {doc_id: prose(doc_id, 150).replace(" ", " ### ") for doc_id in range(100, 140)}
     item = prose(999, 30)
-    planted = {200: clean[1].replace(" ", "  "), 201: edited(clean[2], 0, 2), 202: f"{prose(202, 99)} {edited(item, 0, 3)}"}
+    planted = {200: clean[1].replace(" ", "  "), 201: edited(clean[2], 0, 2)}
+    planted[202] = f"{prose(202, 99)} {edited(item, 0, 3)}"
     labels = {doc_id: int(doc_id in clean) for doc_id in (clean | junk) if doc_id % 4}
     folder = write_corpus(tmp_path, clean | junk | planted, labels, {0: item})
 
