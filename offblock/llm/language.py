@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays
@@ -130,20 +130,18 @@ def train_language_model(
         for name in side
     ]
     entrants = join_lookup(examples, small_table(spark, roles, "lang string, contest int, sign int, quota int"), "lang")
-    by_contest = entrants.where(F.col("rank") <= F.col("quota")).groupBy("contest")
+    by_contest = entrants.where(F.col("slot") < F.col("quota")).groupBy("contest")
     fitted = by_contest.applyInArrow(_fit_machine, "contest int, weights binary").collect()
     return LanguageModel(grouped, {contests[number]: np.frombuffer(weights, np.float32) for number, weights in fitted})
 
 
 def _examples(docs: DataFrame, lang_col: str, text_col: str, max_examples: int) -> DataFrame:
-    """Only the hashes are ranked; the texts of the chosen ones are fetched afterwards."""
+    """Texts hash into ``max_examples`` slots per language, and the least hash wins each. That needs no ranking."""
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    chosen = rows.select("lang", "draw").distinct()
-    for keys in (["lang", F.pmod("draw", F.lit(1024))], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
-        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= max_examples)
+    slot = F.pmod("draw", F.lit(max_examples)).alias("slot")
+    chosen = rows.groupBy("lang", slot).agg(F.min("draw").alias("draw"))
     return snapshot(join_lookup(rows, snapshot(chosen), ["lang", "draw"]).distinct())
 
 
@@ -162,7 +160,7 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
     Each text is joined by a short excerpt of itself. Whole documents are so easy to separate that they
     alone would leave the boundary loose for short ones.
     """
-    examples = examples.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    examples = examples.sort_by([("lang", "ascending"), ("slot", "ascending")])
     texts, random = Texts.of(examples["text"]), np.random.default_rng(0)
     lengths = np.minimum(random.integers(*_EXCERPT_BYTES, len(texts)), texts.lengths)
     starts = texts.offsets[:-1] + random.integers(texts.lengths - lengths + 1)
