@@ -4,22 +4,25 @@ The whole corpus is planned at once from its histogram of lengths, which has at
 Each piece then finds its place in that plan from its rank among the pieces of its length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.packing_plan import Placement, plan_packing
 from offblock.plans.lookups import join_lookup
-from offblock.plans.ordering import running_totals
+from offblock.plans.ordering import bounded_running_totals
 from offblock.plans.workspace import snapshot
 from offblock.sources.tables import small_table
 
+_PIECES_PER_SALT = 1_000_000
+_FEWEST_SALTS = 16
+
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 512, large_share: float = 0.3) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``token_pieces``, replacing columns of those names.
 
     Only ``doc_id``, ``piece`` and ``length`` are needed. Sequences are numbered from 0 and filled without
-    gaps. Pieces of equal length are placed in order of their ids, so the layout of the table has no
-    influence. No pieces give no rows, and a length that is null or outside 1 to ``capacity`` is an error.
+    gaps. Pieces of equal length are placed in an order that their ids decide, so the layout of the table has
+    no influence. No pieces give no rows, and a length that is null or outside 1 to ``capacity`` is an error.
     """
     pieces = snapshot(pieces.drop("sequence_id", "offset"))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).alias("valid_length")
@@ -29,9 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, groups: int = 512, larg
     placements = plan_packing(histogram, capacity, groups, large_share)
     plan = small_table(pieces.sparkSession, placements, ", ".join(f"{name} long" for name in Placement._fields))
 
-    rows = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    ranked = running_totals(rows, ["length"], ["doc_id", "piece"], F.lit(1))
-    placed = join_lookup(ranked, plan, "length").withColumn("step", F.col("preceding") - F.col("first_rank"))
+    ranked = _ranked_within_lengths(pieces, max(histogram.values(), default=0))
+    placed = join_lookup(ranked, plan, "length").withColumn("step", F.col("rank") - F.col("first_rank"))
     return placed.where((F.col("step") >= 0) & (F.col("step") < F.col("count"))).select(
         "row.*",
         (F.col("first_sequence") + F.expr("step div per_sequence")).alias("sequence_id"),
@@ -47,3 +49,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )
+
+
+def _ranked_within_lengths(pieces: DataFrame, most_of_a_length: int) -> DataFrame:
+    """Each piece as ``row``, with its ``length`` and ``rank``. The pieces of a length are ranked in salted shares."""
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_FEWEST_SALTS + most_of_a_length // _PIECES_PER_SALT))
+    rows = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))
+    shares = bounded_running_totals(rows.groupBy("length", "salt").count(), ["length"], ["salt"], F.col("count"))
+    place = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece"))
+    ranked = join_lookup(rows.withColumn("place", place), snapshot(shares), ["length", "salt"])
+    return ranked.select("row", "length", (F.col("preceding") + F.col("place") - 1).alias("rank"))
