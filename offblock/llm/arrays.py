@@ -60,6 +60,12 @@ def portions(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(weights)])]
 
 
+def even_portions(weights: np.ndarray, limit: int) -> list[slice]:
+    """As many ``portions``, but of about the same weight, with no small one at the end."""
+    total = int(weights.sum())
+    return portions(weights, total // (total // limit + 1) + 1)
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 

@@ -22,11 +22,13 @@ from pyspark.sql.types import StructType
 
 from offblock.llm import arrays
 from offblock.llm.texts import WORKING_BYTES, Texts
+from offblock.plans.lookups import source_bytes
 from offblock.plans.workspace import snapshot, snapshot_releasing_shuffles
 
 MAX_COUNT = np.iinfo(np.uint16).max
 
 _BLOCKS_PER_SHARD = 4
+_MOST_BLOCK_BYTES = 32 * 1024**2
 _TALLY = np.dtype([("key", "<u4"), ("count", "<u2"), ("indexed", "?")])
 
 
@@ -60,17 +62,23 @@ class Answers:
 @dataclass(frozen=True)
 class BlockedCorpus:
     blocks: DataFrame
+    block_bytes: int
     shards: int
 
     @classmethod
-    def store(cls, texts: DataFrame, block_bytes: int = WORKING_BYTES) -> "BlockedCorpus":
-        """Store ``doc_id`` and ``text`` in the shared folder, without a shuffle."""
+    def store(cls, texts: DataFrame, block_bytes: int | None = None) -> "BlockedCorpus":
+        """Store ``doc_id`` and ``text`` in the shared folder, without a shuffle.
+
+        Every block writes to every shard, so by default blocks grow with the root of the corpus, which keeps
+        those parcels from shrinking to single keys. A task needs about fifty times its block in memory.
+        """
+        block_bytes = block_bytes or min(max(WORKING_BYTES, 12 * math.isqrt(source_bytes(texts))), _MOST_BLOCK_BYTES)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compressor = zstandard.ZstdCompressor(level=3)
             for batch in batches:
                 ids, contents = batch["doc_id"].to_numpy(), Texts.of(batch["text"])
-                for rows in arrays.portions(contents.lengths + 1, block_bytes):
+                for rows in arrays.even_portions(contents.lengths + 1, block_bytes):
                     order = np.argsort(ids[rows])
                     part = contents[rows].take(order)
                     fields = {"ids": ids[rows][order], "offsets": part.offsets, "data": part.data}
@@ -80,7 +88,7 @@ class BlockedCorpus:
         blocks = snapshot(packed.withColumn("block", F.monotonically_increasing_id()))
         n_blocks = blocks.count()
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(blocks, max(1, min(n_blocks, partitions), math.ceil(n_blocks / _BLOCKS_PER_SHARD)))
+        return cls(blocks, block_bytes, max(1, min(n_blocks, partitions), math.ceil(n_blocks / _BLOCKS_PER_SHARD)))
 
     def map(self, function: Callable[..., dict], schema: str, *answers: Answers) -> DataFrame:
         """The columns that ``function`` makes of each block and its array of each of the ``answers``."""

@@ -30,7 +30,7 @@ MAX_WINDOWS = 32
 HOT_KEY_COUNT = 5_000
 SPANS = "array<struct<start: long, end: long>>"
 
-_EXCERPTS_PER_SHARD = 60_000
+_BLOCK_BYTES_PER_EXCERPT = 32
 _ALL_WINDOWS = np.uint32(2**MAX_WINDOWS - 1)
 _RECORD = np.dtype(
     [("key", "<u4"), ("doc_id", "<i8"), ("place", "<i4"), ("length", "<i4"), ("lead", "u1"), ("indexed", "?")]
@@ -111,7 +111,7 @@ class RepeatSearch(ABC):
             return {"doc_id": block.ids, "spans": _spans(covered, units.offsets), **report(units, covered)}
 
         others = corpus.count_others(keys_of)
-        shards = math.ceil(others.count_nonzero() / _EXCERPTS_PER_SHARD)
+        shards = math.ceil(others.count_nonzero() * _BLOCK_BYTES_PER_EXCERPT / corpus.block_bytes)
         verdicts = corpus.ask(question, answer, np.uint32, others, min_shards=shards)
         return corpus.map(mark, f"doc_id long, spans {SPANS}, {schema}", others, verdicts)
 

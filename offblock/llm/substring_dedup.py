@@ -15,7 +15,7 @@ from offblock.llm import arrays
 from offblock.llm.corpus import identified_texts
 from offblock.llm.exchange import BlockedCorpus
 from offblock.llm.repeats import HOT_KEY_COUNT, MAX_WINDOWS, Excerpts, RepeatSearch, Units
-from offblock.llm.texts import WORKING_BYTES, Texts
+from offblock.llm.texts import Texts
 
 _NEVER = np.iinfo(np.int64).max
 
@@ -25,7 +25,7 @@ def remove_repeated_words(
     window: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = WORKING_BYTES,
+    block_bytes: int | None = None,
     hot_key_count: int = HOT_KEY_COUNT,
 ) -> DataFrame:
     """Remove every word within ``window`` consecutive words that also start earlier.

@@ -14,7 +14,7 @@ from offblock.llm import arrays
 from offblock.llm.corpus import identified_texts
 from offblock.llm.exchange import BlockedCorpus
 from offblock.llm.repeats import HOT_KEY_COUNT, MAX_WINDOWS, Excerpts, RepeatSearch, Units
-from offblock.llm.texts import WORKING_BYTES, Texts
+from offblock.llm.texts import Texts
 
 _BYTES_PER_SUFFIX_ARRAY = 48 * 1024
 
@@ -24,7 +24,7 @@ def remove_repeated_bytes(
     min_length: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = WORKING_BYTES,
+    block_bytes: int | None = None,
     hot_key_count: int = HOT_KEY_COUNT,
 ) -> DataFrame:
     """Remove every UTF-8 byte within ``min_length`` bytes that also occur in a document of a smaller id.
