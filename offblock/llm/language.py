@@ -67,7 +67,7 @@ class LanguageModel:
         The score, from 0 to 1, rises with the winner's narrowest margin in both steps. A text that is null
         or has no letter is ``und`` with score 0, and so is every text if no language was learned. Equal
         votes go to the greater summed margin, then to the first in order. Ids are passed through, null or
-        repeated.
+        repeated, and no rows give no rows.
         """
         rows = text_rows(docs, id_col, text_col)
         shared = docs.sparkSession.sparkContext.broadcast(self)

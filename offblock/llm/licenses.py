@@ -65,7 +65,8 @@ def scan_licenses(
     them is decisive, such as "not", "Lesser" or a version. Case, punctuation and line breaks do not count.
 
     A null or empty text has no findings, and a long one is scanned whole. Of overlapping findings the one
-    with the most agreeing words stays, then the better ranked. Ids are passed through, null or repeated.
+    with the most agreeing words stays, then the better ranked. Ids are passed through, null or repeated,
+    and no rows give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

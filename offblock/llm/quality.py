@@ -86,7 +86,8 @@ class QualityModel:
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``doc_id`` and ``score``, the probability of label 1, from the whole text of every row.
 
-        A null or empty text scores as the intercept alone. Ids are passed through, null or repeated.
+        A null or empty text scores as the intercept alone. Ids are passed through, null or repeated, and no
+        rows give no rows.
         """
         score = self._score_of(docs.sparkSession, "text")
         return text_rows(docs, id_col, text_col).select("doc_id", score.alias("score"))

@@ -4,6 +4,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from offblock.llm import tokens
 from offblock.llm.packing import assemble_sequences, pack_pieces
 from offblock.llm.packing_plan import plan_packing
 from offblock.llm.queries import TOKENIZER_FILE
 from offblock.llm.tokens import ID_TYPE, token_pieces
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import awkward_texts, documents
+from tests.llm.corpora import awkward_texts, batch, documents
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -73,11 +75,23 @@ def test_the_sequences_give_back_every_document(spark, name, by_word):
     assert sum(map(len, sequences.values())) == sum(map(len, restored.values()))
 
 
-def test_a_hot_length_is_placed_alike_when_ranked_in_slices(spark, request):
+def test_remembered_words_give_the_ids_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2_000)
+    encoder = tokens._Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    fragments = st.sampled_from(["the", "It", "'s", "İ", "é", "\u0301", "7", ".", ",", "!", " ", "\n", "<|endoftext|>"])
+
+    @given(st.lists(st.lists(fragments | st.text(max_size=2), max_size=12).map("".join), max_size=4))
+    def check(texts):
+        assert encoder.word_by_word(batch(*texts)).to_arrow() == encoder.whole(batch(*texts)).to_arrow()
+
+    check()
+
+
+def test_a_hot_length_is_placed_alike_whatever_the_layout(spark, request):
     pieces = spark.range(3_000).selectExpr("id AS doc_id", "0 AS piece", "IF(id % 2 = 0, 7, id % 90 + 1) AS length")
-    in_one_slice = pack_pieces(pieces, 100)
+    expected = pack_pieces(pieces, 100)
     request.getfixturevalue("nothing_is_small")
-    assert_same_rows(pack_pieces(pieces.repartition(5).selectExpr("*", "'extra' AS offset"), 100), in_one_slice)
+    assert_same_rows(pack_pieces(pieces.repartition(5).selectExpr("*", "'extra' AS offset"), 100), expected)
 
 
 def test_repeated_rows_are_packed_once(spark):

@@ -16,7 +16,7 @@ import corpus_pipeline
 from offblock.llm import queries, queries_sql
 from offblock.plans.workspace import snapshot
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import by_id, edited, prose, sample_column
+from tests.llm.corpora import awkward_texts, by_id, documents, edited, prose, sample_column
 from tests.llm.test_packing import tokenizer_path
 from tests.llm.test_repeats import expected_bytes
 from tests.llm.test_secrets import spans_by_plain_search
@@ -140,3 +140,15 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind(spark, tmp_path):
         assert docs.columns == ["doc_id", "text", "lang"]
         assert by_id(docs).keys() == remaining
     assert by_id(corpus_pipeline.run(spark, folder)).keys() == clean.keys()
+
+
+@pytest.mark.parametrize("position", range(len(corpus_pipeline.STAGES)), ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_copes_with_awkward_rows_and_clashing_columns(spark, tmp_path, position):
+    clean = {1_000 + n: prose(1_000 + n, 50) for n in range(5)}
+    docs = documents(spark, [*awkward_texts().items(), *clean.items(), (1_000, clean[1_000]), (None, None)])
+    folder = write_corpus(tmp_path, {}, dict.fromkeys(clean, 1) | {None: 0, 0: None}, {0: None, None: prose(0, 20)})
+
+    result = corpus_pipeline.STAGES[position][1](spark, docs, folder)
+
+    assert set(result.toArrow()["doc_id"].to_pylist()) > clean.keys()
+    assert (result.dtypes == docs.dtypes) == (position < len(corpus_pipeline.STAGES) - 1)
