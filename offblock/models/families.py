@@ -87,7 +87,8 @@ RANDOM_FOREST = Family(
     grid={"max_depth": (3, 5, 10), "n_trees": (50, 100, 200), "max_bins": (300, 400)},
     tuned={"max_depth": 10, "n_trees": 20, "max_bins": 400},
     # With each row's nodes cached, the growing trees need not be sent to the tasks at every level.
-    fixed={"bootstrap": True, "featureSubsetStrategy": "onethird", "cacheNodeIds": True},
+    # Ten levels are too short a lineage to be worth a checkpoint.
+    fixed={"bootstrap": True, "featureSubsetStrategy": "onethird", "cacheNodeIds": True, "checkpointInterval": 20},
 )
 
 # In the order that settles ties.
