@@ -6,18 +6,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from offblock.llm import arrays
 from offblock.llm.corpus import identified_texts
-from offblock.llm.texts import WORKING_BYTES, Texts
+from offblock.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 96 * 1024**2
-_ENTRY_BYTES = 120
-_SPACING_PROBE = " It's 2 o'clock,\n\tnaïve  Reader. Yes, e.g., no! "
+_BYTES_AT_ONCE = 6 * 1024**2
+_REMEMBERED_BYTES = 48 * 1024**2
+_STOPS = np.array([byte in b".,;:!?" for byte in range(256)])
+_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_SPACING_PROBE = " It's 2 o'clock,\n\tnaïve  Reader. Yes, e.g., no; or: WHAT?! "
 _WORDS_PER_CALL = 200
 
 
@@ -50,7 +53,7 @@ def token_pieces(
         encode = encoder.word_by_word if by_word else encoder.whole
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), Texts.of(batch["text"])
-            for rows in arrays.portions(texts.lengths + 1, WORKING_BYTES):
+            for rows in arrays.portions(texts.lengths + 1, _BYTES_AT_ONCE):
                 yield _cut(ids[rows], encode(texts[rows]), end_id, capacity)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -67,8 +70,7 @@ class _Encoder:
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def whole(self, texts: Texts) -> Texts:
         return Texts.of(pa.array([self._ids(text).tobytes() for text in _decoded(texts)], pa.large_binary()))
@@ -76,30 +78,39 @@ class _Encoder:
     def word_by_word(self, texts: Texts) -> Texts:
         words, offsets = _with_stops_detached(texts).words()
         different, numbers = words.distinct()
-        listed = _decoded(different)
-        if self._size > _REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        new = sorted((word for word in listed if word not in self._known), key=str.isalpha)
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = Texts.of(pa.array(list(map(self._known.__getitem__, listed)), pa.large_binary())).take(numbers)
+        ids = self._recall(different).take(numbers)
         return Texts(ids.data, ids.offsets[offsets])
 
     def ignores_spacing(self) -> bool:
         probe = Texts.of(pa.array([_SPACING_PROBE]))
         return np.array_equal(self.whole(probe).data, self.word_by_word(probe).data)
 
-    def _learn(self, words: list[str]) -> None:
+    def _recall(self, words: Texts) -> Texts:
+        """The ids of different words. New ones are tokenized and remembered; a full memory starts anew."""
+        places = pc.index_in(self._known_words, words.to_arrow())
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        plain_last = sorted(zip(new.tolist(), _decoded(words.take(new))), key=lambda entry: entry[1].isalpha())
+        new, listed = np.array([row for row, _ in plain_last], np.int64), [word for _, word in plain_last]
+        calls = (listed[start : start + _WORDS_PER_CALL] for start in range(0, len(listed), _WORDS_PER_CALL))
+        learned = pa.array([ids for call in calls for ids in self._each(call)], pa.large_binary())
+
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), learned])
+        ids = ids.take(np.argsort(np.concatenate([known, new])))
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new).to_arrow()])
+            self._known_ids = pa.concat_arrays([self._known_ids, learned])
+        else:
+            self._known_words, self._known_ids = words.to_arrow(), ids
+        return Texts.of(ids)
+
+    def _each(self, words: list[str]) -> list[bytes]:
         """Plain words go through in one call, at half the cost, if the ids then show one word end for each."""
         ids = self._ids(" ".join(words) if all(map(str.isalpha, words)) else "")
-        ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist()
+        ends, packed = ((np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize).tolist(), ids.tobytes()
         if len(ends) == len(words):
-            packed = ids.tobytes()
-            learned = [packed[start:end] for start, end in zip([0, *ends], ends)]
-        else:
-            learned = [self._ids(word).tobytes() for word in words]
-        self._known.update(zip(words, learned))
-        self._size += _ENTRY_BYTES * len(words) + sum(map(len, words + learned))
+            return [packed[start:end] for start, end in zip([0, *ends], ends)]
+        return [self._ids(word).tobytes() for word in words]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
@@ -116,9 +127,9 @@ def _decoded(texts: Texts) -> list[str]:
 
 
 def _with_stops_detached(texts: Texts) -> Texts:
-    """Put a space between a letter and a full stop or comma, so that a word is not learned in three forms."""
-    stops = np.flatnonzero((texts.data[1:] == ord(".")) | (texts.data[1:] == ord(","))) + 1
-    stops = stops[(texts.data[stops - 1] >= ord("a")) & (texts.data[stops - 1] <= ord("z"))]
+    """Put a space between a letter and a stop, so that a word is not learned anew with each mark after it."""
+    stops = np.flatnonzero(_STOPS[texts.data[1:]]) + 1
+    stops = stops[_LETTERS[texts.data[stops - 1]]]
     return Texts(np.insert(texts.data, stops, ord(" ")), texts.offsets + np.searchsorted(stops, texts.offsets))
 
 
