@@ -133,7 +133,7 @@ class JaccardJoin:
         tokens = entries.groupBy("token").agg(
             F.max_by("doc_id", rank).alias("cell"), F.count("*").alias("n"), *_size_limits(F.lit(True))
         )
-        entries = join_lookup(entries, snapshot(tokens.where(F.col("n") > 1)), "token").where(_within_size_limits())
+        entries = entries.join(snapshot(tokens.where(F.col("n") > 1)), "token").where(_within_size_limits())
         members = entries.groupBy("cell", "doc_id", "n_shingles").agg(F.max("largest_partner").alias("largest_partner"))
         members = snapshot(members)
         cells = members.groupBy("cell").agg(self._n_parts(F.lit(True)).alias("parts"), F.count("*").alias("n"))
