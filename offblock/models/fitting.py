@@ -32,10 +32,9 @@ _HISTOGRAM_COST_IN_ROWS = 10_000
 _MOST_ROWS_PER_PARTITION = 1_000_000
 
 _MOST_GROUPS = 8
-_FEWEST_TREES_PER_GROUP = 5
 
-# MLlib adds the partition number to the seed, so the seeds of groups must lie further apart.
-_SEED_STEP = 2**32
+# MLlib adds the partition number to the seed. Where two groups so meet, they draw for different rows.
+_SEED_STEP = 8
 
 # Tasks to have ready per core, to cover the pauses that a fit makes between its passes.
 _OVERSUBSCRIPTION = 2
@@ -52,7 +51,7 @@ def tree_groups(params: Params) -> list[TreeGroup]:
     """The independent fits that make up a model. Small ones fill the cores evenly and bound the memory."""
     if "n_trees" not in params:
         return [TreeGroup(params, SEED)]
-    n_groups = max(1, min(_MOST_GROUPS, params["n_trees"] // _FEWEST_TREES_PER_GROUP))
+    n_groups = min(_MOST_GROUPS, params["n_trees"])
     sizes = (len(range(group, params["n_trees"], n_groups)) for group in range(n_groups))
     return [TreeGroup(params | {"n_trees": size}, SEED + group * _SEED_STEP) for group, size in enumerate(sizes)]
 

@@ -69,9 +69,8 @@ def test_policies_for_an_unseen_label(spark):
         indexes("guess")
 
 
-def test_a_stopped_preparation_leaves_no_table_and_a_rerun_leaves_one(spark, sample_dir, sample_table, tmp_path):
+def test_a_stopped_preparation_leaves_what_was_there_before(spark, sample_dir, sample_table, tmp_path):
     folder = str(tmp_path)
-    sample_table.save(folder)
     failing = sample_table.rows.withColumn("month", F.raise_error("power cut").cast("int"))
     with pytest.raises(Exception, match="power cut"):
         TrainingTable(failing, sample_table.encoder).save(folder)
@@ -81,6 +80,9 @@ def test_a_stopped_preparation_leaves_no_table_and_a_rerun_leaves_one(spark, sam
     table = prepare(spark, table_path(sample_dir, "flights"), table_path(sample_dir, "planes"), folder)
 
     assert_same_rows(table.rows, sample_table.rows)
+    with pytest.raises(Exception, match="power cut"):
+        TrainingTable(failing, sample_table.encoder).save(folder)
+    assert_same_rows(TrainingTable.load(spark, folder).rows, sample_table.rows)
     stored = spark.read.parquet(str(tmp_path / "edition-a/rows")).first()
     assert np.array_equal(stored[VECTOR].toArray(), [stored[name] for name in FEATURES])
 

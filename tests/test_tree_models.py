@@ -89,7 +89,7 @@ def test_all_families_share_the_allowance_of_running_fits(sample_table, configur
     monkeypatch.setattr(Estimator, "fit", counted_fit)
     shallow = [replace(family, tuned=family.tuned | {"max_depth": 2}) for family in (DECISION_TREE, RANDOM_FOREST)]
     compare_families(sample_table, shallow)
-    assert len(seen) == 1 + 4 and max(seen) == 2
+    assert len(seen) == 1 + 8 and max(seen) == 2
 
 
 def test_points_with_too_few_bins_are_fitted_once_and_the_model_says_with_how_many(train_split, caplog):
