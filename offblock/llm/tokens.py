@@ -1,7 +1,6 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +11,11 @@ from tokenizers import Tokenizer
 
 from offblock.llm import arrays
 from offblock.llm.corpus import identified_texts
-from offblock.llm.texts import Texts
+from offblock.llm.texts import WORKING_BYTES, Texts
 
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_AT_ONCE = 6 * 1024**2
-_REMEMBERED_BYTES = 48 * 1024**2
+_REMEMBERED_BYTES = 20 * 1024**2
 _STOPS = np.array([byte in b".,;:!?" for byte in range(256)])
 _LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _SPACING_PROBE = " It's 2 o'clock,\n\tnaïve  Reader. Yes, e.g., no; or: WHAT?! "
@@ -49,12 +47,14 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = _Encoder(shared.value)
         encode = encoder.word_by_word if by_word else encoder.whole
         for batch in batches:
             ids, texts = batch["doc_id"].to_numpy(), Texts.of(batch["text"])
-            for rows in arrays.portions(texts.lengths + 1, _BYTES_AT_ONCE):
+            for rows in arrays.portions(texts.lengths + 1, WORKING_BYTES):
                 yield _cut(ids[rows], encode(texts[rows]), end_id, capacity)
+            # Arrow's allocator would otherwise hold on to every outgrown copy of the encoder's memory.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return identified_texts(docs, id_col, text_col).mapInArrow(tokenize, schema)
@@ -116,12 +116,6 @@ class _Encoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """A worker keeps its encoder, and so its words, from task to task."""
-    return _Encoder(definition)
-
-
 def _decoded(texts: Texts) -> list[str]:
     return [text.decode(errors="replace") for text in texts.to_arrow().to_numpy(zero_copy_only=False)]
 
