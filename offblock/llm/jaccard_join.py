@@ -31,6 +31,7 @@ TILE_SHINGLES = 100_000
 
 # What a document costs a tile besides its shingles, in shingles.
 _DOCUMENT_WEIGHT = 64
+_BAND_RATIO = 1.02
 _FINGERPRINT = ["n_shingles", "first_hash", "second_hash"]
 
 
@@ -131,12 +132,12 @@ class JaccardJoin:
         centrality = F.floor(F.col("largest_partner") * 1024 / F.col("n_shingles"))
         rank = F.shiftleft(centrality, 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
         tokens = entries.groupBy("token").agg(
-            F.max_by("doc_id", rank).alias("cell"), F.count("*").alias("n"), *_size_limits(F.lit(True))
+            F.max_by("doc_id", rank).alias("cell"), F.count("*").alias("n"), *_size_limits()
         )
         entries = entries.join(snapshot(tokens.where(F.col("n") > 1)), "token").where(_within_size_limits())
         members = entries.groupBy("cell", "doc_id", "n_shingles").agg(F.max("largest_partner").alias("largest_partner"))
         members = snapshot(members)
-        cells = members.groupBy("cell").agg(self._n_parts(F.lit(True)).alias("parts"), F.count("*").alias("n"))
+        cells = members.groupBy("cell").agg(self._n_parts().alias("parts"), F.count("*").alias("n"))
         members = snapshot(join_lookup(members, snapshot(cells.where(F.col("n") > 1).drop("n")), "cell"))
         return members.withColumns({"component": F.col("doc_id"), "is_probe": F.lit(True)})
 
@@ -151,20 +152,22 @@ class JaccardJoin:
         return members.select(tile.alias("tile"), "doc_id", "component", "is_probe")
 
     def _grid(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each probe of a cell meets every member whose size allows a link."""
-        limits = snapshot(members.groupBy("cell").agg(*_size_limits(F.lit(True))))
-        members = join_lookup(members, limits, "cell").where(_within_size_limits()).select(*members.columns)
-        limits = snapshot(members.groupBy("cell").agg(*_size_limits(F.col("is_probe"))))
-        members = join_lookup(members, limits, "cell").withColumn("is_partner", _within_size_limits())
-        shape = self._n_parts(F.col("is_probe")).alias("rows"), self._n_parts(F.col("is_partner")).alias("columns")
-        members = join_lookup(members, snapshot(members.groupBy("cell").agg(*shape).dropna()), "cell")
-
-        probes = members.where("is_probe").withColumn("column", F.explode(_all_of("columns")))
-        partners = members.where("is_partner").withColumn("row", F.explode(_all_of("rows")))
+        """Tiles in which each probe of a cell meets every member whose size allows a link.
+
+        Probes are banded by their largest partner, so that a few that admit any do not speak for all.
+        """
+        band = F.xxhash64("cell", F.floor(F.log(_BAND_RATIO, "largest_partner")))
+        probes = members.where("is_probe").withColumn("band", band)
+        bands = snapshot(probes.groupBy("cell", "band").agg(self._n_parts().alias("rows"), *_size_limits()))
+        partners = join_lookup(members, bands, "cell").where(_within_size_limits()).drop("least_size", "greatest_size")
+        shapes = snapshot(partners.groupBy("band", "rows").agg(self._n_parts().alias("columns")))
+
+        probes = join_lookup(probes, shapes, "band").withColumn("column", F.explode(_all_of("columns")))
+        partners = join_lookup(partners, shapes, ["band", "rows"]).withColumn("row", F.explode(_all_of("rows")))
         placed = probes.withColumn("row", _one_of("rows")).unionByName(
             partners.withColumns({"column": _one_of("columns"), "is_probe": F.lit(False)})
         )
-        return placed.select(F.xxhash64("cell", "row", "column").alias("tile"), "doc_id", "component", "is_probe")
+        return placed.select(F.xxhash64("band", "row", "column").alias("tile"), "doc_id", "component", "is_probe")
 
     def _links(self, tiles: DataFrame, texts: DataFrame, spanning: bool) -> DataFrame:
         def join_tile(tile: pa.Table) -> pa.Table:
@@ -180,23 +183,20 @@ class JaccardJoin:
         by_tile = tiles.join(texts, "doc_id").groupBy("tile")
         return by_tile.applyInArrow(join_tile, "doc_id long, other_id long, similarity double")
 
-    def _n_parts(self, counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(counted, _weight())) / self.tile_shingles)
+    def _n_parts(self) -> Column:
+        return F.ceil(F.sum(_weight()) / self.tile_shingles)
 
 
 def _weight() -> Column:
     return F.col("n_shingles") + _DOCUMENT_WEIGHT
 
 
-def _size_limits(counted: Column) -> list[Column]:
-    return [
-        F.min(F.when(counted, F.col("n_shingles"))).alias("least_size"),
-        F.max(F.when(counted, F.col("largest_partner"))).alias("greatest_size"),
-    ]
+def _size_limits() -> list[Column]:
+    return [F.min("n_shingles").alias("least_size"), F.max("largest_partner").alias("greatest_size")]
 
 
 def _within_size_limits() -> Column:
-    """Whether the sizes allow a link to any of the documents counted in ``_size_limits``."""
+    """Whether the sizes allow a link to any of the documents aggregated in ``_size_limits``."""
     return (F.col("n_shingles") <= F.col("greatest_size")) & (F.col("largest_partner") >= F.col("least_size"))
 
 
