@@ -6,7 +6,7 @@ The hash only brings equal texts together. That they are equal is decided in the
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +47,7 @@ def find_exact_duplicates(
     """
     normalised = F.regexp_replace("text", _IRREGULAR_SPACE, " ").cast("binary").alias("text")
     entries = identified_texts(docs, id_col, text_col).select("doc_id", F.lit(1).alias("weight"), normalised)
-    groups = _settle(entries.mapInArrow(partial(_merge_copies, trie_bytes), _ENTRIES), trie_bytes, seed=1)
+    groups = _settle(entries.mapInArrow(partial(_merge_copies, trie_bytes), _ENTRIES), trie_bytes)
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
     return groups.select("doc_id", "keep_id", "group_size", kept, "digest")
 
@@ -73,19 +73,18 @@ class _Entry(NamedTuple):
     digest: bytes | None = None
 
 
-def _settle(entries: DataFrame, trie_bytes: int, seed: int) -> DataFrame:
+def _settle(entries: DataFrame, trie_bytes: int) -> DataFrame:
     """Settle all entries. Spilled subtrees wait in the shared folder and are dealt out anew, with another seed."""
-    content = F.coalesce("text", F.col("doc_id").cast("string").cast("binary"))
-    partitioned = entries.repartition(F.length(content), F.xxhash64(F.lit(seed), content))
-    results = snapshot_releasing_shuffles(partitioned.mapInArrow(partial(_find_owners, trie_bytes, seed), _ENTRIES))
-
+    content, passes = F.coalesce("text", F.col("doc_id").cast("string").cast("binary")), []
+    while not passes or not entries.isEmpty():
+        seed = len(passes) + 1
+        partitioned = entries.repartition(F.length(content), F.xxhash64(F.lit(seed), content))
+        owned = partitioned.mapInArrow(partial(_find_owners, trie_bytes, seed), _ENTRIES)
+        passes.append(snapshot_releasing_shuffles(owned))
+        entries = passes[-1].where(F.col("text").isNotNull())
+
+    results = reduce(DataFrame.union, passes)
     settled = results.where(F.col("group_size").isNotNull()).drop("text")
-    spilled = results.where(F.col("text").isNotNull())
-    if not spilled.isEmpty():
-        settled = settled.unionByName(_settle(spilled, trie_bytes, seed + 1))
-    if seed > 1:
-        return settled
-
     followers = results.where(F.col("text").isNull() & F.col("group_size").isNull())
     followers = followers.select("doc_id", "weight", F.col("keep_id").alias("leader"))
     leaders = settled.where(F.col("weight") > 1).drop("weight").withColumnRenamed("doc_id", "leader")

@@ -59,7 +59,10 @@ class Texts:
         return Texts.of(self.to_arrow().take(rows))
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
-        """The given ranges of ``data``, which may overlap, as texts of their own."""
+        """The given ranges of ``data``, which may overlap, as texts of their own.
+
+        The ranges alternate with the gaps between them, which may run backwards but are never read.
+        """
         bounds = np.zeros(2 * len(starts) + 2, np.int64)
         bounds[1:-1:2], bounds[2:-1:2], bounds[-1] = starts, ends, len(self.data)
         return Texts(self.data, bounds).take(np.arange(1, len(bounds) - 1, 2))
