@@ -1,13 +1,14 @@
 """Making the library importable in the Python workers of a cluster."""
 
-import os
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _PACKAGE = Path(__file__).parent.parent
+_shipping = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -16,10 +17,11 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself loaded from an archive, as with ``--py-files``, is already there.
     """
     archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}-source.zip")
-    if archive.exists() or not _PACKAGE.is_dir():
-        return
-    os.makedirs(archive.parent, exist_ok=True)
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            bundle.write(module, module.relative_to(_PACKAGE.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    with _shipping:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                bundle.write(module, module.relative_to(_PACKAGE.parent))
+        spark.sparkContext.addPyFile(str(archive))
