@@ -12,7 +12,8 @@ from offblock.plans.concurrency import map_concurrently
 from offblock.plans.lookups import SMALL_TABLE_SETTING, is_small, join_lookup
 from offblock.plans.ordering import running_totals
 from offblock.plans.stages import StageLog
-from offblock.plans.workspace import shared_folder, snapshot
+from offblock.plans.workspace import scratch_scope, shared_folder, snapshot
+from offblock.sources import files
 from offblock.sources.tables import small_table
 from tests.comparison import executed_plan
 
@@ -109,3 +110,12 @@ def test_a_stage_runs_again_only_if_it_must(spark, tmp_path):
     log.run("stage", ["b"], runs.append)
     log.run("stage", ["b"], runs.append, force=True)
     assert len(runs) == 4 and len(set(runs)) == 3
+
+
+def test_snapshots_within_a_scope_are_removed_at_its_end(spark):
+    lasting = snapshot(spark.range(3))
+    with scratch_scope(spark):
+        passing = snapshot(spark.range(3)).inputFiles()
+        assert all(files.exists(spark, path) for path in passing)
+    assert passing and not any(files.exists(spark, path) for path in passing)
+    assert lasting.count() == 3

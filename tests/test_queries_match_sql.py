@@ -61,7 +61,9 @@ def test_on_awkward_rows_in_another_time_zone(spark, awkward_dir, configure, nam
         "prepare_training_table",
         "exploration_report",
         "baseline_error_metrics",
+        "feature_correlations",
         "stream_ingest_csv",
+        "stream_takeoff_outcomes",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
@@ -78,7 +80,9 @@ def test_on_empty_tables(spark, empty_dir, name):
         "prepare_training_table",
         "describe_arrival_delay",
         "category_rank_tests",
+        "feature_correlations",
         "stream_encode_reports",
+        "stream_takeoff_outcomes",
     ],
 )
 def test_when_no_table_is_small(spark, awkward_dir, name):
