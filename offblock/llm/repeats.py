@@ -66,6 +66,9 @@ class Excerpts(NamedTuple):
     def take(self, rows: np.ndarray) -> "Excerpts":
         return Excerpts(*(column[rows] for column in self))
 
+    def followed_by(self, others: "Excerpts") -> "Excerpts":
+        return Excerpts(*map(np.concatenate, zip(self, others)))
+
 
 @dataclass(frozen=True)
 class RepeatSearch(ABC):
@@ -94,9 +97,7 @@ class RepeatSearch(ABC):
             return excerpts.key, excerpts.indexed
 
         def question(block: Block, others: np.ndarray) -> Question:
-            _, excerpts, texts, records = self._shared_excerpts(block, others)
-            copies = _Copies.among(texts, records, excerpts.key)
-            return Question(excerpts.key[copies.oldest], copies.records, texts.take(copies.oldest))
+            return _SharedExcerpts(self, block, others).question
 
         def answer(record_bytes: np.ndarray, text_bytes: np.ndarray) -> np.ndarray:
             records = record_bytes.view(_RECORD)
@@ -105,9 +106,8 @@ class RepeatSearch(ABC):
             return copies.spread(self.compare(texts.take(copies.oldest), copies.records, copies.age[copies.oldest]))
 
         def mark(block: Block, others: np.ndarray, verdicts: np.ndarray) -> dict:
-            units, excerpts, texts, records = self._shared_excerpts(block, others)
-            repeated = _Copies.among(texts, records, excerpts.key).spread(verdicts)
-            covered = self._covered(units, excerpts, repeated)
+            shared = _SharedExcerpts(self, block, others)
+            units, covered = shared.units, shared.covered_units(verdicts)
             return {"doc_id": block.ids, "spans": _spans(covered, units.offsets), **report(units, covered)}
 
         others = corpus.count_others(keys_of)
@@ -115,36 +115,56 @@ class RepeatSearch(ABC):
         verdicts = corpus.ask(question, answer, np.uint32, others, min_shards=shards)
         return corpus.map(mark, f"doc_id long, spans {SPANS}, {schema}", others, verdicts)
 
-    def _shared_excerpts(self, block: Block, answers: np.ndarray) -> tuple[Units, Excerpts, Texts, np.ndarray]:
-        units, excerpts = self.cover(block.texts)
+
+class _SharedExcerpts:
+    """What one block has to ask about, and what the verdicts then mean for its units.
+
+    Hot excerpts are merged both before and after they are split, so a block full of copies stays small.
+    """
+
+    def __init__(self, search: RepeatSearch, block: Block, answers: np.ndarray):
+        self._search, self._ids = search, block.ids
+        self.units, excerpts = search.cover(block.texts)
         others = others_of(excerpts.key, answers)
-        is_hot = others >= self.hot_key_count
-        parts = excerpts.take(np.flatnonzero((others > 0) & ~is_hot)), self._by_window(units, excerpts.take(is_hot))
-        excerpts = Excerpts(*map(np.concatenate, zip(*parts)))
-        texts = units.cut(excerpts.start, excerpts.start + excerpts.windows + self.window - 1)
+        self._ordinary = excerpts.take(np.flatnonzero((others > 0) & (others < search.hot_key_count)))
+        self._hot = excerpts.take(np.flatnonzero(others >= search.hot_key_count))
+
+        _, self._hot_copies = self._texts_and_copies(self._hot)
+        self._split = self._hot.take(self._hot_copies.oldest)._replace(indexed=self._hot_copies.records["indexed"])
+        asked = self._ordinary.followed_by(self._by_window(self._split))
+        texts, self._copies = self._texts_and_copies(asked)
+        self.question = Question(asked.key[self._copies.oldest], self._copies.records, texts.take(self._copies.oldest))
+
+    def covered_units(self, verdicts: np.ndarray) -> np.ndarray:
+        of_ordinary, of_windows = np.split(self._copies.spread(verdicts), [len(self._ordinary.key)])
+        bits = (of_windows & 1) << arrays.ranges(0, self._split.windows)
+        of_hot = self._hot_copies.spread(arrays.sums(bits, arrays.offsets_of(self._split.windows)))
+        excerpts, repeated = self._ordinary.followed_by(self._hot), np.concatenate([of_ordinary, of_hot])
+
+        window = self._search.window
+        is_clear = np.ones(window - 1 + self.units.offsets[-1], bool)
+        for step in range(int(excerpts.windows.max(initial=0))):
+            found = (repeated >> step & 1).astype(bool) & (step < excerpts.windows)
+            is_clear[window - 1 + step + excerpts.start[found]] = False
+        return ~arrays.rolling_minima(is_clear, window)
 
-        documents = np.searchsorted(units.offsets, excerpts.start, "right") - 1
+    def _texts_and_copies(self, excerpts: Excerpts) -> tuple[Texts, "_Copies"]:
+        texts = self.units.cut(excerpts.start, excerpts.start + excerpts.windows + self._search.window - 1)
+        documents = np.searchsorted(self.units.offsets, excerpts.start, "right") - 1
         records = np.zeros(len(texts), _RECORD)
-        records["key"], records["doc_id"] = excerpts.key.astype(np.uint32), block.ids[documents]
+        records["key"], records["doc_id"] = excerpts.key.astype(np.uint32), self._ids[documents]
         records["length"], records["lead"], records["indexed"] = texts.lengths, excerpts.lead, excerpts.indexed
-        if self.within_documents:
-            records["place"] = excerpts.start + excerpts.lead - units.offsets[documents]
-        return units, excerpts, texts, records
+        if self._search.within_documents:
+            records["place"] = excerpts.start + excerpts.lead - self.units.offsets[documents]
+        return texts, _Copies.among(texts, records, excerpts.key)
 
-    def _by_window(self, units: Units, excerpts: Excerpts) -> Excerpts:
+    def _by_window(self, excerpts: Excerpts) -> Excerpts:
         steps = arrays.ranges(0, excerpts.windows)
         wholes = excerpts.take(arrays.owners_of(excerpts.windows))
         starts = wholes.start + steps
-        keys = units.cut(starts, starts + self.window).hashes()
+        keys = self.units.cut(starts, starts + self._search.window).hashes()
         return Excerpts(keys, starts, np.ones_like(starts), np.maximum(wholes.lead - steps, 0), wholes.indexed)
 
-    def _covered(self, units: Units, excerpts: Excerpts, repeated: np.ndarray) -> np.ndarray:
-        is_clear = np.ones(self.window - 1 + units.offsets[-1], bool)
-        for step in range(int(excerpts.windows.max(initial=0))):
-            found = (repeated >> np.uint32(step) & 1).astype(bool) & (step < excerpts.windows)
-            is_clear[self.window - 1 + step + excerpts.start[found]] = False
-        return ~arrays.rolling_minima(is_clear, self.window)
-
 
 class _Copies(NamedTuple):
     """Groups of identical excerpts, in order of their keys. Only the oldest of each needs comparing."""
