@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm import arrays
 from offblock.llm.corpus import text_rows
-from offblock.llm.texts import WORKING_BYTES, Texts
+from offblock.llm.texts import Texts
 from offblock.plans.lookups import join_lookup
 from offblock.plans.shipping import ship_library
 from offblock.plans.workspace import snapshot
@@ -44,6 +44,7 @@ FAMILIES = {
 _NGRAM_BYTES = (2, 4)
 _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
+_BYTES_AT_ONCE = 512 * 1024
 _EXCERPT_BYTES = (4, 80)
 _COST = 4.0
 _TOLERANCE = 0.05
@@ -192,13 +193,16 @@ def _sparse_rows(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _vectors(texts: Texts) -> Iterator[tuple[slice, np.ndarray]]:
     """For a portion of the texts at a time, the roots of the shares of their hashed n-grams."""
-    for rows in arrays.portions(texts.lengths + _FEATURES, WORKING_BYTES // 4):
+    for rows in arrays.portions(texts.lengths + _FEATURES, _BYTES_AT_ONCE):
         portion, margin = texts[rows], max(_NGRAM_BYTES) - 1
         letters = np.frombuffer(portion.data.tobytes().translate(_LETTERS_ONLY), np.uint8)
         spaced = np.insert(letters, np.repeat(portion.offsets, margin), ord(" "))
-        origins = arrays.owners_of(portion.lengths + margin) * _FEATURES
-        hashes = np.stack([arrays.rolling_hashes(spaced, width)[: len(origins)] for width in _NGRAM_BYTES])
-        cells = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64) + origins
-        counts = np.bincount(cells.ravel(), minlength=len(portion) * _FEATURES)
+        origins = np.repeat(np.arange(len(portion), dtype=np.int32) * _FEATURES, portion.lengths + margin)
+        counts = 0
+        for start in range(0, len(origins), _BYTES_AT_ONCE):
+            stop = min(start + _BYTES_AT_ONCE, len(origins))
+            hashes = np.stack([arrays.rolling_hashes(spaced[start : stop + n - 1], n) for n in _NGRAM_BYTES])
+            cells = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64) + origins[start:stop]
+            counts += np.bincount(cells.ravel(), minlength=len(portion) * _FEATURES)
         counts = counts.reshape(-1, _FEATURES).astype(np.float32)
         yield rows, np.sqrt(counts / counts.sum(axis=1, keepdims=True))

@@ -3,7 +3,7 @@
 Characters are embedded, with separate vectors inside and outside the candidate. One convolution with a
 rectifier follows. Its outputs are averaged over the candidate, which shows how random it is, and maximised
 over everything, which picks up a telling name nearby. A hidden layer combines the two. Inputs lie end to
-end, so a candidate of any length is read whole.
+end, so none is padded or cut short.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,8 @@ _HIDDEN = 16
 _BATCH = 64
 _LEARNING_RATE = 0.01
 _POSITIONS_AT_ONCE = 64 * 1024
+_SEGMENT = 4096
+_SEGMENT_OVERLAP = 128
 
 
 class _Layers(NamedTuple):
@@ -69,15 +71,24 @@ class CharacterNetwork:
         return network
 
     def logits(self, examples: Sequence[Candidate]) -> np.ndarray:
-        lengths = np.array([sum(map(len, example)) for example in examples], np.int64)
-        parts = [_Pass(self.layers, examples[rows]).logits for rows in arrays.portions(lengths, _POSITIONS_AT_ONCE)]
-        return np.concatenate([np.zeros(0), *parts])
+        """A very long candidate, such as an encoded file, is read in segments and judged by the most suspect."""
+        segmented = [_segments(example) for example in examples]
+        segments = [segment for parts in segmented for segment in parts]
+        lengths = np.array([sum(map(len, segment)) for segment in segments], np.int64)
+        parts = [_Pass(self.layers, segments[rows]).logits for rows in arrays.portions(lengths, _POSITIONS_AT_ONCE)]
+        first_segments = arrays.offsets_of(np.array(list(map(len, segmented)), np.int64))[:-1]
+        return np.maximum.reduceat(np.concatenate([np.zeros(0), *parts]), first_segments)
 
     def gradients(self, examples: Sequence[Candidate], labels: np.ndarray) -> _Layers:
         """The gradient of the mean log loss for every layer."""
         return _Pass(self.layers, examples).backward(labels)
 
 
+def _segments(example: Candidate) -> list[Candidate]:
+    starts = range(0, max(len(example.value) - _SEGMENT_OVERLAP, 1), _SEGMENT - _SEGMENT_OVERLAP)
+    return [example._replace(value=example.value[start : start + _SEGMENT]) for start in starts]
+
+
 class _Pass:
     """A forward pass, which keeps what the backward pass needs."""
 
