@@ -78,7 +78,7 @@ def test_the_sequences_give_back_every_document(spark, name, by_word):
 def test_remembered_words_give_the_ids_of_the_whole_text(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2_000)
     encoder = tokens._Encoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
-    fragments = st.sampled_from(["the", "It", "'s", "İ", "é", "\u0301", "7", ".", ",", "!", " ", "\n", "<|endoftext|>"])
+    fragments = st.sampled_from(["th", "It", "'s", "İ", "é", "\u0301", "7", ".", ",", "!", " ", "\n", "<|endoftext|>"])
 
     @given(st.lists(st.lists(fragments | st.text(max_size=2), max_size=12).map("".join), max_size=4))
     def check(texts):
