@@ -23,7 +23,8 @@ def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def one_row_per_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Leave out rows without an id, and keep the one with the greatest text of rows that share an id.
 
-    Only the ids are shuffled to find out, so a table with a proper key is not moved.
+    If their texts are equal too, the one that is greatest as JSON stays, whichever task finishes first. Only the
+    ids are shuffled to find out, so a table with a proper key is not moved.
     """
     docs = docs.where(F.col(id_col).isNotNull())
     ids = docs.select(F.col(id_col).alias("id"))
@@ -31,7 +32,8 @@ def one_row_per_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = snapshot(repeated)
     if repeated.isEmpty():
         return docs
-    chosen = F.max_by(F.struct(*_all_columns(docs)), F.coalesce(text_col, F.lit("")))
+    row = F.struct(*_all_columns(docs))
+    chosen = F.max_by(row, F.struct(F.coalesce(text_col, F.lit("")), F.to_json(row)))
     merged = join_lookup(docs, repeated, id_col, "left_semi").groupBy(id_col).agg(chosen.alias("row"))
     return merged.select("row.*").unionByName(join_lookup(docs, repeated, id_col, "left_anti"))
 

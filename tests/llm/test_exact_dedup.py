@@ -67,3 +67,10 @@ def test_repeated_rows_and_missing_ids(spark):
 def test_other_column_names(spark):
     docs = spark.createDataFrame([(1, "x", 9, "p"), (2, "x", 8, "q")], "id int, body string, doc_id int, text string")
     assert [tuple(row) for row in drop_exact_duplicates(docs, "id", "body").collect()] == [(1, "x", 9, "p")]
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_order_of_rows_with_one_id_and_text_has_no_say(spark, sources):
+    rows = [(1, "same", source, {"from": source}) for source in sources]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, tags map<string, string>")
+    assert list(map(tuple, drop_exact_duplicates(docs.coalesce(1)).collect())) == [(1, "same", "c", {"from": "c"})]
