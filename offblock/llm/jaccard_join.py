@@ -41,6 +41,21 @@ class SimilarPairs(NamedTuple):
     membership: DataFrame
     """``doc_id``, ``n_shingles`` and ``representative_id``, the smallest id with the same non-empty set."""
 
+    def link_counts(self) -> DataFrame:
+        """The columns of ``JaccardJoin.groups`` and ``n_links``: how many other documents, copies too, are similar.
+
+        A representative counts for all its copies, so those are never expanded into pairs.
+        """
+        pairs = snapshot(self.pairs)
+        copies = snapshot(self.membership.groupBy("representative_id").count())
+        both_ways = pairs.select("doc_id", "other_id").union(pairs.select("other_id", "doc_id"))
+        similar = join_lookup(both_ways.toDF("representative_id", "other"), copies.toDF("other", "count"), "other")
+        totals = similar.drop("other").unionByName(copies).groupBy("representative_id")
+        totals = snapshot(totals.agg((F.sum("count") - 1).alias("n_links")))
+        counted = join_lookup(self.membership, totals, "representative_id")
+        counted = counted.select("doc_id", "n_shingles", F.col("representative_id").alias("component_id"), "n_links")
+        return relabel(counted, "component_id", connected_components(pairs))
+
 
 @dataclass(frozen=True)
 class JaccardJoin:

@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -96,3 +97,13 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 199)), (300, 300)]
     found = connected_components(spark.createDataFrame(links, "doc_id long, other_id long"))
     assert dict(found.collect()) == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 200), 100)
+
+
+@pytest.mark.parametrize("texts", [drifting_copies(), awkward_texts(), {}], ids=["drifting", "awkward", "empty"])
+def test_link_counts_include_copies(spark, texts):
+    sets = shingle_sets(texts, 3)
+    links = all_links(sets, 0.9)
+    components, counts = smallest_reachable(sets, links), Counter(doc_id for link in links for doc_id in link)
+    counted = JaccardJoin(3, 0.9).pairs(documents(spark, texts)).link_counts()
+    expected = [(doc_id, len(sets[doc_id]), components[doc_id], counts[doc_id]) for doc_id in sorted(sets)]
+    assert sorted(map(tuple, counted.collect())) == expected
