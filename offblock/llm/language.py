@@ -12,11 +12,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.llm import arrays
 from offblock.llm.corpus import text_rows
+from offblock.llm.saved_models import read_model, write_model
 from offblock.llm.texts import Texts
 from offblock.plans.lookups import join_lookup
 from offblock.plans.shipping import ship_library
@@ -62,6 +63,17 @@ class LanguageModel:
     machines: Mapping[tuple[Side, Side], np.ndarray]
     """Weights, and last the intercept, of a machine whose margin is positive for the first side."""
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        settings, weights = read_model(spark, folder, "language")
+        contests = [(tuple(one), tuple(other)) for one, other in settings["contests"]]
+        return cls(list(map(tuple, settings["families"])), dict(zip(contests, weights)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+        settings = {"families": self.families, "contests": list(self.machines)}
+        write_model(spark, folder, "language", settings, self.machines.values())
+
     def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` from the whole text of every row.
 

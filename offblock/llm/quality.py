@@ -5,7 +5,7 @@ their states are averaged after every pass (McDonald, Hall and Mann 2010).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from offblock.llm import arrays
 from offblock.llm.corpus import one_row_per_id, text_rows
+from offblock.llm.saved_models import read_model, write_model
 from offblock.llm.texts import WHITESPACE, Texts
 from offblock.plans.shipping import ship_library
 from offblock.plans.workspace import snapshot
@@ -76,6 +77,15 @@ class QualityModel:
     features: NgramFeatures
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        features, [weights] = read_model(spark, folder, "quality")
+        return cls(NgramFeatures(**features), weights)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+        write_model(spark, folder, "quality", asdict(self.features), [self.weights])
+
     def probabilities(self, texts: Texts) -> np.ndarray:
         margins = [np.zeros(0)]
         for portion in texts.portions():

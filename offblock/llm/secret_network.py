@@ -27,7 +27,7 @@ _SEGMENT = 4096
 _SEGMENT_OVERLAP = 128
 
 
-class _Layers(NamedTuple):
+class Layers(NamedTuple):
     embedding: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -39,7 +39,7 @@ class _Layers(NamedTuple):
 
 @dataclass(frozen=True)
 class CharacterNetwork:
-    layers: _Layers
+    layers: Layers
 
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "CharacterNetwork":
@@ -52,7 +52,7 @@ class CharacterNetwork:
             embedding[symbol, :4] = character.islower(), character.isupper(), character.isdigit(), symbol >= _ALPHABET
         convolution = normal(_WIDTH * _EMBEDDING, _FILTERS), np.zeros(_FILTERS)
         dense = normal(2 * _FILTERS, _HIDDEN), np.zeros(_HIDDEN), normal(_HIDDEN), np.zeros(1)
-        return cls(_Layers(*(layer.astype(np.float32) for layer in (embedding, *convolution, *dense))))
+        return cls(Layers(*(layer.astype(np.float32) for layer in (embedding, *convolution, *dense))))
 
     @classmethod
     def fit(cls, examples: Sequence[Candidate], labels: np.ndarray, steps: int, seed: int = 0) -> "CharacterNetwork":
@@ -79,7 +79,7 @@ class CharacterNetwork:
         first_segments = arrays.offsets_of(np.array(list(map(len, segmented)), np.int64))[:-1]
         return np.maximum.reduceat(np.concatenate([np.zeros(0), *parts]), first_segments)
 
-    def gradients(self, examples: Sequence[Candidate], labels: np.ndarray) -> _Layers:
+    def gradients(self, examples: Sequence[Candidate], labels: np.ndarray) -> Layers:
         """The gradient of the mean log loss for every layer."""
         return _Pass(self.layers, examples).backward(labels)
 
@@ -92,7 +92,7 @@ def _segments(example: Candidate) -> list[Candidate]:
 class _Pass:
     """A forward pass, which keeps what the backward pass needs."""
 
-    def __init__(self, layers: _Layers, examples: Sequence[Candidate]):
+    def __init__(self, layers: Layers, examples: Sequence[Candidate]):
         self.layers = layers
         parts = np.array([(len(e.before), len(e.value), len(e.after), _WIDTH - 1) for e in examples])
         padding = "\0" * (_WIDTH - 1)
@@ -112,7 +112,7 @@ class _Pass:
         self.hidden = np.tanh(self.pooled @ layers.hidden + layers.hidden_bias)
         self.logits = self.hidden @ layers.output + layers.output_bias
 
-    def backward(self, labels: np.ndarray) -> _Layers:
+    def backward(self, labels: np.ndarray) -> Layers:
         by_logit = ((arrays.sigmoid(self.logits) - labels) / len(labels)).astype(self.logits.dtype)
         by_hidden = np.outer(by_logit, self.layers.output) * (1 - self.hidden**2)
         by_mean, by_peak = np.hsplit(by_hidden @ self.layers.hidden.T, 2)
@@ -122,7 +122,7 @@ class _Pass:
         by_active = (by_mean * self.shares + by_peak * is_peak) * (self.active > 0)
         by_vector = (by_active @ self.layers.filters.T).reshape(-1, _EMBEDDING)
         by_embedding = [np.bincount(self.symbols.ravel(), column, 2 * _ALPHABET) for column in by_vector.T]
-        return _Layers(
+        return Layers(
             np.stack(by_embedding, axis=1),
             self.windows.T @ by_active,
             by_active.sum(axis=0),

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from offblock.llm.language import train_language_model
-from offblock.llm.quality import NgramFeatures, QualityTrainer
+from offblock.errors import MissingOutputError
+from offblock.llm.language import LanguageModel, train_language_model
+from offblock.llm.quality import NgramFeatures, QualityModel, QualityTrainer
 from tests.llm.corpora import awkward_texts, batch, by_id, documents, prose
 
 # Made-up languages under real codes. Those of one family share most of their syllables.
@@ -116,3 +118,20 @@ def test_with_little_or_nothing_to_learn_from(spark):
     assert QualityTrainer().fit(docs, no_labels).score(docs).first().score == 0.5
     for lang, expected in (("fi", ("fi", 1.0)), (None, ("und", 0.0))):
         assert train_language_model(docs.withColumn("lang", F.lit(lang))).predict(docs).first()[1:] == expected
+
+
+def test_a_saved_quality_model_scores_alike_and_is_not_replaced(spark, quality_model, tmp_path):
+    folder, texts = str(tmp_path / "model"), batch(*awkward_texts().values())
+    quality_model.save(spark, folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        LanguageModel([], {}).save(spark, folder)
+    with pytest.raises(MissingOutputError, match="no language model"):
+        LanguageModel.load(spark, folder)
+    assert np.array_equal(QualityModel.load(spark, folder).probabilities(texts), quality_model.probabilities(texts))
+
+
+def test_a_saved_language_model_predicts_alike(spark, language_model, tmp_path):
+    texts = batch(None, *(prose(7, 10, syllables) for syllables in LANGUAGES.values()))
+    for name, model in (("learned", language_model), ("blank", LanguageModel([], {}))):
+        model.save(spark, str(tmp_path / name))
+        np.testing.assert_equal(LanguageModel.load(spark, str(tmp_path / name)).classify(texts), model.classify(texts))
