@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.operators import delay_study
-from offblock.operators.breakdowns import count_bands
+from offblock.operators.breakdowns import bands_of_counts
 from offblock.operators.cleaning import operated
 from offblock.operators.profiling import missing_profile
 from offblock.operators.routes import routes_missing_distance
@@ -20,15 +20,15 @@ from offblock.sources.tables import read_flights
 def explore(spark: SparkSession, flights_path: str, report_folder: str) -> DataFrame:
     """Replace the tables of the study in ``report_folder`` and return its one row of headline findings.
 
-    All tables on the delay itself come from one scan. The three on data quality each read only the
-    columns they are about.
+    All tables on the delay and the calendar come from one scan. The two on missing values each read only
+    the columns they are about.
     """
     flights = read_flights(spark, flights_path)
-    observed = delay_study.condense(delay_study.observations(flights))
+    observed, dates, total = delay_study.take_census(flights)
     studies: dict[str, Callable[[], DataFrame]] = {
         "missing_profile": lambda: missing_profile(operated(flights), RECORD_COLUMNS, ["year"]),
         "missing_distance_routes": lambda: routes_missing_distance(operated(flights)),
-        "calendar_counts": lambda: count_bands(flights),
+        "calendar_counts": lambda: bands_of_counts(dates),
         "delay_summary": lambda: delay_study.delay_summary(observed),
         "delay_density": lambda: delay_study.density_curves(observed),
         "extreme_delays": lambda: delay_study.extreme_share(observed),
@@ -44,10 +44,10 @@ def explore(spark: SparkSession, flights_path: str, report_folder: str) -> DataF
         return spark.read.schema(table.schema).parquet(folder)
 
     tables = dict(zip(studies, map_concurrently(spark, lambda name: store(name, studies[name]()), studies)))
-    return store("findings", _findings(flights, observed, tables))
+    return store("findings", _findings(total, observed, tables))
 
 
-def _findings(flights: DataFrame, observed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def _findings(total: DataFrame, observed: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Each finding is a frame of one column and at most one row. Stacked and collapsed, they form one row."""
     trimmed = tables["delay_summary"].where(F.col("stage") == "trimmed")
 
@@ -59,7 +59,7 @@ def _findings(flights: DataFrame, observed: DataFrame, tables: dict[str, DataFra
         return tables["rank_tests"].where(F.col("factor") == factor).select(F.col("h").alias(f"h_{factor}"))
 
     findings = [
-        flights.agg(F.count("*").alias("n_flights")),
+        total,
         trimmed.select(F.col("n_flights").alias("n_analysed")),
         tables["extreme_delays"].select(F.col("pct_above").alias("pct_above_300")),
         trimmed.select("mean_delay", "median_delay"),

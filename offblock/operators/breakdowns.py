@@ -22,8 +22,13 @@ def count_bands(flights: DataFrame, dimensions: Sequence[str] = CALENDAR_DIMENSI
 
     A count outside the band hints at uneven coverage. The rows come sorted by dimension and level.
     """
-    levels = stack_levels(labelled(flights), dimensions, "dimension")
-    counts = levels.groupBy("dimension", "level").agg(F.count("*").alias("n_flights"))
+    return bands_of_counts(labelled(flights).groupBy(*dimensions).agg(F.count("*").alias("n_flights")), dimensions)
+
+
+def bands_of_counts(cells: DataFrame, dimensions: Sequence[str] = CALENDAR_DIMENSIONS) -> DataFrame:
+    """As ``count_bands``, from the ``n_flights`` of each combination of levels."""
+    levels = stack_levels(cells, dimensions, "dimension")
+    counts = levels.groupBy("dimension", "level").agg(sum_or_zero(F.col("n_flights")).alias("n_flights"))
 
     # Exact arithmetic, because a count can lie right on the edge: with two levels both always do.
     count = F.col("n_flights").cast("decimal(38,0)")

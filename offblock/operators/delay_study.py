@@ -2,16 +2,18 @@
 
 Every table here is computed from *observations*: rows of ``month``, ``dayofweek``, ``day_part`` and
 ``arrdelay`` that each stand for ``n_flights`` flights. For one table, pass ``observations(flights)``.
-For several, ``condense`` them once and pass the result, so that the flights are scanned only once.
+For several, pass those of ``take_census``, so that the flights are scanned only once.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.aggregates import sum_or_zero
 from offblock.functions.calendar import DAY_PART_FLAGS
 from offblock.operators import histograms
-from offblock.operators.cleaning import MAX_DELAY, MIN_DELAY, in_analysis_range, labelled
+from offblock.operators.cleaning import MAX_DELAY, MIN_DELAY, in_analysis_range, labelled, was_operated
 from offblock.operators.derived import with_day_part, with_weekend_and_season
 from offblock.operators.rank_tests import kruskal_wallis
 from offblock.operators.reshaping import stack_levels, with_every_key
@@ -25,15 +27,32 @@ STAGES = ("raw", "trimmed")
 DELAY_NAMES = {"n": "n_flights"} | {name: f"{name}_delay" for name in ("mean", "stddev", "min", "median", "max")}
 
 
+class Census(NamedTuple):
+    observed: DataFrame
+    """The observations, with equal ones merged."""
+    dates: DataFrame
+    """The ``n_flights`` observed on each ``month``, ``dayofmonth`` and ``dayofweek``."""
+    total: DataFrame
+    """One row with the ``n_flights`` in all, observed or not."""
+
+
 def observations(flights: DataFrame) -> DataFrame:
     """One observation for each operated flight with an arrival delay."""
     return with_day_part(labelled(flights)).withColumn("n_flights", F.lit(1).cast("long"))
 
 
-def condense(observed: DataFrame) -> DataFrame:
-    """Merge equal observations and store them. Their number hardly grows with that of the flights."""
-    cells = observed.groupBy(*CALENDAR_FACTORS, "day_part", LABEL)
-    return snapshot(cells.agg(F.sum("n_flights").alias("n_flights")))
+def take_census(flights: DataFrame) -> Census:
+    """Count the flights by delay and by date in one scan. The stored counts hardly grow in number with the flights."""
+    delay = F.when(was_operated(), F.col(LABEL))
+    rows = with_day_part(flights).withColumns({LABEL: delay, "is_observed": delay.isNotNull()})
+    by_delay, by_date = [*CALENDAR_FACTORS, "day_part", LABEL], [*CALENDAR_FACTORS, "dayofmonth"]
+    cells = rows.groupingSets([by_delay, [*by_date, "is_observed"]], *by_delay, "dayofmonth", "is_observed")
+    cells = snapshot(cells.agg(F.count("*").alias("n_flights")))
+    return Census(
+        observed=cells.where(F.isnotnull(LABEL)).select(*by_delay, "n_flights"),
+        dates=cells.where("is_observed").select(*by_date, "n_flights"),
+        total=cells.where(F.isnotnull("is_observed")).agg(sum_or_zero(F.col("n_flights")).alias("n_flights")),
+    )
 
 
 def delay_summary(observed: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir, configure):
         (training.fit_linear_regression, "flights", 2),
         (training.fit_decision_tree, "flights", 2),
         (features.feature_correlations, "flights", 1),
+        (exploration.exploration_report, "flights", 3),
         (scoring.score_csv_files, "upload_lines", 1),
     ],
 )
