@@ -15,12 +15,13 @@ import numpy as np
 from offblock.llm import arrays
 from offblock.llm.secret_rules import Candidate
 
+BATCH = 64
+
 _ALPHABET = 128
 _EMBEDDING = 12
 _WIDTH = 5
 _FILTERS = 32
 _HIDDEN = 16
-_BATCH = 64
 _LEARNING_RATE = 0.01
 _POSITIONS_AT_ONCE = 64 * 1024
 _SEGMENT = 4096
@@ -54,21 +55,14 @@ class CharacterNetwork:
         dense = normal(2 * _FILTERS, _HIDDEN), np.zeros(_HIDDEN), normal(_HIDDEN), np.zeros(1)
         return cls(Layers(*(layer.astype(np.float32) for layer in (embedding, *convolution, *dense))))
 
-    @classmethod
-    def fit(cls, examples: Sequence[Candidate], labels: np.ndarray, steps: int, seed: int = 0) -> "CharacterNetwork":
-        """Minimise the log loss with Adam (Kingma and Ba 2015), at a rate that falls to zero."""
-        random = np.random.default_rng(seed)
-        network = cls.untrained(random)
-        moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in network.layers]
-        for step in range(1, steps + 1):
-            rows = random.integers(len(examples), size=_BATCH)
-            gradients = network.gradients([examples[row] for row in rows], labels[rows])
-            rate = _LEARNING_RATE * (1 - step / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for layer, gradient, (mean, square) in zip(network.layers, gradients, moments):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                layer -= rate * mean / (np.sqrt(square) + 1e-8)
-        return network
+    def weights(self) -> np.ndarray:
+        """All layers end to end."""
+        return _flat(self.layers)
+
+    def with_weights(self, weights: np.ndarray) -> "CharacterNetwork":
+        """A network of this shape whose layers are views of ``weights``."""
+        parts = np.split(weights, np.cumsum([layer.size for layer in self.layers])[:-1])
+        return CharacterNetwork(Layers(*(part.reshape(layer.shape) for part, layer in zip(parts, self.layers))))
 
     def logits(self, examples: Sequence[Candidate]) -> np.ndarray:
         """A very long candidate, such as an encoded file, is read in segments and judged by the most suspect."""
@@ -80,8 +74,44 @@ class CharacterNetwork:
         return np.maximum.reduceat(np.concatenate([np.zeros(0), *parts]), first_segments)
 
     def gradients(self, examples: Sequence[Candidate], labels: np.ndarray) -> Layers:
-        """The gradient of the mean log loss for every layer."""
-        return _Pass(self.layers, examples).backward(labels)
+        """The gradient of the mean log loss for every layer. A long candidate counts by its most suspect segment."""
+        deciding = [parts[self.logits(parts).argmax() if len(parts) > 1 else 0] for parts in map(_segments, examples)]
+        lengths = np.array([sum(map(len, segment)) for segment in deciding], np.int64)
+        portions = arrays.portions(lengths, _POSITIONS_AT_ONCE)
+        shares = [len(labels[rows]) / len(labels) for rows in portions]
+        by_portion = [_Pass(self.layers, deciding[rows]).backward(labels[rows]) for rows in portions]
+        return Layers(*(sum(share * part for share, part in zip(shares, parts)) for parts in zip(*by_portion)))
+
+
+def descend(
+    network: CharacterNetwork,
+    state: np.ndarray,
+    examples: Sequence[Candidate],
+    labels: np.ndarray,
+    least_steps: int,
+    period: int,
+    n_periods: int,
+) -> np.ndarray:
+    """One period of Adam (Kingma and Ba 2015) on the log loss, in which every example is used at least once.
+
+    ``state`` and the result hold the weights of a network of this shape and their two running moments. The
+    rate falls to zero over all the periods.
+    """
+    random, steps = np.random.default_rng(period), max(least_steps, -(-len(examples) // BATCH))
+    weights, mean, square = state = state.copy()
+    network = network.with_weights(weights)
+    batches = np.resize(random.permutation(len(examples)), (steps, BATCH))
+    for step, rows in enumerate(batches, period * steps + 1):
+        gradient = _flat(network.gradients([examples[row] for row in rows], labels[rows]))
+        rate = _LEARNING_RATE * (1 - (step - 1) / (steps * n_periods)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient**2 - square)
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+    return state
+
+
+def _flat(layers: Layers) -> np.ndarray:
+    return np.concatenate([layer.ravel() for layer in layers])
 
 
 def _segments(example: Candidate) -> list[Candidate]:

@@ -10,23 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from offblock.llm import arrays
+from offblock.llm import arrays, secret_training
 from offblock.llm.corpus import text_rows
 from offblock.llm.saved_models import read_model, write_model
-from offblock.llm.secret_examples import generated_findings
 from offblock.llm.secret_network import CharacterNetwork, Layers
-from offblock.llm.secret_rules import SHAPES, Candidate, Span, candidates, rule_spans
+from offblock.llm.secret_rules import Candidate, Span, candidates, rule_spans
+from offblock.llm.secret_training import FINDING
 from offblock.llm.texts import strings_of
 from offblock.plans.shipping import ship_library
-from offblock.plans.workspace import snapshot
 
 MODEL_KIND = "model"
-LONGEST_EXAMPLE = 1_000
 
 _CANDIDATES_AT_ONCE = 2048
-_EVEN_ODDS = 0.5
 _SPANS = pa.list_(pa.struct(zip(Span._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64()))))
-_FINDING = pa.struct([*((name, pa.string()) for name in Candidate._fields), ("is_secret", pa.bool_())])
 
 
 def label_by_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -41,9 +37,9 @@ def label_by_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             found = candidates(batch["text"], rule_spans(batch["text"]))
             rows = ((*one.candidate, one.is_ruled) for one in found if one.is_ruled or _is_word(one.candidate.value))
             while some := list(islice(rows, _CANDIDATES_AT_ONCE)):
-                yield pa.RecordBatch.from_struct_array(pa.array(some, _FINDING))
+                yield pa.RecordBatch.from_struct_array(pa.array(some, FINDING))
 
-    return text_rows(docs, id_col, text_col).select("text").mapInArrow(label, from_arrow_type(_FINDING))
+    return text_rows(docs, id_col, text_col).select("text").mapInArrow(label, from_arrow_type(FINDING))
 
 
 @dataclass(frozen=True)
@@ -111,36 +107,23 @@ class SecretModel:
 
 
 def train_secret_model(
-    findings: DataFrame, max_examples: int = 2_000, n_generated: int = 10_000, recall: float = 0.98, steps: int = 600
+    findings: DataFrame, *, n_generated: int = 10_000, recall: float = 0.98, steps: int = 600
 ) -> SecretModel:
     """Learn from findings with the columns ``shape``, ``before``, ``value``, ``after`` and ``is_secret``.
 
-    At most ``max_examples`` different findings of each label are used, chosen by a hash, together with about
-    ``n_generated`` made-up ones. Those with a null, an empty value or more than ``LONGEST_EXAMPLE`` characters
-    are not learned from. A quarter is held out of training to calibrate the probabilities (Platt 1999) and
-    to set each shape's threshold: even odds, or lower if that is needed to find ``recall`` of its secrets.
+    Every different finding counts, whatever its length, unless it has a null or an empty value. About
+    ``n_generated`` made-up ones are added to each shard of them, so that a large corpus does not drown those.
+    A quarter is held out of training to calibrate the probabilities (Platt 1999) and to set each shape's
+    threshold: even odds, or lower if that is needed to find ``recall`` of its secrets.
     """
-    is_short = F.length(F.concat("before", "value", "after")) <= LONGEST_EXAMPLE
-    usable = findings.select(*_FINDING.names).dropna().where((F.col("value") != "") & is_short)
-    usable = snapshot(usable.distinct()).orderBy(F.xxhash64(*Candidate._fields))
-    rows = [row for label in (True, False) for row in usable.where(F.col("is_secret") == label).take(max_examples)]
-    labelled = [(Candidate(*row[:-1]), row.is_secret) for row in rows]
-    labelled += generated_findings(n_generated, [row.before for row in rows if not row.is_secret])
-    if len({label for _, label in labelled}) < 2:
+    examples = secret_training.sharded_examples(findings, n_generated)
+    if examples.select("is_secret").distinct().count() < 2:
         raise ValueError("findings of both labels are needed")
 
-    shuffled = [labelled[row] for row in np.random.default_rng(0).permutation(len(labelled))]
-    examples, labels = [example for example, _ in shuffled], np.array([label for _, label in shuffled])
-    n_held_out = len(examples) // 4
-    network = CharacterNetwork.fit(examples[n_held_out:], labels[n_held_out:], steps)
-
-    examples, labels = examples[:n_held_out], labels[:n_held_out]
-    logits = network.logits(examples)
-    calibration = _platt_scaling(logits, labels)
-    probabilities = arrays.sigmoid(np.polyval(calibration, logits))
-    shapes = np.array([example.shape for example in examples], object)
-    thresholds = {shape: _threshold(probabilities[labels & (shapes == shape)], recall) for shape, _ in SHAPES}
-    return SecretModel(network, calibration, thresholds)
+    network = secret_training.fit_network(examples.where(~F.col("held_out")), steps)
+    scored = secret_training.scored_examples(network, examples.where("held_out"))
+    calibration = secret_training.platt_scaling(scored)
+    return SecretModel(network, calibration, secret_training.shape_thresholds(scored, calibration, recall))
 
 
 def _between(text: str, spans: list[Span]) -> Iterator[str]:
@@ -156,21 +139,3 @@ def _between(text: str, spans: list[Span]) -> Iterator[str]:
 
 def _is_word(value: str) -> bool:
     return value.isalpha() and (value[1:].islower() or value.isupper())
-
-
-def _platt_scaling(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Newton's method on the log loss, with targets drawn in from 0 and 1 so that a clean split stays finite."""
-    n_secrets, n_others = labels.sum(), (~labels).sum()
-    targets = np.where(labels, (n_secrets + 1) / (n_secrets + 2), 1 / (n_others + 2))
-    design, line = np.vander(logits, 2), np.zeros(2)
-    for _ in range(30):
-        fitted = arrays.sigmoid(design @ line)
-        curvature = design.T * (fitted * (1 - fitted)) @ design + 1e-6 * np.eye(2)
-        line -= np.linalg.solve(curvature, design.T @ (fitted - targets))
-    return line
-
-
-def _threshold(secret_probabilities: np.ndarray, recall: float) -> float:
-    if not len(secret_probabilities):
-        return _EVEN_ODDS
-    return min(_EVEN_ODDS, float(np.quantile(secret_probabilities, 1 - recall, method="lower")))
