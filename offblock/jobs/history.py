@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from offblock.operators.merging import as_history, changed_records, merged_slices, winning_reports
+from offblock.plans.writing import lean_partitioned_writes
 from offblock.schema import FLIGHT_HISTORY
 from offblock.sources import files
 from offblock.sources.tables import read_flights, read_reports
@@ -35,17 +36,18 @@ def update_history(
     stored history. Reports that change nothing cause no write. A stopped run can simply be repeated.
     """
     table, pending = files.child(history_path, "flights"), files.child(history_path, "pending")
-    winners = winning_reports(read_reports(spark, reports_path))
-    layout = files.manifest_if_finished(spark, history_path)
-    if layout is None:
-        history = as_history(read_flights(spark, flights_path))
-        with files.publishing(spark, history_path) as layout:
-            layout["range_width"] = _range_width(history, winners, flights_per_range)
-            _write_merged(history, changed_records(history, winners), table, layout["range_width"])
-    else:
-        _apply_pending(spark, pending, table)
-        _prepare_pending(_read(spark, table), winners, pending, layout["range_width"])
-        _apply_pending(spark, pending, table)
+    with lean_partitioned_writes(spark):
+        winners = winning_reports(read_reports(spark, reports_path))
+        layout = files.manifest_if_finished(spark, history_path)
+        if layout is None:
+            history = as_history(read_flights(spark, flights_path))
+            with files.publishing(spark, history_path) as layout:
+                layout["range_width"] = _range_width(history, winners, flights_per_range)
+                _write_merged(history, changed_records(history, winners), table, layout["range_width"])
+        else:
+            _apply_pending(spark, pending, table)
+            _prepare_pending(_read(spark, table), winners, pending, layout["range_width"])
+            _apply_pending(spark, pending, table)
     return _read(spark, table).drop("id_range")
 
 
