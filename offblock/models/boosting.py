@@ -2,14 +2,15 @@
 
 It grows the trees that MLlib's ``GBTRegressor`` grows and returns them as that estimator's model. MLlib
 caches several objects per row and visits them one by one at every level of every tree; here a row takes
-44 bytes of a few arrays, so that a long history stays in memory and a pass is several times cheaper.
+about 37 bytes of a few arrays, so that a long history stays in memory and a pass is several times cheaper.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from operator import attrgetter
 
-import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.models.binning import coded_rows
 from offblock.models.blocks import Bins
 from offblock.models.ensembles import as_ensemble
-from offblock.models.tree_levels import Block, Node, Tree, grow_trees, with_trees
+from offblock.models.tree_levels import Node, Tree, as_blocks, grow_trees, with_trees
 
 _PLAIN_SETTINGS = {
     *("featuresCol", "labelCol", "lossType", "maxIter", "stepSize"),
     *("maxDepth", "maxBins", "seed", "checkpointInterval"),
 }
 
+# Starting a Python task costs about as much as a pass over a million rows, so each takes several blocks.
+_MOST_BLOCKS_PER_TASK = 10
+
+# Executors that are still starting are not counted among the cores.
+_FEWEST_CORES = 8
+
 
 def is_plain_boosting(estimator: Estimator) -> bool:
     """Whether ``boost`` does all that the estimator asks for: squared loss, on all rows and features."""
@@ -36,7 +43,7 @@ def boost(estimator: GBTRegressor, vectors: DataFrame, bins: Bins, depths: Seque
     spark = vectors.sparkSession
     weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
 
-    blocks = coded_rows(vectors).map(lambda rows: Block(np.stack(rows.binned(bins)), rows.labels))
+    blocks = _in_full_waves(coded_rows(vectors).mapPartitionsWithIndex(partial(as_blocks, bins=bins)))
     cached, steps = [], []
     try:
         for weight in weights:
@@ -52,6 +59,15 @@ def boost(estimator: GBTRegressor, vectors: DataFrame, bins: Bins, depths: Seque
     return [as_model(estimator.copy().setMaxDepth(depth), trees) for depth, trees in zip(depths, zip(*steps))]
 
 
+def _in_full_waves(blocks: RDD) -> RDD:
+    """The blocks in a task per core, or a few. Each is still added up on its own, so the cores change no model."""
+    cores = max(blocks.context.defaultParallelism, _FEWEST_CORES)
+    n_tasks = cores * math.ceil(blocks.getNumPartitions() / (cores * _MOST_BLOCKS_PER_TASK))
+    if blocks.getNumPartitions() <= n_tasks:
+        return blocks
+    return blocks.keyBy(attrgetter("part")).partitionBy(n_tasks).values()
+
+
 def _as_model(
     spark: SparkSession, weights: Sequence[float], bins: Bins, estimator: GBTRegressor, trees: Sequence[Tree]
 ) -> GBTRegressionModel:

@@ -1,23 +1,30 @@
 """Regression trees grown a level per Spark job.
 
 Every partition adds up its rows by node, feature and bin. These histograms are shuffled by feature, the
-reducers find each node's best split on their features, and only those splits are collected.
+reducers find each node's best split on their features, and those splits are collected. So are the histograms
+of large nodes: the larger child's is then its parent's less its sibling's, and its rows need not be added up.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
+from offblock.models.blocks import ROWS_PER_STEP, Bins, CodedRows
+
 _CELLS_PER_REDUCER = 400_000
 
+# Smaller nodes are cheap to add up, and have equally good splits among which rounding would then choose otherwise.
+_LARGE_NODE_ROWS = 30_000
+
 
 class Block(NamedTuple):
-    """Some rows: bin numbers by feature, labels, and each model's predictions so far, if there are any."""
+    """The rows of one ``part`` of a table: bin numbers by feature, labels, and each model's predictions so far."""
 
-    bins: np.ndarray
+    part: int
+    bins: Sequence[np.ndarray]
     labels: np.ndarray
     predictions: np.ndarray | None = None
 
@@ -56,26 +63,37 @@ class Node:
 
 Tree = list[Node]
 
+# A model's number and a position in its tree.
+_Place = tuple[int, int]
+
 
 class _Router:
-    """A tree's splits as a table of the next node by node and bin, in which a leaf leads to itself."""
-
-    def __init__(self, tree: Tree, width: int):
-        self.depth, self.width = tree[-1].depth, width
-        self.features = np.array([max(node.feature, 0) for node in tree])
-        otherwise = [position if node.left < 0 else node.left + 1 for position, node in enumerate(tree)]
-        self.next_nodes = np.repeat(np.array(otherwise, np.min_scalar_type(len(tree)))[:, None], width, axis=1)
-        for next_nodes, node in zip(self.next_nodes, tree):
-            if node.left >= 0:
-                next_nodes[node.left_bins] = node.left
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The position of the leaf that each row reaches."""
-        rows = np.arange(bins.shape[1])
-        at, starts = np.zeros_like(rows), self.features * len(rows)
-        for _ in range(self.depth):
-            at = self.next_nodes.take(at * self.width + bins.take(starts.take(at) + rows)).astype(np.intp)
-        return at
+    """The splits on the way to some ``leaves`` of a tree, in which no feature has more than ``width`` bins."""
+
+    def __init__(self, tree: Tree, leaves: Iterable[int], width: int):
+        self.wanted, self.tests = set(leaves), {}
+        for position, node in reversed(list(enumerate(tree))):
+            if node.left >= 0 and self.wanted & {node.left, node.left + 1}:
+                self.wanted.add(position)
+                goes_left = np.zeros(width, bool)
+                goes_left[node.left_bins] = True
+                first_right = len(node.left_bins) if goes_left[: len(node.left_bins)].all() else None
+                self.tests[position] = node.feature, goes_left, first_right, node.left
+
+    def rows_by_leaf(self, block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        """The position of each of those leaves, and the rows that reach it, in their order."""
+        pending = [(0, None)]
+        while pending:
+            position, rows = pending.pop()
+            if position not in self.tests:
+                yield position, np.arange(len(block.labels)) if rows is None else rows
+                continue
+            feature, goes_left, first_right, left = self.tests[position]
+            tested = block.bins[feature] if rows is None else block.bins[feature].take(rows)
+            is_left = goes_left.take(tested) if first_right is None else tested < first_right
+            for child, reaches in ((left, is_left), (left + 1, ~is_left)):
+                if child in self.wanted:
+                    pending.append((child, np.flatnonzero(reaches) if rows is None else rows.compress(reaches)))
 
 
 class _Splits(NamedTuple):
@@ -88,17 +106,29 @@ class _Splits(NamedTuple):
     right: np.ndarray
 
 
+class _Remainder(NamedTuple):
+    """A node whose histograms, by feature, are those of its ``parent`` less those of its ``sibling``."""
+
+    parent: Sequence[np.ndarray]
+    sibling: _Place
+
+
+def as_blocks(part: int, coded: Iterable[CodedRows], bins: Bins) -> Iterator[Block]:
+    """The rows of a partition, before any tree is grown."""
+    return (Block(part, rows.binned(bins), rows.labels) for rows in coded)
+
+
 def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Sequence[int]) -> list[Tree]:
     """The next tree of each model of the ``Block``s, to its own depth. All share one pass per level.
 
     ``sizes`` are the features' numbers of bins. A feature that is not ``numeric`` is split into any two sets.
     """
     trees = [[Node(depth=0)] for _ in depths]
-    open_nodes = [(model, 0) for model in range(len(trees))]
+    open_nodes, remainders = [(model, 0) for model in range(len(trees))], {}
     while open_nodes:
-        by_feature = _level_splits(blocks, sizes, numeric, trees, open_nodes)
+        by_feature, large = zip(*_level_splits(blocks, sizes, numeric, trees, open_nodes, remainders, depths))
         best_features = np.argmax([splits.gain for splits in by_feature], axis=0).tolist()
-        level, open_nodes = open_nodes, []
+        level, open_nodes, remainders = open_nodes, [], {}
         for slot, ((model, position), feature) in enumerate(zip(level, best_features)):
             tree, node = trees[model], trees[model][position]
             gain, order, n_left, left, right = (column[slot] for column in by_feature[feature])
@@ -110,68 +140,97 @@ def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Seq
                 tree.append(child := Node(node.depth + 1, Totals(*side.tolist())))
                 if child.depth < depths[model] and abs(child.totals.variance) >= np.finfo(float).eps:
                     open_nodes.append((model, len(tree) - 1))
+            smaller, larger = sorted((node.left, node.left + 1), key=lambda child: tree[child].totals.n_rows)
+            if tree[larger].totals.n_rows >= _LARGE_NODE_ROWS and (model, larger) in open_nodes[-2:]:
+                remainders[model, larger] = _Remainder([histograms[slot] for histograms in large], (model, smaller))
     return trees
 
 
 def with_trees(blocks: RDD, trees: Sequence[Tree], weight: float, width: int) -> RDD:
     """The ``Block``s with a tree added to each model's predictions. No feature has more than ``width`` bins."""
-    weighted = [(_Router(tree, width), np.array([node.totals.mean for node in tree]) * weight) for tree in trees]
-    shared = blocks.context.broadcast(weighted)
+    by_leaf = [{n: node.totals.mean * weight for n, node in enumerate(tree) if node.left < 0} for tree in trees]
+    shared = blocks.context.broadcast([(_Router(tree, values, width), values) for tree, values in zip(trees, by_leaf)])
 
     def advance(block: Block) -> Block:
-        added = np.stack([values.take(router.leaves(block.bins)) for router, values in shared.value])
-        return block._replace(predictions=added if block.predictions is None else block.predictions + added)
+        predictions = np.empty((len(shared.value), len(block.labels)))
+        for added, (router, values) in zip(predictions, shared.value):
+            for leaf, rows in router.rows_by_leaf(block):
+                added[rows] = values[leaf]
+        if block.predictions is not None:
+            predictions += block.predictions
+        return block._replace(predictions=predictions)
 
     return blocks.map(advance)
 
 
 def _level_splits(
-    blocks: RDD, sizes: Sequence[int], numeric: set[int], trees: list[Tree], open_nodes: list[tuple[int, int]]
-) -> list[_Splits]:
-    n_open, width = len(open_nodes), max(sizes)
-    routers = {model: _Router(trees[model], width) for model in dict(open_nodes)}
+    blocks: RDD,
+    sizes: Sequence[int],
+    numeric: set[int],
+    trees: list[Tree],
+    open_nodes: list[_Place],
+    remainders: Mapping[_Place, _Remainder],
+    depths: Sequence[int],
+) -> list[tuple[_Splits, dict[int, np.ndarray]]]:
+    """By feature: the best splits of the open nodes, and by slot the histograms of large ones whose children split."""
+    counted = dict.fromkeys(remainders[place].sibling if place in remainders else place for place in open_nodes)
+    slots = {place: slot for slot, place in enumerate(counted)}
+    leaves = {model: [position for owner, position in counted if owner == model] for model, _ in counted}
+    routers = {model: _Router(trees[model], positions, max(sizes)) for model, positions in leaves.items()}
     totals = [trees[model][position].totals for model, position in open_nodes]
     variances = Totals(*np.array(totals).T).variance[:, None] if all(totals) else None
-
-    # Rows in finished leaves are added to a spare histogram after those of the open nodes.
-    starts = {model: np.full(len(trees[model]), n_open * width) for model in routers}
-    for slot, (model, position) in enumerate(open_nodes):
-        starts[model][position] = slot * width
-
-    def histograms(partition: int, some: Iterable[Block]) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
-        counts, sums = (np.zeros((len(sizes), (n_open + 1) * width), kind) for kind in (float, complex))
-        for block in some:
-            for model, router in routers.items():
-                first_cells = starts[model].take(router.leaves(block.bins))
-
-                # As one complex number, a target and its square are added in one step.
-                both = block.targets(model).astype(complex)
-                both.imag = np.square(both.real)
-                for feature, bins in enumerate(block.bins):
-                    cells = first_cells + bins
-                    np.add.at(counts[feature], cells, 1.0)
-                    np.add.at(sums[feature], cells, both)
-        for feature, size in enumerate(sizes):
-            parts = (part[feature].reshape(-1, width)[:n_open, :size] for part in (counts, sums.real, sums.imag))
-            yield feature, (partition, np.stack(list(parts)))
-
-    def best_splits(parts: Iterable[tuple[int, tuple[int, np.ndarray]]]) -> Iterator[tuple[int, _Splits]]:
-        # Adding in the order of the partitions keeps rounding, and so ties, the same in every run.
+    goes_on = np.array([trees[model][position].depth + 1 < depths[model] for model, position in open_nodes])
+
+    def histograms(block: Block) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
+        counts, sums = ([np.zeros((len(slots), size), kind) for size in sizes] for kind in (float, complex))
+        for model, router in routers.items():
+            targets = block.targets(model)
+            for leaf, rows in router.rows_by_leaf(block):
+                _add_rows(block, targets, rows, slots[model, leaf], counts, sums)
+        for feature, (count, both) in enumerate(zip(counts, sums)):
+            yield feature, (block.part, np.stack([count, both.real, both.imag]))
+
+    def best_splits(parts: Iterable[tuple[int, tuple[int, np.ndarray]]]) -> Iterator[tuple[int, tuple]]:
+        # Adding in the order of the table's parts keeps rounding, and so ties, the same in every run.
         merged = {}
         for feature, (_, histogram) in sorted(parts, key=lambda part: part[1][0]):
             merged[feature] = merged.get(feature, 0) + histogram
-        for feature, histogram in merged.items():
-            yield feature, _best_splits(histogram, feature in numeric, variances)
-
-    parts = blocks.mapPartitionsWithIndex(histograms)
+        sources = [slots[remainders[place].sibling if place in remainders else place] for place in open_nodes]
+        for feature, of_counted in merged.items():
+            histogram = of_counted.take(sources, axis=1)
+            for slot, place in enumerate(open_nodes):
+                if place in remainders:
+                    rest = remainders[place].parent[feature] - histogram[:, slot]
+                    histogram[:, slot] = np.where(rest[0] > 0, rest, 0)
+            large = np.flatnonzero(goes_on & (histogram[0].sum(axis=1) >= _LARGE_NODE_ROWS)).tolist()
+            splits = _best_splits(histogram, feature in numeric, variances)
+            yield feature, (splits, {slot: histogram[:, slot] for slot in large})
+
+    parts = blocks.flatMap(histograms)
     if blocks.getNumPartitions() > 1:
-        parts = parts.partitionBy(_n_reducers(blocks.getNumPartitions() * n_open * sum(sizes), len(sizes)))
+        parts = parts.partitionBy(_n_reducers(blocks.getNumPartitions() * len(open_nodes) * sum(sizes), len(sizes)))
     splits = parts.mapPartitions(best_splits)
     by_feature = splits.collectAsMap()
     splits.cleanShuffleDependencies()
     return [by_feature[feature] for feature in range(len(sizes))]
 
 
+def _add_rows(block: Block, targets: np.ndarray, rows: np.ndarray, slot: int, counts: list, sums: list) -> None:
+    """Add the ``rows`` to this slot of each feature's histograms."""
+    for start in range(0, len(rows), ROWS_PER_STEP):
+        step = slice(start, start + ROWS_PER_STEP)
+        columns = (targets, *block.bins)
+        own, *bins = (column[step] if len(rows) == len(column) else column.take(rows[step]) for column in columns)
+
+        # As one complex number, a target and its square are added in one step.
+        both = own.astype(complex)
+        both.imag = np.square(own)
+        for numbers, count, total in zip(bins, counts, sums):
+            cells = numbers.astype(np.intp)
+            np.add.at(count[slot], cells, 1.0)
+            np.add.at(total[slot], cells, both)
+
+
 def _n_reducers(n_cells: int, n_features: int) -> int:
     return min(1 + n_cells // _CELLS_PER_REDUCER, n_features)
 

@@ -2,17 +2,19 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from offblock.models import tree_levels
+from offblock.models import boosting, tree_levels
 from offblock.models.boosting import is_plain_boosting
 from offblock.models.families import GRADIENT_BOOSTING
 from offblock.models.features import FEATURES
 from offblock.models.fitting import TrainingSet
 from offblock.models.training_table import TrainingTable
 from offblock.models.tuning import grid_search
+from offblock.plans.shipping import ship_library
 from tests.builders import flight, frame, plane
 
 THREE_TREES = replace(GRADIENT_BOOSTING, fixed={**GRADIENT_BOOSTING.fixed, "maxIter": 3})
@@ -59,6 +61,35 @@ def test_the_depths_of_a_search_share_their_passes_over_few_partitions(training,
     assert shallow == pytest.approx(sum(training.map(error_on, range(5))) / 5, rel=1e-9)
 
 
+def test_only_the_smaller_child_of_a_large_node_is_added_up(spark):
+    added = spark.sparkContext.accumulator(0)
+
+    class Watched(np.ndarray):
+        def take(self, rows):
+            added.add(len(rows))
+            return np.asarray(self).take(rows)
+
+    ids = np.arange(100_000)
+    columns = [(ids % 10 == 0).astype(np.uint8), (ids % 3).astype(np.uint8), np.zeros(len(ids), np.uint8)]
+    labels = 100.0 * columns[0] + 7 * (columns[1] == 1)
+    blocks = spark.sparkContext.range(1, numSlices=1)
+    blocks = blocks.map(lambda part: tree_levels.Block(part, [*columns[:2], columns[2].view(Watched)], labels))
+    ship_library(spark)
+
+    [tree] = tree_levels.grow_trees(blocks, [2, 3, 1], {0, 2}, [2])
+
+    assert sorted(node.totals.mean for node in tree if node.left < 0) == [0, 7, 100, 107]
+    assert added.value == 10_000
+
+
+def test_many_blocks_share_a_task_per_core(spark):
+    n_blocks = 3 * max(spark.sparkContext.defaultParallelism, 8)
+    blocks = spark.sparkContext.parallelize([tree_levels.Block(n, [], np.zeros(1)) for n in range(n_blocks)], n_blocks)
+    ship_library(spark)
+    tasks = boosting._in_full_waves(blocks).map(lambda block: block.part).glom().collect()
+    assert set(map(len, tasks)) == {3} and sorted(sum(tasks, [])) == list(range(n_blocks))
+
+
 @pytest.mark.parametrize("setting", [{"lossType": "absolute"}, {"subsamplingRate": 0.5}, {"minInstancesPerNode": 9}])
 def test_other_kinds_of_boosting_are_left_to_mllib(spark, setting):
     assert not is_plain_boosting(GBTRegressor(**setting))
