@@ -24,6 +24,11 @@ class CodedRows(NamedTuple):
     labels: np.ndarray
     folds: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "CodedRows":
+        """The rows at these positions."""
+        codes = [column.take(rows) for column in self.codes]
+        return CodedRows(self.values, codes, self.labels.take(rows), self.folds.take(rows))
+
     def binned(self, bins: Bins) -> list[np.ndarray]:
         """The bin numbers by feature and row."""
         columns = []

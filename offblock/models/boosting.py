@@ -13,12 +13,12 @@ from operator import attrgetter
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from offblock.models.binning import coded_rows
+from offblock.models.binning import CodedTable
 from offblock.models.blocks import Bins
 from offblock.models.ensembles import as_ensemble
-from offblock.models.tree_levels import Node, Tree, as_blocks, grow_trees, with_trees
+from offblock.models.tree_levels import Node, Tree, as_block, grow_trees, with_trees
 
 _PLAIN_SETTINGS = {
     *("featuresCol", "labelCol", "lossType", "maxIter", "stepSize"),
@@ -38,12 +38,11 @@ def is_plain_boosting(estimator: Estimator) -> bool:
     return isinstance(estimator, GBTRegressor) and settings <= _PLAIN_SETTINGS and estimator.getLossType() == "squared"
 
 
-def boost(estimator: GBTRegressor, vectors: DataFrame, bins: Bins, depths: Sequence[int]) -> list[GBTRegressionModel]:
-    """The estimator's model of the labelled ``vectors`` in these ``bins``, for each of the ``depths``."""
-    spark = vectors.sparkSession
+def boost(estimator: GBTRegressor, table: CodedTable, bins: Bins, depths: Sequence[int]) -> list[GBTRegressionModel]:
+    """The estimator's model of the ``table`` in these ``bins``, for each of the ``depths``."""
     weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
 
-    blocks = _in_full_waves(coded_rows(vectors).mapPartitionsWithIndex(partial(as_blocks, bins=bins)))
+    blocks = _in_full_waves(table.blocks.map(partial(as_block, bins=bins)))
     cached, steps = [], []
     try:
         for weight in weights:
@@ -55,7 +54,7 @@ def boost(estimator: GBTRegressor, vectors: DataFrame, bins: Bins, depths: Seque
     finally:
         for stored in cached:
             stored.unpersist()
-    as_model = partial(_as_model, spark, weights, bins)
+    as_model = partial(_as_model, table.spark, weights, bins)
     return [as_model(estimator.copy().setMaxDepth(depth), trees) for depth, trees in zip(depths, zip(*steps))]
 
 

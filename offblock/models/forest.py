@@ -34,14 +34,13 @@ _BYTES_PER_CELL = 24
 
 
 def dealt(blocks: RDD, n_partitions: int) -> RDD:
-    """The one block of each partition, cached in ``n_partitions`` dictionaries by the number of that partition."""
-    numbered = blocks.mapPartitionsWithIndex(lambda number, some: ((number, block) for block in some))
-    gathered = numbered.partitionBy(n_partitions).mapPartitions(lambda pairs: [dict(pairs)])
+    """Pairs of a part's number and its block, cached as ``n_partitions`` dictionaries."""
+    gathered = blocks.partitionBy(n_partitions).mapPartitions(lambda pairs: [dict(pairs)])
     return gathered.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def bootstrap_samples(rows: RDD, counts: RDD | None, bins: Bins, without_fold: int | None) -> RDD:
-    """A ``Sample`` per partition, from ``binning.coded_rows`` and ``forest_draws.bootstrap_counts``, both ``dealt``.
+    """A ``Sample`` per partition, from a ``CodedTable`` and ``forest_draws.bootstrap_counts``, both ``dealt``.
 
     Labels must be whole numbers within ``forest_levels.LABEL_BOUND``, and a partition's rows fewer than four million.
     Without ``counts`` there is one tree, which draws every row once.

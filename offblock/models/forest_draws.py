@@ -15,7 +15,7 @@ _BYTES_BETWEEN_COUNTS = 25
 
 
 def bootstrap_counts(rows: DataFrame, n_trees: int, seed: int) -> RDD:
-    """An array per partition of how often each tree draws the first row, the second, and so on.
+    """Each partition's number, with how often each tree draws the first row, the second, and so on.
 
     MLlib's own sampler runs in the tasks. It looks at positions alone, so a subset of the rows gets the first counts.
     """
@@ -28,7 +28,7 @@ def bootstrap_counts(rows: DataFrame, n_trees: int, seed: int) -> RDD:
     bagged = bagging.convertToBaggedRDD(blanks, 1.0, n_trees, True, unweighted, seed).glom()
     as_bytes = encoders.javaSerialization(spark._jvm.java.lang.Class.forName("java.lang.Object"))
     streams = DataFrame(spark._jsparkSession.createDataset(bagged, as_bytes).toDF(), spark)
-    return streams.rdd.map(lambda row: _counts_in(row.value, n_trees))
+    return streams.rdd.mapPartitionsWithIndex(lambda n, some: ((n, _counts_in(row.value, n_trees)) for row in some))
 
 
 @lru_cache(maxsize=32)

@@ -113,9 +113,10 @@ class _Remainder(NamedTuple):
     sibling: _Place
 
 
-def as_blocks(part: int, coded: Iterable[CodedRows], bins: Bins) -> Iterator[Block]:
-    """The rows of a partition, before any tree is grown."""
-    return (Block(part, rows.binned(bins), rows.labels) for rows in coded)
+def as_block(numbered: tuple[int, CodedRows], bins: Bins) -> Block:
+    """The rows of a part, before any tree is grown."""
+    part, rows = numbered
+    return Block(part, rows.binned(bins), rows.labels)
 
 
 def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Sequence[int]) -> list[Tree]:

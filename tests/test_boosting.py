@@ -7,9 +7,9 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from offblock.models import boosting, tree_levels
+from offblock.models import binning, boosting, tree_levels
 from offblock.models.boosting import is_plain_boosting
-from offblock.models.families import GRADIENT_BOOSTING
+from offblock.models.families import DECISION_TREE, GRADIENT_BOOSTING
 from offblock.models.features import FEATURES
 from offblock.models.fitting import TrainingSet
 from offblock.models.training_table import TrainingTable
@@ -42,6 +42,25 @@ def test_boosting_gives_the_model_that_mllib_fits(training):
     assert model.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray())
 
 
+def test_fits_share_one_compact_copy_of_the_rows_and_need_no_vectors(training, monkeypatch):
+    stored = []
+
+    def watched(rows, checkpoint=binning.checkpoint):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(TrainingSet, "vectors", property(lambda _: pytest.fail("a vector was stored for each row")))
+    monkeypatch.setattr(binning, "checkpoint", watched)
+    rows = training.rows.withColumn("arrdelay", F.col("arrdelay") % 300)
+    fresh = TrainingSet(TrainingTable(rows, training.encoder, is_stored=True))
+    for family in (THREE_TREES, DECISION_TREE):
+        fresh.fit(family, {"max_depth": 1, "max_bins": 32})
+
+    [blocks] = stored
+    n_rows, n_bytes = blocks.agg(F.sum("n_rows"), F.sum(F.length("block"))).first()
+    assert n_rows == training.n_rows and n_bytes < 40 * n_rows
+
+
 def test_the_depths_of_a_search_share_their_passes_over_few_partitions(training, monkeypatch):
     passes = []
 
