@@ -1,34 +1,50 @@
 """The random draws that MLlib's forests make from a seed, so that a seed gives one forest whoever grows it."""
 
+import math
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from offblock.plans.shipping import ship_library
+from offblock.models.binning import CodedTable
 
-# In a Java object stream: from an array's class name to its first element, and from one row's counts to the next's.
-_ARRAY_HEADER_BYTES = 17
-_BYTES_BETWEEN_COUNTS = 25
+_DRAWS_PER_BATCH = 60_000
 
+# In a Java object stream: the class name of an array of integers, and the distance from there to its length.
+_INT_ARRAY = b"ur\0\2[I"
+_ARRAY_HEADER_BYTES = 13
 
-def bootstrap_counts(rows: DataFrame, n_trees: int, seed: int) -> RDD:
-    """Each partition's number, with how often each tree draws the first row, the second, and so on.
 
-    MLlib's own sampler runs in the tasks. It looks at positions alone, so a subset of the rows gets the first counts.
+def bootstrap_counts(table: CodedTable, n_trees: int, seed: int) -> RDD:
+    """Each part's number, with how often each tree draws its first row, its second, and so on.
+
+    MLlib's own sampler runs in the tasks. It gives one series of counts whatever the rows hold, so it is asked for
+    long batches instead of a few counts for each row, and a subset of the rows gets the first counts.
     """
-    spark = rows.sparkSession
-    ship_library(spark)
+    spark, n_draws = table.spark, table.longest_part * n_trees
+    batches = spark.range(0, table.n_parts * math.ceil(n_draws / _DRAWS_PER_BATCH), numPartitions=table.n_parts)
     package = spark._jvm.org.apache.spark
     encoders, bagging = package.sql.Encoders, package.ml.tree.impl.BaggedPoint
-    blanks = getattr(rows.select(F.lit(None).cast("string"))._jdf, "as")(encoders.STRING()).rdd()
+    blanks = getattr(batches.select(F.lit(None).cast("string"))._jdf, "as")(encoders.STRING()).rdd()
     unweighted = getattr(bagging, "convertToBaggedRDD$default$5")()
-    bagged = bagging.convertToBaggedRDD(blanks, 1.0, n_trees, True, unweighted, seed).glom()
+    bagged = bagging.convertToBaggedRDD(blanks, 1.0, _DRAWS_PER_BATCH, True, unweighted, seed)
     as_bytes = encoders.javaSerialization(spark._jvm.java.lang.Class.forName("java.lang.Object"))
-    streams = DataFrame(spark._jsparkSession.createDataset(bagged, as_bytes).toDF(), spark)
-    return streams.rdd.mapPartitionsWithIndex(lambda n, some: ((n, _counts_in(row.value, n_trees)) for row in some))
+    serialized = DataFrame(spark._jsparkSession.createDataset(bagged, as_bytes).toDF(), spark)
+
+    def by_tree(part: int, some: Iterable[Row]) -> Iterator[tuple[int, np.ndarray]]:
+        series = []
+        for batch in some:
+            start = batch.value.index(_INT_ARRAY) + len(_INT_ARRAY) + _ARRAY_HEADER_BYTES
+            numbers = np.frombuffer(batch.value, ">i4", 1 + _DRAWS_PER_BATCH, start)
+            if numbers[0] != _DRAWS_PER_BATCH:
+                raise RuntimeError("cannot read the bootstrap samples of this version of MLlib")
+            series.append(numbers[1:].astype(np.uint8))
+        yield part, np.concatenate(series)[:n_draws].reshape(-1, n_trees).T.copy()
+
+    return serialized.rdd.mapPartitionsWithIndex(by_tree)
 
 
 @lru_cache(maxsize=32)
@@ -58,23 +74,6 @@ def tree_order(spark: SparkSession, trees: list[int]) -> list[int]:
     return [int(tree) for tree in keys.mkString(",").split(",")]
 
 
-def _counts_in(stream: bytes, n_trees: int) -> np.ndarray:
-    """By tree and row, from an array of bagged rows in Java's object stream format."""
-
-    def first_array(kind: bytes) -> tuple[int, int]:
-        after_length = stream.index(kind) + len(kind) + _ARRAY_HEADER_BYTES
-        return int.from_bytes(stream[after_length - 4 : after_length], "big"), after_length
-
-    n_rows, _ = first_array(b"BaggedPoint;")
-    if n_rows == 0:
-        return np.zeros((n_trees, 0), np.uint8)
-    _, start = first_array(b"ur\0\2[I")
-    arrays = np.ndarray((1 + n_trees, n_rows), ">i4", stream, start - 4, (4, _BYTES_BETWEEN_COUNTS + 4 * n_trees))
-    if (arrays[0] != n_trees).any():
-        raise RuntimeError("cannot read the bootstrap samples of this version of MLlib")
-    return arrays[1:].astype(np.uint8, order="C")
-
-
 def _murmur3(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     for word in words * np.uint32(0xCC9E2D51):
         hashes = hashes ^ (word << 15 | word >> 17) * np.uint32(0x1B873593)

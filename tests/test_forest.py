@@ -57,6 +57,15 @@ def test_a_single_tree_is_that_of_mllib_without_being_fitted_by_it(spark, monkey
     assert (type(model), model.numNodes, model.getMaxDepth()) == (type(expected), expected.numNodes, 10)
 
 
+def test_bootstrap_samples_are_drawn_without_going_through_the_rows(spark, monkeypatch):
+    training, group = training_set(spark, 50_000), TreeGroup({"max_depth": 2, "n_trees": 3, "max_bins": 16}, 42)
+    vectors = training.vectors
+    expected = RANDOM_FOREST.estimator(*group).fit(vectors)
+
+    monkeypatch.setattr(TrainingSet, "vectors", property(lambda _: pytest.fail("the rows were read one by one")))
+    assert_same_predictions(training.grow(RANDOM_FOREST, group), expected, vectors)
+
+
 @pytest.mark.parametrize("unit", [0.25, 1e9])
 def test_fractional_and_huge_labels_give_the_same_forest_as_mllib_too(spark, unit):
     training, group = training_set(spark, 300, unit), TreeGroup({"max_depth": 2, "n_trees": 2, "max_bins": 16}, 42)
