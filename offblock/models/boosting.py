@@ -2,7 +2,7 @@
 
 It grows the trees that MLlib's ``GBTRegressor`` grows and returns them as that estimator's model. MLlib
 caches several objects per row and visits them one by one at every level of every tree; here a row takes
-about 37 bytes of a few arrays, so that a long history stays in memory and a pass is several times cheaper.
+about 31 bytes of a few arrays, so that a long history stays in memory and a pass is several times cheaper.
 """
 
 import math

@@ -30,7 +30,7 @@ class Block(NamedTuple):
 
     def targets(self, model: int) -> np.ndarray:
         """The first tree learns the labels, and later ones the negative gradient of the squared error."""
-        return self.labels if self.predictions is None else 2 * (self.labels - self.predictions[model])
+        return self.labels.astype(float) if self.predictions is None else 2 * (self.labels - self.predictions[model])
 
 
 class Totals(NamedTuple):
@@ -114,9 +114,11 @@ class _Remainder(NamedTuple):
 
 
 def as_block(numbered: tuple[int, CodedRows], bins: Bins) -> Block:
-    """The rows of a part, before any tree is grown."""
+    """The rows of a part, before any tree is grown. Every pass reads them, so labels are narrowed where exact."""
     part, rows = numbered
-    return Block(part, rows.binned(bins), rows.labels)
+    with np.errstate(invalid="ignore"):
+        narrow = rows.labels.astype(np.int16)
+    return Block(part, rows.binned(bins), narrow if np.array_equal(narrow, rows.labels) else rows.labels)
 
 
 def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Sequence[int]) -> list[Tree]:

@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from offblock.models import binning, boosting, tree_levels
+from offblock.models.blocks import Bins, CodedRows
 from offblock.models.boosting import is_plain_boosting
 from offblock.models.families import DECISION_TREE, GRADIENT_BOOSTING
 from offblock.models.features import FEATURES
@@ -101,6 +102,14 @@ def test_only_the_smaller_child_of_a_large_node_is_added_up(spark):
     assert added.value == 10_000
 
 
+@pytest.mark.parametrize(("label", "n_bytes"), [(299.0, 2), (0.5, 8), (40_000.0, 8)])
+def test_labels_are_narrowed_only_if_nothing_is_lost(label, n_bytes):
+    rows = CodedRows([np.zeros(1)], [np.zeros(2, np.uint8)], np.array([-119.0, label]), np.zeros(2))
+    block = tree_levels.as_block((0, rows), Bins([1], {}))
+    assert block.labels.itemsize == n_bytes
+    assert np.square(block.targets(0)).tolist() == [119**2, label**2]
+
+
 def test_many_blocks_share_a_task_per_core(spark):
     n_blocks = 3 * max(spark.sparkContext.defaultParallelism, 8)
     blocks = spark.sparkContext.parallelize([tree_levels.Block(n, [], np.zeros(1)) for n in range(n_blocks)], n_blocks)
