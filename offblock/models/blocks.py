@@ -9,6 +9,13 @@ import numpy as np
 ROWS_PER_STEP = 8_192
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in two bytes each if that is exact, and otherwise as they are."""
+    with np.errstate(invalid="ignore"):
+        narrow = numbers.astype(np.int16)
+    return narrow if np.array_equal(narrow, numbers) else numbers
+
+
 class Bins(NamedTuple):
     """The number of bins of each feature, and the thresholds between those of each numeric one, by slot."""
 

@@ -7,6 +7,7 @@ about 31 bytes of a few arrays, so that a long history stays in memory and a pas
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 from operator import attrgetter
 
@@ -19,6 +20,7 @@ from offblock.models.binning import CodedTable
 from offblock.models.blocks import Bins
 from offblock.models.ensembles import as_ensemble
 from offblock.models.tree_levels import Node, Tree, as_block, grow_trees, with_trees
+from offblock.plans.workspace import mounted_folder
 
 _PLAIN_SETTINGS = {
     *("featuresCol", "labelCol", "lossType", "maxIter", "stepSize"),
@@ -42,18 +44,17 @@ def boost(estimator: GBTRegressor, table: CodedTable, bins: Bins, depths: Sequen
     """The estimator's model of the ``table`` in these ``bins``, for each of the ``depths``."""
     weights = [1.0] + [estimator.getStepSize()] * (estimator.getMaxIter() - 1)
 
-    blocks = _in_full_waves(table.blocks.map(partial(as_block, bins=bins)))
-    cached, steps = [], []
-    try:
+    steps = []
+    with mounted_folder(table.spark) as of_bins, ExitStack() as current, ExitStack() as previous:
+        blocks = _in_full_waves(table.blocks.map(partial(as_block, bins=bins, folder=of_bins)))
         for weight in weights:
-            cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            # Cached blocks name the files of their predictions, so they are dropped before that folder is.
+            current.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist, blocking=True)
             steps.append(grow_trees(blocks, bins.sizes, set(bins.thresholds), depths))
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-            blocks = with_trees(blocks, steps[-1], weight, max(bins.sizes))
-    finally:
-        for stored in cached:
-            stored.unpersist()
+            previous.close()
+            previous.push(current.pop_all())
+            of_predictions = current.enter_context(mounted_folder(table.spark))
+            blocks = with_trees(blocks, steps[-1], weight, max(bins.sizes), of_predictions)
     as_model = partial(_as_model, table.spark, weights, bins)
     return [as_model(estimator.copy().setMaxDepth(depth), trees) for depth, trees in zip(depths, zip(*steps))]
 

@@ -63,6 +63,11 @@ class FeatureEncoder:
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureEncoder":
         """Learn everything in one scan of flights that are joined to their aircraft."""
+        return cls.fit_and_count(rows)[0]
+
+    @classmethod
+    def fit_and_count(cls, rows: DataFrame) -> tuple["FeatureEncoder", int]:
+        """As ``fit``, and the number of rows, which the same scan gives."""
         category = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in CATEGORY_INPUTS))
         groups = snapshot(
             with_clock_minutes(rows)
@@ -78,12 +83,14 @@ class FeatureEncoder:
         fitted = groups.agg(
             *(F.count_if((F.col("category") == name) & F.isnotnull("label")).alias(name) for name in CATEGORY_INPUTS),
             *(F.max(F.when(overall, F.col(name))).alias(name) for name in SCALED_INPUTS),
+            F.max(F.when(overall, F.col("n_rows"))).alias("n_rows"),
         ).first()
-        return cls(
+        encoder = cls(
             dictionaries=by_frequency(groups.where(F.isnotnull("label"))),
             sizes={name: fitted[name] for name in CATEGORY_INPUTS},
             deviations={name: fitted[name] or 0.0 for name in SCALED_INPUTS},
         )
+        return encoder, fitted.n_rows or 0
 
     def transform(self, rows: DataFrame, unseen: UnseenPolicy = "null") -> DataFrame:
         """Add the ``FEATURES`` to flights that are joined to their aircraft. ``rows`` may be a stream.

@@ -18,11 +18,15 @@ ROW_KEY = ("flight_id", "plane_id")
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """``rows`` has the ``ROW_KEY``, the ``FEATURES`` and the label, none of them null."""
+    """``rows`` has the ``ROW_KEY``, the ``FEATURES`` and the label, none of them null.
+
+    ``expected_rows`` is their number where that is known beforehand. It saves work and changes no result.
+    """
 
     rows: DataFrame
     encoder: FeatureEncoder
     is_stored: bool = False
+    expected_rows: int | None = None
 
     @classmethod
     def build(
@@ -36,9 +40,10 @@ class TrainingTable:
         """
         rows = model_rows(flights, planes)
         rows = zero_filled(rows) if fill_missing else rows.where(all_present(NUMERIC_INPUTS))
-        encoder = FeatureEncoder.fit(with_split(rows).where(is_train()) if fit_on_train_split else rows)
-        encoded = encoder.transform(rows, unseen="keep")
-        return cls(encoded.select(*ROW_KEY, *FEATURES, F.col(LABEL).cast("double")), encoder)
+        fitted_on = with_split(rows).where(is_train()) if fit_on_train_split else rows
+        encoder, n_rows = FeatureEncoder.fit_and_count(fitted_on)
+        encoded = encoder.transform(rows, unseen="keep").select(*ROW_KEY, *FEATURES, F.col(LABEL).cast("double"))
+        return cls(encoded, encoder, expected_rows=None if fit_on_train_split else n_rows)
 
     def stored(self) -> "TrainingTable":
         """The table with its narrow rows computed once, so that further passes do not go back to the flights."""
@@ -65,4 +70,4 @@ class TrainingTable:
         return cls(rows, FeatureEncoder.load(spark, files.child(parts, "encoder")), is_stored=True)
 
     def _subset(self, condition: Column) -> "TrainingTable":
-        return replace(self, rows=with_split(self.rows).where(condition).select(*self.rows.columns))
+        return replace(self, rows=with_split(self.rows).where(condition).select(*self.rows.columns), expected_rows=None)

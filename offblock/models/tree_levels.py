@@ -5,6 +5,7 @@ reducers find each node's best split on their features, and those splits are col
 of large nodes: the larger child's is then its parent's less its sibling's, and its rows need not be added up.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,25 +13,39 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
-from offblock.models.blocks import ROWS_PER_STEP, Bins, CodedRows
+from offblock.models.blocks import Bins, CodedRows, narrowed
+from offblock.models.mapped import mapped
 
 _CELLS_PER_REDUCER = 400_000
+_ROWS_PER_STEP = 32_768
+
+# Down to these shares of all rows in a node, testing a whole column is cheaper than picking the node's rows out of it.
+_DENSE_FOR_THRESHOLDS = 1 / 24
+_DENSE_FOR_SETS = 1 / 4
 
 # Smaller nodes are cheap to add up, and have equally good splits among which rounding would then choose otherwise.
 _LARGE_NODE_ROWS = 30_000
 
 
 class Block(NamedTuple):
-    """The rows of one ``part`` of a table: bin numbers by feature, labels, and each model's predictions so far."""
+    """The rows of one ``part`` of a table: bin numbers by feature, labels, and each model's predictions so far.
+
+    ``root_counts`` are the numbers of rows by feature and bin, which are the same for every tree.
+    """
 
     part: int
     bins: Sequence[np.ndarray]
     labels: np.ndarray
-    predictions: np.ndarray | None = None
+    predictions: Sequence[np.ndarray] | None = None
+    root_counts: Sequence[np.ndarray] | None = None
 
-    def targets(self, model: int) -> np.ndarray:
+    def targets(self, model: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The first tree learns the labels, and later ones the negative gradient of the squared error."""
-        return self.labels.astype(float) if self.predictions is None else 2 * (self.labels - self.predictions[model])
+        targets = _picked(self.labels, rows).astype(float)
+        if self.predictions is not None:
+            targets -= _picked(self.predictions[model], rows)
+            targets *= 2
+        return targets
 
 
 class Totals(NamedTuple):
@@ -78,22 +93,38 @@ class _Router:
                 goes_left = np.zeros(width, bool)
                 goes_left[node.left_bins] = True
                 first_right = len(node.left_bins) if goes_left[: len(node.left_bins)].all() else None
-                self.tests[position] = node.feature, goes_left, first_right, node.left
+                least_share = _DENSE_FOR_SETS if first_right is None else _DENSE_FOR_THRESHOLDS
+                is_dense = node.totals.n_rows >= least_share * tree[0].totals.n_rows
+                self.tests[position] = node.feature, goes_left, first_right, node.left, is_dense
 
     def rows_by_leaf(self, block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        """The position of each of those leaves, and the rows that reach it, in their order."""
-        pending = [(0, None)]
+        """The position of each of those leaves, and the rows that reach it, in their order.
+
+        On the way, the rows of a node are a mask while they are many and positions once they are few.
+        """
+        pending = [(0, np.ones(len(block.labels), bool))]
         while pending:
             position, rows = pending.pop()
             if position not in self.tests:
-                yield position, np.arange(len(block.labels)) if rows is None else rows
+                yield position, _positions(rows)
                 continue
-            feature, goes_left, first_right, left = self.tests[position]
-            tested = block.bins[feature] if rows is None else block.bins[feature].take(rows)
+            feature, goes_left, first_right, left, is_dense = self.tests[position]
+            is_masked, tested = is_dense and rows.dtype == bool, block.bins[feature]
+            if not is_masked:
+                rows = _positions(rows)
+                tested = tested.take(rows)
             is_left = goes_left.take(tested) if first_right is None else tested < first_right
-            for child, reaches in ((left, is_left), (left + 1, ~is_left)):
-                if child in self.wanted:
-                    pending.append((child, np.flatnonzero(reaches) if rows is None else rows.compress(reaches)))
+            for child in self.wanted & {left, left + 1}:
+                reaches = is_left if child == left else ~is_left
+                pending.append((child, rows & reaches if is_masked else rows.compress(reaches)))
+
+
+def _positions(rows: np.ndarray) -> np.ndarray:
+    return rows.nonzero()[0] if rows.dtype == bool else rows
+
+
+def _picked(column: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    return column[rows] if isinstance(rows, slice) else column.take(rows)
 
 
 class _Splits(NamedTuple):
@@ -113,12 +144,12 @@ class _Remainder(NamedTuple):
     sibling: _Place
 
 
-def as_block(numbered: tuple[int, CodedRows], bins: Bins) -> Block:
-    """The rows of a part, before any tree is grown. Every pass reads them, so labels are narrowed where exact."""
+def as_block(numbered: tuple[int, CodedRows], bins: Bins, folder: str | None = None) -> Block:
+    """The rows of a part before any tree is grown, with narrow labels and with bins ``mapped`` in ``folder``."""
     part, rows = numbered
-    with np.errstate(invalid="ignore"):
-        narrow = rows.labels.astype(np.int16)
-    return Block(part, rows.binned(bins), narrow if np.array_equal(narrow, rows.labels) else rows.labels)
+    columns = rows.binned(bins)
+    counts = [np.bincount(column, minlength=size) for column, size in zip(columns, bins.sizes)]
+    return Block(part, mapped(columns, folder), narrowed(rows.labels), root_counts=counts)
 
 
 def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Sequence[int]) -> list[Tree]:
@@ -149,8 +180,11 @@ def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Seq
     return trees
 
 
-def with_trees(blocks: RDD, trees: Sequence[Tree], weight: float, width: int) -> RDD:
-    """The ``Block``s with a tree added to each model's predictions. No feature has more than ``width`` bins."""
+def with_trees(blocks: RDD, trees: Sequence[Tree], weight: float, width: int, folder: str | None = None) -> RDD:
+    """The ``Block``s with a tree added to each model's predictions, which are ``mapped`` in ``folder``.
+
+    No feature has more than ``width`` bins.
+    """
     by_leaf = [{n: node.totals.mean * weight for n, node in enumerate(tree) if node.left < 0} for tree in trees]
     shared = blocks.context.broadcast([(_Router(tree, values, width), values) for tree, values in zip(trees, by_leaf)])
 
@@ -159,9 +193,9 @@ def with_trees(blocks: RDD, trees: Sequence[Tree], weight: float, width: int) ->
         for added, (router, values) in zip(predictions, shared.value):
             for leaf, rows in router.rows_by_leaf(block):
                 added[rows] = values[leaf]
-        if block.predictions is not None:
-            predictions += block.predictions
-        return block._replace(predictions=predictions)
+        for added, earlier in zip(predictions, block.predictions or ()):
+            added += earlier
+        return block._replace(predictions=mapped(predictions, folder))
 
     return blocks.map(advance)
 
@@ -183,24 +217,28 @@ def _level_splits(
     totals = [trees[model][position].totals for model, position in open_nodes]
     variances = Totals(*np.array(totals).T).variance[:, None] if all(totals) else None
     goes_on = np.array([trees[model][position].depth + 1 < depths[model] for model, position in open_nodes])
-
-    def histograms(block: Block) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
-        counts, sums = ([np.zeros((len(slots), size), kind) for size in sizes] for kind in (float, complex))
-        for model, router in routers.items():
-            targets = block.targets(model)
-            for leaf, rows in router.rows_by_leaf(block):
-                _add_rows(block, targets, rows, slots[model, leaf], counts, sums)
-        for feature, (count, both) in enumerate(zip(counts, sums)):
-            yield feature, (block.part, np.stack([count, both.real, both.imag]))
-
-    def best_splits(parts: Iterable[tuple[int, tuple[int, np.ndarray]]]) -> Iterator[tuple[int, tuple]]:
-        # Adding in the order of the table's parts keeps rounding, and so ties, the same in every run.
-        merged = {}
-        for feature, (_, histogram) in sorted(parts, key=lambda part: part[1][0]):
-            merged[feature] = merged.get(feature, 0) + histogram
+    n_reducers = _n_reducers(blocks.getNumPartitions() * len(open_nodes) * sum(sizes), len(sizes))
+
+    def histograms(some: Iterable[Block]) -> Iterator[tuple[int, tuple[np.ndarray, list]]]:
+        # Counts are exact in any order, so a task's blocks share them. Sums stay apart.
+        counts, by_part = [np.zeros((len(slots), size)) for size in sizes], []
+        for block in some:
+            sums = [np.zeros((len(slots), size), complex) for size in sizes]
+            for model, router in routers.items():
+                for leaf, rows in router.rows_by_leaf(block):
+                    _add_rows(block, model, rows, slots[model, leaf], counts, sums)
+            by_part.append((block.part, sums))
+        for feature, count in enumerate(counts):
+            filled = np.flatnonzero(count > 0)
+            yield feature, (count, [(part, sums[feature].take(filled)) for part, sums in by_part])
+
+    def best_splits(of_tasks: Iterable[tuple[int, tuple[np.ndarray, list]]]) -> Iterator[tuple[int, tuple]]:
+        gathered = defaultdict(list)
+        for feature, of_task in of_tasks:
+            gathered[feature].append(of_task)
         sources = [slots[remainders[place].sibling if place in remainders else place] for place in open_nodes]
-        for feature, of_counted in merged.items():
-            histogram = of_counted.take(sources, axis=1)
+        for feature, of_feature in gathered.items():
+            histogram = _merged(of_feature).take(sources, axis=1)
             for slot, place in enumerate(open_nodes):
                 if place in remainders:
                     rest = remainders[place].parent[feature] - histogram[:, slot]
@@ -209,29 +247,49 @@ def _level_splits(
             splits = _best_splits(histogram, feature in numeric, variances)
             yield feature, (splits, {slot: histogram[:, slot] for slot in large})
 
-    parts = blocks.flatMap(histograms)
+    parts = blocks.mapPartitions(histograms)
     if blocks.getNumPartitions() > 1:
-        parts = parts.partitionBy(_n_reducers(blocks.getNumPartitions() * len(open_nodes) * sum(sizes), len(sizes)))
+        parts = parts.partitionBy(min(n_reducers, blocks.getNumPartitions()))
     splits = parts.mapPartitions(best_splits)
     by_feature = splits.collectAsMap()
     splits.cleanShuffleDependencies()
     return [by_feature[feature] for feature in range(len(sizes))]
 
 
-def _add_rows(block: Block, targets: np.ndarray, rows: np.ndarray, slot: int, counts: list, sums: list) -> None:
-    """Add the ``rows`` to this slot of each feature's histograms."""
-    for start in range(0, len(rows), ROWS_PER_STEP):
-        step = slice(start, start + ROWS_PER_STEP)
-        columns = (targets, *block.bins)
-        own, *bins = (column[step] if len(rows) == len(column) else column.take(rows[step]) for column in columns)
+def _add_rows(block: Block, model: int, rows: np.ndarray, slot: int, counts: list, sums: list) -> None:
+    """Add the ``rows``, with their targets in one ``model``, to this slot of each feature's histograms."""
+    is_whole = len(rows) == len(block.labels)
+    is_counted = is_whole and block.root_counts is not None
+    if is_counted:
+        for count, known in zip(counts, block.root_counts):
+            count[slot] += known
+    for start in range(0, len(rows), _ROWS_PER_STEP):
+        step = slice(start, start + _ROWS_PER_STEP)
+        step = step if is_whole else rows[step]
+        targets = block.targets(model, step)
 
         # As one complex number, a target and its square are added in one step.
-        both = own.astype(complex)
-        both.imag = np.square(own)
-        for numbers, count, total in zip(bins, counts, sums):
-            cells = numbers.astype(np.intp)
-            np.add.at(count[slot], cells, 1.0)
+        both, cells = targets.astype(complex), np.empty(len(targets), np.intp)
+        np.square(targets, out=both.imag)
+        for column, count, total in zip(block.bins, counts, sums):
+            cells[:] = _picked(column, step)
             np.add.at(total[slot], cells, both)
+            if not is_counted:
+                np.add.at(count[slot], cells, 1.0)
+
+
+def _merged(of_tasks: Sequence[tuple[np.ndarray, list]]) -> np.ndarray:
+    """``Totals`` by node and bin, from each task's counts and its parts' sums in the cells that have a count."""
+    counts = sum(count for count, _ in of_tasks)
+    sums, by_part = np.zeros(counts.shape, complex), []
+    for count, of_parts in of_tasks:
+        filled = np.flatnonzero(count > 0)
+        by_part += [(part, filled, added) for part, added in of_parts]
+
+    # Adding in the order of the table's parts keeps rounding, and so ties, the same in every run.
+    for _, filled, added in sorted(by_part, key=lambda entry: entry[0]):
+        sums.ravel()[filled] += added
+    return np.stack([counts, sums.real, sums.imag])
 
 
 def _n_reducers(n_cells: int, n_features: int) -> int:
