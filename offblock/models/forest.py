@@ -5,6 +5,7 @@ every tree, drawn or not, and builds, ships and searches an object for each bin
 """
 
 import math
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -25,6 +26,7 @@ from offblock.models.forest_draws import feature_subsets, tree_order
 from offblock.models.forest_levels import Sample, Sapling, Splits, best_splits
 from offblock.models.nested_trees import Nodes
 from offblock.models.tree_levels import Totals
+from offblock.plans.workspace import mounted_folder
 
 _PLAIN_SETTINGS = {
     *("featuresCol", "labelCol", "numTrees", "bootstrap", "featureSubsetStrategy", "maxMemoryInMB"),
@@ -58,10 +60,12 @@ class BinnedForest(Estimator):
 
     def nodes(self, samples: RDD) -> Nodes:
         """What ``nested_trees.nodes_of`` gives for the fitted model, and each node's ``tree``, ``gain``, ``totals``."""
-        try:
-            return _flattened(self._grow(samples.persist(StorageLevel.MEMORY_AND_DISK_DESER)), self.bins)
-        finally:
-            samples.unpersist()
+        with mounted_folder(self.spark) as folder:
+            samples = samples.map(partial(Sample.mapped_in, folder=folder))
+            try:
+                return _flattened(self._grow(samples.persist(StorageLevel.MEMORY_AND_DISK_DESER)), self.bins)
+            finally:
+                samples.unpersist()
 
     def _fit(self, dataset: RDD) -> RandomForestRegressionModel:
         saved, weights = _saved(self.nodes(dataset), self.bins), [1.0] * self._n_trees()

@@ -5,13 +5,14 @@ rows are shuffled by tree, the reducers find each node's best split, and only th
 Labels are whole numbers, so all sums are exact in any order.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
 from offblock.models.blocks import ROWS_PER_STEP, Bins, CodedRows
+from offblock.models.mapped import mapped
 from offblock.models.tree_levels import Totals
 
 # A partition's count and sum of labels share the 53 bits of one double: 22 for the one, 22 + 9 for the other.
@@ -29,7 +30,7 @@ class Sample(NamedTuple):
 
     bins: list[np.ndarray]
     labels: np.ndarray
-    counts: np.ndarray
+    counts: Sequence[np.ndarray]
 
     @classmethod
     def of(cls, blocks: dict[int, CodedRows], counts: dict | None, bins: Bins, fold: int | None) -> "Sample":
@@ -43,6 +44,9 @@ class Sample(NamedTuple):
         *columns, labels, drawn = (np.concatenate(pieces, axis=-1) for pieces in zip(*parts))
         return cls(columns, labels, drawn)
 
+    def mapped_in(self, folder: str | None) -> "Sample":
+        return self._replace(bins=mapped(self.bins, folder), counts=mapped(self.counts, folder))
+
 
 class Sapling(NamedTuple):
     """A tree so far, by node as in ``Splits``, and the features that are ``tried`` at each of its ``open_nodes``.

@@ -7,8 +7,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from offblock.models import tree_levels
-from offblock.models.families import GRADIENT_BOOSTING
+from offblock.models import forest, tree_levels
+from offblock.models.families import GRADIENT_BOOSTING, RANDOM_FOREST
 from offblock.models.fitting import TreeGroup
 from offblock.models.mapped import mapped
 from offblock.sources import files
@@ -44,8 +44,8 @@ def test_a_stored_row_is_compact_with_its_mapped_columns_too(training):
 
 @pytest.mark.parametrize(
     ("family", "size", "module", "one_pass"),
-    [(THREE_TREES, {}, tree_levels, "_level_splits")],
-    ids=["boosting"],
+    [(THREE_TREES, {}, tree_levels, "_level_splits"), (RANDOM_FOREST, {"n_trees": 2}, forest, "best_splits")],
+    ids=["boosting", "forest"],
 )
 def test_a_pass_is_sent_little_but_labels_and_grows_the_same_trees(
     training, monkeypatch, family, size, module, one_pass
