@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from offblock.models.families import Params
 from offblock.models.features import VECTOR
+from offblock.plans.shipping import ship_library
 from offblock.plans.workspace import scratch_folder
 from offblock.schema import LABEL
 from offblock.sources import files
@@ -32,6 +33,7 @@ def nested_errors(groups: Sequence[Nodes], rows: DataFrame, points: Sequence[Par
     Tasks walk their rows down one tree after another and return only sums of squared errors. What is
     broadcast is the model, whose size its depth and number of trees bound.
     """
+    ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(groups)
     n_trees = sum(len(nodes.roots) for nodes in groups)
     cuts = [(point["max_depth"], min(point.get("n_trees", 1), n_trees)) for point in points]
@@ -41,11 +43,7 @@ def nested_errors(groups: Sequence[Nodes], rows: DataFrame, points: Sequence[Par
         at, starts = np.full(len(features), root), np.arange(len(features)) * features.shape[1]
         for depth in range(max(depths) + 1):
             if depth:
-                tested, category_set = features.take(starts + nodes.feature.take(at)), nodes.category_set.take(at)
-                cell = category_set * nodes.goes_left.shape[1] + np.where(category_set > 0, tested, 0).astype(int)
-                goes_left = (tested <= nodes.threshold.take(at)) | nodes.goes_left.take(cell)
-                right = nodes.right.take(at)
-                at = right + goes_left * (nodes.left.take(at) - right)
+                at = children(nodes, at, features.take(starts + nodes.feature.take(at)))
             if depth in depths:
                 yield depth, nodes.value.take(at)
 
@@ -69,6 +67,15 @@ def nested_errors(groups: Sequence[Nodes], rows: DataFrame, points: Sequence[Par
     return [math.sqrt(mean) for mean in means]
 
 
+def children(nodes: Nodes, at: np.ndarray, tested: np.ndarray) -> np.ndarray:
+    """Where rows go from the nodes that they are ``at``, given their values of the features ``tested`` there."""
+    category_set = nodes.category_set.take(at)
+    cell = category_set * nodes.goes_left.shape[1] + np.where(category_set > 0, tested, 0).astype(int)
+    goes_left = (tested <= nodes.threshold.take(at)) | nodes.goes_left.take(cell)
+    right = nodes.right.take(at)
+    return right + goes_left * (nodes.left.take(at) - right)
+
+
 def nodes_of(spark: SparkSession, regressor: Model) -> Nodes:
     """The nodes of all trees as parallel arrays, in which a leaf is its own child on both sides.
 

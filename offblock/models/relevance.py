@@ -11,6 +11,7 @@ from offblock.models.families import GRADIENT_BOOSTING, Family
 from offblock.models.features import FEATURES
 from offblock.models.fitting import fit_model
 from offblock.models.linear import Moments
+from offblock.models.permutations import NOTHING_SWAPPED, errors_by_swapped_slot
 from offblock.models.training_table import ROW_KEY, TrainingTable
 from offblock.operators.derived import with_clock_minutes
 from offblock.operators.planes import model_rows
@@ -29,8 +30,6 @@ CORRELATED = (
     *("crselapsedtime", "depdelay", "distance", "taxiout", LABEL),
 )
 
-_NOTHING_SHUFFLED = -1
-
 
 def feature_importances(table: TrainingTable, family: Family = GRADIENT_BOOSTING) -> DataFrame:
     """Two views of each feature of a tree or boosted model that is fitted on the training split.
@@ -44,7 +43,7 @@ def feature_importances(table: TrainingTable, family: Family = GRADIENT_BOOSTING
     [regressor] = model.regressors
     n_rows, errors = model.n_rows + test.rows.count(), _errors_by_shuffled_slot(model, test.rows)
     rows = [
-        (name, slot, n_rows, importance, errors.get(_NOTHING_SHUFFLED), errors.get(slot))
+        (name, slot, n_rows, importance, errors.get(NOTHING_SWAPPED), errors.get(slot))
         for slot, (name, importance) in enumerate(zip(FEATURES, regressor.featureImportances.toArray().tolist()))
     ]
     return small_table(table.rows.sparkSession, rows, IMPORTANCE_COLUMNS)
@@ -70,16 +69,7 @@ def _errors_by_shuffled_slot(model: DelayModel, rows: DataFrame) -> dict[int, fl
     ring = snapshot(running_totals(drawn, [], ["draw", *ROW_KEY], F.lit(1)))
     next_place = ((F.col("preceding") + 1) % F.col("total")).alias("preceding")
     paired = spread(ring).join(ring.select(next_place, F.struct(*FEATURES).alias("neighbour")), "preceding")
-
-    slot = F.explode(F.lit([_NOTHING_SHUFFLED, *range(len(FEATURES))]))
-    variants = paired.withColumn("slot", slot).withColumns(
-        {name: F.expr(f"IF(slot = {slot}, neighbour.{name}, {name})") for slot, name in enumerate(FEATURES)}
-    )
-
-    # Decimals add up alike in any order, so an unused feature gives exactly the unshuffled error.
-    squared_error = F.pow(F.col("prediction") - F.col(LABEL), 2).cast("decimal(28, 14)")
-    rmse = F.sqrt(F.sum(squared_error).cast("double") / F.count("*"))
-    return dict(model.predict(variants).groupBy("slot").agg(rmse).collect())
+    return errors_by_swapped_slot(model.regressors[0], paired, "neighbour")
 
 
 def _mid_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
