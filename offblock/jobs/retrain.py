@@ -15,7 +15,6 @@ from offblock.models.training_table import ROW_KEY, TrainingTable
 from offblock.operators.cleaning import learnable
 from offblock.operators.merging import as_history, merge_reports
 from offblock.operators.planes import with_planes
-from offblock.plans.workspace import snapshot
 from offblock.schema import LABEL, TRAINING_INPUTS
 from offblock.sources.results import log_training
 from offblock.sources.tables import read_flights, read_planes, read_reports, small_table
@@ -33,8 +32,8 @@ def retrain(
     model only if its error is strictly lower, and the model that is then active is logged.
     """
     current, planes = DelayModel.load(spark, model_path), read_planes(spark, planes_path)
-    merged = merge_reports(as_history(read_flights(spark, flights_path)), read_reports(spark, reports_path))
-    flights = snapshot(learnable(merged).select("flight_id", "merge_action", *TRAINING_INPUTS))
+    history = as_history(read_flights(spark, flights_path), TRAINING_INPUTS)
+    flights = learnable(merge_reports(history, read_reports(spark, reports_path)))
     held_out = _latest_new_month(flights, planes)
 
     table = TrainingTable.build(flights.where(~held_out), planes)

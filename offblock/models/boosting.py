@@ -50,11 +50,12 @@ def boost(estimator: GBTRegressor, table: CodedTable, bins: Bins, depths: Sequen
         for weight in weights:
             # Cached blocks name the files of their predictions, so they are dropped before that folder is.
             current.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist, blocking=True)
-            steps.append(grow_trees(blocks, bins.sizes, set(bins.thresholds), depths))
+            of_nodes = current.enter_context(mounted_folder(table.spark))
+            steps.append(grow_trees(blocks, bins.sizes, set(bins.thresholds), depths, of_nodes))
             previous.close()
             previous.push(current.pop_all())
             of_predictions = current.enter_context(mounted_folder(table.spark))
-            blocks = with_trees(blocks, steps[-1], weight, max(bins.sizes), of_predictions)
+            blocks = with_trees(blocks, steps[-1], weight, max(bins.sizes), of_predictions, of_nodes)
     as_model = partial(_as_model, table.spark, weights, bins)
     return [as_model(estimator.copy().setMaxDepth(depth), trees) for depth, trees in zip(depths, zip(*steps))]
 

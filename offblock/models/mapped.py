@@ -6,7 +6,9 @@ Of mapped columns it holds only the file's name, and a task touches just the pag
 
 import mmap
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -42,3 +44,26 @@ def mapped(columns: Iterable[np.ndarray], folder: str | None) -> list[np.ndarray
             file.write(np.ascontiguousarray(column))
             file.write(bytes(-column.nbytes % _ALIGNMENT))
     return MappedColumns(path, layout)
+
+
+def latest_version(
+    first: np.ndarray, revise: Callable[[np.ndarray, int], np.ndarray], n_revisions: int, folder: str | None, name: str
+) -> np.ndarray:
+    """The column ``first`` after so many revisions, each made by ``revise`` from a version and its number.
+
+    The result replaces the version before it under ``name`` in a mounted ``folder``, so the next pass has one
+    revision to make, on whichever executor. If that file or the folder is missing, all are made again.
+    """
+    if n_revisions == 0 or folder is None or not os.path.isdir(folder):
+        return reduce(revise, range(n_revisions), first)
+    earlier, path = (os.path.join(folder, f"{name}-{number}.npy") for number in (n_revisions - 1, n_revisions))
+    with suppress(FileNotFoundError):
+        return np.load(path)
+    column = revise(latest_version(first, revise, n_revisions - 1, folder, name), n_revisions - 1)
+
+    # A task may be stopped or run twice at once, so a file gets its name only when it is whole.
+    with suppress(FileNotFoundError):
+        np.save(draft := os.path.join(folder, f"{uuid4().hex}.npy"), column)
+        os.replace(draft, path)
+        os.remove(earlier)
+    return column

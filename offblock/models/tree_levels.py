@@ -3,26 +3,24 @@
 Every partition adds up its rows by node, feature and bin. These histograms are shuffled by feature, the
 reducers find each node's best split on their features, and those splits are collected. So are the histograms
 of large nodes: the larger child's is then its parent's less its sibling's, and its rows need not be added up.
+The node that each row has reached is kept from pass to pass, so a row meets every split on its way once.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
 
 from offblock.models.blocks import Bins, CodedRows, narrowed
-from offblock.models.mapped import mapped
+from offblock.models.mapped import latest_version, mapped
 
 _CELLS_PER_REDUCER = 400_000
 _ROWS_PER_STEP = 32_768
 
-# Down to these shares of all rows in a node, testing a whole column is cheaper than picking the node's rows out of it.
-_DENSE_FOR_THRESHOLDS = 1 / 24
-_DENSE_FOR_SETS = 1 / 4
-
 # Smaller nodes are cheap to add up, and have equally good splits among which rounding would then choose otherwise.
 _LARGE_NODE_ROWS = 30_000
 
@@ -83,44 +81,43 @@ _Place = tuple[int, int]
 
 
 class _Router:
-    """The splits on the way to some ``leaves`` of a tree, in which no feature has more than ``width`` bins."""
-
-    def __init__(self, tree: Tree, leaves: Iterable[int], width: int):
-        self.wanted, self.tests = set(leaves), {}
-        for position, node in reversed(list(enumerate(tree))):
-            if node.left >= 0 and self.wanted & {node.left, node.left + 1}:
-                self.wanted.add(position)
-                goes_left = np.zeros(width, bool)
-                goes_left[node.left_bins] = True
-                first_right = len(node.left_bins) if goes_left[: len(node.left_bins)].all() else None
-                least_share = _DENSE_FOR_SETS if first_right is None else _DENSE_FOR_THRESHOLDS
-                is_dense = node.totals.n_rows >= least_share * tree[0].totals.n_rows
-                self.tests[position] = node.feature, goes_left, first_right, node.left, is_dense
-
-    def rows_by_leaf(self, block: Block) -> Iterator[tuple[int, np.ndarray]]:
-        """The position of each of those leaves, and the rows that reach it, in their order.
-
-        On the way, the rows of a node are a mask while they are many and positions once they are few.
-        """
-        pending = [(0, np.ones(len(block.labels), bool))]
-        while pending:
-            position, rows = pending.pop()
-            if position not in self.tests:
-                yield position, _positions(rows)
-                continue
-            feature, goes_left, first_right, left, is_dense = self.tests[position]
-            is_masked, tested = is_dense and rows.dtype == bool, block.bins[feature]
-            if not is_masked:
-                rows = _positions(rows)
-                tested = tested.take(rows)
-            is_left = goes_left.take(tested) if first_right is None else tested < first_right
-            for child in self.wanted & {left, left + 1}:
-                reaches = is_left if child == left else ~is_left
-                pending.append((child, rows & reaches if is_masked else rows.compress(reaches)))
+    """Takes rows down one ``model``'s tree, in which no feature has more than ``width`` bins.
+
+    The nodes that they have reached are kept in ``folder``, which serves no other tree of the model.
+    """
+
+    def __init__(self, model: int, tree: Tree, width: int, folder: str | None):
+        self.model, self.folder = model, folder
+        self.features = np.array([node.feature for node in tree], np.int16)
+        self.tested = [set() for _ in range(tree[-1].depth)]
+
+        # By node and bin. The rows of a leaf stay in it.
+        self.children = np.arange(len(tree), dtype=np.min_scalar_type(len(tree)))[:, None].repeat(width, axis=1)
+        for node, children in zip(tree, self.children):
+            if node.left >= 0:
+                children[:] = node.left + 1
+                children[node.left_bins] = node.left
+                self.tested[node.depth].add(node.feature)
 
+    def leaves(self, block: Block) -> np.ndarray:
+        """The position of each row's leaf."""
+        at_root = np.zeros(len(block.labels), np.uint8)
+        name = f"{self.model}-{block.part}"
+        return latest_version(at_root, partial(self._descend, block), len(self.tested), self.folder, name)
 
-def _positions(rows: np.ndarray) -> np.ndarray:
-    return rows.nonzero()[0] if rows.dtype == bool else rows
+    def _descend(self, block: Block, nodes: np.ndarray, depth: int) -> np.ndarray:
+        below = np.empty(len(nodes), self.children.dtype)
+        for step in _steps(block):
+            cells = nodes[step].astype(np.intp)
+            features = self.features.take(cells)
+            cells *= self.children.shape[1]
+            cells += sum(block.bins[feature][step] * (features == feature) for feature in self.tested[depth])
+            below[step] = self.children.take(cells)
+        return below
+
+
+def _steps(block: Block) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(block.labels), _ROWS_PER_STEP))
 
 
 def _picked(column: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
@@ -152,15 +149,19 @@ def as_block(numbered: tuple[int, CodedRows], bins: Bins, folder: str | None = N
     return Block(part, mapped(columns, folder), narrowed(rows.labels), root_counts=counts)
 
 
-def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Sequence[int]) -> list[Tree]:
+def grow_trees(
+    blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Sequence[int], of_nodes: str | None = None
+) -> list[Tree]:
     """The next tree of each model of the ``Block``s, to its own depth. All share one pass per level.
 
     ``sizes`` are the features' numbers of bins. A feature that is not ``numeric`` is split into any two sets.
+    ``of_nodes`` is a new mounted folder for the nodes that the rows reach. Without one, every pass starts at the root.
     """
     trees = [[Node(depth=0)] for _ in depths]
     open_nodes, remainders = [(model, 0) for model in range(len(trees))], {}
     while open_nodes:
-        by_feature, large = zip(*_level_splits(blocks, sizes, numeric, trees, open_nodes, remainders, depths))
+        found = _level_splits(blocks, sizes, numeric, trees, open_nodes, remainders, depths, of_nodes)
+        by_feature, large = zip(*found)
         best_features = np.argmax([splits.gain for splits in by_feature], axis=0).tolist()
         level, open_nodes, remainders = open_nodes, [], {}
         for slot, ((model, position), feature) in enumerate(zip(level, best_features)):
@@ -180,19 +181,24 @@ def grow_trees(blocks: RDD, sizes: Sequence[int], numeric: set[int], depths: Seq
     return trees
 
 
-def with_trees(blocks: RDD, trees: Sequence[Tree], weight: float, width: int, folder: str | None = None) -> RDD:
+def with_trees(
+    blocks: RDD,
+    trees: Sequence[Tree],
+    weight: float,
+    width: int,
+    folder: str | None = None,
+    of_nodes: str | None = None,
+) -> RDD:
     """The ``Block``s with a tree added to each model's predictions, which are ``mapped`` in ``folder``.
 
-    No feature has more than ``width`` bins.
+    No feature has more than ``width`` bins. ``of_nodes`` is the folder that the trees were grown with.
     """
-    by_leaf = [{n: node.totals.mean * weight for n, node in enumerate(tree) if node.left < 0} for tree in trees]
-    shared = blocks.context.broadcast([(_Router(tree, values, width), values) for tree, values in zip(trees, by_leaf)])
+    routers = [_Router(model, tree, width, of_nodes) for model, tree in enumerate(trees)]
+    by_node = [np.array([node.totals.mean * weight for node in tree]) for tree in trees]
+    shared = blocks.context.broadcast(list(zip(routers, by_node)))
 
     def advance(block: Block) -> Block:
-        predictions = np.empty((len(shared.value), len(block.labels)))
-        for added, (router, values) in zip(predictions, shared.value):
-            for leaf, rows in router.rows_by_leaf(block):
-                added[rows] = values[leaf]
+        predictions = [values[router.leaves(block)] for router, values in shared.value]
         for added, earlier in zip(predictions, block.predictions or ()):
             added += earlier
         return block._replace(predictions=mapped(predictions, folder))
@@ -208,12 +214,16 @@ def _level_splits(
     open_nodes: list[_Place],
     remainders: Mapping[_Place, _Remainder],
     depths: Sequence[int],
+    of_nodes: str | None,
 ) -> list[tuple[_Splits, dict[int, np.ndarray]]]:
     """By feature: the best splits of the open nodes, and by slot the histograms of large ones whose children split."""
     counted = dict.fromkeys(remainders[place].sibling if place in remainders else place for place in open_nodes)
     slots = {place: slot for slot, place in enumerate(counted)}
-    leaves = {model: [position for owner, position in counted if owner == model] for model, _ in counted}
-    routers = {model: _Router(trees[model], positions, max(sizes)) for model, positions in leaves.items()}
+    starts = np.cumsum([0, *sizes]).tolist()
+    first_cells = {model: np.full(len(trees[model]), -1) for model, _ in counted}
+    for (model, position), slot in slots.items():
+        first_cells[model][position] = slot * starts[-1]
+    routers = {model: _Router(model, trees[model], max(sizes), of_nodes) for model in first_cells}
     totals = [trees[model][position].totals for model, position in open_nodes]
     variances = Totals(*np.array(totals).T).variance[:, None] if all(totals) else None
     goes_on = np.array([trees[model][position].depth + 1 < depths[model] for model, position in open_nodes])
@@ -221,16 +231,16 @@ def _level_splits(
 
     def histograms(some: Iterable[Block]) -> Iterator[tuple[int, tuple[np.ndarray, list]]]:
         # Counts are exact in any order, so a task's blocks share them. Sums stay apart.
-        counts, by_part = [np.zeros((len(slots), size)) for size in sizes], []
+        counts, by_part = np.zeros(len(slots) * starts[-1]), []
         for block in some:
-            sums = [np.zeros((len(slots), size), complex) for size in sizes]
+            sums = np.zeros(len(counts), complex)
             for model, router in routers.items():
-                for leaf, rows in router.rows_by_leaf(block):
-                    _add_rows(block, model, rows, slots[model, leaf], counts, sums)
+                _add_rows(block, model, router.leaves(block), first_cells[model], starts, counts, sums)
             by_part.append((block.part, sums))
-        for feature, count in enumerate(counts):
-            filled = np.flatnonzero(count > 0)
-            yield feature, (count, [(part, sums[feature].take(filled)) for part, sums in by_part])
+        for feature, cells in enumerate(np.hsplit(np.arange(len(counts)).reshape(len(slots), -1), starts[1:-1])):
+            count = counts.take(cells)
+            filled = cells[count > 0]
+            yield feature, (count, [(part, sums.take(filled)) for part, sums in by_part])
 
     def best_splits(of_tasks: Iterable[tuple[int, tuple[np.ndarray, list]]]) -> Iterator[tuple[int, tuple]]:
         gathered = defaultdict(list)
@@ -256,26 +266,42 @@ def _level_splits(
     return [by_feature[feature] for feature in range(len(sizes))]
 
 
-def _add_rows(block: Block, model: int, rows: np.ndarray, slot: int, counts: list, sums: list) -> None:
-    """Add the ``rows``, with their targets in one ``model``, to this slot of each feature's histograms."""
-    is_whole = len(rows) == len(block.labels)
-    is_counted = is_whole and block.root_counts is not None
+def _add_rows(
+    block: Block,
+    model: int,
+    nodes: np.ndarray,
+    first_cells: np.ndarray,
+    starts: Sequence[int],
+    counts: np.ndarray,
+    sums: np.ndarray,
+) -> None:
+    """Add the rows, with their targets in one ``model``, to the histograms of their ``nodes``, all in one sweep.
+
+    A node's cells begin at its entry in ``first_cells``, which is negative if the node is not to be added up.
+    Among them, each feature's bins begin at its entry in ``starts``.
+    """
+    is_root = len(first_cells) == 1
+    is_counted = is_root and block.root_counts is not None
+    by_feature = [(column, counts[start:], sums[start:]) for column, start in zip(block.bins, starts)]
     if is_counted:
-        for count, known in zip(counts, block.root_counts):
-            count[slot] += known
-    for start in range(0, len(rows), _ROWS_PER_STEP):
-        step = slice(start, start + _ROWS_PER_STEP)
-        step = step if is_whole else rows[step]
-        targets = block.targets(model, step)
+        counts[first_cells[0] : first_cells[0] + starts[-1]] += np.concatenate(block.root_counts)
+    for step in _steps(block):
+        rows, firsts = slice(None), first_cells[0]
+        if not is_root:
+            firsts = first_cells.take(nodes[step])
+            rows = np.flatnonzero(firsts >= 0)
+            firsts = firsts.take(rows)
+        targets = block.targets(model, step if is_root else rows + step.start)
 
         # As one complex number, a target and its square are added in one step.
         both, cells = targets.astype(complex), np.empty(len(targets), np.intp)
         np.square(targets, out=both.imag)
-        for column, count, total in zip(block.bins, counts, sums):
-            cells[:] = _picked(column, step)
-            np.add.at(total[slot], cells, both)
+        for column, count, total in by_feature:
+            cells[:] = _picked(column[step], rows)
+            cells += firsts
+            np.add.at(total, cells, both)
             if not is_counted:
-                np.add.at(count[slot], cells, 1.0)
+                np.add.at(count, cells, 1.0)
 
 
 def _merged(of_tasks: Sequence[tuple[np.ndarray, list]]) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.plans.lookups import join_lookup
+from offblock.plans.lookups import is_small, join_lookup
 from offblock.plans.workspace import snapshot
 from offblock.schema import RECORD_COLUMNS
 
@@ -26,14 +26,14 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return rows.groupBy(key).agg(latest).select(key, "latest.*").select(*rows.columns)
 
 
-def as_history(flights: DataFrame) -> DataFrame:
-    """Flights as a history that no report has touched yet."""
+def as_history(flights: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Flights as a history of these record ``columns`` that no report has touched yet."""
     return flights.select(
         "flight_id",
         F.lit(None).cast("timestamp").alias("reported_at"),
         F.lit(None).cast("long").alias("report_id"),
         F.lit("kept").alias("merge_action"),
-        *RECORD_COLUMNS,
+        *columns,
     )
 
 
@@ -43,15 +43,20 @@ def merge_reports(history: DataFrame, reports: DataFrame) -> DataFrame:
     ``merge_action`` tells whether a flight of the original table was ``kept`` or ``updated``, or a
     new one ``inserted``. The history remembers which report each record came from, so reports can
     be merged in any order and any number of times.
+
+    Only the record columns that the history has are read of the reports. The result is cheap to scan more
+    than once: it is stored if so many flights are replaced that the history must be shuffled, and else not.
     """
-    changes = changed_records(history, winning_reports(reports))
-    unchanged = join_lookup(history, _replaced_ids(changes), "flight_id", "left_anti")
-    return unchanged.unionByName(changes.select(*history.columns))
+    columns = [name for name in RECORD_COLUMNS if name in history.columns]
+    changes = changed_records(history, winning_reports(reports, columns))
+    replaced = _replaced_ids(changes)
+    merged = join_lookup(history, replaced, "flight_id", "left_anti").unionByName(changes.select(*history.columns))
+    return merged if is_small(replaced) else snapshot(merged)
 
 
-def winning_reports(reports: DataFrame) -> DataFrame:
-    """The latest whole record that is reported of each flight, stored."""
-    records = reports.where(F.col("kind").isin(*RECORD_KINDS)).select("flight_id", *REPORT_ORDER, *RECORD_COLUMNS)
+def winning_reports(reports: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """These ``columns`` of the latest whole record that is reported of each flight, stored."""
+    records = reports.where(F.col("kind").isin(*RECORD_KINDS)).select("flight_id", *REPORT_ORDER, *columns)
     return snapshot(latest_per_key(records, "flight_id", REPORT_ORDER))
 
 
