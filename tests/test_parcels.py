@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offblock.models import binning
 from offblock.models.binning import CodedTable
 from offblock.models.families import DECISION_TREE
 from offblock.models.features import FEATURES
@@ -42,3 +43,22 @@ def test_trees_are_fitted_without_storing_the_rows_first(spark, monkeypatch):
 
     assert (model.n_rows, model.mean_label) == (60, expected.mean_label)
     assert model.regressors[0].toDebugString.splitlines()[1:] == expected.regressors[0].toDebugString.splitlines()[1:]
+
+
+def test_rows_are_packed_from_small_splits_in_batches_that_are_not_measured_per_row(spark, configure, monkeypatch):
+    arrow = "spark.sql.execution.arrow"
+    given = {f"{arrow}.maxBytesPerBatch": "1m", f"{arrow}.maxRecordsPerBatch": "0"}
+    given |= {"spark.sql.files.maxPartitionBytes": "1g"}
+    configure(given)
+    used = []
+
+    def watched(rows, checkpoint=binning.checkpoint):
+        used.extend(map(spark.conf.get, given))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(binning, "checkpoint", watched)
+    rows = spark.range(3).withColumns(dict.fromkeys((*ROW_KEY, *FEATURES, "arrdelay", "fold"), F.col("id")))
+
+    assert CodedTable.of(rows, ROW_KEY, 1).longest_part == 3
+    assert used == [str(2**31 - 1), "10000", str(16 * 1024**2)]
+    assert {name: spark.conf.get(name) for name in given} == given
